@@ -1,5 +1,7 @@
 """Predicting how long a trip takes from what is known when it starts."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ _MODEL = Regression(
     ),
     estimator=least_squares,
     prior_rows=10,
+    default=math.log(15 * 60),
 )
 
 # Shorter distances than this, in miles, are meter noise.

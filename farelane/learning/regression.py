@@ -1,5 +1,6 @@
 """Regression on a few numbers and categories, fitted on aggregated rows."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -9,8 +10,11 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelane.operators.frames import small_frame
 from farelane.sources.scratch import materialize_and_measure
 
+log = logging.getLogger(__name__)
+
 
 def least_squares(penalty: float) -> Estimator:
     """Ridge regression, solved in one pass. It predicts the mean of the label."""
@@ -32,13 +36,14 @@ class Regression:
 
     Numbers must be finite. A category may be null, and a value that training never saw adds
     nothing. Every coefficient is pulled towards zero as if by `prior_rows` more rows, which tames
-    rare values and fades as data grows.
+    rare values and fades as data grows. A model trained on no rows predicts `default` for all.
     """
 
     numbers: Sequence[str]
     categories: Sequence[str]
     estimator: Callable[[float], Estimator]
     prior_rows: float
+    default: float
 
     def train(self, rows: DataFrame, label: str, path: str) -> None:
         """Fit the model and store it at `path`.
@@ -53,11 +58,13 @@ class Regression:
             rows=F.sum("weight"),
         )
         if not found["rows"]:
-            raise ValueError("there are no rows to train on")
+            log.warning("no rows to learn %s from; the model predicts %s", label, self.default)
+            neutral = [*(0.0 for _ in self.numbers), *(None for _ in self.categories)]
+            cells = small_frame(rows.sparkSession, [(*neutral, self.default, 1)], cells.schema)
         stages = [
             CountVectorizer(inputCol="_values", outputCol="_indicators"),
             VectorAssembler(inputCols=[*self.numbers, "_indicators"], outputCol="features"),
-            self.estimator(self.prior_rows / found["rows"]),
+            self.estimator(self.prior_rows / (found["rows"] or 1)),
         ]
         Pipeline(stages=stages).fit(self._with_values(cells)).save(path)
 

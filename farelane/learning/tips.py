@@ -17,6 +17,7 @@ _MODEL = Regression(
     categories=("fare_band", "pickup_hour", "vendorid", "pu_borough", "pu_service_zone"),
     estimator=logistic,
     prior_rows=10,
+    default=0.5,
 )
 
 

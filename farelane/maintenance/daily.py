@@ -1,5 +1,7 @@
 """Changes to the stored daily mart. Only the days that a delivery touches are aggregated again."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,3 +51,10 @@ def merge_days(mart: Table, totals: DataFrame) -> None:
     if mart.exists():
         totals = upsert(mart.read().select(*totals.columns), totals, ["day"])
     mart.rewrite(with_moving_average(totals))
+
+
+def rebuild_period(mart: Table, facts: DataFrame, first: date, last: date) -> None:
+    """Make the days `first` through `last` agree with `facts`, dropping days without trips."""
+    totals = daily_totals(facts.where(F.col("pickup_date").between(first, last)))
+    others = mart.read().where(~F.col("day").between(first, last)).select(*totals.columns)
+    mart.rewrite(with_moving_average(others.unionByName(totals)))

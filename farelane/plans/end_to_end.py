@@ -18,19 +18,20 @@ LOOKUP_FILE = "taxi_zone_lookup.csv"
 
 
 def run_end_to_end(
-    spark: SparkSession, input_folder: str, output_folder: str, selection: Selection = Selection()
+    spark: SparkSession, input_folder: str, output_folder: str, pattern: str = DeliveryFolder.pattern
 ) -> DataFrame:
     """Load, build, test and monitor the marts in `output_folder`, and answer every panel.
 
     `input_folder` holds the monthly deliveries and the lookup as CSV. Failed tests and monitors
     are stored and logged, but do not hold back the dashboard.
     """
-    deliveries, warehouse = DeliveryFolder(spark, input_folder), Warehouse(spark, output_folder)
+    deliveries = DeliveryFolder(spark, input_folder, pattern)
+    warehouse = Warehouse(spark, output_folder)
     load_months(deliveries, deliveries.names(), warehouse.raw_trips)
     if not NightlyRun(warehouse, warehouse.raw_trips.path, f"{input_folder}/{LOOKUP_FILE}").run():
         log.warning("some model tests failed; see %s", warehouse.test_results.path)
     run_monitors(warehouse)
-    return dashboard_data(warehouse, selection)
+    return dashboard_data(warehouse)
 
 
 def dashboard_data(warehouse: Warehouse, selection: Selection = Selection()) -> DataFrame:
