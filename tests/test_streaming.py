@@ -86,7 +86,11 @@ def test_routing_puts_every_record_in_exactly_one_table(feed, warehouse, data):
     counts = stream_in_halves(feed, job, data)
     both = job.accepted.read().unionByName(job.quarantined.read().drop("reason"))
     assert_same_frame(both.drop("batch_id"), data.raw)
-    assert_same_rows(counts.groupBy("source_month").sum("share").drop("source_month"), [(1.0,)] * 3)
+    delivered = Counter(data.raw.toArrow()["source_month"].to_pylist())
+    assert_same_rows(
+        counts.groupBy("source_month").sum("row_count", "share"),
+        [(month, rows, 1.0) for month, rows in delivered.items()],
+    )
 
 
 def test_routing_gives_the_first_broken_rule_as_the_reason(feed, warehouse):
