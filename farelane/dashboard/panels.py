@@ -28,12 +28,17 @@ MATRIX_COLUMNS = {
 
 def trip_totals() -> list[Column]:
     """Aggregates of fact rows that can be added up again at any coarser grain."""
-    return [
-        F.count("*").alias("trips"),
-        F.sum("passenger_count").alias("passengers"),
-        F.sum("trip_distance").alias("miles"),
-        F.sum("total_amount").alias("revenue"),
-    ]
+    return [F.sum(amount).alias(name) for name, amount in _trip_amounts().items()]
+
+
+def _trip_amounts() -> dict[str, Column]:
+    """What one fact row adds to each total."""
+    return {
+        "trips": F.lit(1),
+        "passengers": F.col("passenger_count"),
+        "miles": F.col("trip_distance"),
+        "revenue": F.col("total_amount"),
+    }
 
 
 def summed_totals() -> list[Column]:
@@ -83,7 +88,7 @@ def selected_trips(
 
 @dataclass(frozen=True)
 class Panels:
-    """The panels that follow the whole selection, all derived from one small table of totals."""
+    """The panels that follow the whole selection. Each is one aggregation of its `totals`."""
 
     totals: DataFrame
 
@@ -91,14 +96,13 @@ class Panels:
     def select(
         cls, facts: DataFrame, dimension: DataFrame, selection: Selection = Selection()
     ) -> "Panels":
-        """Total the selected trips per pickup zone, hour and payment code."""
-        trips = selected_trips(facts, dimension, selection)
-        grain = ("pickup_borough", "pickup_zone", "pickup_hour", "payment_type")
-        return cls(trips.groupBy(*grain).agg(*trip_totals()))
+        """The panels over the selected trips, each of which is a total of its own."""
+        return cls(selected_trips(facts, dimension, selection).withColumns(_trip_amounts()))
 
     def computed(self) -> "Panels":
-        """Compute the totals now, so that any number of panels cost one scan of the facts."""
-        return Panels(checkpoint(self.totals))
+        """Total the trips now, so that any number of panels cost one scan of the facts."""
+        grain = ("pickup_borough", "pickup_zone", "pickup_hour", "payment_type")
+        return Panels(checkpoint(self.totals.groupBy(*grain).agg(*summed_totals())))
 
     def kpi_summary(self) -> DataFrame:
         """The headline figures: one row, also where nothing is selected."""

@@ -33,7 +33,7 @@ def convert(value: Column, source: DataType, target: DataType) -> Column:
     half away from zero.
     """
     if is_always_convertible(source, target):
-        return value.cast(target)
+        return value if source == target else value.cast(target)
     if type(target) in _INTEGER_BITS:
         if isinstance(source, StringType):
             return _parse_whole_number(value).try_cast(target)

@@ -4,9 +4,14 @@
 wrong around daylight-saving changes. These expressions never do.
 """
 
+from collections.abc import Iterable
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from farelane.functions.logic import any_of
+
 SECONDS_PER_HOUR = 3600
 HOURS_PER_DAY = 24
 DAYS_PER_WEEK = 7
@@ -37,6 +42,21 @@ def month_label(day: Column) -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
+def is_among(day: Column, days: Iterable[date]) -> Column:
+    """Whether `day` is one of `days`, in a form that lets a scan skip the rest.
+
+    Consecutive days become one range. Parquet statistics can rule out ranges, and so can those of
+    a timestamp that `day` was cut from, where a long list would be ignored.
+    """
+    ranges: list[list[date]] = []
+    for wanted in sorted(set(days)):
+        if ranges and wanted - ranges[-1][1] == timedelta(days=1):
+            ranges[-1][1] = wanted
+        else:
+            ranges.append([wanted, wanted])
+    return any_of((day >= first) & (day <= last) for first, last in ranges)
+
+
 def is_weekend(day: Column) -> Column:
     """Whether a date is a Saturday or a Sunday."""
     return F.weekday(day) >= 5

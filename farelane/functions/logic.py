@@ -14,8 +14,15 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """The disjunction of `conditions`; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    """The disjunction of `conditions`; false if there are none.
+
+    Halves are combined pairwise, since Spark recurses once for every level of an expression.
+    """
+    conditions = list(conditions)
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    half = len(conditions) // 2
+    return any_of(conditions[:half]) | any_of(conditions[half:])
 
 
 def fails(condition: Column) -> Column:

@@ -44,31 +44,52 @@ class Aspect(NamedTuple):
     """A quantity of a trip, and ways to find its peers, from the closest match to the loosest."""
 
     name: str
-    value: Column
-    peers: Sequence[Sequence[Column | str]]
+    peers: Sequence[Sequence[str]]
 
-    def peer_groups(self) -> list[Column]:
-        """One id for each way of finding peers, different for every aspect and way."""
-        return [
-            F.xxhash64(F.lit(self.name), F.lit(tier), *columns)
-            for tier, columns in enumerate(self.peers)
-        ]
+    @property
+    def value(self) -> str:
+        """The column that holds the quantity's logarithm."""
+        return f"_{self.name}"
 
+    @property
+    def groups(self) -> list[str]:
+        """The columns that hold the id of a trip's peers, one for each way of finding them."""
+        return [f"_{self.name}_peers_{tier}" for tier in range(len(self.peers))]
 
-def _aspects() -> list[Aspect]:
-    def logarithm(name: str, lowest: float) -> Column:
+
+_ASPECTS = (
+    Aspect("distance", [ROUTE, ("pu_borough", "do_borough"), ()]),
+    Aspect("duration", [("_length", "pu_borough", "_day_part", "_weekend"), ("_length",), ()]),
+    Aspect("fare", [("_length", "rate_code_id"), ("_length",), ()]),
+    Aspect("extras", [("_price",), ()]),
+)
+
+
+def _described(facts: DataFrame) -> DataFrame:
+    """`facts` with the `value` and the `groups` of every aspect."""
+
+    def logarithm(name: str, lowest: float = 1e-6) -> Column:
         # Zero, negative and non-finite values land far out at an end of the scale.
         return F.log(clamp(F.col(name), lowest, 1e12))
 
-    miles, fare = logarithm("trip_distance", 1e-6), logarithm("fare_amount", 1e-6)
-    length, price = to_multiple(miles, 0.25), to_multiple(fare, 0.1)
-    traffic = ("pu_borough", F.floor(F.col("pickup_hour") / 3), is_weekend(F.col("pickup_date")))
-    return [
-        Aspect("distance", miles, [ROUTE, ("pu_borough", "do_borough"), ()]),
-        Aspect("duration", logarithm("trip_duration_sec", 1), [(length, *traffic), (length,), ()]),
-        Aspect("fare", fare, [(length, "rate_code_id"), (length,), ()]),
-        Aspect("extras", logarithm("total_amount", 1e-6) - fare, [(price,), ()]),
-    ]
+    miles, fare = logarithm("trip_distance"), logarithm("fare_amount")
+    traits = {
+        "_distance": miles,
+        "_duration": logarithm("trip_duration_sec", lowest=1),
+        "_fare": fare,
+        "_extras": logarithm("total_amount") - fare,
+        "_length": to_multiple(miles, 0.25),
+        "_price": to_multiple(fare, 0.1),
+        "_day_part": F.floor(F.col("pickup_hour") / 3),
+        "_weekend": is_weekend(F.col("pickup_date")),
+    }
+    # A hash skips nulls, so their places are hashed too.
+    groups = {
+        group: F.xxhash64(F.lit(group), *(c for name in shared for c in (name, F.isnull(name))))
+        for aspect in _ASPECTS
+        for group, shared in zip(aspect.groups, aspect.peers)
+    }
+    return facts.withColumns(traits).withColumns(groups)
 
 
 def learn_norms(facts: DataFrame) -> DataFrame:
@@ -78,15 +99,16 @@ def learn_norms(facts: DataFrame) -> DataFrame:
     come from a few thousand counts at most, however many trips it has.
     """
     observations = [
-        F.struct(group.alias("peers"), to_multiple(aspect.value, 0.01).alias("value"))
-        for aspect in _aspects()
-        for group in aspect.peer_groups()
+        F.struct(F.col(group).alias("peers"), F.col(aspect.value).alias("value"))
+        for aspect in _ASPECTS
+        for group in aspect.groups
     ]
     quartiles = F.col("quartiles")
     spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_DISTANCE, F.lit(_MIN_SPREAD))
     return (
-        facts.select(F.inline(F.array(*observations)))
-        .groupBy("peers", "value")
+        _described(facts)
+        .select(F.inline(F.array(*observations)))
+        .groupBy("peers", to_multiple(F.col("value"), 0.01).alias("value"))
         .agg(F.count("*").alias("trips"))
         .groupBy("peers")
         .agg(
@@ -104,14 +126,14 @@ def score_trips(facts: DataFrame, norms: DataFrame) -> DataFrame:
     `score` combines the deviations, `main_aspect` names the largest, and `is_unusual` marks the
     trips worth a look. An aspect without any peers counts as normal.
     """
-    scored, deviations = facts, {}
-    for aspect in _aspects():
+    scored, deviations = _described(facts), {}
+    known = broadcast_if_small(norms.select("peers", "center", "spread"))
+    for aspect in _ASPECTS:
         by_tier = []
-        for tier, group in enumerate(aspect.peer_groups()):
-            peers, center, spread = (f"_{aspect.name}_{tier}_{name}" for name in norms.columns)
-            known = broadcast_if_small(norms.toDF(peers, center, spread))
-            scored = scored.join(known, group == F.col(peers), "left")
-            by_tier.append((aspect.value - F.col(center)) / F.col(spread))
+        for group in aspect.groups:
+            center, spread = f"{group}_center", f"{group}_spread"
+            scored = scored.join(known.toDF(group, center, spread), group, "left")
+            by_tier.append((F.col(aspect.value) - F.col(center)) / F.col(spread))
         deviations[f"{aspect.name}_deviation"] = F.coalesce(*by_tier, F.lit(0.0))
     scored = scored.withColumns(deviations).select(*facts.columns, *deviations)
 

@@ -2,17 +2,16 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelane.functions.clock import is_among
 from farelane.functions.labels import first_label
-from farelane.models.enrichment import with_measures
+from farelane.models.enrichment import pickup_date, with_measures
 from farelane.models.marts import DAILY_DETAILS, daily_totals, with_moving_average
-from farelane.models.staging import TRIP_IDENTITY, stage_trips, valid_records
+from farelane.models.staging import TRIP_IDENTITY, stage_trips
 from farelane.operators.dedupe import keep_lowest
-from farelane.operators.frames import upsert
-from farelane.operators.series import distinct_days
-from farelane.sources.scratch import materialize
+from farelane.sources.scratch import materialize, materialize_and_measure
 from farelane.sources.tables import Table
 
 
@@ -23,11 +22,14 @@ def merge_delivery(mart: Table, known_trips: DataFrame, delivery: DataFrame) ->
     after it has taken the same delivery. Returns the mart with each day's `action`: `inserted`,
     `updated` or `kept`.
     """
-    days = distinct_days(with_measures(valid_records(delivery)), "pickup_date")
     columns = (*TRIP_IDENTITY, *DAILY_DETAILS)
-    known = known_trips.where(F.col("pickup_date").isin(days))
+    arriving, found = materialize_and_measure(
+        stage_trips(delivery, DAILY_DETAILS).select(*columns), days=F.collect_set(pickup_date())
+    )
+    days = found["days"]
+    known = known_trips.where(is_among(F.col("pickup_date"), days))
     candidates = known.select(*columns, F.lit(False).alias("delivered")).unionByName(
-        stage_trips(delivery, DAILY_DETAILS).select(*columns, F.lit(True).alias("delivered"))
+        arriving.select(*columns, F.lit(True).alias("delivered"))
     )
     # Among equal totals the known trip sorts first, so only a lower total replaces it.
     merged = keep_lowest(
@@ -42,19 +44,16 @@ def merge_delivery(mart: Table, known_trips: DataFrame, delivery: DataFrame) ->
         .withColumn("action", first_label(actions))
         .drop("stored", "changed")
     )
-    merge_days(mart, touched.drop("action"))
+    replace_days(mart, is_among(F.col("day"), days), touched.drop("action"))
     return mart.read().join(touched.select("day", "action"), "day", "left").fillna("kept", "action")
 
 
-def merge_days(mart: Table, totals: DataFrame) -> None:
-    """Put the daily `totals` into the mart, and renew the moving averages that they shift."""
-    if mart.exists():
-        totals = upsert(mart.read().select(*totals.columns), totals, ["day"])
-    mart.rewrite(with_moving_average(totals))
+def replace_days(mart: Table, stale: Column, totals: DataFrame) -> None:
+    """Put daily `totals` in place of the `stale` days, and renew the moving averages."""
+    mart.rewrite(with_moving_average(mart.updated(stale, totals)))
 
 
 def rebuild_period(mart: Table, facts: DataFrame, first: date, last: date) -> None:
     """Make the days `first` through `last` agree with `facts`, dropping days without trips."""
     totals = daily_totals(facts.where(F.col("pickup_date").between(first, last)))
-    others = mart.read().where(~F.col("day").between(first, last)).select(*totals.columns)
-    mart.rewrite(with_moving_average(others.unionByName(totals)))
+    replace_days(mart, F.col("day").between(first, last), totals)

@@ -3,18 +3,17 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelane.functions.clock import is_among
 from farelane.functions.labels import first_label
-from farelane.models.enrichment import TRIP_ENDS, with_zone_names
-from farelane.models.marts import FACT_COLUMNS, FACT_DETAILS, trip_facts
+from farelane.models.enrichment import TRIP_ENDS, pickup_date, with_zone_names
+from farelane.models.marts import FACT_COLUMNS, FACT_DETAILS, facts_by_date, trip_facts
 from farelane.models.staging import stage_trips, unique_trips, valid_records
-from farelane.operators.frames import union_all
+from farelane.operators.frames import gathered_by, union_all
 from farelane.operators.joins import broadcast_if_small
-from farelane.operators.series import distinct_days
-from farelane.schemas import PICKUP_TIME
-from farelane.sources.scratch import materialize
+from farelane.sources.scratch import materialize_and_measure, observed
 from farelane.sources.tables import Table
 
 ZONE_NAME_COLUMNS = ("pu_zone", "pu_borough", "do_zone", "do_borough")
@@ -25,25 +24,27 @@ def merge_delivery(facts: Table, delivery: DataFrame, zones: DataFrame) -> DataF
 
     Returns the rows written, each with its `action`: `inserted` or `updated`.
     """
-    arriving = materialize(trip_facts(stage_trips(delivery, FACT_DETAILS), zones))
+    arriving, offered_days = _with_days(trip_facts(stage_trips(delivery, FACT_DETAILS), zones))
     stored = facts.read()
-    known = _on_days_of(arriving, stored).select(
-        "surrogate_key", F.col("total_amount").alias("stored_total")
+    known = (
+        stored.where(offered_days)
+        .select("surrogate_key", F.col("total_amount").alias("stored_total"))
+        .join(broadcast_if_small(arriving.select("surrogate_key")), "surrogate_key", "left_semi")
     )
     actions = {
         "inserted": F.col("stored_total").isNull(),
         "updated": F.col("total_amount") < F.col("stored_total"),
     }
-    changes = materialize(
+    changes, changed_days = _with_days(
         arriving.join(known, "surrogate_key", "left")
         .select(*FACT_COLUMNS, first_label(actions).alias("action"))
         .where(F.col("action").isNotNull())
     )
     replaced = changes.where(F.col("action") == "updated").select("surrogate_key")
-    kept = _on_days_of(changes, stored).join(
+    kept = stored.where(changed_days).join(
         broadcast_if_small(replaced), "surrogate_key", "left_anti"
     )
-    facts.replace_partitions(kept.unionByName(changes.drop("action")))
+    facts.replace_partitions(gathered_by(kept.unionByName(changes.drop("action")), "pickup_date"))
     return changes
 
 
@@ -66,12 +67,13 @@ def relabel_zones(facts: Table, zones: DataFrame) -> DataFrame:
         for end, prefix in TRIP_ENDS.items()
     }
     changed_end = first_label({"both": changed["pickup"] & changed["dropoff"], **changed})
-    changes = materialize(
+    changes, changed_days = _with_days(
         relabelled.select(
             "pickup_date", "surrogate_key", *ZONE_NAME_COLUMNS, changed_end.alias("changed_end")
         ).where(F.col("changed_end").isNotNull())
     )
-    facts.replace_partitions(_on_days_of(changes, relabelled).select(*FACT_COLUMNS))
+    # Every stored file holds one date, so the rows can be written back without a shuffle.
+    facts.replace_partitions(relabelled.where(changed_days).select(*FACT_COLUMNS))
     return changes.drop("pickup_date")
 
 
@@ -84,17 +86,16 @@ def backfill(
     afterwards, whether it was `rebuilt`, its trips before and now, and its revenue.
     """
     in_range = F.col("pickup_date").between(first, last)
-    before = materialize(
-        facts.read().groupBy("pickup_date").agg(F.count("*").alias("trips_before"))
+    before, stored = materialize_and_measure(
+        facts.read().groupBy("pickup_date").agg(F.count("*").alias("trips_before")),
+        days=F.collect_set(F.when(in_range, F.col("pickup_date"))),
     )
-    records = (
-        union_all(map(valid_records, deliveries))
-        .withColumn("pickup_date", F.col(PICKUP_TIME).cast("date"))
-        .where(in_range)
+    records = union_all(map(valid_records, deliveries)).where(pickup_date().between(first, last))
+    rebuilt, written = observed(
+        facts_by_date(unique_trips(records, FACT_DETAILS), zones), days=F.collect_set("pickup_date")
     )
-    facts.replace_partitions(trip_facts(unique_trips(records, FACT_DETAILS), zones))
-    stored_days = distinct_days(before.where(in_range), "pickup_date")
-    facts.empty_partitions(set(stored_days) - set(distinct_days(records, "pickup_date")))
+    facts.replace_partitions(rebuilt)
+    facts.empty_partitions(set(stored["days"]) - set(written.get["days"]))
 
     after = (
         facts.read()
@@ -110,6 +111,7 @@ def backfill(
     )
 
 
-def _on_days_of(trips: DataFrame, stored: DataFrame) -> DataFrame:
-    """The `stored` rows on the pickup dates of `trips`; no other partition is opened."""
-    return stored.where(F.col("pickup_date").isin(distinct_days(trips, "pickup_date")))
+def _with_days(trips: DataFrame) -> tuple[DataFrame, Column]:
+    """`trips` materialized, and a filter on their pickup dates that opens no other partition."""
+    trips, found = materialize_and_measure(trips, days=F.collect_set("pickup_date"))
+    return trips, is_among(F.col("pickup_date"), found["days"])

@@ -1,6 +1,6 @@
 """All models together: as lazy frames, or written to a warehouse."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
@@ -11,31 +11,35 @@ from farelane.warehouse import Warehouse
 
 
 def view_models(
-    raw: DataFrame, lookup: DataFrame, details: Iterable[str] = TRIP_DETAILS
+    raw: DataFrame, lookup: DataFrame, details: Collection[str] = TRIP_DETAILS
 ) -> dict[str, DataFrame]:
-    """The models that are not stored, by name. `stg_trips` holds the named `details`."""
-    zones = stage_zones(lookup)
+    """The models that are not stored, by name. Trips hold at least the named `details`."""
+    trips, zones = stage_trips(raw, details), stage_zones(lookup)
+    fact_details = [name for name in details if name in marts.FACT_DETAILS]
     return {
-        "stg_trips": stage_trips(raw, details),
+        "stg_trips": trips,
         "stg_zones": zones,
-        "trips_enhanced": marts.enhanced_trips(stage_trips(raw, marts.FACT_DETAILS), zones),
+        "trips_enhanced": marts.enhanced_trips(stage_trips(raw, fact_details), zones),
     }
 
 
-def lazy_models(raw: DataFrame, lookup: DataFrame) -> dict[str, DataFrame]:
+def lazy_models(
+    raw: DataFrame, lookup: DataFrame, details: Collection[str] = marts.FACT_DETAILS
+) -> dict[str, DataFrame]:
     """The staging models and marts by name, without writing any.
 
     All trip models are built on the same staged frame, so a query over several of them scans and
-    shuffles the raw records once.
+    shuffles the raw records once. The daily mart has the figures that the `details` allow.
     """
-    trips, zones = stage_trips(raw, marts.FACT_DETAILS), stage_zones(lookup)
+    trips, zones = stage_trips(raw, details), stage_zones(lookup)
     facts = marts.trip_facts(trips, zones)
+    has_amounts = set(marts.DAILY_DETAILS) <= set(facts.columns)
     return {
         "stg_trips": trips,
         "stg_zones": zones,
         "fct_trips": facts,
         "dim_zones": marts.zone_dimension(zones),
-        "agg_daily_stats": marts.daily_stats(facts),
+        "agg_daily_stats": marts.daily_stats(facts) if has_amounts else marts.daily_counts(facts),
     }
 
 
@@ -51,7 +55,7 @@ def stored_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
 def write_facts(warehouse: Warehouse, raw: DataFrame, lookup: DataFrame) -> Table:
     """Replace the fact table."""
     trips = stage_trips(raw, marts.FACT_DETAILS)
-    return warehouse.facts.replace(marts.trip_facts(trips, stage_zones(lookup)))
+    return warehouse.facts.replace(marts.facts_by_date(trips, stage_zones(lookup)))
 
 
 def write_dimension(warehouse: Warehouse, lookup: DataFrame) -> Table:

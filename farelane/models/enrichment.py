@@ -1,6 +1,7 @@
 """Enrichment: measures derived from a trip, and the names of the zones at its ends."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,21 +21,29 @@ LONG_TRIP_MILES = 10
 TRIP_ENDS = {"pickup": "pu", "dropoff": "do"}
 
 
+def pickup_date() -> Column:
+    """The day on which a trip or record starts."""
+    return F.col(PICKUP_TIME).cast("date")
+
+
 def with_measures(trips: DataFrame) -> DataFrame:
     """Add duration, speed, pickup date and hour, and the distance category."""
+    return trips.withColumns(_measures())
+
+
+@cache
+def _measures() -> dict[str, Column]:
     pickup, dropoff, miles = F.col(PICKUP_TIME), F.col(DROPOFF_TIME), F.col("trip_distance")
     seconds = seconds_between(pickup, dropoff)
     categories = {"Short Trip": miles < SHORT_TRIP_MILES, "Long Trip": miles >= LONG_TRIP_MILES}
-    return trips.withColumns(
-        {
-            "trip_duration": dropoff - pickup,
-            "trip_duration_sec": seconds,
-            "trip_speed_mph": ieee_divide(miles, seconds / SECONDS_PER_HOUR),
-            "pickup_date": pickup.cast("date"),
-            "pickup_hour": F.hour(pickup),
-            "trip_category": first_label(categories, default="Medium Trip"),
-        }
-    )
+    return {
+        "trip_duration": dropoff - pickup,
+        "trip_duration_sec": seconds,
+        "trip_speed_mph": ieee_divide(miles, seconds / SECONDS_PER_HOUR),
+        "pickup_date": pickup_date(),
+        "pickup_hour": F.hour(pickup),
+        "trip_category": first_label(categories, default="Medium Trip"),
+    }
 
 
 def is_ordinary() -> Column:

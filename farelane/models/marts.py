@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.models.enrichment import enrich_trips
+from farelane.models.enrichment import enrich_trips, pickup_date
 from farelane.models.staging import TRIP_DETAILS
+from farelane.operators.frames import gathered_by
 from farelane.operators.series import moving_average
 from farelane.schemas import DROPOFF_TIME, PICKUP_TIME
 
@@ -52,6 +53,15 @@ def trip_facts(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return enhanced_trips(trips, zones).drop("trip_duration")
 
 
+def facts_by_date(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """`trip_facts` arranged for the stored table: gathered by pickup date, in order of time.
+
+    Measures and zone names are added last, which keeps them out of the shuffle and the sort.
+    """
+    gathered = gathered_by(trips.withColumn("pickup_date", pickup_date()), "pickup_date")
+    return trip_facts(gathered.sortWithinPartitions(pickup_date(), PICKUP_TIME), zones)
+
+
 def zone_label() -> Column:
     """`Borough - Zone`, or null for a zone without a name."""
     return F.concat("borough", F.lit(" - "), "zone").alias("borough_zone_name")

@@ -63,5 +63,5 @@ def agg_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def tolerant_cast_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of a delivery that came as text, typed as staging does; junk becomes null."""
     delivery = Dataset(spark, data_dir).table("trips_text")
-    typed = typed_columns(delivery)
-    return delivery.select("record_id", *(typed[name].alias(name) for name in NUMBER_COLUMNS))
+    typed = typed_columns(delivery.schema)
+    return delivery.select("record_id", *(typed[name] for name in NUMBER_COLUMNS))

@@ -1,10 +1,22 @@
-"""Staging: typed, valid and unique trips, and usable zones."""
+"""Staging: typed, valid and unique trips, and usable zones.
+
+The larger expressions are cached, because building one takes a call into the JVM for every node.
+"""
 
 from collections.abc import Iterable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructType,
+    TimestampNTZType,
+)
 
 from farelane.domain import FIRST_LOCATION_ID, LAST_LOCATION_ID
 from farelane.functions.casts import convert, convert_or_fail
@@ -63,31 +75,34 @@ def delivered_name(staged_name: str) -> str:
     return _DELIVERED_AS.get(staged_name, staged_name)
 
 
-def typed_columns(raw: DataFrame) -> dict[str, Column]:
-    """An expression over `raw` for each staged column, whatever its delivered type and case."""
-    delivered = {field.name.lower(): field for field in raw.schema}
-    missing = [name for name in map(delivered_name, STAGED_TYPES) if name not in delivered]
+@cache
+def typed_columns(delivered: StructType) -> Mapping[str, Column]:
+    """Each staged column as an expression over records, whatever their types and name case."""
+    fields = {field.name.lower(): field for field in delivered}
+    missing = [name for name in map(delivered_name, STAGED_TYPES) if name not in fields]
     if missing:
         raise ValueError(f"trip records lack the columns {', '.join(missing)}")
     typed = {}
     for name, staged_type in STAGED_TYPES.items():
-        field = delivered[delivered_name(name)]
-        typed[name] = convert(F.col(field.name), field.dataType, staged_type)
+        field = fields[delivered_name(name)]
+        typed[name] = convert(F.col(field.name), field.dataType, staged_type).alias(name)
     return typed
 
 
-def is_valid(typed: Mapping[str, Column]) -> Column:
+@cache
+def is_valid(delivered: StructType) -> Column:
     """True for a record that meets every cleaning rule; false or null for any other."""
-    return all_of(_cleaning_rules(typed).values())
+    return all_of(_cleaning_rules(delivered).values())
 
 
-def broken_rules(typed: Mapping[str, Column]) -> dict[str, Column]:
+@cache
+def broken_rules(delivered: StructType) -> Mapping[str, Column]:
     """For each reason to reject a record, whether it applies. A null breaks its rule."""
-    return {reason: fails(rule) for reason, rule in _cleaning_rules(typed).items()}
+    return {reason: fails(rule) for reason, rule in _cleaning_rules(delivered).items()}
 
 
-def _cleaning_rules(typed: Mapping[str, Column]) -> dict[str, Column]:
-    locations = (FIRST_LOCATION_ID, LAST_LOCATION_ID)
+def _cleaning_rules(delivered: StructType) -> dict[str, Column]:
+    typed, locations = typed_columns(delivered), (FIRST_LOCATION_ID, LAST_LOCATION_ID)
     return {
         "no_pickup_time": typed[PICKUP_TIME].isNotNull(),
         "no_dropoff_time": typed[DROPOFF_TIME].isNotNull(),
@@ -102,9 +117,7 @@ def _cleaning_rules(typed: Mapping[str, Column]) -> dict[str, Column]:
 
 def valid_records(raw: DataFrame, *carried: str) -> DataFrame:
     """The typed records that pass cleaning, repeats included, plus the `carried` raw columns."""
-    typed = typed_columns(raw)
-    columns = [column.alias(name) for name, column in typed.items()]
-    return raw.where(is_valid(typed)).select(*columns, *carried)
+    return raw.where(is_valid(raw.schema)).select(*typed_columns(raw.schema).values(), *carried)
 
 
 def deciding_details(wanted: Iterable[str]) -> tuple[str, ...]:
@@ -112,6 +125,7 @@ def deciding_details(wanted: Iterable[str]) -> tuple[str, ...]:
     return TRIP_DETAILS[: max((TRIP_DETAILS.index(name) + 1 for name in wanted), default=0)]
 
 
+@cache
 def surrogate_key() -> Column:
     """The key of a trip, computed from its identity columns."""
     parts = map(F.col, ("vendorid", PICKUP_TIME, DROPOFF_TIME, *ROUTE))
@@ -135,13 +149,17 @@ def stage_trips(raw: DataFrame, details: Iterable[str] = TRIP_DETAILS) -> DataFr
 
 def stage_zones(lookup: DataFrame, *carried: str) -> DataFrame:
     """The lookup rows with a usable id and a borough that is not blank, their text unchanged."""
-    delivered_id = F.col("LocationID")
-    id_type = lookup.select(delivered_id).schema[0].dataType
-    wide_id = convert_or_fail(delivered_id, id_type, LongType(), "LocationID")
-    return lookup.where((wide_id <= LAST_LOCATION_ID) & (F.trim("Borough") != "")).select(
+    is_usable, columns = _zone_expressions(lookup.select("LocationID").schema[0].dataType)
+    return lookup.where(is_usable).select(*columns, *carried)
+
+
+@cache
+def _zone_expressions(id_type: DataType) -> tuple[Column, list[Column]]:
+    wide_id = convert_or_fail(F.col("LocationID"), id_type, LongType(), "LocationID")
+    columns = [
         convert_or_fail(wide_id, LongType(), IntegerType(), "LocationID").alias("location_id"),
         F.col("Borough").alias("borough"),
         F.col("Zone").alias("zone"),
-        "service_zone",
-        *carried,
-    )
+        F.col("service_zone"),
+    ]
+    return (wide_id <= LAST_LOCATION_ID) & (F.trim("Borough") != ""), columns

@@ -36,6 +36,15 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(partitions, *key)
 
 
+def gathered_by(rows: DataFrame, *key: str) -> DataFrame:
+    """Bring equal values of `key` together, ahead of a write that is partitioned by it.
+
+    Adaptive execution merges small values into one task and splits those too large for one, so
+    each partition gets few files of even size.
+    """
+    return rows.hint("rebalance", *key)
+
+
 def lower_case_names(rows: DataFrame) -> DataFrame:
     """`rows` with all column names in lower case."""
     return rows.toDF(*(name.lower() for name in rows.columns))

@@ -5,17 +5,11 @@ rows were aggregated to get there.
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def distinct_days(rows: DataFrame, day: str) -> list[date]:
-    """The dates that occur in `day`, as literals that let a scan skip all other partitions."""
-    return sorted(rows.select(day).distinct().agg(F.collect_list(day)).first()[0])
-
-
 def moving_average(value: str, day: str, size: int, per: Sequence[str] = ()) -> Column:
     """The mean over this row and up to `size - 1` earlier rows. Missing days are not counted."""
     window = Window.partitionBy(*per).orderBy(F.asc_nulls_last(day))

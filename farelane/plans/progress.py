@@ -1,6 +1,7 @@
 """Which stages of a run were begun and how they ended."""
 
 from collections.abc import Callable
+from itertools import groupby
 
 from farelane.sources.journal import Journal
 
@@ -9,11 +10,12 @@ class Progress:
     """One run's entries in a journal. With `resume` that is the latest run, else a new one."""
 
     def __init__(self, journal: Journal, resume: bool = False):
-        entries = journal.entries()
-        latest = entries[-1]["run"] if entries else 0
-        self.run = latest if resume and latest else latest + 1
+        runs = groupby(journal.newest_first(), key=lambda entry: entry["run"])
+        latest, entries = next(runs, (0, ()))
+        resumed = resume and latest > 0
+        self.run = latest if resumed else latest + 1
         self._journal = journal
-        self._events = [(e["stage"], e["event"]) for e in entries if e["run"] == self.run]
+        self._events = [(entry["stage"], entry["event"]) for entry in entries] if resumed else []
 
     def times_begun(self, stage: str) -> int:
         """How often this run has started `stage`."""

@@ -50,7 +50,7 @@ def publish(warehouse: Warehouse, raw: DataFrame, lookup: DataFrame) -> Attempt:
     no moment at which only some marts are new. Each candidate keeps its test results.
     """
     journal = warehouse.journal(RELEASE_JOURNAL)
-    number = max((entry["attempt"] for entry in journal.entries()), default=0) + 1
+    number = next((entry["attempt"] for entry in journal.newest_first()), 0) + 1
     journal.record(attempt=number, event="begun")
 
     candidate = _candidate(warehouse, number)
@@ -65,9 +65,10 @@ def publish(warehouse: Warehouse, raw: DataFrame, lookup: DataFrame) -> Attempt:
 
 def published(warehouse: Warehouse) -> Warehouse | None:
     """The marts that readers should use, or None if no attempt has passed yet."""
-    entries = warehouse.journal(RELEASE_JOURNAL).entries()
-    passed = [entry["attempt"] for entry in entries if entry["event"] == "published"]
-    return _candidate(warehouse, passed[-1]) if passed else None
+    for entry in warehouse.journal(RELEASE_JOURNAL).newest_first():
+        if entry["event"] == "published":
+            return _candidate(warehouse, entry["attempt"])
+    return None
 
 
 def _candidate(warehouse: Warehouse, number: int) -> Warehouse:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from farelane.operators.frames import union_all
 from farelane.operators.joins import broadcast_if_small
-from farelane.sources.scratch import materialize_and_measure
+from farelane.sources.scratch import observed
+from farelane.sources.tables import Table
 
 Models = Mapping[str, DataFrame]
 
@@ -96,12 +97,10 @@ class Verdict:
         return self.failed == 0
 
 
-def check(models: Models, expectations: Sequence[Expectation]) -> Verdict:
-    """Evaluate all `expectations` now, whether or not some fail."""
-    results, found = materialize_and_measure(
-        evaluate(models, expectations).repartition(1), failed=F.count_if(~F.col("passed"))
-    )
-    return Verdict(results, found["failed"])
+def check(models: Models, expectations: Sequence[Expectation], results: Table) -> Verdict:
+    """Evaluate all `expectations` now, whether or not some fail, and replace their `results`."""
+    outcomes, tally = observed(evaluate(models, expectations), failed=F.count_if(~F.col("passed")))
+    return Verdict(results.replace(outcomes).read(), tally.get["failed"])
 
 
 def evaluate(models: Models, expectations: Sequence[Expectation]) -> DataFrame:

@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farelane.dataset import Dataset
-from farelane.models.build import lazy_models, write_daily_stats
+from farelane.models.build import write_daily_stats
 from farelane.models.marts import DAILY_DETAILS, daily_counts
 from farelane.quality import monitors, raw_audits, trip_audits
-from farelane.quality.expectations import check
-from farelane.quality.suite import MODEL_TESTS
+from farelane.quality.suite import check_inputs
 from farelane.warehouse import Warehouse
 
 
 def quality_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each declared test on the staging models and marts."""
     data = Dataset(spark, data_dir)
-    return check(lazy_models(data.raw, data.lookup), MODEL_TESTS).results.drop("model_rows")
+    return check_inputs(Warehouse.scratch(spark), data.raw, data.lookup).results.drop("model_rows")
 
 
 def monitor_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,14 +20,15 @@ from farelane.models.staging import (
 )
 from farelane.operators.dedupe import keep_lowest
 from farelane.operators.frames import lower_case_names
+from farelane.operators.joins import broadcast_if_small
 from farelane.schemas import PICKUP_TIME, TRIP_RECORD
+from farelane.sources.scratch import materialize
 
 
 def rejected_records(raw: DataFrame) -> DataFrame:
     """The records that fail cleaning, unchanged, with every rule they break in `reasons`."""
-    typed = typed_columns(raw)
-    rejected = raw.where(fails(is_valid(typed)))
-    return lower_case_names(rejected.withColumn("reasons", all_labels(broken_rules(typed))))
+    rejected = raw.where(fails(is_valid(raw.schema)))
+    return lower_case_names(rejected.withColumn("reasons", all_labels(broken_rules(raw.schema))))
 
 
 def load_reconciliation(raw: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def load_reconciliation(raw: DataFrame) -> DataFrame:
     A trip is credited to the delivery that has its lowest total, the earliest if several do.
     """
     delivered = raw.groupBy("source_month").agg(
-        F.count("*").alias("raw_rows"), F.count_if(is_valid(typed_columns(raw))).alias("valid_rows")
+        F.count("*").alias("raw_rows"), F.count_if(is_valid(raw.schema)).alias("valid_rows")
     )
     winners = keep_lowest(
         valid_records(raw, "source_month"), TRIP_IDENTITY, ("total_amount", "source_month")
@@ -66,14 +67,16 @@ def distinct_records(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_keys(raw: DataFrame) -> DataFrame:
-    """The trips with several valid records, and how far those disagree."""
-    versions = (
-        valid_records(raw, "source_month")
-        .groupBy(*TRIP_IDENTITY, "total_amount", "source_month")
-        .agg(F.count("*").alias("copies"))
-    )
-    trips = versions.groupBy(*TRIP_IDENTITY).agg(
-        F.sum("copies").alias("copies"),
+    """The trips with several valid records, and how far those disagree.
+
+    Counting distinct values takes several shuffles, so a count per hash of the identity first sets
+    aside the great majority of records, which have no twin. Hashes that collide do no harm.
+    """
+    records = valid_records(raw, "source_month").withColumn("hash", F.xxhash64(*TRIP_IDENTITY))
+    repeated = materialize(records.groupBy("hash").count().where("count > 1").select("hash"))
+    suspects = records.join(broadcast_if_small(repeated), "hash", "left_semi")
+    trips = suspects.groupBy(*TRIP_IDENTITY).agg(
+        F.count("*").alias("copies"),
         F.count_distinct("total_amount").alias("distinct_totals"),
         F.min("total_amount").alias("kept_total"),
         F.max("total_amount").alias("highest_total"),
@@ -125,7 +128,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
 def cast_failures(delivery: DataFrame) -> DataFrame:
     """Per number column, the values that are missing, convert and fail, and the commonest junk."""
-    typed = typed_columns(delivery)
+    typed = typed_columns(delivery.schema)
     names = [delivered_name(name) for name in NUMBER_COLUMNS]
 
     def cell(number: int, staged_name: str) -> Column:

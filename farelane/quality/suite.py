@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from farelane.domain import BOROUGHS
-from farelane.models.build import stored_marts, view_models
-from farelane.models.staging import TRIP_DETAILS
+from farelane.models.build import lazy_models, stored_marts
+from farelane.models.marts import DAILY_DETAILS
+from farelane.models.staging import TRIP_DETAILS, stage_trips, stage_zones
 from farelane.quality.expectations import (
     AcceptedValues,
     Expectation,
@@ -38,6 +39,17 @@ MODEL_TESTS = (
 )
 
 
+def check_inputs(
+    warehouse: Warehouse,
+    raw: DataFrame,
+    lookup: DataFrame,
+    tests: Sequence[Expectation] = MODEL_TESTS,
+) -> Verdict:
+    """Test the models that `raw` and `lookup` would give. Only the results are written."""
+    models = lazy_models(raw, lookup, _tested_details(tests))
+    return check(models, tests, warehouse.test_results)
+
+
 def check_warehouse(
     warehouse: Warehouse,
     raw: DataFrame,
@@ -45,8 +57,14 @@ def check_warehouse(
     tests: Sequence[Expectation] = MODEL_TESTS,
 ) -> Verdict:
     """Test the written marts and the staging models behind them, and store the results."""
-    tested = {test.column for test in tests if test.model == "stg_trips"}
-    views = view_models(raw, lookup, details=tested.intersection(TRIP_DETAILS))
-    verdict = check({**views, **stored_marts(warehouse)}, tests)
-    warehouse.test_results.replace(verdict.results)
-    return verdict
+    details = _tested_details([test for test in tests if test.model == "stg_trips"])
+    staged = {"stg_trips": stage_trips(raw, details), "stg_zones": stage_zones(lookup)}
+    return check({**staged, **stored_marts(warehouse)}, tests, warehouse.test_results)
+
+
+def _tested_details(tests: Sequence[Expectation]) -> set[str]:
+    """The trip details that `tests` depend on; staging need not read or shuffle the others."""
+    details = {test.column for test in tests}.intersection(TRIP_DETAILS)
+    if any(test.model == "agg_daily_stats" and test.column != "day" for test in tests):
+        details.update(DAILY_DETAILS)
+    return details

@@ -1,6 +1,7 @@
 """A durable record of what a job has done, from which it can be restarted."""
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -30,6 +31,10 @@ class Journal:
 
     def entries(self) -> list[dict]:
         """All entries, oldest first."""
+        return list(self.newest_first())[::-1]
+
+    def newest_first(self) -> Iterator[dict]:
+        """The entries from the latest backwards. Each is read only once it is asked for."""
         files = Files(self.spark)
-        paths = (f"{self.path}/{name}" for name in files.names(self.path))
-        return [json.loads(files.read_text(path)) for path in paths]
+        for name in reversed(files.names(self.path)):
+            yield json.loads(files.read_text(f"{self.path}/{name}"))

@@ -44,8 +44,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_and_measure(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
-    """Materialize `rows` and evaluate aggregates over them in the same pass."""
+def observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """`rows`, and aggregates over them that are filled in by the job that writes them."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return rows.observe(observation, *named), observation
+
+
+def materialize_and_measure(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
+    """Materialize `rows` and evaluate aggregates over them in the same pass."""
+    rows, observation = observed(rows, **metrics)
+    return materialize(rows), observation.get

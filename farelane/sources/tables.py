@@ -4,9 +4,10 @@ import json
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from farelane.functions.logic import fails
 from farelane.sources.files import Files
 from farelane.sources.scratch import checkpoint
 
@@ -22,15 +23,13 @@ class Table:
     The schema is stored beside the files once a full write has finished. It marks the table as
     whole, keeps an empty table readable, and pins the types and places of partition columns.
 
-    With `rebalance`, rows are shuffled so that each partition gets few, evenly sized files; Spark
-    splits a partition that is too large for one task. Leave it off where every input file feeds
-    only a few partitions anyway.
+    Writing shuffles nothing, so each task adds a file to every partition that it has rows for.
+    Rows that are scattered over many partitions should be `gathered_by` them first.
     """
 
     spark: SparkSession
     path: str
     partition_by: tuple[str, ...] = ()
-    rebalance: bool = False
 
     def exists(self) -> bool:
         """Whether the table has been written in full."""
@@ -56,7 +55,13 @@ class Table:
 
     def rewrite(self, rows: DataFrame) -> "Table":
         """Make `rows`, which may be derived from this table, the whole table."""
-        return self.replace(checkpoint(rows))
+        return self.replace(checkpoint(rows) if self.exists() else rows)
+
+    def updated(self, stale: Column, fresh: DataFrame) -> DataFrame:
+        """The `fresh` rows, and their columns of the stored rows that are not `stale`, if any."""
+        if not self.exists():
+            return fresh
+        return self.read().where(fails(stale)).select(*fresh.columns).unionByName(fresh)
 
     def append(self, rows: DataFrame) -> "Table":
         """Add `rows` in one Spark job, so that a failed task adds nothing."""
@@ -89,8 +94,6 @@ class Table:
         return f"{self.path}/_schema.json"
 
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
-        if self.rebalance:
-            rows = rows.hint("rebalance", *self.partition_by)
         return rows.write.format("parquet").mode(mode).partitionBy(*self.partition_by)
 
 

@@ -1,7 +1,7 @@
 """Streams that judge each delivery as it arrives. Deliveries must come whole and in order."""
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,6 @@ from farelane.models.enrichment import with_measures
 from farelane.models.marts import daily_counts
 from farelane.models.staging import TRIP_IDENTITY, surrogate_key, unique_trips
 from farelane.operators.frames import small_frame, union_all
-from farelane.operators.series import distinct_days
 from farelane.quality.monitors import latest_volume
 from farelane.sources.tables import Table
 from farelane.streaming.history import History
@@ -31,23 +30,31 @@ class VolumeAlerts(BatchwiseJob):
         return self.warehouse.table(self.name, "batch_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        history = History.extend(self, batch, batch_id)
-        months = _deliveries(batch)
-        if self.verdicts.exists():
-            months -= _deliveries(self.verdicts.read().where(F.col("batch_id") < batch_id))
-        no_verdict = small_frame(self.warehouse.spark, [], _VERDICT)
-        verdicts = [no_verdict, *(self._verdict(history, month) for month in sorted(months))]
+        history, judged = History.extend(self, batch, batch_id), self._latest_days(batch_id)
+        delivered = batch.agg(F.collect_set("source_month")).first()[0]
+        verdicts = [small_frame(self.warehouse.spark, [], _VERDICT)]
+        for month in sorted(set(delivered) - set(judged)):
+            reached = [day for earlier, day in judged.items() if earlier < month and day]
+            verdicts.append(self._verdict(history, month, max(reached, default=None)))
         append_batch(self.verdicts, union_all(verdicts), batch_id)
 
     def result(self) -> DataFrame:
         """One verdict per delivery."""
         return self.verdicts.read().drop("batch_id")
 
+    def _latest_days(self, batch_id: int) -> dict[str, date | None]:
+        """The latest day at each delivery that an earlier batch has judged."""
+        if not self.verdicts.exists():
+            return {}
+        earlier = self.verdicts.read().where(F.col("batch_id") < batch_id)
+        return dict(earlier.select("source_month", "latest_day").collect())
+
     @staticmethod
-    def _verdict(history: History, month: str) -> DataFrame:
-        """Only the trips of the two days that are compared need to be deduplicated."""
+    def _verdict(history: History, month: str, reached: date | None) -> DataFrame:
+        """Days before the one already `reached` are not searched, and only two are counted."""
         received = F.col("source_month") <= month
-        latest = history.records.where(received).agg(F.max("pickup_date")).first()[0]
+        recent = history.since(reached) if reached else history.records
+        latest = recent.where(received).agg(F.max("pickup_date")).first()[0]
         days = [latest - timedelta(days=1), latest] if latest else []
         trips = unique_trips(history.on_days(days).where(received), details=())
         return latest_volume(daily_counts(with_measures(trips))).select(
@@ -81,11 +88,20 @@ class LateTrips(BatchwiseJob):
         return self.warehouse.table(self.name, "batch_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        history = History.extend(self, batch, batch_id)
-        month_start = F.col("source_month").try_cast("date")
-        closed = F.col("pickup_date") < F.date_sub(month_start, self.grace_days)
-        append_batch(self.on_time, daily_counts(_new_trips(history, fails(closed))), batch_id)
-        late = _new_trips(history, closed, in_all_records=True)
+        day, month_start = F.col("pickup_date"), F.col("source_month").try_cast("date")
+        closed = day < F.date_sub(month_start, self.grace_days)
+        history = History.extend(
+            self,
+            batch,
+            batch_id,
+            open_days=F.collect_set(F.when(fails(closed), day)),
+            closed_days=F.collect_set(F.when(closed, day)),
+        )
+        # A batch may hold several deliveries; a trip is on time if any of them has it in time.
+        is_new, in_time = F.min("batch_id") == batch_id, F.bool_or(fails(closed))
+        on_time = _trips_where(history.on_days(history.arrived["open_days"]), is_new & in_time)
+        late = _trips_where(history.on_days(history.arrived["closed_days"]), is_new & ~in_time)
+        append_batch(self.on_time, daily_counts(on_time), batch_id)
         append_batch(self.late, late.select(surrogate_key(), "*"), batch_id)
 
     def result(self) -> DataFrame:
@@ -100,21 +116,7 @@ class LateTrips(BatchwiseJob):
         )
 
 
-def _deliveries(rows: DataFrame) -> set[str]:
-    return {row.source_month for row in rows.select("source_month").distinct().collect()}
-
-
-def _new_trips(history: History, condition: Column, in_all_records: bool = False) -> DataFrame:
-    """The trips first seen in this batch for which `condition` holds in any record, or in all.
-
-    Only the days on which the batch has such a record are read.
-    """
-    days = distinct_days(history.arrivals.where(condition), "pickup_date")
-    holds = F.bool_and(condition) if in_all_records else F.bool_or(condition)
-    return (
-        history.on_days(days)
-        .groupBy(*TRIP_IDENTITY, "pickup_date")
-        .agg((holds & (F.min("batch_id") == history.batch_id)).alias("wanted"))
-        .where("wanted")
-        .drop("wanted")
-    )
+def _trips_where(records: DataFrame, wanted: Column) -> DataFrame:
+    """The trips for which the aggregate `wanted` over their records is true."""
+    trips = records.groupBy(*TRIP_IDENTITY, "pickup_date").agg(wanted.alias("wanted"))
+    return trips.where("wanted").drop("wanted")

@@ -1,32 +1,40 @@
 """A stream's memory of the valid records that it has seen."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.functions.clock import start_of_month
-from farelane.models.enrichment import with_measures
+from farelane.functions.clock import is_among, start_of_month
+from farelane.models.enrichment import pickup_date, with_measures
 from farelane.models.staging import TRIP_IDENTITY, deciding_details, unique_trips, valid_records
-from farelane.operators.series import distinct_days
-from farelane.schemas import PICKUP_TIME
+from farelane.sources.scratch import observed
 from farelane.sources.tables import Table
 from farelane.streaming.job import StreamJob, append_batch
 
 
 @dataclass(frozen=True)
 class History:
-    """The valid `records` of all batches up to and including the current one."""
+    """The valid `records` of all batches up to and including the current one.
+
+    `arrived` holds what was measured of the current batch while it was stored: the pickup `days`
+    that it touches, and whatever else the job asked for.
+    """
 
     records: DataFrame
-    batch_id: int
     details: Sequence[str]
+    arrived: Mapping[str, list]
 
     @classmethod
     def extend(
-        cls, job: StreamJob, batch: DataFrame, batch_id: int, details: Sequence[str] = ()
+        cls,
+        job: StreamJob,
+        batch: DataFrame,
+        batch_id: int,
+        details: Sequence[str] = (),
+        **metrics: Column,
     ) -> "History":
         """Store a batch's valid records, with only the columns that the job's `details` need.
 
@@ -38,22 +46,27 @@ class History:
             *TRIP_IDENTITY,
             *deciding_details(details),
             "source_month",
-            F.col(PICKUP_TIME).cast("date").alias("pickup_date"),
-            start_of_month(F.col(PICKUP_TIME)).alias("pickup_month"),
+            pickup_date().alias("pickup_date"),
+            start_of_month(pickup_date()).alias("pickup_month"),
         )
+        records, arrived = observed(records, days=F.collect_set("pickup_date"), **metrics)
         append_batch(table, records, batch_id, sort_by=["pickup_date"])
-        return cls(table.read().where(F.col("batch_id") <= batch_id), batch_id, details)
+        return cls(table.read().where(F.col("batch_id") <= batch_id), details, arrived.get)
+
+    def touches(self, day: Column) -> Column:
+        """Whether the current batch has a valid record with a pickup on `day`."""
+        return is_among(day, self.arrived["days"])
 
-    @property
-    def arrivals(self) -> DataFrame:
-        """The records of the current batch."""
-        return self.records.where(F.col("batch_id") == self.batch_id)
+    def since(self, first: date) -> DataFrame:
+        """The records of all batches with a pickup on the day `first` or later."""
+        month, day = F.col("pickup_month"), F.col("pickup_date")
+        return self.records.where((month >= first.replace(day=1)) & (day >= first))
 
-    def on_days(self, days: Sequence[date]) -> DataFrame:
+    def on_days(self, days: Collection[date]) -> DataFrame:
         """The records of all batches with a pickup on one of `days`."""
         months = sorted({day.replace(day=1) for day in days})
         return self.records.where(
-            F.col("pickup_month").isin(months) & F.col("pickup_date").isin(list(days))
+            F.col("pickup_month").isin(months) & is_among(F.col("pickup_date"), days)
         )
 
     def trips_to_refresh(self, table: Table) -> DataFrame:
@@ -61,7 +74,5 @@ class History:
 
         If `table` is absent, because it is new or its last write was cut short, that is all days.
         """
-        records = self.records
-        if table.exists():
-            records = self.on_days(distinct_days(self.arrivals, "pickup_date"))
+        records = self.on_days(self.arrived["days"]) if table.exists() else self.records
         return with_measures(unique_trips(records, self.details))

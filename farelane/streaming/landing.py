@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from farelane.functions.labels import first_label
-from farelane.models.staging import broken_rules, is_valid, typed_columns
+from farelane.models.staging import broken_rules, is_valid
 from farelane.operators.ranking import share_of
 from farelane.schemas import PICKUP_TIME, RAW_TRIPS
 from farelane.sources.tables import Table
@@ -50,9 +50,8 @@ class QualityRouting(BatchwiseJob):
         return self.warehouse.table("quarantined_records", "batch_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        typed = typed_columns(batch)
-        judged = batch.withColumn("reason", first_label(broken_rules(typed)))
-        append_batch(self.accepted, batch.where(is_valid(typed)), batch_id)
+        judged = batch.withColumn("reason", first_label(broken_rules(batch.schema)))
+        append_batch(self.accepted, batch.where(is_valid(batch.schema)), batch_id)
         append_batch(self.quarantined, judged.where(F.col("reason").isNotNull()), batch_id)
 
     def result(self) -> DataFrame:

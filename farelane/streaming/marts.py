@@ -4,7 +4,6 @@ After each batch the days it touches are derived again from the stream's history
 or taken back, so arrival order, batch boundaries and replays cannot affect the result.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,13 +11,11 @@ from pyspark.sql import functions as F
 
 from farelane.functions.clock import HOURS_PER_DAY, at_hour, start_of_hour
 from farelane.functions.numbers import to_cents
-from farelane.maintenance.daily import merge_days
+from farelane.maintenance.daily import replace_days
 from farelane.models.enrichment import with_pickup_borough
-from farelane.models.marts import DAILY_DETAILS, FACT_DETAILS, daily_totals, trip_facts
-from farelane.operators.frames import upsert
+from farelane.models.marts import DAILY_DETAILS, FACT_DETAILS, daily_totals, facts_by_date
 from farelane.operators.ranking import top_k
 from farelane.schemas import PICKUP_TIME
-from farelane.sources.tables import Table
 from farelane.streaming.history import History
 from farelane.streaming.job import BatchwiseJob
 
@@ -33,7 +30,7 @@ class LiveFacts(BatchwiseJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         facts = self.warehouse.facts
         trips = History.extend(self, batch, batch_id, FACT_DETAILS).trips_to_refresh(facts)
-        facts.replace_partitions(trip_facts(trips, self.zones))
+        facts.replace_partitions(facts_by_date(trips, self.zones))
 
     def result(self) -> DataFrame:
         """The fact table."""
@@ -47,8 +44,9 @@ class LiveDailyStats(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         mart = self.warehouse.daily_stats
-        trips = History.extend(self, batch, batch_id, DAILY_DETAILS).trips_to_refresh(mart)
-        merge_days(mart, daily_totals(trips))
+        history = History.extend(self, batch, batch_id, DAILY_DETAILS)
+        totals = daily_totals(history.trips_to_refresh(mart))
+        replace_days(mart, history.touches(F.col("day")), totals)
 
     def result(self) -> DataFrame:
         """The daily mart."""
@@ -64,13 +62,13 @@ class LiveDemand(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         table = self.warehouse.table(self.name)
-        trips = History.extend(self, batch, batch_id).trips_to_refresh(table)
+        history = History.extend(self, batch, batch_id)
         counts = (
-            with_pickup_borough(trips, self.zones)
+            with_pickup_borough(history.trips_to_refresh(table), self.zones)
             .groupBy(start_of_hour(F.col(PICKUP_TIME)).alias("window_start"), "pickup_borough")
             .agg(F.count("*").alias("trips"))
         )
-        _merge(table, counts, ["window_start", "pickup_borough"])
+        table.rewrite(table.updated(history.touches(F.col("window_start").cast("date")), counts))
 
     def result(self) -> DataFrame:
         """The stored counts."""
@@ -96,13 +94,15 @@ class LiveLeaderboard(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         slots = self.warehouse.table(f"streams/{self.name}/slots")
-        trips = History.extend(self, batch, batch_id, ["total_amount"]).trips_to_refresh(slots)
+        history = History.extend(self, batch, batch_id, ["total_amount"])
         hour = F.col("pickup_hour")
         slot_start = at_hour(F.col("pickup_date"), hour - hour % self.slide_hours)
-        totals = trips.groupBy(slot_start.alias("slot_start"), "pu_location_id").agg(
-            F.count("*").alias("trips"), F.sum("total_amount").alias("revenue")
+        totals = (
+            history.trips_to_refresh(slots)
+            .groupBy(slot_start.alias("slot_start"), "pu_location_id")
+            .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
         )
-        _merge(slots, totals, ["slot_start", "pu_location_id"])
+        slots.rewrite(slots.updated(history.touches(F.col("slot_start").cast("date")), totals))
         self.warehouse.table(self.name).replace(self._ranked(slots.read()))
 
     def result(self) -> DataFrame:
@@ -120,11 +120,3 @@ class LiveLeaderboard(BatchwiseJob):
         )
         best = top_k(windows, [F.desc("cents"), "pu_location_id"], self.places, ["window_start"])
         return best.select("window_start", "position", "pu_location_id", "trips", "revenue")
-
-
-def _merge(table: Table, totals: DataFrame, key: Sequence[str]) -> None:
-    """Put fresh `totals` into a small table of aggregates."""
-    if table.exists():
-        table.rewrite(upsert(table.read(), totals, key))
-    else:
-        table.replace(totals)

@@ -25,9 +25,9 @@ class Warehouse:
         """Where something of that name is stored."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str, *partition_by: str, rebalance: bool = False) -> Table:
+    def table(self, name: str, *partition_by: str) -> Table:
         """A table of this warehouse, which need not exist yet."""
-        return Table(self.spark, self.path(name), partition_by, rebalance)
+        return Table(self.spark, self.path(name), partition_by)
 
     def journal(self, name: str) -> Journal:
         """A journal of this warehouse, which need not exist yet."""
@@ -50,7 +50,7 @@ class Warehouse:
     @property
     def facts(self) -> Table:
         """The fact table. A trip's identity fixes its date, so a trip never changes partition."""
-        return self.table("fct_trips", "pickup_date", rebalance=True)
+        return self.table("fct_trips", "pickup_date")
 
     @property
     def dimension(self) -> Table:

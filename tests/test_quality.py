@@ -2,11 +2,10 @@
 
 import pytest
 
-from farelane.models.build import lazy_models
 from farelane.operators.frames import small_frame
 from farelane.quality import monitors, raw_audits
 from farelane.quality.expectations import AcceptedValues, NotNull, Relationship, Unique, check
-from farelane.quality.suite import MODEL_TESTS
+from farelane.quality.suite import check_inputs
 from farelane.quality.trip_audits import mart_reconciliation
 from tests.compare import assert_same_rows
 from tests.records import ZONES, day, lookup_frame, raw_frame, record
@@ -28,12 +27,12 @@ def daily_frame(spark, counts):
     ("values", "failures"),
     [([], [0, 0, 0, 0]), ([1, 2], [0, 0, 0, 0]), ([None, None, 1, 7, 7, 7, 8], [2, 1, 2, 4])],
 )
-def test_each_kind_of_expectation_counts_its_own_failures(spark, values, failures):
+def test_each_kind_of_expectation_counts_its_own_failures(spark, warehouse, values, failures):
     models = {
         "child": small_frame(spark, [(value,) for value in values], "x int"),
         "parent": small_frame(spark, [(1,), (1,), (2,), (None,)], "x int"),
     }
-    verdict = check(models, EXPECTATIONS)
+    verdict = check(models, EXPECTATIONS, warehouse.test_results)
     expected = [
         ("child", "x", expectation.kind, count, count == 0, len(values))
         for expectation, count in zip(EXPECTATIONS, failures)
@@ -42,19 +41,26 @@ def test_each_kind_of_expectation_counts_its_own_failures(spark, values, failure
     assert verdict.passed == (not any(failures))
 
 
-def test_a_model_may_have_only_row_expectations(spark):
-    verdict = check({"child": small_frame(spark, [(None,)], "x int")}, EXPECTATIONS[:1])
+def test_a_model_may_have_only_row_expectations(spark, warehouse):
+    models = {"child": small_frame(spark, [(None,)], "x int")}
+    verdict = check(models, EXPECTATIONS[:1], warehouse.test_results)
     assert_same_rows(verdict.results, [("child", "x", "not_null", 1, False, 1)])
 
 
-def test_a_repeated_zone_id_fails_the_unique_tests_downstream(spark):
+def test_a_repeated_zone_id_fails_the_unique_tests_downstream(spark, warehouse):
     lookup = lookup_frame(spark, *ZONES, (1, "Queens", "Again", None))
-    verdict = check(lazy_models(raw_frame(spark, record()), lookup), MODEL_TESTS)
+    verdict = check_inputs(warehouse, raw_frame(spark, record()), lookup)
     failed = verdict.results.where("not passed").select("model", "test", "model_rows")
     expected = [("stg_zones", "unique", 4), ("dim_zones", "unique", 4), ("fct_trips", "unique", 2)]
     assert_same_rows(failed, expected)
 
 
+def test_further_tests_may_be_declared_on_any_column(spark, warehouse):
+    raw = raw_frame(spark, record(tip_amount=None, airport_fee=None))
+    for test in (NotNull("stg_trips", "airport_fee"), NotNull("agg_daily_stats", "avg_tip")):
+        assert check_inputs(warehouse, raw, lookup_frame(spark), [test]).failed == 1
+
+
 @pytest.mark.parametrize(
     ("counts", "status"),
     [
