@@ -20,11 +20,13 @@ from farelane.ingest.deliveries import DeliveryFolder
 from farelane.ingest.incremental import load_new_deliveries
 from farelane.ingest.refresh import ingest_months, load_months
 from farelane.maintenance import daily, facts, zones
+from farelane.models.relations import expose_tables
 from farelane.models.staging import stage_zones
 from farelane.plans.end_to_end import dashboard_data, run_end_to_end
 from farelane.plans.nightly import NightlyRun
 from farelane.plans.publish import publish, published
 from farelane.quality.monitors import run_monitors
+from farelane.quality.suite import check_warehouse
 from farelane.session import build_session
 from farelane.sources.tables import read_parquet
 from farelane.streaming.alerts import LateTrips, VolumeAlerts
@@ -93,6 +95,14 @@ def _nightly(spark: SparkSession, options: Namespace) -> Outcome:
     return Outcome(nightly.summary(), passed)
 
 
+def _test(spark: SparkSession, options: Namespace) -> Outcome:
+    """Test the marts as they stand, and list the values behind any failure."""
+    warehouse = Warehouse(spark, options.warehouse)
+    raw, lookup = read_parquet(spark, options.raw), warehouse.zone_lookup.read()
+    verdict = check_warehouse(warehouse, raw, lookup)
+    return Outcome(warehouse.store("test_failures", verdict.failing_values()), verdict.passed)
+
+
 def _publish(spark: SparkSession, options: Namespace) -> Outcome:
     """Build candidate marts and publish them only if all tests pass."""
     raw, lookup = read_parquet(spark, options.raw), zone_csv.read_lookup(spark, options.lookup)
@@ -153,6 +163,14 @@ def _stream(spark: SparkSession, options: Namespace) -> Outcome:
     return Outcome(job.result())
 
 
+def _sql(spark: SparkSession, options: Namespace) -> Outcome:
+    """Run a Spark SQL statement over the tables and views of a warehouse."""
+    expose_tables(Warehouse(spark, options.warehouse))
+    if marts := published(Warehouse(spark, options.warehouse)):
+        expose_tables(marts)
+    return Outcome(spark.sql(options.statement))
+
+
 def _query(spark: SparkSession, options: Namespace) -> Outcome:
     """Run a ready-made query on a folder of input tables."""
     return Outcome(QUERIES[options.name](spark, options.data))
@@ -185,6 +203,7 @@ _OPTIONS = {
     "--last": {**_DAY, "required": True},
     "job": {"choices": [*_STREAMS_WITH_ZONES, *_OTHER_STREAMS]},
     "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
+    "statement": {"help": "such as 'SELECT count(*) FROM fct_trips'"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
     "--data": {"required": True, "help": "folder of the input tables"},
     "--master": {"help": "Spark master, unless started by spark-submit"},
@@ -198,6 +217,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], Outcome], str]] =
     "load-new": (_load_new, "--landing --pattern --warehouse"),
     "seed": (_seed, "--lookup --warehouse"),
     "nightly": (_nightly, "--raw --lookup --warehouse --resume"),
+    "test": (_test, "--raw --warehouse"),
     "publish": (_publish, "--raw --lookup --warehouse"),
     "monitor": (_monitor, "--warehouse --expected-day"),
     "dashboard": (_dashboard, "--warehouse --start --end --boroughs --payment-methods"),
@@ -206,6 +226,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], Outcome], str]] =
     "revise-zones": (_revise_zones, "--revisions --warehouse"),
     "backfill": (_backfill, "--raw --first --last --warehouse"),
     "stream": (_stream, "job --landing --warehouse --every"),
+    "sql": (_sql, "statement --warehouse"),
     "query": (_query, "name --data"),
 }
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.dashboard.panels import headline_figures, in_pickup_zones, summed_totals, trip_totals
+from farelane.dashboard.panels import Panels, in_pickup_zones, summed_totals, trip_totals
 from farelane.dashboard.selection import Selection
 
 CUBE_AXES = ("pickup_date", "pickup_borough", "payment_type")
@@ -23,9 +23,10 @@ def build_cube(facts: DataFrame, dimension: DataFrame) -> DataFrame:
 
 def kpi_from_cube(cube: DataFrame, selection: Selection = Selection()) -> DataFrame:
     """The headline figures of a selection without touching the fact table."""
-    return cube.where(
+    cells = cube.where(
         (F.col("subtotal_level") == 0)
         & selection.covers_day("pickup_date")
         & selection.covers_borough("pickup_borough")
         & selection.covers_payment("payment_type")
-    ).agg(*headline_figures())
+    )
+    return Panels(cells).kpi_summary()

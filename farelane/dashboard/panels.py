@@ -1,8 +1,9 @@
 """The dashboard's panels for one selection."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from farelane.dashboard.selection import Selection
@@ -16,6 +17,9 @@ from farelane.sources.scratch import checkpoint
 
 TOP_ZONES = 10
 
+# What the panels add up.
+TOTALS = ("trips", "passengers", "miles", "revenue")
+
 # The payment methods that the breakdown names; it shows the rest as "Other".
 NAMED_PAYMENT_METHODS = ("Credit Card", "Cash", "No Charge", "Dispute")
 
@@ -26,9 +30,10 @@ MATRIX_COLUMNS = {
 }
 
 
-def trip_totals() -> list[Column]:
+def trip_totals(names: Sequence[str] = TOTALS) -> list[Column]:
     """Aggregates of fact rows that can be added up again at any coarser grain."""
-    return [F.sum(amount).alias(name) for name, amount in _trip_amounts().items()]
+    amounts = _trip_amounts()
+    return [F.sum(amounts[name]).alias(name) for name in names]
 
 
 def _trip_amounts() -> dict[str, Column]:
@@ -41,33 +46,9 @@ def _trip_amounts() -> dict[str, Column]:
     }
 
 
-def summed_totals() -> list[Column]:
+def summed_totals(names: Sequence[str] = TOTALS) -> list[Column]:
     """Aggregates that add up rows of `trip_totals` under the same names."""
-    return [F.sum(name).alias(name) for name in ("trips", "passengers", "miles", "revenue")]
-
-
-def headline_figures() -> list[Column]:
-    """Aggregates that turn rows of `trip_totals` into the headline figures.
-
-    `avg_fare` is the mean total here, unlike the daily mart's, which is the mean fare alone.
-    """
-    return [
-        F.sum("passengers").alias("total_passengers"),
-        F.sum("miles").alias("total_distance_miles"),
-        F.sum("revenue").alias("total_revenue"),
-        (F.sum("revenue") / F.sum("trips")).alias("avg_fare"),
-        F.coalesce(F.sum("trips"), F.lit(0)).alias("total_trips"),
-    ]
-
-
-def rank_zones(totals: DataFrame, count: int, *per: str) -> DataFrame:
-    """The `count` pickup zone labels with the most revenue. Ids that share a label merge."""
-    zones = totals.groupBy(*per, "pickup_zone").agg(F.sum("revenue").alias("total_revenue"))
-    earning = zones.where(F.col("total_revenue") > 0).withColumn(
-        "_cents", to_cents(F.col("total_revenue"))
-    )
-    best = top_k(earning, [F.desc("_cents"), F.asc_nulls_last("pickup_zone")], count, per)
-    return best.select(*per, "position", "pickup_zone", "total_revenue")
+    return [F.sum(name).alias(name) for name in names]
 
 
 def in_pickup_zones(rows: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -88,9 +69,13 @@ def selected_trips(
 
 @dataclass(frozen=True)
 class Panels:
-    """The panels that follow the whole selection. Each is one aggregation of its `totals`."""
+    """The panels that follow the whole selection. Each is one aggregation of its `totals`.
+
+    Where `totals` hold several selections, the columns that tell them apart are named in `per`.
+    """
 
     totals: DataFrame
+    per: Sequence[str] = ()
 
     @classmethod
     def select(
@@ -101,29 +86,40 @@ class Panels:
 
     def computed(self) -> "Panels":
         """Total the trips now, so that any number of panels cost one scan of the facts."""
-        grain = ("pickup_borough", "pickup_zone", "pickup_hour", "payment_type")
-        return Panels(checkpoint(self.totals.groupBy(*grain).agg(*summed_totals())))
+        cells = self._by("pickup_borough", "pickup_zone", "pickup_hour", "payment_type")
+        return Panels(checkpoint(cells.agg(*summed_totals())), self.per)
 
     def kpi_summary(self) -> DataFrame:
-        """The headline figures: one row, also where nothing is selected."""
-        return self.totals.agg(*headline_figures())
+        """The headline figures. A single selection has its row even if it selects nothing.
+
+        `avg_fare` is the mean total here, unlike the daily mart's, which is the mean fare alone.
+        """
+        return self._by().agg(
+            F.sum("passengers").alias("total_passengers"),
+            F.sum("miles").alias("total_distance_miles"),
+            F.sum("revenue").alias("total_revenue"),
+            (F.sum("revenue") / F.sum("trips")).alias("avg_fare"),
+            F.coalesce(F.sum("trips"), F.lit(0)).alias("total_trips"),
+        )
 
     def top_zones(self, count: int = TOP_ZONES) -> DataFrame:
-        """The pickup zones with the most revenue."""
-        return rank_zones(self.totals, count)
+        """The pickup zone labels with the most revenue. Ids that share a label merge."""
+        revenue = F.col("total_revenue")
+        zones = self._by("pickup_zone").agg(F.sum("revenue").alias("total_revenue"))
+        earning = zones.where(revenue > 0).withColumn("_cents", to_cents(revenue))
+        best = top_k(earning, [F.desc("_cents"), F.asc_nulls_last("pickup_zone")], count, self.per)
+        return best.select(*self.per, "position", "pickup_zone", revenue)
 
     def payment_breakdown(self) -> DataFrame:
         """Trips and their share per payment method."""
         named = {name: PAYMENT_CODES[name] for name in NAMED_PAYMENT_METHODS}
         method = decode(F.col("payment_type"), named, default="Other").alias("payment_method")
-        methods = self.totals.groupBy(method).agg(F.sum("trips").alias("total_trips"))
-        return methods.withColumn("share", share_of("total_trips"))
+        methods = self._by(method).agg(F.sum("trips").alias("total_trips"))
+        return methods.withColumn("share", share_of("total_trips", within=self.per))
 
     def demand(self) -> DataFrame:
         """Trips per hour of the day and pickup borough."""
-        return self.totals.groupBy("pickup_hour", "pickup_borough").agg(
-            F.sum("trips").alias("total_trips")
-        )
+        return self._by("pickup_hour", "pickup_borough").agg(F.sum("trips").alias("total_trips"))
 
     def demand_matrix(self) -> DataFrame:
         """Demand with one row per hour and one column per borough; empty cells are zero.
@@ -133,10 +129,13 @@ class Panels:
         borough = F.col("pickup_borough")
         cells = {column: borough == name for name, column in MATRIX_COLUMNS.items()}
         cells["other_boroughs"] = ~borough.isin(*MATRIX_COLUMNS)
-        return self.totals.groupBy("pickup_hour").agg(
+        return self._by("pickup_hour").agg(
             *(sum_where(F.col("trips"), matches).alias(name) for name, matches in cells.items())
         )
 
+    def _by(self, *grain: Column | str) -> GroupedData:
+        return self.totals.groupBy(*self.per, *grain)
+
 
 def daily_trend(daily_stats: DataFrame, selection: Selection = Selection()) -> DataFrame:
     """Trips and revenue per selected day, in order. Boroughs and payments do not apply to it."""

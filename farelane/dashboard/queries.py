@@ -83,16 +83,22 @@ def filtered_trips(
 
 def requests_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures for every logged request."""
-    data = Dataset(spark, data_dir)
-    log = data.table("dashboard_requests")
-    return requests.kpi_per_request(data.facts(*_DETAILS), data.dimension, log)
+    return requests.kpi_per_request(*_star_and_log(spark, data_dir))
 
 
 def requests_top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten pickup zones with the most revenue for every logged request."""
-    data = Dataset(spark, data_dir)
-    log = data.table("dashboard_requests")
-    return requests.top_zones_per_request(data.facts(*_DETAILS), data.dimension, log)
+    return requests.top_zones_per_request(*_star_and_log(spark, data_dir))
+
+
+def requests_payment_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the trips of every logged request were paid."""
+    return requests.payments_per_request(*_star_and_log(spark, data_dir))
+
+
+def requests_demand_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heat map of every logged request."""
+    return requests.demand_per_request(*_star_and_log(spark, data_dir))
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +118,8 @@ def cube_kpi_summary(
 def _panels(spark: SparkSession, data_dir: str, selection: Selection) -> Panels:
     data = Dataset(spark, data_dir)
     return Panels.select(data.facts(*_DETAILS), data.dimension, selection)
+
+
+def _star_and_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    data = Dataset(spark, data_dir)
+    return data.facts(*_DETAILS), data.dimension, data.table("dashboard_requests")

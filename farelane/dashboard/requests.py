@@ -5,16 +5,12 @@ code; each distinct selection names the few such cells that make it up; and the
 equi-join. A selection that fills much of the log is answered once, like any other.
 """
 
-from pyspark.sql import DataFrame, GroupedData
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.dashboard.panels import (
-    TOP_ZONES,
-    headline_figures,
-    in_pickup_zones,
-    rank_zones,
-    trip_totals,
-)
+from farelane.dashboard.panels import TOTALS, Panels, in_pickup_zones, summed_totals, trip_totals
 from farelane.domain import PAYMENT_CODES, REPORTING_START
 from farelane.operators.frames import spread
 from farelane.operators.joins import broadcast_if_small
@@ -29,34 +25,54 @@ _SELECTION = ["first_day", "last_day", "boroughs", "payments"]
 
 def kpi_per_request(facts: DataFrame, dimension: DataFrame, requests: DataFrame) -> DataFrame:
     """The headline figures for every request, also for those that select no trip."""
-    cells = _daily_cells(facts, dimension).agg(*trip_totals())
-    requests = _normalize(requests)
-    selections = _distinct_selections(requests)
-    answers = _selected_cells(selections, cells).groupBy("selection").agg(*headline_figures())
-    return _per_request(requests, selections, answers, "left").fillna({"total_trips": 0})
+    cells = _daily_cells(facts, dimension, TOTALS)
+    return _answer(requests, cells, Panels.kpi_summary, "left").fillna({"total_trips": 0})
 
 
-def top_zones_per_request(
-    facts: DataFrame, dimension: DataFrame, requests: DataFrame, count: int = TOP_ZONES
-) -> DataFrame:
+def top_zones_per_request(facts: DataFrame, dimension: DataFrame, requests: DataFrame) -> DataFrame:
     """The pickup zones with the most revenue for every request."""
-    cells = _daily_cells(facts, dimension, "pickup_zone").agg(
-        F.sum("total_amount").alias("revenue")
-    )
-    requests = _normalize(requests)
-    selections = _distinct_selections(requests)
-    answers = rank_zones(_selected_cells(selections, cells, "pickup_zone"), count, "selection")
-    return _per_request(requests, selections, answers, "inner")
+    cells = _daily_cells(facts, dimension, ["revenue"], "pickup_zone")
+    return _answer(requests, cells, Panels.top_zones)
+
 
+def payments_per_request(facts: DataFrame, dimension: DataFrame, requests: DataFrame) -> DataFrame:
+    """The split by payment method for every request."""
+    return _answer(requests, _daily_cells(facts, dimension, ["trips"]), Panels.payment_breakdown)
 
-def _daily_cells(facts: DataFrame, dimension: DataFrame, *by: str) -> GroupedData:
+
+def demand_per_request(facts: DataFrame, dimension: DataFrame, requests: DataFrame) -> DataFrame:
+    """The heat map of hours and boroughs for every request."""
+    cells = _daily_cells(facts, dimension, ["trips"], "pickup_hour")
+    return _answer(requests, cells, Panels.demand_matrix)
+
+
+def _daily_cells(
+    facts: DataFrame, dimension: DataFrame, totals: Sequence[str], *by: str
+) -> DataFrame:
+    """The named `totals` for each value of the three filters, and of what a panel is split `by`."""
     code = F.col("payment_type")
     payment = F.when(code.isin(*PAYMENT_CODES.values()), code).otherwise(_UNNAMED_PAYMENT)
-    return in_pickup_zones(facts, dimension).groupBy(
-        "pickup_date", "pickup_borough", payment.alias("payment"), *by
+    return (
+        in_pickup_zones(facts, dimension)
+        .groupBy("pickup_date", "pickup_borough", payment.alias("payment_type"), *by)
+        .agg(*trip_totals(totals))
     )
 
 
+def _answer(
+    requests: DataFrame,
+    daily_cells: DataFrame,
+    panel: Callable[[Panels], DataFrame],
+    how: str = "inner",
+) -> DataFrame:
+    """Work out `panel` once for each distinct selection, and hand it to all who asked for it."""
+    requests = _normalize(requests)
+    selections = requests.groupBy(*_SELECTION).agg(F.min("request_id").alias("selection"))
+    answers = panel(Panels(_selected_cells(selections, daily_cells), per=["selection"]))
+    answered = materialize(answers.join(selections, "selection").drop("selection"))
+    return requests.join(broadcast_if_small(answered), _SELECTION, how).drop(*_SELECTION)
+
+
 def _normalize(requests: DataFrame) -> DataFrame:
     """Spell equal selections alike and without nulls. An empty borough list means any borough."""
     named = F.array_compact(
@@ -77,12 +93,7 @@ def _normalize(requests: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_selections(requests: DataFrame) -> DataFrame:
-    """Each selection once, numbered after the first request that made it."""
-    return requests.groupBy(*_SELECTION).agg(F.min("request_id").alias("selection"))
-
-
-def _selected_cells(selections: DataFrame, daily_cells: DataFrame, *by: str) -> DataFrame:
+def _selected_cells(selections: DataFrame, daily_cells: DataFrame) -> DataFrame:
     """For each selection, the totals of disjoint cells that hold exactly its trips."""
     daily_cells, extent = materialize_and_measure(
         daily_cells,
@@ -92,14 +103,14 @@ def _selected_cells(selections: DataFrame, daily_cells: DataFrame, *by: str) ->
     origin = F.lit(extent["first_day"])
     days = (extent["last_day"] - extent["first_day"]).days + 1
 
-    cell = ["block", "pickup_borough", "payment"]
-    measures = [name for name in daily_cells.columns if name not in ("pickup_date", *cell, *by)]
+    totals = [name for name in daily_cells.columns if name in TOTALS]
+    axes = [name for name in daily_cells.columns if name not in ("pickup_date", *totals)]
     blocks = materialize(
         daily_cells.withColumn(
             "block", F.explode(blocks_holding(F.datediff("pickup_date", origin), days))
         )
-        .groupBy(*cell, *by)
-        .agg(*(F.sum(name).alias(name) for name in measures))
+        .groupBy("block", *axes)
+        .agg(*summed_totals(totals))
     )
 
     every_borough = daily_cells.agg(F.collect_set("pickup_borough")).scalar()
@@ -110,14 +121,7 @@ def _selected_cells(selections: DataFrame, daily_cells: DataFrame, *by: str) ->
         .withColumns({"block": tiles, "pickup_borough": boroughs})
         .withColumn("block", F.explode("block"))
         .withColumn("pickup_borough", F.explode("pickup_borough"))
-        .select("selection", "block", "pickup_borough", F.explode("payments").alias("payment"))
+        .withColumn("payment_type", F.explode("payments"))
     )
-    return wanted.join(broadcast_if_small(blocks), cell)
-
-
-def _per_request(
-    requests: DataFrame, selections: DataFrame, answers: DataFrame, how: str
-) -> DataFrame:
-    """Hand each request the answer rows of its selection."""
-    answered = materialize(answers.join(selections, "selection").drop("selection"))
-    return requests.join(broadcast_if_small(answered), _SELECTION, how).drop(*_SELECTION)
+    cell = ["block", "pickup_borough", "payment_type"]
+    return wanted.select("selection", *cell).join(broadcast_if_small(blocks), cell)

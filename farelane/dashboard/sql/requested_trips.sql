@@ -4,7 +4,8 @@ WITH requests AS (
                WHERE list_contains(payment_methods, method)) AS codes
     FROM dashboard_requests
 )
-SELECT request_id, pickup_zone, passenger_count, trip_distance, total_amount
+SELECT request_id, pickup_zone, pickup_borough, pickup_hour, payment_type,
+    passenger_count, trip_distance, total_amount
 FROM requests
 JOIN ${zoned_trips} ON pickup_date BETWEEN coalesce(start_date, DATE '2023-01-01')
                                        AND coalesce(end_date, 'infinity'::DATE)

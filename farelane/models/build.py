@@ -5,21 +5,18 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from farelane.models import marts
-from farelane.models.staging import TRIP_DETAILS, stage_trips, stage_zones
+from farelane.models.staging import stage_trips, stage_zones
 from farelane.sources.tables import Table
 from farelane.warehouse import Warehouse
 
 
-def view_models(
-    raw: DataFrame, lookup: DataFrame, details: Collection[str] = TRIP_DETAILS
-) -> dict[str, DataFrame]:
-    """The models that are not stored, by name. Trips hold at least the named `details`."""
-    trips, zones = stage_trips(raw, details), stage_zones(lookup)
-    fact_details = [name for name in details if name in marts.FACT_DETAILS]
+def view_models(raw: DataFrame, lookup: DataFrame) -> dict[str, DataFrame]:
+    """The models that are not stored, by name."""
+    zones = stage_zones(lookup)
     return {
-        "stg_trips": trips,
+        "stg_trips": stage_trips(raw),
         "stg_zones": zones,
-        "trips_enhanced": marts.enhanced_trips(stage_trips(raw, fact_details), zones),
+        "trips_enhanced": marts.enhanced_trips(stage_trips(raw, marts.FACT_DETAILS), zones),
     }
 
 

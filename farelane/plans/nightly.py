@@ -8,25 +8,19 @@ from pyspark.sql import functions as F
 
 from farelane.ingest.zone_csv import read_lookup
 from farelane.models import build
+from farelane.models.relations import RELATIONS, expose_views
 from farelane.operators.frames import small_frame, union_all
 from farelane.plans.progress import Progress
-from farelane.quality.suite import check_warehouse
+from farelane.quality.suite import MODEL_TESTS, check_warehouse
 from farelane.sources.tables import read_parquet
 from farelane.warehouse import Warehouse
 
 RUN_JOURNAL = "nightly_runs"
 
-# Everything that the run builds, in dependency order, with how it is kept.
-RELATIONS = {
-    "taxi_zone_lookup": "seed",
-    "stg_trips": "view",
-    "stg_zones": "view",
-    "trips_enhanced": "view",
-    "fct_trips": "table",
-    "dim_zones": "table",
-    "daily_metrics": "table",
-    "agg_daily_stats": "table",
-}
+_CATALOG = (
+    "relation string, kind string, built_from array<string>, description string, "
+    "position int, column_name string, type string, tests array<string>"
+)
 
 
 @dataclass(frozen=True)
@@ -47,9 +41,7 @@ class NightlyRun:
         progress.perform("seed", self._seed)
         progress.perform("models", lambda: self._build_tables(progress))
         # Views live in the session, so a resumed run must declare them again.
-        views = build.view_models(self._raw, self._lookup())
-        for name, view in views.items():
-            view.createOrReplaceTempView(name)
+        views = expose_views(self._raw, self._lookup())
         return progress.perform("tests", self._test) and progress.perform(
             "catalog", lambda: self._write_catalog(views)
         )
@@ -84,7 +76,9 @@ class NightlyRun:
             )
             for name, table in untested.items()
         )
-        kinds = F.create_map(*(F.lit(text) for pair in RELATIONS.items() for text in pair))
+        kinds = F.map_from_arrays(
+            F.lit(list(RELATIONS)), F.lit([relation.kind for relation in RELATIONS.values()])
+        )
         return union_all([tested, *counted]).select(
             "relation",
             kinds[F.col("relation")].alias("kind"),
@@ -116,14 +110,13 @@ class NightlyRun:
         return check_warehouse(self.warehouse, self._raw, self._lookup()).passed
 
     def _write_catalog(self, views: dict[str, DataFrame]) -> None:
+        """One row per column of every relation, with its type and the tests that guard it."""
         columns = []
-        for name, kind in RELATIONS.items():
+        for name, relation in RELATIONS.items():
             schema = views[name].schema if name in views else self.warehouse.table(name).schema()
-            columns += [
-                (name, kind, position, field.name, field.dataType.simpleString())
-                for position, field in enumerate(schema, start=1)
-            ]
-        layout = "relation string, kind string, position int, column_name string, type string"
-        self.warehouse.table("catalog").replace(
-            small_frame(self.warehouse.spark, columns, layout).coalesce(1)
-        )
+            for position, field in enumerate(schema, start=1):
+                tests = [t.kind for t in MODEL_TESTS if (t.model, t.column) == (name, field.name)]
+                column = (position, field.name, field.dataType.simpleString(), tests)
+                columns.append((name, *relation, *column))
+        catalog = small_frame(self.warehouse.spark, columns, _CATALOG)
+        self.warehouse.table("catalog").replace(catalog.coalesce(1))

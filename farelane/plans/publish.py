@@ -35,7 +35,7 @@ class Attempt:
                 F.lit(self.number).alias("attempt"),
                 F.lit(mart).alias("mart"),
                 "candidate_rows",
-                F.lit(self.verdict.failed).alias("tests_failed"),
+                F.lit(len(self.verdict.failed)).alias("tests_failed"),
                 F.lit(self.verdict.passed).alias("published"),
                 live_rows(mart).alias("live_rows"),
             )

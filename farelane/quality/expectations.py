@@ -8,13 +8,15 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.operators.frames import union_all
+from farelane.operators.frames import small_frame, union_all
 from farelane.operators.joins import broadcast_if_small
 from farelane.sources.scratch import observed
 from farelane.sources.tables import Table
 
 Models = Mapping[str, DataFrame]
 
+_FAILING_VALUES = "model string, column_name string, test string, value string, occurrences long"
+
 
 @dataclass(frozen=True)
 class Expectation(ABC):
@@ -24,6 +26,10 @@ class Expectation(ABC):
     model: str
     column: str
 
+    @abstractmethod
+    def offenders(self, counts: DataFrame, models: Models) -> DataFrame:
+        """The failing ones among `counts`, the column's values with their `occurrences`."""
+
 
 class RowExpectation(Expectation):
     """An expectation whose failures are rows."""
@@ -32,6 +38,9 @@ class RowExpectation(Expectation):
     def flag(self, rows: DataFrame, name: str, models: Models) -> DataFrame:
         """`rows` with a column `name` that is true for those that fail."""
 
+    def offenders(self, counts: DataFrame, models: Models) -> DataFrame:
+        return self.flag(counts, "_fails", models).where("_fails")
+
 
 class ValueExpectation(Expectation):
     """An expectation whose failures are distinct values."""
@@ -40,6 +49,10 @@ class ValueExpectation(Expectation):
     def rejects(self, value: Column, occurrences: Column) -> Column:
         """Whether a value that occurs so many times fails."""
 
+    def offenders(self, counts: DataFrame, models: Models) -> DataFrame:
+        value = F.col(self.column)
+        return counts.where(value.isNotNull() & self.rejects(value, F.col("occurrences")))
+
 
 class NotNull(RowExpectation):
     """Every row has a value."""
@@ -86,21 +99,37 @@ class AcceptedValues(ValueExpectation):
 
 @dataclass(frozen=True)
 class Verdict:
-    """The computed results of a list of expectations, and how many of them failed."""
+    """The stored `results` of expectations on some `models`, and the expectations that `failed`."""
 
     results: DataFrame
-    failed: int
+    models: Models
+    failed: Sequence[Expectation]
 
     @property
     def passed(self) -> bool:
         """Whether every expectation holds."""
-        return self.failed == 0
+        return not self.failed
+
+    def failing_values(self) -> DataFrame:
+        """Each value to blame for a failure, as text, with the number of rows that have it."""
+        found = [small_frame(self.results.sparkSession, [], _FAILING_VALUES)]
+        for expectation in self.failed:
+            values = self.models[expectation.model].groupBy(expectation.column)
+            counts = values.agg(F.count("*").alias("occurrences"))
+            value = F.col(expectation.column).cast("string").alias("value")
+            offenders = expectation.offenders(counts, self.models)
+            found.append(offenders.select(*_labels(expectation), value, "occurrences"))
+        return union_all(found)
 
 
 def check(models: Models, expectations: Sequence[Expectation], results: Table) -> Verdict:
     """Evaluate all `expectations` now, whether or not some fail, and replace their `results`."""
-    outcomes, tally = observed(evaluate(models, expectations), failed=F.count_if(~F.col("passed")))
-    return Verdict(results.replace(outcomes).read(), tally.get["failed"])
+    failure = F.when(~F.col("passed"), F.array("model", "column_name", "test"))
+    outcomes, tally = observed(evaluate(models, expectations), failed=F.collect_list(failure))
+    results.replace(outcomes)
+    names = tally.get["failed"]
+    failed = [each for each in expectations if [each.model, each.column, each.kind] in names]
+    return Verdict(results.read(), models, failed)
 
 
 def evaluate(models: Models, expectations: Sequence[Expectation]) -> DataFrame:
@@ -141,9 +170,7 @@ def _one_pass(
 
     outcomes = [
         F.struct(
-            F.lit(model).alias("model"),
-            F.lit(expectation.column).alias("column_name"),
-            F.lit(expectation.kind).alias("test"),
+            *_labels(expectation),
             count.alias("failures"),
             (count == 0).alias("passed"),
             _total("_rows").alias("model_rows"),
@@ -153,5 +180,13 @@ def _one_pass(
     return groups.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
+def _labels(expectation: Expectation) -> list[Column]:
+    return [
+        F.lit(expectation.model).alias("model"),
+        F.lit(expectation.column).alias("column_name"),
+        F.lit(expectation.kind).alias("test"),
+    ]
+
+
 def _total(counts: str) -> Column:
     return F.coalesce(F.sum(counts), F.lit(0))

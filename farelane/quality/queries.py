@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farelane.dataset import Dataset
 from farelane.models.build import write_daily_stats
 from farelane.models.marts import DAILY_DETAILS, daily_counts
-from farelane.quality import monitors, raw_audits, trip_audits
+from farelane.quality import drift, monitors, raw_audits, trip_audits
 from farelane.quality.suite import check_inputs
 from farelane.warehouse import Warehouse
 
@@ -16,6 +16,12 @@ def quality_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_inputs(Warehouse.scratch(spark), data.raw, data.lookup).results.drop("model_rows")
 
 
+def failing_test_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that make a declared test fail, and how many rows have each."""
+    data = Dataset(spark, data_dir)
+    return check_inputs(Warehouse.scratch(spark), data.raw, data.lookup).failing_values()
+
+
 def monitor_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the written daily mart is filled, and its latest day."""
     _, result = monitors.check_freshness(_with_daily_mart(spark, data_dir))
@@ -42,6 +48,11 @@ def vendor_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.vendor_gaps(Dataset(spark, data_dir).raw)
 
 
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the values of each delivery have drifted from those of the delivery before."""
+    return drift.delivery_drift(Dataset(spark, data_dir).raw)
+
+
 def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that fail cleaning with their reasons, written to a table and read back."""
     rejected = raw_audits.rejected_records(Dataset(spark, data_dir).raw)

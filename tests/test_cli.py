@@ -51,9 +51,21 @@ def test_a_warehouse_is_built_merged_revised_and_backfilled(spark, warehouse, in
     assert_same_frame(warehouse.daily_stats.read(), daily_stats(warehouse.facts.read()))
 
 
-def test_failed_tests_give_a_failing_status(inputs, run):
+def test_failed_tests_give_a_failing_status_and_name_their_cause(warehouse, inputs, run):
     inputs.lookup.write_text(lookup_text(ZONES[0]))
     assert run("nightly", "--raw", inputs.january, "--lookup", inputs.lookup) == 1
+    assert run("test", "--raw", inputs.january) == 1
+    expected = [("fct_trips", "do_location_id", "relationships", "2", 2)]
+    assert_same_rows(warehouse.table("test_failures").read(), expected)
+
+
+def test_sql_sees_the_views_and_the_published_marts(spark, inputs, run, tmp_path):
+    assert run("load-new", "--landing", inputs.landing) == 0
+    assert run("seed", "--lookup", inputs.lookup) == 0
+    assert run("publish", "--raw", inputs.january, "--lookup", inputs.lookup) == 0
+    statement = "SELECT count(*) AS n FROM trips_enhanced JOIN fct_trips USING (surrogate_key)"
+    assert run("sql", statement, "--output", tmp_path / "answer") == 0
+    assert_same_rows(spark.read.parquet(str(tmp_path / "answer")), [(2,)])
 
 
 def test_the_dashboard_reads_the_published_marts(inputs, run, capsys):

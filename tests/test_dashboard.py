@@ -3,13 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from farelane.dashboard import requests
 from farelane.dashboard.cube import build_cube, kpi_from_cube
 from farelane.dashboard.panels import Panels, all_panels, daily_trend
-from farelane.dashboard.requests import kpi_per_request, top_zones_per_request
 from farelane.dashboard.selection import Selection
 from farelane.models import marts
 from farelane.models.staging import stage_trips, stage_zones
-from farelane.operators.frames import small_frame
+from farelane.operators.frames import small_frame, union_all
 from farelane.sources.scratch import materialize
 from tests.compare import assert_same_frame, assert_same_rows
 from tests.records import day, lookup_frame, raw_frame, record
@@ -60,7 +60,16 @@ def test_the_facts_and_the_cube_answer_a_selection_alike(star, selection, trips)
     assert_same_frame(kpi_from_cube(build_cube(*star), selection), headline)
 
 
-def test_a_logged_request_is_answered_like_a_live_one(spark, star):
+@pytest.mark.parametrize(
+    ("per_request", "panel"),
+    [
+        (requests.kpi_per_request, Panels.kpi_summary),
+        (requests.top_zones_per_request, Panels.top_zones),
+        (requests.payments_per_request, Panels.payment_breakdown),
+        (requests.demand_per_request, Panels.demand_matrix),
+    ],
+)
+def test_a_logged_request_is_answered_like_a_live_one(spark, star, per_request, panel):
     selections = dict(enumerate(TRIPS_SELECTED))
     log = small_frame(
         spark,
@@ -68,13 +77,11 @@ def test_a_logged_request_is_answered_like_a_live_one(spark, star):
         "request_id long, start_date date, end_date date, boroughs array<string>, "
         "payment_methods array<string>",
     )
-    headlines, rankings = [], []
-    for number, selection in selections.items():
-        panels = Panels.select(*star, selection)
-        headlines += [(number, *row) for row in panels.kpi_summary().collect()]
-        rankings += [(number, *row) for row in panels.top_zones().collect()]
-    assert_same_rows(kpi_per_request(*star, log), headlines)
-    assert_same_rows(top_zones_per_request(*star, log), rankings)
+    live = union_all(
+        panel(Panels.select(*star, selection)).select(F.lit(number).alias("request_id"), "*")
+        for number, selection in selections.items()
+    )
+    assert_same_rows(per_request(*star, log), live.collect())
 
 
 def test_zones_that_share_a_label_merge_and_the_nameless_rank_last(star):

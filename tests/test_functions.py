@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from datetime import timedelta
 from math import inf, nan
 
 import pytest
@@ -16,7 +17,7 @@ from farelane.functions.labels import all_labels, decode, first_label
 from farelane.functions.numbers import clamp, ieee_divide, is_finite, relative_change
 from farelane.operators.frames import small_frame
 from tests.compare import assert_same_rows
-from tests.records import moment
+from tests.records import day, moment
 
 
 def assert_maps(spark, schema, expression, cases):
@@ -130,3 +131,11 @@ def test_labels_follow_the_order_of_their_conditions(spark):
     assert_maps(spark, "x int", first_label(conditions, "other"), firsts)
     assert_maps(spark, "x int", all_labels(conditions), [(11, "big,positive"), (None, "")])
     assert_maps(spark, "x int", decode(x, {"one": 1}, "other"), [(1, "one"), (None, "other")])
+
+
+@pytest.mark.parametrize("offsets", [[], [3], [5, 0, 1, 2, 5, 7], list(range(0, 600, 2))])
+def test_only_the_listed_days_are_among_them(spark, offsets):
+    calendar = [day("2023-02-25") + timedelta(days=offset) for offset in range(602)]
+    wanted = [calendar[offset] for offset in offsets]
+    cases = [(each, each in wanted) for each in calendar]
+    assert_maps(spark, "day date", clock.is_among(F.col("day"), wanted), cases)

@@ -183,7 +183,7 @@ def test_the_learned_monitor_accepts_trend_and_weekdays_but_not_an_outage(spark)
     assert_same_frame(expected_volume.expected_ranges(series.where(earlier)), judged.where(earlier))
 
 
-@pytest.mark.parametrize(("query", "column"), zip(OPEN_ENDED, LEARNED))
+@pytest.mark.parametrize(("query", "column"), list(zip(OPEN_ENDED, LEARNED)))
 def test_awkward_or_no_input_gives_usable_numbers(spark, awkward_dir, empty_dir, query, column):
     values = [row[0] for row in query(spark, awkward_dir).select(column).collect()]
     learned = np.array([value for value in values if value is not None or column != "expected"])

@@ -6,7 +6,8 @@ import pytest
 
 from farelane.ingest.deliveries import SPARK_ERRORS
 from farelane.models import build
-from farelane.plans.nightly import RELATIONS, RUN_JOURNAL, NightlyRun
+from farelane.models.relations import RELATIONS
+from farelane.plans.nightly import RUN_JOURNAL, NightlyRun
 from farelane.plans.publish import publish, published
 from tests.compare import assert_same_frame, assert_same_rows
 from tests.faults import stopped_at
@@ -38,9 +39,11 @@ def test_failed_tests_stop_the_catalog_until_a_later_run_passes(spark, warehouse
         is_view = row.kind == "view"
         rows = spark.table(row.relation) if is_view else warehouse.table(row.relation).read()
         assert (row.row_count, row.tests_failed, row.catalog_written) == (rows.count(), 0, True)
-    catalog = warehouse.table("catalog").read().collect()
-    assert {(row.relation, row.kind) for row in catalog} == set(RELATIONS.items())
-    assert ("fct_trips", "table", 5, "pickup_date", "date") in catalog
+    catalog = warehouse.table("catalog").read().drop("description").collect()
+    kinds = {name: relation.kind for name, relation in RELATIONS.items()}
+    assert {row.relation: row.kind for row in catalog} == kinds
+    assert ("fct_trips", "table", ["trips_enhanced"], 5, "pickup_date", "date", []) in catalog
+    assert sum(len(row.tests) for row in catalog) == 16
 
 
 def test_a_failed_seed_is_recorded_and_stops_the_models(warehouse, nightly):

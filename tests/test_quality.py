@@ -3,7 +3,7 @@
 import pytest
 
 from farelane.operators.frames import small_frame
-from farelane.quality import monitors, raw_audits
+from farelane.quality import drift, monitors, raw_audits
 from farelane.quality.expectations import AcceptedValues, NotNull, Relationship, Unique, check
 from farelane.quality.suite import check_inputs
 from farelane.quality.trip_audits import mart_reconciliation
@@ -41,6 +41,23 @@ def test_each_kind_of_expectation_counts_its_own_failures(spark, warehouse, valu
     assert verdict.passed == (not any(failures))
 
 
+def test_the_values_behind_each_failure_are_listed(spark, warehouse):
+    models = {
+        "child": small_frame(spark, [(None,), (None,), (1,), (2,), (7,), (7,), (7,)], "x int"),
+        "parent": small_frame(spark, [(1,), (7,), (7,), (None,)], "x int"),
+    }
+    verdict = check(models, EXPECTATIONS, warehouse.test_results)
+    assert_same_rows(
+        verdict.failing_values().select("test", "value", "occurrences"),
+        [
+            ("not_null", None, 2),
+            ("unique", "7", 3),
+            ("accepted_values", "7", 3),
+            ("relationships", "2", 1),
+        ],
+    )
+
+
 def test_a_model_may_have_only_row_expectations(spark, warehouse):
     models = {"child": small_frame(spark, [(None,)], "x int")}
     verdict = check(models, EXPECTATIONS[:1], warehouse.test_results)
@@ -58,7 +75,7 @@ def test_a_repeated_zone_id_fails_the_unique_tests_downstream(spark, warehouse):
 def test_further_tests_may_be_declared_on_any_column(spark, warehouse):
     raw = raw_frame(spark, record(tip_amount=None, airport_fee=None))
     for test in (NotNull("stg_trips", "airport_fee"), NotNull("agg_daily_stats", "avg_tip")):
-        assert check_inputs(warehouse, raw, lookup_frame(spark), [test]).failed == 1
+        assert check_inputs(warehouse, raw, lookup_frame(spark), [test]).failed == [test]
 
 
 @pytest.mark.parametrize(
@@ -104,6 +121,18 @@ def test_a_location_is_judged_only_with_four_weeks_of_history(spark):
     assert_same_rows(found, [(2, last, 7, 5.0, "spike"), (3, last, 0, 5.0, "drop")])
 
 
+def test_drift_is_reported_only_for_the_column_and_delivery_that_changed(spark):
+    units = {"2023-01": 1.0, "2023-02": 1.0, "2023-04": 1.609}
+    records = [
+        record(f"{month}-10 08:00", trip_distance=miles * unit)
+        for month, unit in units.items()
+        for miles in (0.7, 1.2, 1.7, 2.5) * 50
+    ]
+    found = drift.delivery_drift(raw_frame(spark, *records)).drop("stability_index")
+    expected = [("2023-04", "2023-02", "trip_distance", "changed")]
+    assert_same_rows(found.where("status != 'stable'"), expected)
+
+
 def test_a_rejected_record_lists_every_rule_it_breaks(spark):
     raw = raw_frame(spark, record(), record(fare_amount=None, passenger_count=0.4, DOLocationID=0))
     reasons = raw_audits.rejected_records(raw).select("reasons", "passenger_count")
