@@ -29,6 +29,6 @@ def peak_concurrent_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The most trips from each borough under way at once on each day: the cabs that it needed."""
     seconds = F.col("trip_duration_sec")
     plausible = trips.where((seconds > 0) & (seconds <= LONGEST_TRIP_SECONDS))
-    located = with_pickup_borough(plausible, zones)
-    peaks = daily_peak_overlap(located, "pickup_borough", PICKUP_TIME, DROPOFF_TIME)
-    return peaks.withColumnRenamed("peak", "peak_trips")
+    columns = ("pickup_borough", PICKUP_TIME, DROPOFF_TIME)
+    located = materialize(with_pickup_borough(plausible, zones).select(*columns))
+    return daily_peak_overlap(located, *columns).withColumnRenamed("peak", "peak_trips")

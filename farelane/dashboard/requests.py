@@ -13,12 +13,17 @@ from pyspark.sql import functions as F
 from farelane.dashboard.panels import TOTALS, Panels, in_pickup_zones, summed_totals, trip_totals
 from farelane.domain import PAYMENT_CODES, REPORTING_START
 from farelane.operators.frames import spread
-from farelane.operators.joins import broadcast_if_small
+from farelane.operators.joins import broadcast_if_few
 from farelane.operators.ranges import blocks_holding, blocks_tiling
-from farelane.sources.scratch import materialize, materialize_and_measure
+from farelane.sources.scratch import materialize_and_count, materialize_and_measure
 
-# Stands for every payment code that no request can name, null included.
-_UNNAMED_PAYMENT = 0
+# Besides the codes that a request can name, there are two payment groups: all other codes, null
+# included, and all the named ones together, which is what most requests ask for.
+_UNNAMED_PAYMENTS = 0
+_ALL_NAMED_PAYMENTS = -1
+
+# Answers carry their selection and a label, so fewer of them are broadcast than of narrow rows.
+_MOST_BROADCAST_ANSWERS = 200_000
 
 _SELECTION = ["first_day", "last_day", "boroughs", "payments"]
 
@@ -37,7 +42,8 @@ def top_zones_per_request(facts: DataFrame, dimension: DataFrame, requests: Data
 
 def payments_per_request(facts: DataFrame, dimension: DataFrame, requests: DataFrame) -> DataFrame:
     """The split by payment method for every request."""
-    return _answer(requests, _daily_cells(facts, dimension, ["trips"]), Panels.payment_breakdown)
+    cells = _daily_cells(facts, dimension, ["trips"], "payment_type")
+    return _answer(requests, cells, Panels.payment_breakdown)
 
 
 def demand_per_request(facts: DataFrame, dimension: DataFrame, requests: DataFrame) -> DataFrame:
@@ -51,11 +57,16 @@ def _daily_cells(
 ) -> DataFrame:
     """The named `totals` for each value of the three filters, and of what a panel is split `by`."""
     code = F.col("payment_type")
-    payment = F.when(code.isin(*PAYMENT_CODES.values()), code).otherwise(_UNNAMED_PAYMENT)
+    is_named = code.isin(*PAYMENT_CODES.values())
+    groups = F.when(is_named, F.array(code, F.lit(_ALL_NAMED_PAYMENTS))).otherwise(F.array(code))
     return (
         in_pickup_zones(facts, dimension)
-        .groupBy("pickup_date", "pickup_borough", payment.alias("payment_type"), *by)
+        .withColumn("payment_type", F.when(is_named, code).otherwise(_UNNAMED_PAYMENTS))
+        .groupBy(*dict.fromkeys(["pickup_date", "pickup_borough", "payment_type", *by]))
         .agg(*trip_totals(totals))
+        .withColumn("payment_group", F.explode(groups))
+        .groupBy("pickup_date", "pickup_borough", "payment_group", *by)
+        .agg(*summed_totals(totals))
     )
 
 
@@ -69,8 +80,9 @@ def _answer(
     requests = _normalize(requests)
     selections = requests.groupBy(*_SELECTION).agg(F.min("request_id").alias("selection"))
     answers = panel(Panels(_selected_cells(selections, daily_cells), per=["selection"]))
-    answered = materialize(answers.join(selections, "selection").drop("selection"))
-    return requests.join(broadcast_if_small(answered), _SELECTION, how).drop(*_SELECTION)
+    answers, count = materialize_and_count(answers.join(selections, "selection").drop("selection"))
+    answers = broadcast_if_few(answers, count, _MOST_BROADCAST_ANSWERS)
+    return requests.join(answers, _SELECTION, how).drop(*_SELECTION)
 
 
 def _normalize(requests: DataFrame) -> DataFrame:
@@ -83,13 +95,17 @@ def _normalize(requests: DataFrame) -> DataFrame:
             )
         )
     )
-    any_payment = F.lit([_UNNAMED_PAYMENT, *PAYMENT_CODES.values()])
+    payment_groups = (
+        F.when(F.size(named) == 0, F.lit([_ALL_NAMED_PAYMENTS, _UNNAMED_PAYMENTS]))
+        .when(F.size(named) == len(PAYMENT_CODES), F.lit([_ALL_NAMED_PAYMENTS]))
+        .otherwise(named)
+    )
     return requests.select(
         "request_id",
         F.coalesce("start_date", F.lit(REPORTING_START)).alias("first_day"),
         F.coalesce("end_date", F.lit("9999-12-31").cast("date")).alias("last_day"),
         F.sort_array(F.array_distinct(F.coalesce("boroughs", F.array()))).alias("boroughs"),
-        F.when(F.size(named) > 0, named).otherwise(any_payment).alias("payments"),
+        payment_groups.alias("payments"),
     )
 
 
@@ -105,10 +121,9 @@ def _selected_cells(selections: DataFrame, daily_cells: DataFrame) -> DataFrame:
 
     totals = [name for name in daily_cells.columns if name in TOTALS]
     axes = [name for name in daily_cells.columns if name not in ("pickup_date", *totals)]
-    blocks = materialize(
-        daily_cells.withColumn(
-            "block", F.explode(blocks_holding(F.datediff("pickup_date", origin), days))
-        )
+    blocks, block_count = materialize_and_count(
+        spread(daily_cells, *axes)
+        .withColumn("block", F.explode(blocks_holding(F.datediff("pickup_date", origin), days)))
         .groupBy("block", *axes)
         .agg(*summed_totals(totals))
     )
@@ -121,7 +136,7 @@ def _selected_cells(selections: DataFrame, daily_cells: DataFrame) -> DataFrame:
         .withColumns({"block": tiles, "pickup_borough": boroughs})
         .withColumn("block", F.explode("block"))
         .withColumn("pickup_borough", F.explode("pickup_borough"))
-        .withColumn("payment_type", F.explode("payments"))
+        .withColumn("payment_group", F.explode("payments"))
     )
-    cell = ["block", "pickup_borough", "payment_type"]
-    return wanted.select("selection", *cell).join(broadcast_if_small(blocks), cell)
+    cell = ["block", "pickup_borough", "payment_group"]
+    return wanted.select("selection", *cell).join(broadcast_if_few(blocks, block_count), cell)

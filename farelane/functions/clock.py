@@ -16,6 +16,8 @@ SECONDS_PER_HOUR = 3600
 HOURS_PER_DAY = 24
 DAYS_PER_WEEK = 7
 
+_MOST_RANGES = 32
+
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Signed seconds from `start` to `end`, with their fraction."""
@@ -27,11 +29,6 @@ def at_hour(day: Column, hour: Column) -> Column:
     return day.cast("timestamp_ntz") + F.make_dt_interval(hours=hour)
 
 
-def start_of_hour(moment: Column) -> Column:
-    """`moment` cut to the full hour."""
-    return at_hour(moment.cast("date"), F.hour(moment))
-
-
 def start_of_month(moment: Column) -> Column:
     """The first day of the month of a date or timestamp."""
     return F.trunc(moment.cast("date"), "month")
@@ -46,15 +43,19 @@ def is_among(day: Column, days: Iterable[date]) -> Column:
     """Whether `day` is one of `days`, in a form that lets a scan skip the rest.
 
     Consecutive days become one range. Parquet statistics can rule out ranges, and so can those of
-    a timestamp that `day` was cut from, where a long list would be ignored.
+    a timestamp that `day` was cut from, where a long list would be ignored. Days too scattered for
+    that are looked up in a set instead of being compared one by one.
     """
+    days = sorted(set(days))
     ranges: list[list[date]] = []
-    for wanted in sorted(set(days)):
+    for wanted in days:
         if ranges and wanted - ranges[-1][1] == timedelta(days=1):
             ranges[-1][1] = wanted
         else:
             ranges.append([wanted, wanted])
-    return any_of((day >= first) & (day <= last) for first, last in ranges)
+    if len(ranges) > _MOST_RANGES:
+        return day.between(days[0], days[-1]) & day.isin(days)
+    return any_of(day.between(first, last) for first, last in ranges)
 
 
 def is_weekend(day: Column) -> Column:

@@ -26,7 +26,7 @@ _MODEL = Regression(
     ),
     estimator=least_squares,
     prior_rows=10,
-    default=math.log(15 * 60),
+    default_score=math.log(15 * 60),
 )
 
 # Shorter distances than this, in miles, are meter noise.
@@ -34,17 +34,17 @@ _SHORTEST_MILES = 0.1
 
 
 def train_duration_model(trips: DataFrame, zones: DataFrame, path: str) -> None:
-    """Learn from the ordinary ones among `trips` and store the model at `path`, a new folder."""
+    """Learn from the ordinary ones among `trips` and store the model at `path`."""
     examples = _features(trips, zones).withColumn("log_seconds", F.log("trip_duration_sec"))
     _MODEL.train(examples, "log_seconds", path)
 
 
 def predict_durations(trips: DataFrame, zones: DataFrame, path: str) -> DataFrame:
     """The actual and predicted seconds of each ordinary trip, by the model stored at `path`."""
-    return _MODEL.predict(_features(trips, zones), path).select(
+    return _MODEL.score(_features(trips, zones), path).select(
         "surrogate_key",
         F.col("trip_duration_sec").alias("actual_sec"),
-        clamp(F.exp("prediction"), *ORDINARY_TRIP_SECONDS).alias("predicted_sec"),
+        clamp(F.exp("score"), *ORDINARY_TRIP_SECONDS).alias("predicted_sec"),
     )
 
 

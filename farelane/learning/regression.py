@@ -1,30 +1,41 @@
-"""Regression on a few numbers and categories, fitted on aggregated rows."""
+"""Regression on a few numbers and categories, fitted on aggregated rows.
+
+A model is stored as a table of coefficients. Anyone can read what it has learned, and scoring is
+a few lookups and a sum inside the query, without a call into MLlib for every row.
+"""
 
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.operators.frames import small_frame
+from farelane.operators.joins import look_up
 from farelane.sources.scratch import materialize_and_measure
+from farelane.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+_INTERCEPT = "(intercept)"
+
+# MLlib's direct solvers take up to 4096 features. Any values beyond these are the rarest ones.
+_MOST_VALUES = 4000
+
 
 def least_squares(penalty: float) -> Estimator:
-    """Ridge regression, solved in one pass. It predicts the mean of the label."""
+    """Ridge regression, solved in one pass. Its score is the mean of the label."""
     return LinearRegression(
         solver="normal", regParam=penalty, standardization=False, weightCol="weight"
     )
 
 
 def logistic(penalty: float) -> Estimator:
-    """Ridge logistic regression, solved in a few passes. It predicts the chance of a label of 1."""
+    """Ridge logistic regression, solved in a few passes. Its score is the log odds of a 1."""
     return GeneralizedLinearRegression(
         family="binomial", regParam=penalty, tol=1e-3, weightCol="weight"
     )
@@ -34,19 +45,19 @@ def logistic(penalty: float) -> Estimator:
 class Regression:
     """A model with a coefficient for each of the `numbers` and each value of the `categories`.
 
-    Numbers must be finite. A category may be null, and a value that training never saw adds
-    nothing. Every coefficient is pulled towards zero as if by `prior_rows` more rows, which tames
-    rare values and fades as data grows. A model trained on no rows predicts `default` for all.
+    Numbers must be finite. A category may be null, and a value without a coefficient adds nothing.
+    Every coefficient is pulled towards zero as if by `prior_rows` more rows, which tames rare
+    values and fades as data grows. A model trained on no rows gives all the `default_score`.
     """
 
     numbers: Sequence[str]
     categories: Sequence[str]
     estimator: Callable[[float], Estimator]
     prior_rows: float
-    default: float
+    default_score: float
 
     def train(self, rows: DataFrame, label: str, path: str) -> None:
-        """Fit the model and store it at `path`.
+        """Fit the model and store each `term` with its `coefficient` at `path`.
 
         Rows with equal features become one weighted row first, which leaves the fit unchanged.
         With coarsely rounded numbers, the solver's input therefore stops growing with the trips.
@@ -57,24 +68,40 @@ class Regression:
             ),
             rows=F.sum("weight"),
         )
-        if not found["rows"]:
-            log.warning("no rows to learn %s from; the model predicts %s", label, self.default)
-            neutral = [*(0.0 for _ in self.numbers), *(None for _ in self.categories)]
-            cells = small_frame(rows.sparkSession, [(*neutral, self.default, 1)], cells.schema)
+        if found["rows"]:
+            terms = self._fit(cells, penalty=self.prior_rows / found["rows"])
+        else:
+            log.warning("no rows to learn %s from; every row gets the same score", label)
+            terms = {_INTERCEPT: self.default_score, **dict.fromkeys(self.numbers, 0.0)}
+        spark = rows.sparkSession
+        model = small_frame(spark, list(terms.items()), "term string, coefficient double")
+        Table(spark, path).replace(model.coalesce(1))
+
+    def score(self, rows: DataFrame, path: str) -> DataFrame:
+        """`rows` with the `score` that the model stored at `path` gives them."""
+        model = Table(rows.sparkSession, path).read()
+        slopes = dict(model.where(F.col("term").isin(_INTERCEPT, *self.numbers)).collect())
+        score = F.lit(slopes[_INTERCEPT]) + sum(slopes[name] * F.col(name) for name in self.numbers)
+        scored = rows.withColumns({f"_{name}_term": _term(name) for name in self.categories})
+        for name in self.categories:
+            effect = f"_{name}_effect"
+            scored = look_up(scored, model, (f"_{name}_term", "term"), {"coefficient": effect})
+            score += F.coalesce(effect, F.lit(0.0))
+        return scored.select(*rows.columns, score.alias("score"))
+
+    def _fit(self, cells: DataFrame, penalty: float) -> dict[str, float]:
         stages = [
-            CountVectorizer(inputCol="_values", outputCol="_indicators"),
+            CountVectorizer(inputCol="_terms", outputCol="_indicators", vocabSize=_MOST_VALUES),
             VectorAssembler(inputCols=[*self.numbers, "_indicators"], outputCol="features"),
-            self.estimator(self.prior_rows / (found["rows"] or 1)),
+            self.estimator(penalty),
         ]
-        Pipeline(stages=stages).fit(self._with_values(cells)).save(path)
+        examples = cells.withColumn("_terms", F.array(*map(_term, self.categories)))
+        indicators, _, solution = Pipeline(stages=stages).fit(examples).stages
+        terms = [_INTERCEPT, *self.numbers, *indicators.vocabulary]
+        coefficients = [solution.intercept, *solution.coefficients.toArray().tolist()]
+        return dict(zip(terms, coefficients, strict=True))
 
-    def predict(self, rows: DataFrame, path: str) -> DataFrame:
-        """`rows` with the `prediction` of the model stored at `path`."""
-        scored = PipelineModel.load(path).transform(self._with_values(rows))
-        return scored.select(*rows.columns, "prediction")
 
-    def _with_values(self, rows: DataFrame) -> DataFrame:
-        values = [
-            F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in self.categories
-        ]
-        return rows.withColumn("_values", F.array(*values))
+def _term(category: str) -> Column:
+    """A row's value of a category as `name=value`, or as the bare name if it is null."""
+    return F.concat_ws("=", F.lit(category), F.col(category).cast("string"))

@@ -17,20 +17,20 @@ _MODEL = Regression(
     categories=("fare_band", "pickup_hour", "vendorid", "pu_borough", "pu_service_zone"),
     estimator=logistic,
     prior_rows=10,
-    default=0.5,
+    default_score=0.0,
 )
 
 
 def train_tip_model(trips: DataFrame, zones: DataFrame, path: str) -> None:
-    """Learn from the card trips among `trips` and store the model at `path`, a new folder."""
+    """Learn from the card trips among `trips` and store the model at `path`."""
     _MODEL.train(_card_trips(trips, zones), "generous", path)
 
 
 def predict_generous_tips(trips: DataFrame, zones: DataFrame, path: str) -> DataFrame:
     """Whether each card trip's tip was generous, and how likely the stored model thought that."""
-    return _MODEL.predict(_card_trips(trips, zones), path).select(
-        "surrogate_key", "generous", F.col("prediction").alias("probability")
-    )
+    probability = 1 / (1 + F.exp(-F.col("score")))
+    scored = _MODEL.score(_card_trips(trips, zones), path)
+    return scored.select("surrogate_key", "generous", probability.alias("probability"))
 
 
 def _card_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:

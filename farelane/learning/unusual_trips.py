@@ -1,6 +1,7 @@
 """Scoring how far each trip lies from comparable ones."""
 
 from collections.abc import Sequence
+from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 from farelane.functions.clock import is_weekend
 from farelane.functions.labels import first_label
 from farelane.functions.numbers import clamp, to_multiple
-from farelane.operators.joins import broadcast_if_small
+from farelane.operators.joins import broadcast_if_few, broadcast_if_small
 from farelane.operators.ranking import top_k
 from farelane.schemas import ROUTE
 
-# The fact columns that scoring reads.
+# The trip details, and the fact columns, that scoring reads.
+SCORED_DETAILS = ("total_amount", "rate_code_id", "fare_amount")
 SCORED_COLUMNS = (
     "surrogate_key",
     "pickup_date",
@@ -63,6 +65,7 @@ _ASPECTS = (
     Aspect("fare", [("_length", "rate_code_id"), ("_length",), ()]),
     Aspect("extras", [("_price",), ()]),
 )
+_TIERS = [f"tier_{tier}" for tier in range(max(len(aspect.peers) for aspect in _ASPECTS))]
 
 
 def _described(facts: DataFrame) -> DataFrame:
@@ -96,20 +99,20 @@ def learn_norms(facts: DataFrame) -> DataFrame:
     """The robust `center` and `spread` of each aspect in every large enough group of peers.
 
     Values are counted in steps of one percent before anything is shuffled, so a group's quartiles
-    come from a few thousand counts at most, however many trips it has.
+    come from a few thousand counts at most, however many trips it has. Trips are only counted
+    among their closest peers; the looser groups are added up from those counts.
     """
     observations = [
-        F.struct(F.col(group).alias("peers"), F.col(aspect.value).alias("value"))
+        F.struct(*_as_tiers(aspect.groups), to_multiple(F.col(aspect.value), 0.01).alias("value"))
         for aspect in _ASPECTS
-        for group in aspect.groups
     ]
+    observed = _described(facts).select(F.inline(F.array(*observations)))
     quartiles = F.col("quartiles")
     spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_DISTANCE, F.lit(_MIN_SPREAD))
     return (
-        _described(facts)
-        .select(F.inline(F.array(*observations)))
-        .groupBy("peers", to_multiple(F.col("value"), 0.01).alias("value"))
+        observed.groupBy(*observed.columns)
         .agg(F.count("*").alias("trips"))
+        .withColumn("peers", F.explode(F.array_compact(F.array(*_TIERS))))
         .groupBy("peers")
         .agg(
             F.sum("trips").alias("size"),
@@ -120,6 +123,12 @@ def learn_norms(facts: DataFrame) -> DataFrame:
     )
 
 
+def _as_tiers(groups: Sequence[str]) -> list[Column]:
+    """An aspect's `groups` under names that all aspects share; null where it has fewer."""
+    ids = zip_longest(_TIERS, map(F.col, groups), fillvalue=F.lit(None).cast("long"))
+    return [group.alias(tier) for tier, group in ids]
+
+
 def score_trips(facts: DataFrame, norms: DataFrame) -> DataFrame:
     """Add each aspect's deviation from the closest peers in the stored `norms`, and a verdict.
 
@@ -150,9 +159,9 @@ def score_trips(facts: DataFrame, norms: DataFrame) -> DataFrame:
 
 
 def with_review_rank(scores: DataFrame, queue_size: int = 1000) -> DataFrame:
-    """All stored `scores`, with a `review_rank` from 1 on the `queue_size` most unusual trips."""
+    """All `scores`, with a `review_rank` from 1 on the `queue_size` most unusual trips."""
     unusual = scores.where("is_unusual").select("surrogate_key", "score")
     queue = top_k(unusual, [F.desc("score"), "surrogate_key"], queue_size).select(
         "surrogate_key", F.col("position").alias("review_rank")
     )
-    return scores.join(broadcast_if_small(queue), "surrogate_key", "left")
+    return scores.join(broadcast_if_few(queue, queue_size), "surrogate_key", "left")

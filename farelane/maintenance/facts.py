@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,49 +10,79 @@ from pyspark.sql import functions as F
 from farelane.functions.clock import is_among
 from farelane.functions.labels import first_label
 from farelane.models.enrichment import TRIP_ENDS, pickup_date, with_zone_names
-from farelane.models.marts import FACT_COLUMNS, FACT_DETAILS, facts_by_date, trip_facts
+from farelane.models.marts import (
+    FACT_COLUMNS,
+    FACT_DETAILS,
+    facts_by_date,
+    in_stored_order,
+    trip_facts,
+)
 from farelane.models.staging import stage_trips, unique_trips, valid_records
-from farelane.operators.frames import gathered_by, union_all
-from farelane.operators.joins import broadcast_if_small
+from farelane.operators.frames import union_all
+from farelane.operators.joins import broadcast_if_few
 from farelane.sources.scratch import materialize_and_measure, observed
 from farelane.sources.tables import Table
 
 ZONE_NAME_COLUMNS = ("pu_zone", "pu_borough", "do_zone", "do_borough")
 
 
-def merge_delivery(facts: Table, delivery: DataFrame, zones: DataFrame) -> DataFrame:
+class Changes(NamedTuple):
+    """Materialized `rows` that concern some trips, how many there are, and their pickup days."""
+
+    rows: DataFrame
+    size: int
+    days: Sequence[date]
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Changes":
+        """Compute `rows` now, before the table that they are derived from is changed."""
+        rows, found = materialize_and_measure(
+            rows, size=F.count("*"), days=F.collect_set("pickup_date")
+        )
+        return cls(rows, **found)
+
+    def on_their_days(self) -> Column:
+        """A filter on the fact table that opens no other partition."""
+        return is_among(F.col("pickup_date"), self.days)
+
+    def keys(self, *more: str) -> DataFrame:
+        """The trips' keys and any `more` columns, ready to be joined to the fact table."""
+        return broadcast_if_few(self.rows.select("surrogate_key", *more), self.size)
+
+
+def merge_delivery(facts: Table, delivery: DataFrame, zones: DataFrame) -> Changes:
     """Insert a delivery's new trips, and replace known ones for which it has a lower total.
 
-    Returns the rows written, each with its `action`: `inserted` or `updated`.
+    The table's keys must be unique. Returns the staged trips that were written, each with its
+    `action`: `inserted` or `updated`.
     """
-    arriving, offered_days = _with_days(trip_facts(stage_trips(delivery, FACT_DETAILS), zones))
-    stored = facts.read()
+    staged = stage_trips(delivery, FACT_DETAILS)
+    arriving, stored = Changes.of(staged.withColumn("pickup_date", pickup_date())), facts.read()
     known = (
-        stored.where(offered_days)
+        stored.where(arriving.on_their_days())
         .select("surrogate_key", F.col("total_amount").alias("stored_total"))
-        .join(broadcast_if_small(arriving.select("surrogate_key")), "surrogate_key", "left_semi")
+        .join(arriving.keys(), "surrogate_key", "left_semi")
     )
     actions = {
         "inserted": F.col("stored_total").isNull(),
         "updated": F.col("total_amount") < F.col("stored_total"),
     }
-    changes, changed_days = _with_days(
-        arriving.join(known, "surrogate_key", "left")
-        .select(*FACT_COLUMNS, first_label(actions).alias("action"))
+    changes = Changes.of(
+        arriving.rows.join(broadcast_if_few(known, arriving.size), "surrogate_key", "left")
+        .select(*arriving.rows.columns, first_label(actions).alias("action"))
         .where(F.col("action").isNotNull())
     )
-    replaced = changes.where(F.col("action") == "updated").select("surrogate_key")
-    kept = stored.where(changed_days).join(
-        broadcast_if_small(replaced), "surrogate_key", "left_anti"
+    replaced = changes.rows.where(F.col("action") == "updated").select("surrogate_key")
+    kept = stored.where(changes.on_their_days()).join(
+        broadcast_if_few(replaced, replaced.count()), "surrogate_key", "left_anti"
     )
-    facts.replace_partitions(gathered_by(kept.unionByName(changes.drop("action")), "pickup_date"))
+    facts.replace_partitions(in_stored_order(kept.unionByName(trip_facts(changes.rows, zones))))
     return changes
 
 
-def with_merge_actions(facts: DataFrame, changes: DataFrame) -> DataFrame:
+def with_merge_actions(facts: DataFrame, changes: Changes) -> DataFrame:
     """The merged fact rows, each with the `action` that the merge took; `kept` if none."""
-    actions = broadcast_if_small(changes.select("surrogate_key", "action"))
-    return facts.join(actions, "surrogate_key", "left").fillna({"action": "kept"})
+    return facts.join(changes.keys("action"), "surrogate_key", "left").fillna({"action": "kept"})
 
 
 def relabel_zones(facts: Table, zones: DataFrame) -> DataFrame:
@@ -67,14 +98,14 @@ def relabel_zones(facts: Table, zones: DataFrame) -> DataFrame:
         for end, prefix in TRIP_ENDS.items()
     }
     changed_end = first_label({"both": changed["pickup"] & changed["dropoff"], **changed})
-    changes, changed_days = _with_days(
+    changes = Changes.of(
         relabelled.select(
             "pickup_date", "surrogate_key", *ZONE_NAME_COLUMNS, changed_end.alias("changed_end")
         ).where(F.col("changed_end").isNotNull())
     )
     # Every stored file holds one date, so the rows can be written back without a shuffle.
-    facts.replace_partitions(relabelled.where(changed_days).select(*FACT_COLUMNS))
-    return changes.drop("pickup_date")
+    facts.replace_partitions(relabelled.where(changes.on_their_days()).select(*FACT_COLUMNS))
+    return changes.rows.drop("pickup_date")
 
 
 def backfill(
@@ -109,9 +140,3 @@ def backfill(
         "trips",
         "revenue",
     )
-
-
-def _with_days(trips: DataFrame) -> tuple[DataFrame, Column]:
-    """`trips` materialized, and a filter on their pickup dates that opens no other partition."""
-    trips, found = materialize_and_measure(trips, days=F.collect_set("pickup_date"))
-    return trips, is_among(F.col("pickup_date"), found["days"])

@@ -1,7 +1,5 @@
 """All models together: as lazy frames, or written to a warehouse."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 
 from farelane.models import marts
@@ -9,6 +7,8 @@ from farelane.models.staging import stage_trips, stage_zones
 from farelane.sources.tables import Table
 from farelane.warehouse import Warehouse
 
+MARTS = ("fct_trips", "dim_zones", "agg_daily_stats")
+
 
 def view_models(raw: DataFrame, lookup: DataFrame) -> dict[str, DataFrame]:
     """The models that are not stored, by name."""
@@ -20,15 +20,11 @@ def view_models(raw: DataFrame, lookup: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def lazy_models(
-    raw: DataFrame, lookup: DataFrame, details: Collection[str] = marts.FACT_DETAILS
-) -> dict[str, DataFrame]:
-    """The staging models and marts by name, without writing any.
+def lazy_models(trips: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
+    """Staged trips and zones and the marts over them, by name, without writing any.
 
-    All trip models are built on the same staged frame, so a query over several of them scans and
-    shuffles the raw records once. The daily mart has the figures that the `details` allow.
+    The daily mart has the figures that the staged details allow.
     """
-    trips, zones = stage_trips(raw, details), stage_zones(lookup)
     facts = marts.trip_facts(trips, zones)
     has_amounts = set(marts.DAILY_DETAILS) <= set(facts.columns)
     return {
@@ -42,11 +38,7 @@ def lazy_models(
 
 def stored_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The three marts as written to `warehouse`, by name."""
-    return {
-        "fct_trips": warehouse.facts.read(),
-        "dim_zones": warehouse.dimension.read(),
-        "agg_daily_stats": warehouse.daily_stats.read(),
-    }
+    return {name: warehouse.table(name).read() for name in MARTS}
 
 
 def write_facts(warehouse: Warehouse, raw: DataFrame, lookup: DataFrame) -> Table:

@@ -27,8 +27,12 @@ def pickup_date() -> Column:
 
 
 def with_measures(trips: DataFrame) -> DataFrame:
-    """Add duration, speed, pickup date and hour, and the distance category."""
-    return trips.withColumns(_measures())
+    """Add duration, speed, pickup date and hour, and the distance category.
+
+    A measure that `trips` already have is kept, so that Spark still knows if they are sorted by it.
+    """
+    present = set(trips.columns)
+    return trips.withColumns({name: c for name, c in _measures().items() if name not in present})
 
 
 @cache

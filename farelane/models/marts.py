@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.models.enrichment import enrich_trips, pickup_date
-from farelane.models.staging import TRIP_DETAILS
+from farelane.models.staging import TRIP_DETAILS, surrogate_key
 from farelane.operators.frames import gathered_by
 from farelane.operators.series import moving_average
 from farelane.schemas import DROPOFF_TIME, PICKUP_TIME
@@ -53,13 +53,18 @@ def trip_facts(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return enhanced_trips(trips, zones).drop("trip_duration")
 
 
+def in_stored_order(trips: DataFrame) -> DataFrame:
+    """`trips` arranged for the stored fact table: gathered by pickup date, in order of time."""
+    gathered = gathered_by(trips.withColumn("pickup_date", pickup_date()), "pickup_date")
+    return gathered.sortWithinPartitions("pickup_date", PICKUP_TIME)
+
+
 def facts_by_date(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """`trip_facts` arranged for the stored table: gathered by pickup date, in order of time.
+    """`trip_facts` in stored order.
 
-    Measures and zone names are added last, which keeps them out of the shuffle and the sort.
+    Keys, measures and zone names are added last, which keeps them out of the shuffle and the sort.
     """
-    gathered = gathered_by(trips.withColumn("pickup_date", pickup_date()), "pickup_date")
-    return trip_facts(gathered.sortWithinPartitions(pickup_date(), PICKUP_TIME), zones)
+    return trip_facts(in_stored_order(trips).withColumn("surrogate_key", surrogate_key()), zones)
 
 
 def zone_label() -> Column:

@@ -20,7 +20,9 @@ class Relation(NamedTuple):
 RELATIONS = {
     "taxi_zone_lookup": Relation("seed", (), "A line of the published list of locations."),
     "stg_trips": Relation("view", ("trips_raw",), "A typed, valid and unique trip with its key."),
-    "stg_zones": Relation("view", ("taxi_zone_lookup",), "A location with a usable id and borough."),
+    "stg_zones": Relation(
+        "view", ("taxi_zone_lookup",), "A location with a usable id and borough."
+    ),
     "trips_enhanced": Relation(
         "view", ("stg_trips", "stg_zones"), "A trip with its zone names and derived measures."
     ),

@@ -78,15 +78,19 @@ def delivered_name(staged_name: str) -> str:
 @cache
 def typed_columns(delivered: StructType) -> Mapping[str, Column]:
     """Each staged column as an expression over records, whatever their types and name case."""
-    fields = {field.name.lower(): field for field in delivered}
-    missing = [name for name in map(delivered_name, STAGED_TYPES) if name not in fields]
+    present = {name.lower() for name in delivered.names}
+    missing = [name for name in map(delivered_name, STAGED_TYPES) if name not in present]
     if missing:
         raise ValueError(f"trip records lack the columns {', '.join(missing)}")
-    typed = {}
-    for name, staged_type in STAGED_TYPES.items():
-        field = fields[delivered_name(name)]
-        typed[name] = convert(F.col(field.name), field.dataType, staged_type).alias(name)
-    return typed
+    return {
+        name: _read_as(staged_type, name, delivered).alias(name)
+        for name, staged_type in STAGED_TYPES.items()
+    }
+
+
+def _read_as(target: DataType, staged_name: str, delivered: StructType) -> Column:
+    field = next(field for field in delivered if field.name.lower() == delivered_name(staged_name))
+    return convert(F.col(field.name), field.dataType, target)
 
 
 @cache
@@ -102,7 +106,11 @@ def broken_rules(delivered: StructType) -> Mapping[str, Column]:
 
 
 def _cleaning_rules(delivered: StructType) -> dict[str, Column]:
-    typed, locations = typed_columns(delivered), (FIRST_LOCATION_ID, LAST_LOCATION_ID)
+    def is_location(name: str) -> Column:
+        # Judged before it is narrowed, so that the range reaches the scan of an integer column.
+        return _read_as(LongType(), name, delivered).between(FIRST_LOCATION_ID, LAST_LOCATION_ID)
+
+    typed = typed_columns(delivered)
     return {
         "no_pickup_time": typed[PICKUP_TIME].isNotNull(),
         "no_dropoff_time": typed[DROPOFF_TIME].isNotNull(),
@@ -110,8 +118,8 @@ def _cleaning_rules(delivered: StructType) -> dict[str, Column]:
         "bad_total": typed["total_amount"] > 0,
         "bad_distance": typed["trip_distance"] > 0,
         "bad_passengers": typed["passenger_count"] > 0,
-        "bad_pickup_location": typed["pu_location_id"].between(*locations),
-        "bad_dropoff_location": typed["do_location_id"].between(*locations),
+        "bad_pickup_location": is_location("pu_location_id"),
+        "bad_dropoff_location": is_location("do_location_id"),
     }
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.functions.clock import SECONDS_PER_HOUR, seconds_between
-from farelane.sources.scratch import checkpoint
+from farelane.functions.logic import all_of
+from farelane.operators.joins import broadcast_if_few
+from farelane.sources.scratch import checkpoint, materialize_and_count
 
 
 def daily_peak_overlap(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
@@ -16,39 +18,31 @@ def daily_peak_overlap(intervals: DataFrame, key: str, start: str, end: str) ->
 
     An interval is open from `start`, inclusive, to `end`, exclusive, which must be later. The
     result has the count as `peak` and the earliest start that reaches it as `peak_time`.
+
+    Counts per minute rule out most of the day, and only the events of the other minutes are put in
+    order. The input is read twice, so it should be stored or materialized.
     """
-    edges = F.array(
+    ends = F.array(
         F.struct(F.col(start).alias("moment"), F.lit(1).alias("change")),
         F.struct(F.col(end).alias("moment"), F.lit(-1).alias("change")),
     )
-    moments = (
-        intervals.select(key, F.inline(edges))
-        .groupBy("moment", key)
-        .agg(F.sum("change").alias("change"), (F.max("change") > 0).alias("is_start"))
-        .withColumns(
-            {
-                "day": F.col("moment").cast("date"),
-                "minute": F.hour("moment") * 60 + F.minute("moment"),
-            }
-        )
-    )
-
-    within_minute = Window.partitionBy("minute", "day", key).orderBy("moment")
-    highest_first = F.struct((-F.col("rise")).alias("fall"), "moment")
-    minutes = (
-        moments.withColumn("rise", F.sum("change").over(within_minute))
-        .groupBy("minute", "day", key)
-        .agg(
-            F.sum("change").alias("change"),
-            F.min(F.when(F.col("is_start"), highest_first)).alias("best"),
-        )
+    events = intervals.select(key, F.inline(ends)).withColumns(
+        {
+            "day": F.col("moment").cast("date"),
+            "minute": F.hour("moment") * 60 + F.minute("moment"),
+        }
     )
-
-    across_minutes = Window.partitionBy(key).orderBy("day", "minute")
-    open_before = F.sum("change").over(across_minutes) - F.col("change")
+    minutes, count = materialize_and_count(_minutes_that_may_peak(events, key))
+    slot = ("minute", "day", key)
+    minutes = minutes.withColumnsRenamed({name: f"_{name}" for name in slot})
+    same_minute = all_of(F.col(name).eqNullSafe(F.col(f"_{name}")) for name in slot)
+    rise = F.sum("change").over(Window.partitionBy(*slot).orderBy("moment"))
     return (
-        minutes.select(key, "day", (open_before - F.col("best.fall")).alias("open"), "best.moment")
-        .where(F.col("moment").isNotNull())
+        events.join(broadcast_if_few(minutes, count), same_minute)
+        .groupBy("moment", *slot, "open_before")
+        .agg(F.sum("change").alias("change"), (F.max("change") > 0).alias("is_start"))
+        .withColumn("open", F.col("open_before") + rise)
+        .where("is_start")
         .groupBy(key, "day")
         .agg(
             F.max("open").alias("peak"),
@@ -57,6 +51,26 @@ def daily_peak_overlap(intervals: DataFrame, key: str, start: str, end: str) ->
     )
 
 
+def _minutes_that_may_peak(events: DataFrame, key: str) -> DataFrame:
+    """The minutes that could hold their day's peak, with the intervals open as they begin.
+
+    A minute reaches at most that many plus its starts, and at its last start at least as many as
+    are left at its end.
+    """
+    minutes = events.groupBy(key, "day", "minute").agg(
+        F.count_if(F.col("change") > 0).alias("starts"), F.sum("change").alias("net")
+    )
+    open_after = F.sum("net").over(Window.partitionBy(key).orderBy("day", "minute"))
+    open_before = F.col("open_after") - F.col("net")
+    return (
+        minutes.withColumn("open_after", open_after)
+        .where(F.col("starts") > 0)
+        .withColumn("assured", F.max("open_after").over(Window.partitionBy(key, "day")))
+        .where(open_before + F.col("starts") >= F.col("assured"))
+        .select(key, "day", "minute", open_before.alias("open_before"))
+    )
+
+
 def silences(events: DataFrame, key: str, time: str, longer_than_hours: int) -> DataFrame:
     """The stretches of more than `longer_than_hours` between consecutive events of a key.
 

@@ -6,18 +6,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+BROADCAST_LIMIT_ROWS = 1_000_000
 
 
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark `rows` for broadcast if Spark's statistics put them within `limit_bytes`.
+    """Mark a lookup for broadcast if Spark's statistics put it within `limit_bytes`.
 
-    The statistics of stored or materialized rows come from their file sizes. Anything larger, or
-    of unknown size, is joined by shuffle, where adaptive execution splits hot keys.
+    This is for sides that the list of locations bounds. Anything larger, or of unknown size, is
+    joined by shuffle, where adaptive execution splits hot keys.
     """
     size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     return F.broadcast(rows) if size <= limit_bytes else rows
 
 
+def broadcast_if_few(rows: DataFrame, count: int, limit: int | None = None) -> DataFrame:
+    """Mark `rows` for broadcast if their measured `count` is few, else for a sorted join.
+
+    This is for sides that grow with the trips. Statistics go by the size of compressed files and
+    can take many millions of rows for a small table, so Spark is not left to choose.
+    """
+    return F.broadcast(rows) if is_few(count, limit) else rows.hint("merge")
+
+
+def is_few(count: int, limit: int | None = None) -> bool:
+    """Whether so many rows may be broadcast. Rows wider than a key need a `limit` of their own."""
+    return count <= (limit or BROADCAST_LIMIT_ROWS)
+
+
 def look_up(
     rows: DataFrame,
     lookup: DataFrame,

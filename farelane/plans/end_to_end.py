@@ -18,7 +18,10 @@ LOOKUP_FILE = "taxi_zone_lookup.csv"
 
 
 def run_end_to_end(
-    spark: SparkSession, input_folder: str, output_folder: str, pattern: str = DeliveryFolder.pattern
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    pattern: str = DeliveryFolder.pattern,
 ) -> DataFrame:
     """Load, build, test and monitor the marts in `output_folder`, and answer every panel.
 

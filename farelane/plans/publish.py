@@ -30,16 +30,17 @@ class Attempt:
         def live_rows(mart: str) -> Column:
             return live[mart].agg(F.count("*")).scalar() if live else F.lit(None).cast("long")
 
+        verdict, one_row = self.verdict, self.candidate.spark.range(1, numPartitions=1)
         return union_all(
-            rows.agg(F.count("*").alias("candidate_rows")).select(
+            one_row.select(
                 F.lit(self.number).alias("attempt"),
                 F.lit(mart).alias("mart"),
-                "candidate_rows",
-                F.lit(len(self.verdict.failed)).alias("tests_failed"),
-                F.lit(self.verdict.passed).alias("published"),
+                F.lit(verdict.model_rows[mart]).cast("long").alias("candidate_rows"),
+                F.lit(len(verdict.failed)).alias("tests_failed"),
+                F.lit(verdict.passed).alias("published"),
                 live_rows(mart).alias("live_rows"),
             )
-            for mart, rows in build.stored_marts(self.candidate).items()
+            for mart in build.MARTS
         )
 
 

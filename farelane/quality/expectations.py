@@ -1,4 +1,8 @@
-"""Declared tests on the columns of models, evaluated in as few passes as possible."""
+"""Declared tests on the columns of models.
+
+Every test names the rows that are suspect. The suspect values of all tests on all models are then
+counted in one aggregation, so each model is read once, however many tests it has.
+"""
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
@@ -10,12 +14,13 @@ from pyspark.sql import functions as F
 
 from farelane.operators.frames import small_frame, union_all
 from farelane.operators.joins import broadcast_if_small
-from farelane.sources.scratch import observed
 from farelane.sources.tables import Table
 
 Models = Mapping[str, DataFrame]
 
-_FAILING_VALUES = "model string, column_name string, test string, value string, occurrences long"
+_LABELS = "model string, column_name string, test string"
+_RESULTS = f"{_LABELS}, failures long, passed boolean, model_rows long"
+_FAILING_VALUES = f"{_LABELS}, value string, occurrences long"
 
 
 @dataclass(frozen=True)
@@ -26,35 +31,16 @@ class Expectation(ABC):
     model: str
     column: str
 
-    @abstractmethod
-    def offenders(self, counts: DataFrame, models: Models) -> DataFrame:
-        """The failing ones among `counts`, the column's values with their `occurrences`."""
-
-
-class RowExpectation(Expectation):
-    """An expectation whose failures are rows."""
-
     @abstractmethod
     def flag(self, rows: DataFrame, name: str, models: Models) -> DataFrame:
-        """`rows` with a column `name` that is true for those that fail."""
-
-    def offenders(self, counts: DataFrame, models: Models) -> DataFrame:
-        return self.flag(counts, "_fails", models).where("_fails")
+        """`rows` with a column `name` that is true for the suspect ones."""
 
+    def failures(self, occurrences: Column) -> Column:
+        """How many failures a value makes that so many suspect rows have: one each by default."""
+        return occurrences
 
-class ValueExpectation(Expectation):
-    """An expectation whose failures are distinct values."""
-
-    @abstractmethod
-    def rejects(self, value: Column, occurrences: Column) -> Column:
-        """Whether a value that occurs so many times fails."""
 
-    def offenders(self, counts: DataFrame, models: Models) -> DataFrame:
-        value = F.col(self.column)
-        return counts.where(value.isNotNull() & self.rejects(value, F.col("occurrences")))
-
-
-class NotNull(RowExpectation):
+class NotNull(Expectation):
     """Every row has a value."""
 
     kind = "not_null"
@@ -64,8 +50,8 @@ class NotNull(RowExpectation):
 
 
 @dataclass(frozen=True)
-class Relationship(RowExpectation):
-    """Every value occurs in a column of a parent model."""
+class Relationship(Expectation):
+    """Every row's value occurs in a column of a parent model."""
 
     kind = "relationships"
     parent: str
@@ -77,24 +63,30 @@ class Relationship(RowExpectation):
         return matched.withColumn(name, F.col(self.column).isNotNull() & F.col(name).isNull())
 
 
-class Unique(ValueExpectation):
-    """No value occurs twice."""
+class Unique(Expectation):
+    """No value occurs twice. One that does is one failure, however often it occurs."""
 
     kind = "unique"
 
-    def rejects(self, value: Column, occurrences: Column) -> Column:
-        return occurrences > 1
+    def flag(self, rows: DataFrame, name: str, models: Models) -> DataFrame:
+        return rows.withColumn(name, F.col(self.column).isNotNull())
+
+    def failures(self, occurrences: Column) -> Column:
+        return (occurrences > 1).cast("long")
 
 
 @dataclass(frozen=True)
-class AcceptedValues(ValueExpectation):
-    """Every value is one of a list, compared exactly."""
+class AcceptedValues(Expectation):
+    """Every value is one of a list, compared exactly. Each other value is one failure."""
 
     kind = "accepted_values"
     values: tuple[object, ...]
 
-    def rejects(self, value: Column, occurrences: Column) -> Column:
-        return ~value.isin(*self.values)
+    def flag(self, rows: DataFrame, name: str, models: Models) -> DataFrame:
+        return rows.withColumn(name, ~F.col(self.column).isin(*self.values))
+
+    def failures(self, occurrences: Column) -> Column:
+        return F.lit(1)
 
 
 @dataclass(frozen=True)
@@ -104,6 +96,7 @@ class Verdict:
     results: DataFrame
     models: Models
     failed: Sequence[Expectation]
+    model_rows: Mapping[str, int]
 
     @property
     def passed(self) -> bool:
@@ -112,81 +105,82 @@ class Verdict:
 
     def failing_values(self) -> DataFrame:
         """Each value to blame for a failure, as text, with the number of rows that have it."""
-        found = [small_frame(self.results.sparkSession, [], _FAILING_VALUES)]
-        for expectation in self.failed:
-            values = self.models[expectation.model].groupBy(expectation.column)
-            counts = values.agg(F.count("*").alias("occurrences"))
-            value = F.col(expectation.column).cast("string").alias("value")
-            offenders = expectation.offenders(counts, self.models)
-            found.append(offenders.select(*_labels(expectation), value, "occurrences"))
-        return union_all(found)
+        if self.passed:
+            return small_frame(self.results.sparkSession, [], _FAILING_VALUES)
+        labels = F.array(
+            *(
+                F.struct(
+                    F.lit(expectation.model).alias("model"),
+                    F.lit(expectation.column).alias("column_name"),
+                    F.lit(expectation.kind).alias("test"),
+                )
+                for expectation in self.failed
+            )
+        )
+        return (
+            _suspect_values(self.models, self.failed)
+            .where(F.col("failures") > 0)
+            .withColumn("label", labels[F.col("counter")])
+            .select("label.*", "value", "occurrences")
+        )
 
 
 def check(models: Models, expectations: Sequence[Expectation], results: Table) -> Verdict:
-    """Evaluate all `expectations` now, whether or not some fail, and replace their `results`."""
-    failure = F.when(~F.col("passed"), F.array("model", "column_name", "test"))
-    outcomes, tally = observed(evaluate(models, expectations), failed=F.collect_list(failure))
-    results.replace(outcomes)
-    names = tally.get["failed"]
-    failed = [each for each in expectations if [each.model, each.column, each.kind] in names]
-    return Verdict(results.read(), models, failed)
-
+    """Evaluate all `expectations` now, whether or not some fail, and replace their `results`.
 
-def evaluate(models: Models, expectations: Sequence[Expectation]) -> DataFrame:
-    """One row per expectation with its `failures`, whether it `passed`, and the `model_rows`.
-
-    Each value expectation needs its model grouped by its column. A model's row expectations are
-    counted along with the first of them, so that a large model is usually read just once.
+    The results have one row per expectation with its `failures`, whether it `passed`, and the
+    number of `model_rows` that it was evaluated on.
     """
-    passes = []
-    for model in dict.fromkeys(expectation.model for expectation in expectations):
-        own = [expectation for expectation in expectations if expectation.model == model]
-        on_rows = [expectation for expectation in own if isinstance(expectation, RowExpectation)]
-        on_values = [expectation for expectation in own if expectation not in on_rows]
-        passes.append(_one_pass(models, model, on_rows, on_values[0] if on_values else None))
-        passes.extend(_one_pass(models, model, [], expectation) for expectation in on_values[1:])
-    return union_all(passes)
-
-
-def _one_pass(
-    models: Models,
-    model: str,
-    on_rows: Sequence[RowExpectation],
-    on_values: ValueExpectation | None,
-) -> DataFrame:
-    rows = models[model]
-    flags = {f"_fails_{number}": expectation for number, expectation in enumerate(on_rows)}
-    for name, expectation in flags.items():
-        rows = expectation.flag(rows, name, models)
-
-    groups = rows.groupBy([on_values.column] if on_values else []).agg(
-        F.count("*").alias("_rows"), *(F.count_if(name).alias(name) for name in flags)
-    )
-    failures = [(expectation, _total(name)) for name, expectation in flags.items()]
-    if on_values:
-        value = F.col(on_values.column)
-        rejected = value.isNotNull() & on_values.rejects(value, F.col("_rows"))
-        failures.append((on_values, F.count_if(rejected)))
-
-    outcomes = [
-        F.struct(
-            *_labels(expectation),
-            count.alias("failures"),
-            (count == 0).alias("passed"),
-            _total("_rows").alias("model_rows"),
-        )
-        for expectation, count in failures
+    if not expectations:
+        raise ValueError("there are no expectations to check")
+    counters = _suspect_values(models, expectations).groupBy("counter")
+    totals = counters.agg(F.coalesce(F.sum("failures"), F.sum("occurrences")))
+    counted = dict(totals.collect())
+    model_rows = {
+        model: counted.get(counter, 0) for model, counter in _row_counters(expectations).items()
+    }
+    outcomes = [(each, counted.get(counter, 0)) for counter, each in enumerate(expectations)]
+    rows = [
+        (each.model, each.column, each.kind, failures, not failures, model_rows[each.model])
+        for each, failures in outcomes
     ]
-    return groups.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    results.replace(small_frame(results.spark, rows, _RESULTS).coalesce(1))
+    failed = [each for each, failures in outcomes if failures]
+    return Verdict(results.read(), models, failed, model_rows)
 
 
-def _labels(expectation: Expectation) -> list[Column]:
-    return [
-        F.lit(expectation.model).alias("model"),
-        F.lit(expectation.column).alias("column_name"),
-        F.lit(expectation.kind).alias("test"),
-    ]
+def _row_counters(expectations: Sequence[Expectation]) -> dict[str, int]:
+    """An expectation's counter is its place in the list. Those of the models' rows come next."""
+    tested = dict.fromkeys(expectation.model for expectation in expectations)
+    return {model: counter for counter, model in enumerate(tested, start=len(expectations))}
 
 
-def _total(counts: str) -> Column:
-    return F.coalesce(F.sum(counts), F.lit(0))
+def _suspect_values(models: Models, expectations: Sequence[Expectation]) -> DataFrame:
+    """Per `counter`, each suspect `value` with its `occurrences` and the `failures` it makes."""
+    suspects = union_all(
+        _suspects_of(model, row_counter, models, expectations)
+        for model, row_counter in _row_counters(expectations).items()
+    )
+    occurrences = F.count("*")
+    failures = (
+        F.when(F.col("counter") == counter, expectation.failures(occurrences))
+        for counter, expectation in enumerate(expectations)
+    )
+    return suspects.groupBy("counter", "value").agg(
+        occurrences.alias("occurrences"), F.coalesce(*failures).alias("failures")
+    )
+
+
+def _suspects_of(
+    model: str, row_counter: int, models: Models, expectations: Sequence[Expectation]
+) -> DataFrame:
+    """A `counter` and `value` for every suspicion on a row of `model`, and one for the row."""
+    rows, entries = models[model], [F.lit(row_counter), F.lit(None).cast("string")]
+    for counter, expectation in enumerate(expectations):
+        if expectation.model == model:
+            suspect = f"_suspect_{counter}"
+            rows = expectation.flag(rows, suspect, models)
+            value = F.col(expectation.column).cast("string")
+            entries += [F.when(F.col(suspect), counter), F.when(F.col(suspect), value)]
+    stacked = rows.select(F.stack(F.lit(len(entries) // 2), *entries).alias("counter", "value"))
+    return stacked.where(F.col("counter").isNotNull())

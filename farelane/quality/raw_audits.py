@@ -20,9 +20,9 @@ from farelane.models.staging import (
 )
 from farelane.operators.dedupe import keep_lowest
 from farelane.operators.frames import lower_case_names
-from farelane.operators.joins import broadcast_if_small
+from farelane.operators.joins import broadcast_if_few
 from farelane.schemas import PICKUP_TIME, TRIP_RECORD
-from farelane.sources.scratch import materialize
+from farelane.sources.scratch import materialize_and_count
 
 
 def rejected_records(raw: DataFrame) -> DataFrame:
@@ -73,8 +73,8 @@ def duplicate_keys(raw: DataFrame) -> DataFrame:
     aside the great majority of records, which have no twin. Hashes that collide do no harm.
     """
     records = valid_records(raw, "source_month").withColumn("hash", F.xxhash64(*TRIP_IDENTITY))
-    repeated = materialize(records.groupBy("hash").count().where("count > 1").select("hash"))
-    suspects = records.join(broadcast_if_small(repeated), "hash", "left_semi")
+    repeated = records.groupBy("hash").count().where("count > 1").select("hash")
+    suspects = records.join(broadcast_if_few(*materialize_and_count(repeated)), "hash", "left_semi")
     trips = suspects.groupBy(*TRIP_IDENTITY).agg(
         F.count("*").alias("copies"),
         F.count_distinct("total_amount").alias("distinct_totals"),

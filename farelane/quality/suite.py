@@ -17,6 +17,7 @@ from farelane.quality.expectations import (
     Verdict,
     check,
 )
+from farelane.sources.scratch import materialize
 from farelane.warehouse import Warehouse
 
 MODEL_TESTS = (
@@ -45,9 +46,12 @@ def check_inputs(
     lookup: DataFrame,
     tests: Sequence[Expectation] = MODEL_TESTS,
 ) -> Verdict:
-    """Test the models that `raw` and `lookup` would give. Only the results are written."""
-    models = lazy_models(raw, lookup, _tested_details(tests))
-    return check(models, tests, warehouse.test_results)
+    """Test the models that `raw` and `lookup` would give. Only the results go to `warehouse`.
+
+    Three models are built on the trips, so those are staged and keyed once, into scratch space.
+    """
+    trips = materialize(stage_trips(raw, _tested_details(tests)))
+    return check(lazy_models(trips, stage_zones(lookup)), tests, warehouse.test_results)
 
 
 def check_warehouse(

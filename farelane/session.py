@@ -15,10 +15,25 @@ TUNING = {
     "spark.ui.enabled": "false",
 }
 
+# On one machine, files are cheap to open and to list.
+LOCAL_TUNING = {
+    # Let every core have a share of an input of a few megabytes.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Listing a year of daily partitions takes less time than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("farelane").config(map={**TUNING, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("farelane").config(map=TUNING)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_TUNING if is_local(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether a Spark master runs every task inside the submitting process."""
+    return master.partition("[")[0] == "local"

@@ -4,6 +4,9 @@ import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from farelane.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -16,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="farelane-")
     if not context.getCheckpointDir():
@@ -55,3 +58,9 @@ def materialize_and_measure(rows: DataFrame, /, **metrics: Column) -> tuple[Data
     """Materialize `rows` and evaluate aggregates over them in the same pass."""
     rows, observation = observed(rows, **metrics)
     return materialize(rows), observation.get
+
+
+def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize `rows` and count them in the same pass."""
+    rows, found = materialize_and_measure(rows, rows=F.count("*"))
+    return rows, found["rows"]

@@ -35,6 +35,10 @@ class Table:
         """Whether the table has been written in full."""
         return Files(self.spark).exists(self._schema_path)
 
+    def has_partition(self, value: object) -> bool:
+        """Whether rows were written for a number or date in the first partition column."""
+        return Files(self.spark).exists(self._partition_path(value))
+
     def read(self) -> DataFrame:
         """The table's rows as they are now. Read again after changing the table."""
         schema = self.schema()
@@ -86,13 +90,16 @@ class Table:
         (column,) = self.partition_by
         for value in values:
             nothing = self.spark.createDataFrame([], self.schema()).drop(column).limit(0)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{column}={value}")
+            nothing.write.mode("overwrite").parquet(self._partition_path(value))
         return self
 
     @property
     def _schema_path(self) -> str:
         return f"{self.path}/_schema.json"
 
+    def _partition_path(self, value: object) -> str:
+        return f"{self.path}/{self.partition_by[0]}={value}"
+
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         return rows.write.format("parquet").mode(mode).partitionBy(*self.partition_by)
 

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current while deliveries arrive.
 
 No record is ever too late to correct a trip, so no watermark could bound a state store. The jobs
-keep their memory in Parquet instead and revisit only the days that a batch touches.
+keep their memory in Parquet instead and revisit only the trips that a batch concerns.
 """

@@ -1,15 +1,22 @@
 """Streams that judge each delivery as it arrives. Deliveries must come whole and in order."""
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.functions.logic import fails
-from farelane.models.enrichment import with_measures
+from farelane.functions.clock import is_among
+from farelane.functions.logic import any_of, fails
+from farelane.models.enrichment import pickup_date, with_measures
 from farelane.models.marts import daily_counts
-from farelane.models.staging import TRIP_IDENTITY, surrogate_key, unique_trips
+from farelane.models.staging import (
+    TRIP_IDENTITY,
+    is_valid,
+    surrogate_key,
+    typed_columns,
+    unique_trips,
+)
 from farelane.operators.frames import small_frame, union_all
 from farelane.quality.monitors import latest_volume
 from farelane.sources.tables import Table
@@ -20,7 +27,11 @@ _VERDICT = "source_month string, latest_day date, trips long, previous_trips lon
 
 
 class VolumeAlerts(BatchwiseJob):
-    """Logs what the volume monitor says about all trips received, once after each delivery."""
+    """Logs what the volume monitor says about all trips received, once after each delivery.
+
+    The latest day never moves back, so only the last two days of a delivery can ever be compared.
+    The job remembers nothing else.
+    """
 
     name = "volume_alerts"
 
@@ -29,41 +40,51 @@ class VolumeAlerts(BatchwiseJob):
         """The log. A row is never changed by a later batch."""
         return self.warehouse.table(self.name, "batch_id")
 
+    def prepare(self, records: DataFrame) -> DataFrame:
+        """Invalid records stay, without a day, so that a delivery of nothing else is judged too."""
+        typed = typed_columns(records.schema)
+        day = F.when(is_valid(records.schema), pickup_date()).alias("pickup_date")
+        return records.select("source_month", day, *(typed[name] for name in TRIP_IDENTITY))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        history, judged = History.extend(self, batch, batch_id), self._latest_days(batch_id)
-        delivered = batch.agg(F.collect_set("source_month")).first()[0]
+        deliveries = batch.dropna(subset="source_month").groupBy("source_month")
+        eves = dict(deliveries.agg(F.date_sub(F.max("pickup_date"), 1)).collect())
+        on_last_days = any_of(
+            (F.col("source_month") == month) & (F.col("pickup_date") >= eve)
+            for month, eve in eves.items()
+            if eve
+        )
+        last_days = self.own_table("last_days", "batch_id")
+        append_batch(last_days, batch.where(on_last_days), batch_id)
+
+        records = last_days.read()
         verdicts = [small_frame(self.warehouse.spark, [], _VERDICT)]
-        for month in sorted(set(delivered) - set(judged)):
-            reached = [day for earlier, day in judged.items() if earlier < month and day]
-            verdicts.append(self._verdict(history, month, max(reached, default=None)))
+        for month in sorted(eves.keys() - self._judged_before(batch_id)):
+            verdicts.append(_verdict(records, month, since=eves[month]))
         append_batch(self.verdicts, union_all(verdicts), batch_id)
 
     def result(self) -> DataFrame:
         """One verdict per delivery."""
         return self.verdicts.read().drop("batch_id")
 
-    def _latest_days(self, batch_id: int) -> dict[str, date | None]:
-        """The latest day at each delivery that an earlier batch has judged."""
+    def _judged_before(self, batch_id: int) -> set[str]:
         if not self.verdicts.exists():
-            return {}
+            return set()
         earlier = self.verdicts.read().where(F.col("batch_id") < batch_id)
-        return dict(earlier.select("source_month", "latest_day").collect())
-
-    @staticmethod
-    def _verdict(history: History, month: str, reached: date | None) -> DataFrame:
-        """Days before the one already `reached` are not searched, and only two are counted."""
-        received = F.col("source_month") <= month
-        recent = history.since(reached) if reached else history.records
-        latest = recent.where(received).agg(F.max("pickup_date")).first()[0]
-        days = [latest - timedelta(days=1), latest] if latest else []
-        trips = unique_trips(history.on_days(days).where(received), details=())
-        return latest_volume(daily_counts(with_measures(trips))).select(
-            F.lit(month).alias("source_month"),
-            F.col("day").alias("latest_day"),
-            "trips",
-            "previous_trips",
-            "status",
-        )
+        return {verdict.source_month for verdict in earlier.select("source_month").collect()}
+
+
+def _verdict(records: DataFrame, month: str, since: date | None) -> DataFrame:
+    """The monitor's verdict on the deliveries up to `month`; days before `since` play no part."""
+    received = records.where(F.col("source_month") <= month)
+    recent = received.where(F.col("pickup_date") >= since) if since else received
+    return latest_volume(daily_counts(with_measures(unique_trips(recent, details=())))).select(
+        F.lit(month).alias("source_month"),
+        F.col("day").alias("latest_day"),
+        "trips",
+        "previous_trips",
+        "status",
+    )
 
 
 @dataclass(frozen=True)
@@ -87,20 +108,23 @@ class LateTrips(BatchwiseJob):
         """The trips that first came after their day was closed."""
         return self.warehouse.table(self.name, "batch_id")
 
+    def prepare(self, records: DataFrame) -> DataFrame:
+        return History(self).worth_keeping(records)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         day, month_start = F.col("pickup_date"), F.col("source_month").try_cast("date")
         closed = day < F.date_sub(month_start, self.grace_days)
-        history = History.extend(
-            self,
+        arrival = History(self).extend(
             batch,
             batch_id,
             open_days=F.collect_set(F.when(fails(closed), day)),
             closed_days=F.collect_set(F.when(closed, day)),
         )
+        records, days = arrival.records(), arrival.measured
         # A batch may hold several deliveries; a trip is on time if any of them has it in time.
         is_new, in_time = F.min("batch_id") == batch_id, F.bool_or(fails(closed))
-        on_time = _trips_where(history.on_days(history.arrived["open_days"]), is_new & in_time)
-        late = _trips_where(history.on_days(history.arrived["closed_days"]), is_new & ~in_time)
+        on_time = _trips_where(records.where(is_among(day, days["open_days"])), is_new & in_time)
+        late = _trips_where(records.where(is_among(day, days["closed_days"])), is_new & ~in_time)
         append_batch(self.on_time, daily_counts(on_time), batch_id)
         append_batch(self.late, late.select(surrogate_key(), "*"), batch_id)
 

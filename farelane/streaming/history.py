@@ -1,78 +1,137 @@
-"""A stream's memory of the valid records that it has seen."""
+"""A stream's memory of the valid records that it has seen.
 
-from collections.abc import Collection, Mapping, Sequence
+A batch is usually dense on a few new days and has a thin tail of late and repeated records over
+many old ones. The dense days are derived again whole. The others are patched: only the trips that
+the batch has a record of are looked up there. What is shuffled therefore follows the size of the
+batch, not that of the history.
+"""
+
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.clock import is_among, start_of_month
-from farelane.models.enrichment import pickup_date, with_measures
+from farelane.models.enrichment import pickup_date
 from farelane.models.staging import TRIP_IDENTITY, deciding_details, unique_trips, valid_records
+from farelane.operators.joins import broadcast_if_few, is_few
 from farelane.sources.scratch import observed
 from farelane.sources.tables import Table
 from farelane.streaming.job import StreamJob, append_batch
 
 
 @dataclass(frozen=True)
-class History:
-    """The valid `records` of all batches up to and including the current one.
+class Arrival:
+    """The valid records of one `batch`, and those of `earlier` batches on the same pickup days.
 
-    `arrived` holds what was measured of the current batch while it was stored: the pickup `days`
-    that it touches, and whatever else the job asked for.
+    `patched` gives the number of the batch's records on each day that is patched. `measured` holds
+    the batch's pickup `days`, and whatever else the job asked for.
     """
 
-    records: DataFrame
+    batch: DataFrame
+    earlier: DataFrame
     details: Sequence[str]
-    arrived: Mapping[str, list]
-
-    @classmethod
-    def extend(
-        cls,
-        job: StreamJob,
-        batch: DataFrame,
-        batch_id: int,
-        details: Sequence[str] = (),
-        **metrics: Column,
-    ) -> "History":
-        """Store a batch's valid records, with only the columns that the job's `details` need.
+    patched: Mapping[date, int]
+    measured: Mapping[str, list]
 
-        Nothing is shuffled or rewritten. Files are kept by pickup month and sorted by day, which
-        lets later reads skip other months by folder and other days by Parquet statistics.
-        """
-        table = job.warehouse.table(f"streams/{job.name}/history", "batch_id", "pickup_month")
-        records = valid_records(batch, "source_month").select(
+    def on_whole_days(self) -> Column:
+        """Whether a row's `pickup_date` is one of the days that are derived again whole."""
+        return is_among(F.col("pickup_date"), set(self.measured["days"]) - set(self.patched))
+
+    def records(self) -> DataFrame:
+        """Every record so far of the trips on whole days and of the patched trips."""
+        records = self.batch.unionByName(self.earlier.where(self.on_whole_days()))
+        if not self.patched:
+            return records
+        return records.unionByName(self._match_patched(self.earlier, "left_semi"))
+
+    def trips(self) -> DataFrame:
+        """The staged trips on whole days and the patched trips, as they are after the batch."""
+        return unique_trips(self.records(), self.details)
+
+    def changes(self) -> DataFrame:
+        """`trips` with a `sign` of 1, and with -1 what the patched ones were before the batch."""
+        added = self.trips().withColumn("sign", F.lit(1))
+        if not self.patched:
+            return added
+        before = unique_trips(self._match_patched(self.earlier, "left_semi"), self.details)
+        return added.unionByName(before.withColumn("sign", F.lit(-1)))
+
+    def unaffected(self, trips: DataFrame) -> DataFrame:
+        """Those of the stored `trips` that lie on a patched day without being patched."""
+        return self._match_patched(trips, "left_anti")
+
+    def _match_patched(self, rows: DataFrame, how: str) -> DataFrame:
+        """Trips are matched by hash. A collision only has one more trip derived again."""
+        on_patched_days = is_among(F.col("pickup_date"), self.patched)
+        trip = F.xxhash64(*TRIP_IDENTITY)
+        wanted = self.batch.where(on_patched_days).select(trip.alias("_trip"))
+        wanted = broadcast_if_few(wanted, sum(self.patched.values()))
+        return rows.where(on_patched_days).join(wanted, trip == F.col("_trip"), how)
+
+
+@dataclass(frozen=True)
+class History:
+    """The stored records of a `job`, with only the columns that its trip `details` need."""
+
+    job: StreamJob
+    details: Sequence[str] = ()
+
+    def worth_keeping(self, raw: DataFrame) -> DataFrame:
+        """The rows and columns of a stream of raw records that the history is extended with."""
+        return valid_records(raw, "source_month").select(
             *TRIP_IDENTITY,
-            *deciding_details(details),
+            *deciding_details(self.details),
             "source_month",
             pickup_date().alias("pickup_date"),
             start_of_month(pickup_date()).alias("pickup_month"),
         )
-        records, arrived = observed(records, days=F.collect_set("pickup_date"), **metrics)
-        append_batch(table, records, batch_id, sort_by=["pickup_date"])
-        return cls(table.read().where(F.col("batch_id") <= batch_id), details, arrived.get)
-
-    def touches(self, day: Column) -> Column:
-        """Whether the current batch has a valid record with a pickup on `day`."""
-        return is_among(day, self.arrived["days"])
-
-    def since(self, first: date) -> DataFrame:
-        """The records of all batches with a pickup on the day `first` or later."""
-        month, day = F.col("pickup_month"), F.col("pickup_date")
-        return self.records.where((month >= first.replace(day=1)) & (day >= first))
-
-    def on_days(self, days: Collection[date]) -> DataFrame:
-        """The records of all batches with a pickup on one of `days`."""
-        months = sorted({day.replace(day=1) for day in days})
-        return self.records.where(
-            F.col("pickup_month").isin(months) & is_among(F.col("pickup_date"), days)
-        )
 
-    def trips_to_refresh(self, table: Table) -> DataFrame:
-        """All staged trips, with measures, of the days that the current batch touches.
+    def extend(self, batch: DataFrame, batch_id: int, **metrics: Column) -> Arrival:
+        """Store a batch, measuring its `metrics` on the way, and work out what it concerns.
 
-        If `table` is absent, because it is new or its last write was cut short, that is all days.
+        Nothing is shuffled or rewritten. Files are kept by pickup month and sorted by day, which
+        lets later reads skip other months by folder and other days by Parquet statistics.
         """
-        records = self.on_days(self.arrived["days"]) if table.exists() else self.records
-        return with_measures(unique_trips(records, self.details))
+        table = self._table
+        is_replay = table.has_partition(batch_id)
+        batch, observation = observed(batch, days=F.collect_set("pickup_date"), **metrics)
+        append_batch(table, batch, batch_id, sort_by=["pickup_date"])
+
+        measured = observation.get
+        months = sorted({day.replace(day=1) for day in measured["days"]})
+        nearby = table.read().where(F.col("pickup_month").isin(months))
+        stored = nearby.where(F.col("batch_id") == batch_id)
+        earlier = nearby.where(F.col("batch_id") < batch_id)
+        # An attempt that was cut short may have left a day half written, so a replay patches none.
+        patched = {} if is_replay or batch_id == 0 else _days_to_patch(stored, earlier)
+        return Arrival(stored, earlier, self.details, patched, measured)
+
+    def all_trips(self) -> DataFrame:
+        """The staged trips of every batch so far."""
+        return unique_trips(self._table.read(), self.details)
+
+    @property
+    def _table(self) -> Table:
+        return self.job.own_table("history", "batch_id", "pickup_month")
+
+
+def _days_to_patch(batch: DataFrame, earlier: DataFrame) -> dict[date, int]:
+    """The days on which `earlier` outnumbers the `batch`, with the batch's records on each.
+
+    Those that save most come first, for as long as their records are few enough to broadcast.
+    """
+    days = (
+        batch.select("pickup_date", F.lit(True).alias("is_new"))
+        .unionByName(earlier.select("pickup_date", F.lit(False).alias("is_new")))
+        .groupBy("pickup_date")
+        .agg(F.count_if("is_new").alias("new"), F.count_if(~F.col("is_new")).alias("old"))
+        .where((F.col("new") > 0) & (F.col("new") < F.col("old")))
+        .collect()
+    )
+    days.sort(key=lambda day: (day.new / day.old, day.pickup_date))
+    so_far = accumulate(day.new for day in days)
+    return {day.pickup_date: day.new for day, total in zip(days, so_far) if is_few(total)}

@@ -44,6 +44,10 @@ class StreamJob(ABC):
         progress = self.warehouse.path(f"streams/{self.name}/checkpoint")
         return self.writer(records).trigger(**trigger).start(checkpointLocation=progress)
 
+    def own_table(self, name: str, *partition_by: str) -> Table:
+        """A table that only this job reads. It belongs with the checkpoint and lies beside it."""
+        return self.warehouse.table(f"streams/{self.name}/{name}", *partition_by)
+
     @abstractmethod
     def writer(self, records: DataFrame) -> DataStreamWriter:
         """Where the records go."""
@@ -56,12 +60,16 @@ class StreamJob(ABC):
 class BatchwiseJob(StreamJob):
     """A job that updates its tables with ordinary Spark jobs after each batch."""
 
+    def prepare(self, records: DataFrame) -> DataFrame:
+        """Narrow the stream down. Filters applied later, to a batch, no longer reach the scan."""
+        return records
+
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch. After a stop Spark offers the last one again, to no further effect."""
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        return records.writeStream.foreachBatch(self.process)
+        return self.prepare(records).writeStream.foreachBatch(self.process)
 
 
 def append_batch(table: Table, rows: DataFrame, batch_id: int, sort_by: Sequence[str] = ()) -> None:

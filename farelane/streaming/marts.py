@@ -1,21 +1,19 @@
-"""Streams that keep a mart equal to what a full rebuild from all records so far would give.
-
-After each batch the days it touches are derived again from the stream's history. Nothing is added
-or taken back, so arrival order, batch boundaries and replays cannot affect the result.
-"""
+"""Streams that keep a mart equal to what a full rebuild from all records so far would give."""
 
+from abc import abstractmethod
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.functions.clock import HOURS_PER_DAY, at_hour, start_of_hour
+from farelane.functions.clock import HOURS_PER_DAY, at_hour
 from farelane.functions.numbers import to_cents
-from farelane.maintenance.daily import replace_days
-from farelane.models.enrichment import with_pickup_borough
-from farelane.models.marts import DAILY_DETAILS, FACT_DETAILS, daily_totals, facts_by_date
+from farelane.models.enrichment import with_measures, with_pickup_borough
+from farelane.models.marts import DAILY_DETAILS, FACT_DETAILS, facts_by_date, with_moving_average
+from farelane.operators.ledger import Ledger
 from farelane.operators.ranking import top_k
-from farelane.schemas import PICKUP_TIME
+from farelane.sources.tables import Table
 from farelane.streaming.history import History
 from farelane.streaming.job import BatchwiseJob
 
@@ -27,56 +25,108 @@ class LiveFacts(BatchwiseJob):
     name = "facts"
     zones: DataFrame
 
+    def prepare(self, records: DataFrame) -> DataFrame:
+        return History(self, FACT_DETAILS).worth_keeping(records)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        facts = self.warehouse.facts
-        trips = History.extend(self, batch, batch_id, FACT_DETAILS).trips_to_refresh(facts)
-        facts.replace_partitions(facts_by_date(trips, self.zones))
+        facts, history = self.warehouse.facts, History(self, FACT_DETAILS)
+        arrival = history.extend(batch, batch_id)
+        if not facts.exists():
+            facts.replace(facts_by_date(history.all_trips(), self.zones))
+            return
+        # The rest of a patched day is copied as it is stored, without a shuffle or a new key.
+        kept = arrival.unaffected(facts.read())
+        facts.replace_partitions(kept.unionByName(facts_by_date(arrival.trips(), self.zones)))
 
     def result(self) -> DataFrame:
         """The fact table."""
         return self.warehouse.facts.read()
 
 
-class LiveDailyStats(BatchwiseJob):
-    """Corrects the daily mart, moving averages included, as late and amended records arrive."""
+class RunningTotals(BatchwiseJob):
+    """A job that reports on the trips and their `amounts` per pickup day and `grain`.
 
-    name = "daily_stats"
+    The totals are carried from batch to batch. Those of whole days are replaced; a patched trip is
+    taken back as it was and added as it is now.
+    """
+
+    grain: ClassVar[tuple[str, ...]] = ()
+    amounts: ClassVar[tuple[str, ...]] = ()
+
+    @property
+    def table(self) -> Table:
+        """Where the report is kept."""
+        return self.warehouse.table(self.name)
+
+    def with_grain(self, trips: DataFrame) -> DataFrame:
+        """The trips that count, with any columns of the `grain` that are not among the measures."""
+        return trips
+
+    @abstractmethod
+    def report(self, totals: DataFrame) -> DataFrame:
+        """The rows of the table, from the `Ledger` totals of all trips so far."""
+
+    def prepare(self, records: DataFrame) -> DataFrame:
+        return History(self, self.amounts).worth_keeping(records)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        mart = self.warehouse.daily_stats
-        history = History.extend(self, batch, batch_id, DAILY_DETAILS)
-        totals = daily_totals(history.trips_to_refresh(mart))
-        replace_days(mart, history.touches(F.col("day")), totals)
+        arrival = History(self, self.amounts).extend(batch, batch_id)
+        ledger = Ledger(("pickup_date", *self.grain), self.amounts)
+        entries = ledger.entries(self.with_grain(with_measures(arrival.changes())), "sign")
+        if batch_id > 0:
+            carried = self._balances_after(batch_id - 1).read().where(~arrival.on_whole_days())
+            entries = entries.unionByName(carried)
+        balances = self._balances_after(batch_id).replace(ledger.balances(entries))
+        self.table.replace(self.report(ledger.totals(balances.read())))
 
     def result(self) -> DataFrame:
-        """The daily mart."""
-        return self.warehouse.daily_stats.read()
+        """The stored report."""
+        return self.table.read()
+
+    def _balances_after(self, batch_id: int) -> Table:
+        """Two tables take turns, so a replayed batch starts from the same balances as before."""
+        return self.own_table(f"balances_{batch_id % 2}")
+
+
+class LiveDailyStats(RunningTotals):
+    """Corrects the daily mart, moving averages included, as late and amended records arrive."""
+
+    name = "daily_stats"
+    amounts = DAILY_DETAILS
+
+    @property
+    def table(self) -> Table:
+        return self.warehouse.daily_stats
+
+    def report(self, totals: DataFrame) -> DataFrame:
+        days = totals.select(
+            F.col("pickup_date").alias("day"),
+            F.col("rows").alias("trips"),
+            F.col("sum_total_amount").alias("revenue"),
+            F.col("avg_fare_amount").alias("avg_fare"),
+            F.col("avg_tip_amount").alias("avg_tip"),
+        )
+        return with_moving_average(days)
 
 
 @dataclass(frozen=True)
-class LiveDemand(BatchwiseJob):
+class LiveDemand(RunningTotals):
     """Counts distinct trips per clock hour and pickup borough, by the staged `zones`."""
 
     name = "hourly_demand"
+    grain = ("pickup_hour", "pickup_borough")
     zones: DataFrame
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        table = self.warehouse.table(self.name)
-        history = History.extend(self, batch, batch_id)
-        counts = (
-            with_pickup_borough(history.trips_to_refresh(table), self.zones)
-            .groupBy(start_of_hour(F.col(PICKUP_TIME)).alias("window_start"), "pickup_borough")
-            .agg(F.count("*").alias("trips"))
-        )
-        table.rewrite(table.updated(history.touches(F.col("window_start").cast("date")), counts))
+    def with_grain(self, trips: DataFrame) -> DataFrame:
+        return with_pickup_borough(trips, self.zones)
 
-    def result(self) -> DataFrame:
-        """The stored counts."""
-        return self.warehouse.table(self.name).read()
+    def report(self, totals: DataFrame) -> DataFrame:
+        start = at_hour(F.col("pickup_date"), F.col("pickup_hour")).alias("window_start")
+        return totals.select(start, "pickup_borough", F.col("rows").alias("trips"))
 
 
 @dataclass(frozen=True)
-class LiveLeaderboard(BatchwiseJob):
+class LiveLeaderboard(RunningTotals):
     """Ranks pickup locations by revenue in sliding windows of wall-clock hours.
 
     Trips are totalled once per slot of `slide_hours`. Windows are sums of those stored slots, so
@@ -84,6 +134,8 @@ class LiveLeaderboard(BatchwiseJob):
     """
 
     name = "zone_leaderboard"
+    grain = ("slot_hour", "pu_location_id")
+    amounts = ("total_amount",)
     window_hours: int = 24
     slide_hours: int = 6
     places: int = 10
@@ -92,30 +144,17 @@ class LiveLeaderboard(BatchwiseJob):
         if HOURS_PER_DAY % self.slide_hours or self.window_hours % self.slide_hours:
             raise ValueError("slide_hours must divide both a day and window_hours")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        slots = self.warehouse.table(f"streams/{self.name}/slots")
-        history = History.extend(self, batch, batch_id, ["total_amount"])
+    def with_grain(self, trips: DataFrame) -> DataFrame:
         hour = F.col("pickup_hour")
-        slot_start = at_hour(F.col("pickup_date"), hour - hour % self.slide_hours)
-        totals = (
-            history.trips_to_refresh(slots)
-            .groupBy(slot_start.alias("slot_start"), "pu_location_id")
-            .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
-        )
-        slots.rewrite(slots.updated(history.touches(F.col("slot_start").cast("date")), totals))
-        self.warehouse.table(self.name).replace(self._ranked(slots.read()))
-
-    def result(self) -> DataFrame:
-        """The stored leaderboard."""
-        return self.warehouse.table(self.name).read()
+        return trips.withColumn("slot_hour", hour - hour % self.slide_hours)
 
-    def _ranked(self, slots: DataFrame) -> DataFrame:
+    def report(self, totals: DataFrame) -> DataFrame:
         hours_back = F.explode(F.lit(list(range(0, self.window_hours, self.slide_hours))))
-        window_start = F.col("slot_start") - F.make_dt_interval(hours="hours_back")
+        window_start = at_hour(F.col("pickup_date"), F.col("slot_hour") - F.col("hours_back"))
         windows = (
-            slots.withColumn("hours_back", hours_back)
+            totals.withColumn("hours_back", hours_back)
             .groupBy(window_start.alias("window_start"), "pu_location_id")
-            .agg(F.sum("trips").alias("trips"), F.sum("revenue").alias("revenue"))
+            .agg(F.sum("rows").alias("trips"), F.sum("sum_total_amount").alias("revenue"))
             .withColumn("cents", to_cents(F.col("revenue")))
         )
         best = top_k(windows, [F.desc("cents"), "pu_location_id"], self.places, ["window_start"])

@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("spark-warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # Tests run thousands of tiny jobs, on which the JVM's slower, optimizing compiler is wasted.
+        # Tests run thousands of tiny jobs, on which the JVM's optimizing compiler is wasted.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)

@@ -76,6 +76,7 @@ def test_service_areas_hold_trips_together_better_than_boroughs(spark, data_dir,
     edges = [(*route, trips) for route, trips in routes.items()]
     boroughs = dict(Dataset(spark, data_dir).zones.select("location_id", "borough").collect())
     areas = queries.zone_flow_communities(spark, data_dir).collect()
-    assert_good_communities(edges, {row.location_id: row.community for row in areas}, boroughs, 1e-6)
+    communities = {row.location_id: row.community for row in areas}
+    assert_good_communities(edges, communities, boroughs, 1e-6)
     for row in areas:
         assert row.trip_ends == sum(n for a, b, n in edges if a != b and row.location_id in (a, b))

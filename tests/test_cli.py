@@ -75,10 +75,11 @@ def test_the_dashboard_reads_the_published_marts(inputs, run, capsys):
 
 
 def test_each_loader_fills_the_raw_table(warehouse, inputs, run, tmp_path):
+    fetched = tmp_path / "fetched"
     commands = [
         ("load-new", "--landing", inputs.landing),
         ("load", "--landing", inputs.landing, "--months", "2023-01", "2023-02"),
-        ("ingest", "--source", inputs.landing, "--landing", tmp_path / "new", "--months", "2023-01"),
+        ("ingest", "--source", inputs.landing, "--landing", fetched, "--months", "2023-01"),
     ]
     for command in commands:
         assert run(*command) == 0

@@ -103,7 +103,8 @@ def test_durations_follow_the_wall_clock_across_daylight_saving(spark):
 
 def test_the_skipped_hour_is_an_hour_like_any_other(spark):
     cases = [(moment("2023-03-12 02:59:59.9"), moment("2023-03-12 02:00"))]
-    assert_maps(spark, "x timestamp_ntz", clock.start_of_hour(F.col("x")), cases)
+    full_hour = clock.at_hour(F.col("x").cast("date"), F.hour("x"))
+    assert_maps(spark, "x timestamp_ntz", full_hour, cases)
 
 
 def test_division_by_zero_gives_infinities(any_session):

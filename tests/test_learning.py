@@ -10,7 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelane.dataset import Dataset
-from farelane.learning import demand, duration, expected_volume, queries, tariff, tips, unusual_trips
+from farelane.learning import (
+    demand,
+    duration,
+    expected_volume,
+    queries,
+    tariff,
+    tips,
+    unusual_trips,
+)
 from farelane.models.enrichment import with_measures
 from farelane.models.marts import trip_facts
 from farelane.models.queries import fct_trips
@@ -51,7 +59,12 @@ def test_the_tariff_is_recovered_only_where_it_is_determined(spark):
 
     varied = [(1.0 + n % 7, 5 + n) for n in range(30)]
     collinear, one_distance = [(0.3 * t, t) for _, t in varied], [(2.1, t) for _, t in varied]
-    months = {"2023-01": varied, "2023-02": varied[1:], "2023-03": collinear, "2023-04": one_distance}
+    months = {
+        "2023-01": varied,
+        "2023-02": varied[1:],
+        "2023-03": collinear,
+        "2023-04": one_distance,
+    }
     trips = trips_of(spark, *(trip for item in months.items() for trip in month(*item)))
     (fit,) = tariff.fit_tariff(trips).collect()
     assert tuple(fit) == pytest.approx(("2023-01", 30, 3.0, 2.5, 0.5, 0.0), abs=1e-6)
@@ -152,7 +165,8 @@ def test_planted_faults_head_the_review_queue_with_their_cause(spark):
         "fare": {"fare_amount": 400.0, "total_amount": 480.0},
         "extras": {"total_amount": 300.0},
     }
-    raw = raw_frame(spark, *normal, *(record(VendorID=n, **f) for n, f in enumerate(faults.values())))
+    faulty = [record(VendorID=number, **fault) for number, fault in enumerate(faults.values())]
+    raw = raw_frame(spark, *normal, *faulty)
     facts = materialize(trip_facts(stage_trips(raw), stage_zones(lookup_frame(spark))))
     scores = unusual_trips.score_trips(facts, materialize(unusual_trips.learn_norms(facts)))
     ranked = unusual_trips.with_review_rank(materialize(scores))

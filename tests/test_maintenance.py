@@ -58,7 +58,7 @@ def test_a_merge_rewrites_only_dates_that_change_and_only_once(table, delivery,
     assert_same_rows(merged.select("total_amount", "tip_amount", "action"), expected)
     after = files(table)
     assert dates_of(after - before) == ["2023-01-02", "2023-01-04"]
-    assert facts.merge_delivery(table, delivery, staged_zones).isEmpty()
+    assert facts.merge_delivery(table, delivery, staged_zones).rows.isEmpty()
     assert files(table) == after
 
 
@@ -82,7 +82,9 @@ def test_relabelling_equals_a_rebuild_with_the_new_names(spark, table, raw):
     assert dates_of(files(table) - before) == ["2023-01-03"]
 
 
-def test_a_backfill_replaces_its_range_and_empties_lost_dates(spark, warehouse, table, staged_zones):
+def test_a_backfill_replaces_its_range_and_empties_lost_dates(
+    spark, warehouse, table, staged_zones
+):
     mart = build.write_daily_stats(warehouse, table.read())
     corrected = raw_frame(spark, record(FIRST, total_amount=1.0), record(THIRD, total_amount=50.0))
     period, before = (day("2023-01-02"), day("2023-01-03")), files(table)

@@ -186,7 +186,8 @@ def test_daily_peak_overlap_equals_counting_at_every_start(spark):
 
 def test_silences_must_exceed_the_limit_and_may_be_ongoing(spark):
     times = [moment(f"2023-03-12 {t}") for t in ("00:10", "00:20", "03:20", "06:20:00.5", "07:00")]
-    events = [(1, time) for time in times] + [(1, None), (2, times[0]), (2, times[0]), (3, times[3])]
+    events = [(1, time) for time in times]
+    events += [(1, None), (2, times[0]), (2, times[0]), (3, times[3])]
     found = silences(small_frame(spark, events, "k int, t timestamp_ntz"), "k", "t", 3)
     expected = [(1, times[2], times[3], 10800.5, False), (2, times[0], times[4], 24600.0, True)]
     assert_same_rows(found, expected)

@@ -7,6 +7,7 @@ import pytest
 from farelane.ingest.deliveries import SPARK_ERRORS
 from farelane.models import build
 from farelane.models.relations import RELATIONS
+from farelane.models.staging import stage_trips, stage_zones
 from farelane.plans.nightly import RUN_JOURNAL, NightlyRun
 from farelane.plans.publish import publish, published
 from tests.compare import assert_same_frame, assert_same_rows
@@ -50,7 +51,8 @@ def test_a_failed_seed_is_recorded_and_stops_the_models(warehouse, nightly):
     Path(nightly.lookup_path).write_text(lookup_text(("no id", "a", "b", "c")))
     with pytest.raises(SPARK_ERRORS):
         nightly.run()
-    events = [(entry["stage"], entry["event"]) for entry in warehouse.journal(RUN_JOURNAL).entries()]
+    entries = warehouse.journal(RUN_JOURNAL).entries()
+    events = [(entry["stage"], entry["event"]) for entry in entries]
     assert events == [("seed", "begun"), ("seed", "failed")]
 
 
@@ -65,7 +67,7 @@ def test_a_resumed_run_repeats_nothing_that_had_finished(spark, warehouse, night
 
     assert list(map(restarted.progress().times_begun, ("seed", "models", "tests"))) == [1, 2, 1]
     assert set(warehouse.facts.read().inputFiles()) == fact_files
-    expected = build.lazy_models(raw, lookup_frame(spark))
+    expected = build.lazy_models(stage_trips(raw), stage_zones(lookup_frame(spark)))
     for name, mart in build.stored_marts(warehouse).items():
         assert_same_frame(mart, expected[name])
 

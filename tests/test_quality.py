@@ -99,7 +99,9 @@ def test_the_latest_day_is_judged_against_the_calendar_day_before(spark, counts,
     ("counts", "expected_day", "status"),
     [({1: 10, 2: 99}, None, "fresh"), ({}, None, "empty"), ({1: 10}, day("2023-01-02"), "stale")],
 )
-def test_only_a_mart_that_is_not_fresh_fails_the_run(spark, warehouse, counts, expected_day, status):
+def test_only_a_mart_that_is_not_fresh_fails_the_run(
+    spark, warehouse, counts, expected_day, status
+):
     warehouse.daily_stats.replace(daily_frame(spark, counts))
     run = monitors.run_monitors(warehouse, expected_day)
     assert run.passed == (status == "fresh")

@@ -3,6 +3,7 @@
 import os
 from collections import Counter, defaultdict
 from datetime import timedelta
+from math import inf, nan
 from pathlib import Path
 from unittest.mock import patch
 
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 
 from farelane.dataset import Dataset
 from farelane.ingest.deliveries import SPARK_ERRORS
+from farelane.operators import joins
 from farelane.streaming.alerts import LateTrips, VolumeAlerts
+from farelane.streaming.history import History
 from farelane.streaming.job import read_records
 from farelane.streaming.landing import QualityRouting, RawIngest
 from farelane.streaming.marts import LiveDailyStats, LiveDemand, LiveFacts, LiveLeaderboard
@@ -62,11 +65,15 @@ def data(spark, awkward_dir):
     return Dataset(spark, awkward_dir)
 
 
-def stream_in_halves(feed, job, data):
-    """Alternate records go to two batches, so that better records come both first and last."""
+def stream_in_parts(feed, job, data):
+    """Records are dealt out to three batches, so that better ones come first, between and last.
+
+    The second batch is replayed. The third is thin, so it patches days instead of redoing them.
+    """
     records = data.raw.toArrow()
     feed.deliver(records[1::2]).run(job)
-    feed.deliver(records[0::2]).run_with_replay(job)
+    feed.deliver(records[0::6]).deliver(records[2::6]).run_with_replay(job)
+    feed.deliver(records[4::6]).run(job)
     return job.result()
 
 
@@ -83,7 +90,7 @@ def test_raw_ingest_loads_each_file_once_however_old(spark, feed, warehouse, dat
 
 def test_routing_puts_every_record_in_exactly_one_table(feed, warehouse, data):
     job = QualityRouting(warehouse)
-    counts = stream_in_halves(feed, job, data)
+    counts = stream_in_parts(feed, job, data)
     both = job.accepted.read().unionByName(job.quarantined.read().drop("reason"))
     assert_same_frame(both.drop("batch_id"), data.raw)
     delivered = Counter(data.raw.toArrow()["source_month"].to_pylist())
@@ -100,7 +107,7 @@ def test_routing_gives_the_first_broken_rule_as_the_reason(feed, warehouse):
 
 
 def test_live_facts_equal_the_batch_facts(feed, warehouse, data):
-    assert_same_frame(stream_in_halves(feed, LiveFacts(warehouse, data.zones), data), data.facts())
+    assert_same_frame(stream_in_parts(feed, LiveFacts(warehouse, data.zones), data), data.facts())
 
 
 def test_live_facts_leave_other_days_untouched(feed, warehouse, data):
@@ -114,7 +121,34 @@ def test_live_facts_leave_other_days_untouched(feed, warehouse, data):
 
 
 def test_live_daily_stats_equal_the_batch_mart(feed, warehouse, data):
-    assert_same_frame(stream_in_halves(feed, LiveDailyStats(warehouse), data), data.daily_stats())
+    assert_same_frame(stream_in_parts(feed, LiveDailyStats(warehouse), data), data.daily_stats())
+
+
+@pytest.mark.parametrize("broadcast_limit", [1000, 1], ids=["patched", "too many to patch"])
+def test_replaced_amounts_are_taken_back_without_a_trace(feed, warehouse, broadcast_limit):
+    job, other_day = LiveDailyStats(warehouse), "2023-01-11 08:00"
+    faulty = [
+        record(total_amount=nan, tip_amount=1e300),
+        record(other_day, total_amount=inf, tip_amount=7.0),
+    ]
+    sound = [record(seconds=900), record(other_day, seconds=900, tip_amount=None)]
+    feed.deliver_records(*faulty, *sound).run(job)
+    with patch.object(joins, "BROADCAST_LIMIT_ROWS", broadcast_limit):
+        feed.deliver_records(record(tip_amount=1.0), record(other_day, tip_amount=None)).run(job)
+    days = job.result().select("trips", "revenue", "avg_tip")
+    assert_same_rows(days, [(2, 24.0, 1.5), (2, 24.0, None)])
+
+
+def test_a_late_record_concerns_only_its_own_trip(spark, warehouse):
+    history = History(LiveDailyStats(warehouse), ["total_amount"])
+    first = raw_frame(spark, *trips_on("2023-01-10", 50), *trips_on("2023-02-01", 1))
+    second = raw_frame(spark, record(total_amount=5.0), *trips_on("2023-02-01", 3))
+    history.extend(history.worth_keeping(first), 0)
+    arrival = history.extend(history.worth_keeping(second), 1)
+    assert arrival.patched == {day("2023-01-10"): 1}
+    expected = [(5.0, 1), (12.0, -1), *[(12.0, 1)] * 3]
+    assert_same_rows(arrival.changes().select("total_amount", "sign"), expected)
+    assert not history.extend(history.worth_keeping(second), 1).patched
 
 
 def test_a_mart_lost_in_mid_write_is_rebuilt_from_the_history(spark, feed, warehouse):
@@ -131,7 +165,7 @@ def test_live_demand_counts_each_trip_once(feed, warehouse, data):
         (trip.tpep_pickup_datetime.replace(minute=0, second=0, microsecond=0), trip.pu_borough)
         for trip in data.facts().where("pu_borough is not null").collect()
     )
-    counts = stream_in_halves(feed, LiveDemand(warehouse, data.zones), data)
+    counts = stream_in_parts(feed, LiveDemand(warehouse, data.zones), data)
     assert_same_rows(counts, [(*cell, trips) for cell, trips in expected.items()])
 
 
@@ -150,9 +184,10 @@ def test_the_leaderboard_equals_ranking_every_window_by_hand(feed, warehouse, da
     expected = [
         (start, position, location, len(totals), sum(totals))
         for start, locations in windows.items()
-        for position, (location, totals) in zip((1, 2, 3), sorted(locations.items(), key=best_first))
+        for position, (location, totals) in enumerate(sorted(locations.items(), key=best_first), 1)
+        if position <= 3
     ]
-    assert_same_rows(stream_in_halves(feed, LiveLeaderboard(warehouse, places=3), data), expected)
+    assert_same_rows(stream_in_parts(feed, LiveLeaderboard(warehouse, places=3), data), expected)
 
 
 def test_each_delivery_gets_one_verdict_that_never_changes(feed, warehouse):
