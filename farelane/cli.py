@@ -19,7 +19,7 @@ from farelane.ingest import zone_csv
 from farelane.ingest.deliveries import DeliveryFolder
 from farelane.ingest.incremental import load_new_deliveries
 from farelane.ingest.refresh import ingest_months, load_months
-from farelane.maintenance import daily, facts, zones
+from farelane.maintenance import comparison, daily, facts, zones
 from farelane.models.relations import expose_tables
 from farelane.models.staging import stage_zones
 from farelane.plans.end_to_end import dashboard_data, run_end_to_end
@@ -27,7 +27,8 @@ from farelane.plans.nightly import NightlyRun
 from farelane.plans.publish import publish, published
 from farelane.quality.monitors import run_monitors
 from farelane.quality.suite import check_warehouse
-from farelane.session import build_session
+from farelane.session import build_session, size_shuffles
+from farelane.sources.files import Files
 from farelane.sources.tables import read_parquet
 from farelane.streaming.alerts import LateTrips, VolumeAlerts
 from farelane.streaming.job import read_records
@@ -41,6 +42,9 @@ _OTHER_STREAMS = {
     for job in (RawIngest, QualityRouting, LiveDailyStats, LiveLeaderboard, VolumeAlerts, LateTrips)
 }
 
+# The options that can name a place with many trips.
+_TRIP_INPUTS = ("source", "landing", "raw", "delivery", "warehouse", "data")
+
 
 class Outcome(NamedTuple):
     """What a command has to show, and whether it succeeded."""
@@ -53,7 +57,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
-    outcome = options.run(spark or build_session(options.master), options)
+    spark = spark or build_session(options.master)
+    inputs = (path for name, path in vars(options).items() if name in _TRIP_INPUTS)
+    size_shuffles(spark, max(map(Files(spark).size, inputs)))
+    outcome = options.run(spark, options)
     if options.output:
         outcome.report.write.parquet(options.output)
     else:
@@ -152,6 +159,17 @@ def _backfill(spark: SparkSession, options: Namespace) -> Outcome:
     return Outcome(dates.orderBy("pickup_date"))
 
 
+def _compact(spark: SparkSession, options: Namespace) -> Outcome:
+    """Merge the small files that a stream has left in the fact table."""
+    return Outcome(facts.compact(Warehouse(spark, options.warehouse).facts).orderBy("pickup_date"))
+
+
+def _diff(spark: SparkSession, options: Namespace) -> Outcome:
+    """List the trips in which the fact table of another warehouse differs from the live one."""
+    live, other = _live_marts(spark, options), Warehouse(spark, options.other)
+    return Outcome(comparison.changed_trips(live.facts.read(), other.facts.read()))
+
+
 def _stream(spark: SparkSession, options: Namespace) -> Outcome:
     """Let a streaming job catch up with the landed files, or keep it running."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -201,6 +219,7 @@ _OPTIONS = {
     "--revisions": {"required": True, "help": "Parquet table of lookup revisions"},
     "--first": {**_DAY, "required": True},
     "--last": {**_DAY, "required": True},
+    "--other": {"required": True, "help": "another warehouse, such as a rejected candidate"},
     "job": {"choices": [*_STREAMS_WITH_ZONES, *_OTHER_STREAMS]},
     "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
     "statement": {"help": "such as 'SELECT count(*) FROM fct_trips'"},
@@ -225,6 +244,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], Outcome], str]] =
     "merge": (_merge, "--delivery --warehouse"),
     "revise-zones": (_revise_zones, "--revisions --warehouse"),
     "backfill": (_backfill, "--raw --first --last --warehouse"),
+    "compact": (_compact, "--warehouse"),
+    "diff": (_diff, "--warehouse --other"),
     "stream": (_stream, "job --landing --warehouse --every"),
     "sql": (_sql, "statement --warehouse"),
     "query": (_query, "name --data"),

@@ -86,6 +86,12 @@ def requests_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.kpi_per_request(*_star_and_log(spark, data_dir))
 
 
+def requests_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue on each day of every logged request."""
+    data = Dataset(spark, data_dir)
+    return requests.trend_per_request(data.daily_stats(), data.table("dashboard_requests"))
+
+
 def requests_top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten pickup zones with the most revenue for every logged request."""
     return requests.top_zones_per_request(*_star_and_log(spark, data_dir))

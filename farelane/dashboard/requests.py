@@ -6,14 +6,16 @@ equi-join. A selection that fills much of the log is answered once, like any oth
 """
 
 from collections.abc import Callable, Sequence
+from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.dashboard.panels import TOTALS, Panels, in_pickup_zones, summed_totals, trip_totals
 from farelane.domain import PAYMENT_CODES, REPORTING_START
 from farelane.operators.frames import spread
-from farelane.operators.joins import broadcast_if_few
+from farelane.operators.joins import broadcast_if_few, broadcast_if_small
 from farelane.operators.ranges import blocks_holding, blocks_tiling
 from farelane.sources.scratch import materialize_and_count, materialize_and_measure
 
@@ -28,6 +30,22 @@ _MOST_BROADCAST_ANSWERS = 200_000
 _SELECTION = ["first_day", "last_day", "boroughs", "payments"]
 
 
+class _Calendar(NamedTuple):
+    """The days that have totals, from the `first`, cut into blocks."""
+
+    first: date
+    days: int
+
+    def blocks_holding(self, day: str) -> Column:
+        return blocks_holding(self._position(day), self.days)
+
+    def blocks_tiling(self, first: str, last: str) -> Column:
+        return blocks_tiling(self._position(first), self._position(last), self.days)
+
+    def _position(self, day: str) -> Column:
+        return F.datediff(day, F.lit(self.first))
+
+
 def kpi_per_request(facts: DataFrame, dimension: DataFrame, requests: DataFrame) -> DataFrame:
     """The headline figures for every request, also for those that select no trip."""
     cells = _daily_cells(facts, dimension, TOTALS)
@@ -52,6 +70,15 @@ def demand_per_request(facts: DataFrame, dimension: DataFrame, requests: DataFra
     return _answer(requests, cells, Panels.demand_matrix)
 
 
+def trend_per_request(daily_stats: DataFrame, requests: DataFrame) -> DataFrame:
+    """Trips and revenue on each day of every request. Boroughs and payments do not apply."""
+    days, calendar = _with_calendar(daily_stats.select("day", "trips", "revenue"), "day")
+    blocks = days.withColumn("block", F.explode(calendar.blocks_holding("day")))
+    tiles = F.explode(calendar.blocks_tiling("first_day", "last_day")).alias("block")
+    wanted = spread(_normalize(requests), "request_id").select("request_id", tiles)
+    return wanted.join(broadcast_if_small(blocks), "block").drop("block")
+
+
 def _daily_cells(
     facts: DataFrame, dimension: DataFrame, totals: Sequence[str], *by: str
 ) -> DataFrame:
@@ -109,27 +136,30 @@ def _normalize(requests: DataFrame) -> DataFrame:
     )
 
 
-def _selected_cells(selections: DataFrame, daily_cells: DataFrame) -> DataFrame:
-    """For each selection, the totals of disjoint cells that hold exactly its trips."""
-    daily_cells, extent = materialize_and_measure(
-        daily_cells,
-        first_day=F.coalesce(F.min("pickup_date"), F.lit(REPORTING_START)),
-        last_day=F.coalesce(F.max("pickup_date"), F.lit(REPORTING_START)),
+def _with_calendar(totals: DataFrame, day: str) -> tuple[DataFrame, _Calendar]:
+    """`totals` materialized, and the calendar that their column `day` spans."""
+    totals, found = materialize_and_measure(
+        totals,
+        first=F.coalesce(F.min(day), F.lit(REPORTING_START)),
+        last=F.coalesce(F.max(day), F.lit(REPORTING_START)),
     )
-    origin = F.lit(extent["first_day"])
-    days = (extent["last_day"] - extent["first_day"]).days + 1
+    return totals, _Calendar(found["first"], (found["last"] - found["first"]).days + 1)
 
+
+def _selected_cells(selections: DataFrame, daily_cells: DataFrame) -> DataFrame:
+    """For each selection, the totals of disjoint cells that hold exactly its trips."""
+    daily_cells, calendar = _with_calendar(daily_cells, "pickup_date")
     totals = [name for name in daily_cells.columns if name in TOTALS]
     axes = [name for name in daily_cells.columns if name not in ("pickup_date", *totals)]
     blocks, block_count = materialize_and_count(
         spread(daily_cells, *axes)
-        .withColumn("block", F.explode(blocks_holding(F.datediff("pickup_date", origin), days)))
+        .withColumn("block", F.explode(calendar.blocks_holding("pickup_date")))
         .groupBy("block", *axes)
         .agg(*summed_totals(totals))
     )
 
     every_borough = daily_cells.agg(F.collect_set("pickup_borough")).scalar()
-    tiles = blocks_tiling(F.datediff("first_day", origin), F.datediff("last_day", origin), days)
+    tiles = calendar.blocks_tiling("first_day", "last_day")
     boroughs = F.when(F.size("boroughs") > 0, F.col("boroughs")).otherwise(every_borough)
     wanted = (
         spread(selections, "selection")

@@ -1,4 +1,4 @@
-"""Hash keys that other SQL engines can reproduce from the same values."""
+"""Hashes of several columns: keys that other SQL engines can reproduce, and quick ones."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,11 @@ def hash_key(*parts: Column) -> Column:
     return F.md5(F.concat_ws("|", *(F.coalesce(part.cast("string"), F.lit("")) for part in parts)))
 
 
+def row_hash(*parts: Column) -> Column:
+    """A 64-bit hash of the parts. Spark's own skips nulls, so their places are hashed too."""
+    return F.xxhash64(*parts, *(part.isNull() for part in parts))
+
+
 def decimal_text(value: Column) -> Column:
     """The shortest decimal that reads back as the same double, spelled like Python's `repr`.
 

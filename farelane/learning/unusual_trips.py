@@ -1,13 +1,13 @@
 """Scoring how far each trip lies from comparable ones."""
 
 from collections.abc import Sequence
-from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.clock import is_weekend
+from farelane.functions.keys import row_hash
 from farelane.functions.labels import first_label
 from farelane.functions.numbers import clamp, to_multiple
 from farelane.operators.joins import broadcast_if_few, broadcast_if_small
@@ -42,111 +42,80 @@ _MIN_SPREAD = 0.1
 _QUARTILE_DISTANCE = 1.349
 
 
-class Aspect(NamedTuple):
-    """A quantity of a trip, and ways to find its peers, from the closest match to the loosest."""
+class Peers(NamedTuple):
+    """The columns in which comparable trips agree. Without enough of either kind, all trips are."""
 
-    name: str
-    peers: Sequence[Sequence[str]]
+    close: Sequence[str]
+    loose: Sequence[str]
 
-    @property
-    def value(self) -> str:
-        """The column that holds the quantity's logarithm."""
-        return f"_{self.name}"
 
-    @property
-    def groups(self) -> list[str]:
-        """The columns that hold the id of a trip's peers, one for each way of finding them."""
-        return [f"_{self.name}_peers_{tier}" for tier in range(len(self.peers))]
-
-
-_ASPECTS = (
-    Aspect("distance", [ROUTE, ("pu_borough", "do_borough"), ()]),
-    Aspect("duration", [("_length", "pu_borough", "_day_part", "_weekend"), ("_length",), ()]),
-    Aspect("fare", [("_length", "rate_code_id"), ("_length",), ()]),
-    Aspect("extras", [("_price",), ()]),
-)
-_TIERS = [f"tier_{tier}" for tier in range(max(len(aspect.peers) for aspect in _ASPECTS))]
-
-
-def _described(facts: DataFrame) -> DataFrame:
-    """`facts` with the `value` and the `groups` of every aspect."""
-
-    def logarithm(name: str, lowest: float = 1e-6) -> Column:
-        # Zero, negative and non-finite values land far out at an end of the scale.
-        return F.log(clamp(F.col(name), lowest, 1e12))
-
-    miles, fare = logarithm("trip_distance"), logarithm("fare_amount")
-    traits = {
-        "_distance": miles,
-        "_duration": logarithm("trip_duration_sec", lowest=1),
-        "_fare": fare,
-        "_extras": logarithm("total_amount") - fare,
-        "_length": to_multiple(miles, 0.25),
-        "_price": to_multiple(fare, 0.1),
-        "_day_part": F.floor(F.col("pickup_hour") / 3),
-        "_weekend": is_weekend(F.col("pickup_date")),
-    }
-    # A hash skips nulls, so their places are hashed too.
-    groups = {
-        group: F.xxhash64(F.lit(group), *(c for name in shared for c in (name, F.isnull(name))))
-        for aspect in _ASPECTS
-        for group, shared in zip(aspect.groups, aspect.peers)
-    }
-    return facts.withColumns(traits).withColumns(groups)
+# What a trip is judged on, and against whom.
+_ASPECTS = {
+    "distance": Peers(ROUTE, ["pu_borough", "do_borough"]),
+    "duration": Peers(["_length", "pu_borough", "_day_part", "_weekend"], ["_length"]),
+    "fare": Peers(["_length", "rate_code_id"], ["_length"]),
+    "extras": Peers(["_price"], ["rate_code_id"]),
+}
 
 
 def learn_norms(facts: DataFrame) -> DataFrame:
-    """The robust `center` and `spread` of each aspect in every large enough group of peers.
+    """The robust `center` and `spread` of each `aspect` in every large enough group of `peers`.
 
-    Values are counted in steps of one percent before anything is shuffled, so a group's quartiles
-    come from a few thousand counts at most, however many trips it has. Trips are only counted
-    among their closest peers; the looser groups are added up from those counts.
+    `peers` is the group's id, or null for all trips. Values are counted in steps of one percent
+    before anything is shuffled, so a group's quartiles come from a few thousand counts at most,
+    however many trips it has. The looser groups are added up from the counts of the close ones.
     """
-    observations = [
-        F.struct(*_as_tiers(aspect.groups), to_multiple(F.col(aspect.value), 0.01).alias("value"))
+    observations = (
+        F.struct(
+            F.lit(aspect).alias("aspect"),
+            *(_peers_id(aspect, kind).alias(kind) for kind in Peers._fields),
+            to_multiple(F.col(f"_{aspect}"), 0.01).alias("value"),
+        )
         for aspect in _ASPECTS
-    ]
-    observed = _described(facts).select(F.inline(F.array(*observations)))
+    )
     quartiles = F.col("quartiles")
     spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_DISTANCE, F.lit(_MIN_SPREAD))
     return (
-        observed.groupBy(*observed.columns)
+        _with_traits(facts)
+        .select(F.inline(F.array(*observations)))
+        .groupBy("aspect", *Peers._fields, "value")
         .agg(F.count("*").alias("trips"))
-        .withColumn("peers", F.explode(F.array_compact(F.array(*_TIERS))))
-        .groupBy("peers")
+        .withColumn("peers", F.explode(F.array(*Peers._fields, F.lit(None))))
+        .groupBy("aspect", "peers", "value")
+        .agg(F.sum("trips").alias("trips"))
+        .groupBy("aspect", "peers")
         .agg(
             F.sum("trips").alias("size"),
             F.percentile("value", [0.25, 0.5, 0.75], F.col("trips")).alias("quartiles"),
         )
         .where(F.col("size") >= MIN_PEERS)
-        .select("peers", quartiles[1].alias("center"), spread.alias("spread"))
+        .select("aspect", "peers", "size", quartiles[1].alias("center"), spread.alias("spread"))
     )
 
 
-def _as_tiers(groups: Sequence[str]) -> list[Column]:
-    """An aspect's `groups` under names that all aspects share; null where it has fewer."""
-    ids = zip_longest(_TIERS, map(F.col, groups), fillvalue=F.lit(None).cast("long"))
-    return [group.alias(tier) for tier, group in ids]
-
-
 def score_trips(facts: DataFrame, norms: DataFrame) -> DataFrame:
     """Add each aspect's deviation from the closest peers in the stored `norms`, and a verdict.
 
     `score` combines the deviations, `main_aspect` names the largest, and `is_unusual` marks the
     trips worth a look. An aspect without any peers counts as normal.
     """
-    scored, deviations = _described(facts), {}
-    known = broadcast_if_small(norms.select("peers", "center", "spread"))
+    overall = {norm.aspect: norm for norm in norms.where(F.col("peers").isNull()).collect()}
+    of_groups = broadcast_if_small(norms.select("peers", "center", "spread"))
+    scored, deviations = _with_traits(facts), {}
     for aspect in _ASPECTS:
-        by_tier = []
-        for group in aspect.groups:
-            center, spread = f"{group}_center", f"{group}_spread"
-            scored = scored.join(known.toDF(group, center, spread), group, "left")
-            by_tier.append((F.col(aspect.value) - F.col(center)) / F.col(spread))
-        deviations[f"{aspect.name}_deviation"] = F.coalesce(*by_tier, F.lit(0.0))
+        value, closest_first = F.col(f"_{aspect}"), []
+        for kind in Peers._fields:
+            peers, center, spread = (f"_{aspect}_{kind}_{name}" for name in of_groups.columns)
+            scored = scored.withColumn(peers, _peers_id(aspect, kind)).join(
+                of_groups.toDF(peers, center, spread), peers, "left"
+            )
+            closest_first.append((value - F.col(center)) / F.col(spread))
+        if aspect in overall:
+            closest_first.append((value - overall[aspect].center) / overall[aspect].spread)
+        deviations[f"{aspect}_deviation"] = F.coalesce(*closest_first, F.lit(0.0))
     scored = scored.withColumns(deviations).select(*facts.columns, *deviations)
 
-    sizes = {name.removesuffix("_deviation"): F.abs(name) for name in deviations}
+    sizes = {aspect: F.abs(f"{aspect}_deviation") for aspect in _ASPECTS}
     largest = F.greatest(*sizes.values())
     score = F.sqrt(sum(size * size for size in sizes.values()))
     return scored.withColumns(
@@ -159,9 +128,36 @@ def score_trips(facts: DataFrame, norms: DataFrame) -> DataFrame:
 
 
 def with_review_rank(scores: DataFrame, queue_size: int = 1000) -> DataFrame:
-    """All `scores`, with a `review_rank` from 1 on the `queue_size` most unusual trips."""
-    unusual = scores.where("is_unusual").select("surrogate_key", "score")
-    queue = top_k(unusual, [F.desc("score"), "surrogate_key"], queue_size).select(
+    """All `scores`, with a `review_rank` from 1 on up to `queue_size` unusual trips."""
+    highest = top_k(scores, [F.desc("score"), "surrogate_key"], queue_size)
+    queue = highest.where("is_unusual").select(
         "surrogate_key", F.col("position").alias("review_rank")
     )
     return scores.join(broadcast_if_few(queue, queue_size), "surrogate_key", "left")
+
+
+def _with_traits(facts: DataFrame) -> DataFrame:
+    """`facts` with the logarithm of every aspect, and the bands in which peers are sought."""
+
+    def logarithm(name: str, lowest: float = 1e-6) -> Column:
+        # Zero, negative and non-finite values land far out at an end of the scale.
+        return F.log(clamp(F.col(name), lowest, 1e12))
+
+    miles, fare = logarithm("trip_distance"), logarithm("fare_amount")
+    return facts.withColumns(
+        {
+            "_distance": miles,
+            "_duration": logarithm("trip_duration_sec", lowest=1),
+            "_fare": fare,
+            "_extras": logarithm("total_amount") - fare,
+            "_length": to_multiple(miles, 0.25),
+            "_price": to_multiple(fare, 0.1),
+            "_day_part": F.floor(F.col("pickup_hour") / 3),
+            "_weekend": is_weekend(F.col("pickup_date")),
+        }
+    )
+
+
+def _peers_id(aspect: str, kind: str) -> Column:
+    shared = map(F.col, getattr(_ASPECTS[aspect], kind))
+    return row_hash(F.lit(f"{aspect} {kind}"), *shared)

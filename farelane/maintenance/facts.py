@@ -25,6 +25,9 @@ from farelane.sources.tables import Table
 
 ZONE_NAME_COLUMNS = ("pu_zone", "pu_borough", "do_zone", "do_borough")
 
+# Below this size, opening a file costs about as much as reading it.
+SMALL_FILE_BYTES = 8 * 1024 * 1024
+
 
 class Changes(NamedTuple):
     """Materialized `rows` that concern some trips, how many there are, and their pickup days."""
@@ -140,3 +143,18 @@ def backfill(
         "trips",
         "revenue",
     )
+
+
+def compact(facts: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
+    """Rewrite the dates that a stream has left in several files of a small mean size.
+
+    No row changes. Returns those dates with their number of files before and after.
+    """
+    files = F.col("files")
+    scattered, found = materialize_and_measure(
+        facts.file_sizes().where((files > 1) & (F.col("bytes") < files * small_file_bytes)),
+        days=F.collect_set("pickup_date"),
+    )
+    rows = facts.read().where(is_among(F.col("pickup_date"), found["days"]))
+    after = facts.replace_partitions(in_stored_order(rows)).file_sizes()
+    return scattered.select("pickup_date", files.alias("files_before")).join(after, "pickup_date")

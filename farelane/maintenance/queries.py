@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from farelane.dataset import Dataset
-from farelane.maintenance import daily, facts, zones
+from farelane.ingest.conform import union_deliveries
+from farelane.maintenance import comparison, daily, facts, zones
 from farelane.models.build import write_dimension, write_facts
 from farelane.models.marts import DAILY_DETAILS
 from farelane.sources.scratch import materialize
@@ -62,3 +63,12 @@ def fct_date_backfill(
     data = Dataset(spark, data_dir)
     table = write_facts(Warehouse.scratch(spark), data.raw, data.lookup)
     return facts.backfill(table, [data.raw, data.table("trips_delta")], data.zones, first, last)
+
+
+def fct_rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that a full rebuild with the next delivery would add to or amend in the facts."""
+    data = Dataset(spark, data_dir)
+    with_next = union_deliveries({"trips_raw": data.raw, "next": data.table("trips_delta")})
+    live = write_facts(Warehouse.scratch(spark), data.raw, data.lookup)
+    candidate = write_facts(Warehouse.scratch(spark), with_next, data.lookup)
+    return comparison.changed_trips(live.read(), candidate.read())

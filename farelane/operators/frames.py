@@ -28,12 +28,11 @@ def small_frame(
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Partition by `key` over all shuffle partitions, ahead of a step that multiplies rows.
+    """Partition by `key` over all cores, ahead of a step that multiplies rows.
 
     Adaptive execution sizes partitions by their input and would leave such a step to a few tasks.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *key)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
 
 
 def gathered_by(rows: DataFrame, *key: str) -> DataFrame:

@@ -12,8 +12,8 @@ BROADCAST_LIMIT_ROWS = 1_000_000
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark a lookup for broadcast if Spark's statistics put it within `limit_bytes`.
 
-    This is for sides that the list of locations bounds. Anything larger, or of unknown size, is
-    joined by shuffle, where adaptive execution splits hot keys.
+    This is for sides that the list of locations or the calendar bounds. Anything larger, or of
+    unknown size, is joined by shuffle, where adaptive execution splits hot keys.
     """
     size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     return F.broadcast(rows) if size <= limit_bytes else rows

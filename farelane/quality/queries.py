@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farelane.dataset import Dataset
 from farelane.models.build import write_daily_stats
 from farelane.models.marts import DAILY_DETAILS, daily_counts
-from farelane.quality import drift, monitors, raw_audits, trip_audits
+from farelane.quality import drift, monitors, raw_audits, trip_audits, vendors
 from farelane.quality.suite import check_inputs
 from farelane.warehouse import Warehouse
 
@@ -48,6 +48,11 @@ def vendor_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.vendor_gaps(Dataset(spark, data_dir).raw)
 
 
+def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each vendor's part of a delivery is rejected, repeated, late or implausible."""
+    return vendors.vendor_scorecard(Dataset(spark, data_dir).raw)
+
+
 def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the values of each delivery have drifted from those of the delivery before."""
     return drift.delivery_drift(Dataset(spark, data_dir).raw)

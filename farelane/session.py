@@ -23,6 +23,13 @@ LOCAL_TUNING = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# So much Parquet becomes about half a gigabyte of rows in a task. Beyond the most partitions,
+# keeping track of shuffle blocks costs more than letting tasks spill.
+_INPUT_BYTES_PER_PARTITION = 64 * 1024 * 1024
+_MOST_PARTITIONS = 100_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -34,6 +41,17 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Give shuffles enough partitions for an input, unless their number was chosen at launch.
+
+    Adaptive execution merges partitions that turn out small, but never adds any to an aggregation.
+    """
+    if spark.sparkContext.getConf().contains(_SHUFFLE_PARTITIONS):
+        return
+    needed = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MOST_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, max(needed, spark.sparkContext.defaultParallelism))
+
+
 def is_local(master: str) -> bool:
     """Whether a Spark master runs every task inside the submitting process."""
     return master.partition("[")[0] == "local"

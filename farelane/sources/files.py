@@ -27,6 +27,11 @@ class Files:
         names = (status.getPath().getName() for status in system.listStatus(location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder; zero if it is absent."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
     def make_folder(self, folder: str) -> None:
         """Create `folder` and its parents unless they exist."""
         system, location = self._locate(folder)

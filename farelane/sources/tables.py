@@ -5,12 +5,16 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelane.functions.logic import fails
 from farelane.sources.files import Files
 from farelane.sources.scratch import checkpoint
 
+# The columns of Spark's binary file source.
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
+
 
 class MissingTable(FileNotFoundError):
     """The table was never written, or its last full write did not finish."""
@@ -51,6 +55,16 @@ class Table:
             raise MissingTable(self.path)
         return StructType.fromJson(json.loads(files.read_text(self._schema_path)))
 
+    def file_sizes(self) -> DataFrame:
+        """The number of `files` and their `bytes` in each partition. No file is opened."""
+        schema = self.schema()
+        partitions = [schema[name] for name in self.partition_by]
+        listed = StructType([*StructType.fromDDL(_FILE_LISTING), *partitions])
+        files = self.spark.read.format("binaryFile").schema(listed).load(self.path)
+        return files.groupBy(*self.partition_by).agg(
+            F.count("*").alias("files"), F.sum("length").alias("bytes")
+        )
+
     def replace(self, rows: DataFrame) -> "Table":
         """Make `rows` the whole table. They must not be read from this table."""
         self._writer(rows, "overwrite").option("partitionOverwriteMode", "static").save(self.path)

@@ -90,7 +90,10 @@ def test_a_stream_names_zones_from_the_seeded_lookup(spark, warehouse, inputs, r
     raw_frame(spark, record()).write.parquet(str(tmp_path / "arriving"))
     assert run("seed", "--lookup", inputs.lookup) == 0
     assert run("stream", "facts", "--landing", tmp_path / "arriving") == 0
+    assert run("compact") == 0
     assert_same_rows(warehouse.facts.read().select("pu_zone"), [("Airfield",)])
+    assert run("diff", "--other", warehouse.root, "--output", tmp_path / "diff") == 0
+    assert spark.read.parquet(str(tmp_path / "diff")).isEmpty()
 
 
 def test_a_query_can_be_written_to_a_folder(spark, small_dir, tmp_path):

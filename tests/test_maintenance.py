@@ -2,7 +2,7 @@
 
 import pytest
 
-from farelane.maintenance import daily, facts, zones
+from farelane.maintenance import comparison, daily, facts, zones
 from farelane.models import build, marts
 from farelane.models.staging import stage_trips, stage_zones
 from farelane.operators.frames import small_frame
@@ -98,6 +98,32 @@ def test_a_backfill_replaces_its_range_and_empties_lost_dates(
     assert_same_frame(mart.read(), marts.daily_stats(table.read()))
 
 
+def test_compaction_merges_scattered_dates_and_changes_no_row(spark, table, staged_zones):
+    late = stage_trips(raw_frame(spark, record(SECOND, 1200)))
+    rows, before = table.append(marts.trip_facts(late, staged_zones)).read().collect(), files(table)
+    assert facts.compact(table, small_file_bytes=100).isEmpty()
+
+    report = facts.compact(table).drop("bytes")
+
+    assert_same_rows(report, [(day("2023-01-02"), 2, 1)])
+    assert_same_rows(table.read(), rows)
+    assert dates_of(files(table) - before) == ["2023-01-02"]
+
+
+def test_two_builds_differ_in_exactly_their_changed_trips(spark, table, staged_zones):
+    records = record(FIRST), record(SECOND, tip_amount=None), record(SECOND, 900), record(FOURTH)
+    rebuilt = marts.trip_facts(stage_trips(raw_frame(spark, *records)), staged_zones)
+    assert_same_rows(
+        comparison.changed_trips(table.read(), rebuilt).drop("surrogate_key"),
+        [
+            (day("2023-01-02"), "amended", "tip_amount", 12.0, 12.0),
+            (day("2023-01-03"), "removed", None, 12.0, None),
+            (day("2023-01-04"), "added", None, None, 12.0),
+        ],
+    )
+    assert comparison.changed_trips(table.read(), table.read()).isEmpty()
+
+
 def test_the_latest_usable_revision_wins_and_the_unusable_are_kept_apart(spark, warehouse):
     build.write_dimension(warehouse, lookup_frame(spark))
     entries = [

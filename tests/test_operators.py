@@ -16,6 +16,7 @@ from farelane.operators.dedupe import keep_lowest
 from farelane.operators.frames import small_frame, upsert
 from farelane.operators.intervals import daily_peak_overlap, silences
 from farelane.operators.joins import as_of_join, look_up
+from farelane.operators.ledger import Ledger
 from farelane.operators.quantiles import exact_quantiles, locate_ranks
 from farelane.operators.ranges import blocks_holding, blocks_tiling
 from farelane.operators.ranking import top_k
@@ -39,6 +40,20 @@ def test_keep_lowest_puts_nan_after_numbers_and_null_last(spark, partitions):
         assert_same_rows(keep_lowest(frame, ["k"], by), [row[: len(by) + 1] for row in kept])
 
 
+def test_a_ledger_equals_the_totals_of_the_rows_not_taken_back(spark):
+    kept = {"plain": [1.5, 2.5, None], "huge": [1e300, 1e300], "infinite": [inf, 1.0], None: [None]}
+    taken_back = {name: [nan, inf, -inf, 1e300, 7.0, None] for name in (*kept, "emptied")}
+    ledger = Ledger(["g"], ["x"])
+
+    def booked(groups, sign):
+        return ledger.entries(grouped_values(spark, groups).withColumn("s", F.lit(sign)), "s")
+
+    carried = ledger.balances(booked(kept, 1).unionByName(booked(taken_back, 1)))
+    totals = ledger.totals(ledger.balances(carried.unionByName(booked(taken_back, -1))))
+    expected = [("plain", 3, 4.0, 2.0), ("huge", 2, 2e300, 1e300), ("infinite", 2, inf, inf)]
+    assert_same_rows(totals, [*expected, (None, 1, None, None)])
+
+
 def test_look_up_keeps_unmatched_rows_and_multiplies_repeated_keys(spark):
     rows = small_frame(spark, [(1,), (2,), (None,)], "origin int")
     lookup = small_frame(spark, [(1, "a"), (1, "b"), (None, "c")], "id int, name string")

@@ -3,14 +3,18 @@
 import re
 from contextlib import redirect_stdout
 from io import StringIO
+from unittest.mock import Mock
 
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import functions as F
 
 from farelane.catalog import QUERIES
 from farelane.dataset import Dataset
 from farelane.models.staging import stage_trips
-from farelane.operators.joins import broadcast_if_small
+from farelane.operators.joins import broadcast_if_few, broadcast_if_small
+from farelane.session import size_shuffles
+from farelane.sources.scratch import materialize_and_count
 from tests.records import raw_frame, record
 
 
@@ -59,3 +63,37 @@ def test_only_a_side_known_to_be_small_is_broadcast(spark):
 
     assert "BroadcastHashJoin" in joined(2 * 10**6)
     assert "Broadcast" not in joined(10**8)
+
+
+def test_many_rows_are_not_broadcast_however_well_they_compress(spark):
+    def joined(rows):
+        side = materialize_and_count(spark.range(rows).select((F.col("id") * 0).alias("id")))
+        return plan(spark.range(10**10).join(broadcast_if_few(*side), "id"))
+
+    assert "BroadcastHashJoin" in joined(1000)
+    assert "Broadcast" not in joined(3 * 10**6)
+
+
+def test_the_range_of_locations_reaches_the_scan(spark, small_dir):
+    text = plan(QUERIES["stg_trips"](spark, small_dir))
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(PULocationID,263\)", text)
+
+
+@pytest.mark.parametrize(
+    "name", ["trip_anomaly_scores", "generous_tip_model", "requests_daily_trend"]
+)
+def test_norms_coefficients_and_days_are_joined_by_key(spark, small_dir, name):
+    assert not re.search("NestedLoop|Cartesian|UDF", plan(QUERIES[name](spark, small_dir)))
+
+
+@pytest.mark.parametrize(
+    ("input_bytes", "chosen", "partitions"),
+    [(0, False, [8]), (2**36, False, [1024]), (10**14, False, [100_000]), (10**14, True, [])],
+)
+def test_shuffles_grow_with_the_input_unless_their_size_was_chosen(input_bytes, chosen, partitions):
+    settings = SparkConf(loadDefaults=False)
+    if chosen:
+        settings.set("spark.sql.shuffle.partitions", "16")
+    session = Mock(sparkContext=Mock(defaultParallelism=8, getConf=lambda: settings))
+    size_shuffles(session, input_bytes)
+    assert [call.args[1] for call in session.conf.set.call_args_list] == partitions
