@@ -12,8 +12,9 @@ from farelane.models.build import write_facts
 from farelane.schemas import PICKUP_TIME
 from farelane.warehouse import Warehouse
 
-# The fact details that the dashboard reads.
+# The trip details that the dashboard reads from the fact table and from the daily mart.
 _DETAILS = ("total_amount", "passenger_count", "payment_type")
+_TREND_DETAILS = ("total_amount",)
 
 # The drill-down that is shown unless another is asked for.
 FEBRUARY_CASH_AND_DISPUTES = Selection(
@@ -35,7 +36,7 @@ def daily_trend(
     spark: SparkSession, data_dir: str, selection: Selection = Selection()
 ) -> DataFrame:
     """Trips and revenue on each selected day."""
-    return panels.daily_trend(Dataset(spark, data_dir).daily_stats(), selection)
+    return panels.daily_trend(Dataset(spark, data_dir).daily_stats(_TREND_DETAILS), selection)
 
 
 def top_zones(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
@@ -67,7 +68,7 @@ def demand_matrix(
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boroughs, payment methods and date bounds that the filter offers."""
     data = Dataset(spark, data_dir)
-    return panels.filter_domains(data.dimension, data.daily_stats())
+    return panels.filter_domains(data.dimension, data.daily_stats(details=()))
 
 
 def filtered_trips(
@@ -89,7 +90,8 @@ def requests_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def requests_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue on each day of every logged request."""
     data = Dataset(spark, data_dir)
-    return requests.trend_per_request(data.daily_stats(), data.table("dashboard_requests"))
+    log = data.table("dashboard_requests")
+    return requests.trend_per_request(data.daily_stats(_TREND_DETAILS), log)
 
 
 def requests_top_zones(spark: SparkSession, data_dir: str) -> DataFrame:

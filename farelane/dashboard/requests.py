@@ -24,8 +24,8 @@ from farelane.sources.scratch import materialize_and_count, materialize_and_meas
 _UNNAMED_PAYMENTS = 0
 _ALL_NAMED_PAYMENTS = -1
 
-# Answers carry their selection and a label, so fewer of them are broadcast than of narrow rows.
-_MOST_BROADCAST_ANSWERS = 200_000
+# An answer carries its selection and a label, which makes it about this many trip keys wide.
+_ANSWER_WIDTH = 5
 
 _SELECTION = ["first_day", "last_day", "boroughs", "payments"]
 
@@ -108,7 +108,7 @@ def _answer(
     selections = requests.groupBy(*_SELECTION).agg(F.min("request_id").alias("selection"))
     answers = panel(Panels(_selected_cells(selections, daily_cells), per=["selection"]))
     answers, count = materialize_and_count(answers.join(selections, "selection").drop("selection"))
-    answers = broadcast_if_few(answers, count, _MOST_BROADCAST_ANSWERS)
+    answers = broadcast_if_few(answers, count, _ANSWER_WIDTH)
     return requests.join(answers, _SELECTION, how).drop(*_SELECTION)
 
 

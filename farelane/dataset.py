@@ -1,5 +1,6 @@
 """A folder of input tables, and the models over them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -53,6 +54,6 @@ class Dataset:
         """The rows of the fact table: with all its details, or only as many as the named need."""
         return marts.trip_facts(stage_trips(self.raw, details or marts.FACT_DETAILS), self.zones)
 
-    def daily_stats(self) -> DataFrame:
-        """The rows of the daily mart."""
-        return marts.daily_stats(self.trips(*marts.DAILY_DETAILS))
+    def daily_stats(self, details: Sequence[str] = marts.DAILY_DETAILS) -> DataFrame:
+        """The rows of the daily mart: with all its figures, or only those of some `details`."""
+        return marts.daily_stats(self.trips(*details))

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from farelane.dataset import Dataset
 from farelane.domain import REPORTING_START
 from farelane.learning import demand, duration, expected_volume, tariff, tips, unusual_trips
-from farelane.models.marts import trip_facts
-from farelane.models.staging import TRIP_IDENTITY, surrogate_key
 from farelane.sources.scratch import materialize
 from farelane.warehouse import Warehouse
 
@@ -57,11 +55,8 @@ def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each trip is and why, with the most unusual ranked for review."""
-    data, details = Dataset(spark, data_dir), unusual_trips.SCORED_DETAILS
-    # The trips are read three times. Their keys and zone names are cheaper to add than to store.
-    trips = materialize(data.trips(*details).select(*TRIP_IDENTITY, *details))
-    facts = trip_facts(trips.select(surrogate_key(), "*"), data.zones)
-    facts = facts.select(*unusual_trips.SCORED_COLUMNS)
+    facts = Dataset(spark, data_dir).facts(*unusual_trips.SCORED_DETAILS)
+    facts = materialize(facts.select(*unusual_trips.SCORED_COLUMNS))
     norms = Warehouse.scratch(spark).store("trip_norms", unusual_trips.learn_norms(facts))
     return unusual_trips.with_review_rank(unusual_trips.score_trips(facts, norms))
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from farelane.functions.clock import is_weekend
 from farelane.functions.keys import row_hash
-from farelane.functions.labels import first_label
 from farelane.functions.numbers import clamp, to_multiple
 from farelane.operators.joins import broadcast_if_few, broadcast_if_small
 from farelane.operators.ranking import top_k
@@ -115,22 +114,23 @@ def score_trips(facts: DataFrame, norms: DataFrame) -> DataFrame:
         deviations[f"{aspect}_deviation"] = F.coalesce(*closest_first, F.lit(0.0))
     scored = scored.withColumns(deviations).select(*facts.columns, *deviations)
 
-    sizes = {aspect: F.abs(f"{aspect}_deviation") for aspect in _ASPECTS}
-    largest = F.greatest(*sizes.values())
-    score = F.sqrt(sum(size * size for size in sizes.values()))
-    return scored.withColumns(
-        {
-            "main_aspect": first_label({name: size == largest for name, size in sizes.items()}),
-            "score": score,
-            "is_unusual": score >= UNUSUAL_SCORE,
-        }
+    # A higher-order function also ends the generated stage here. Together with the joins, the
+    # verdict would make one method too large for the JVM to compile, at several times the cost.
+    squares = F.transform(F.array(*deviations), lambda deviation: deviation * deviation)
+    score = F.sqrt(F.aggregate("_squares", F.lit(0.0), lambda total, square: total + square))
+    largest = F.array_position("_squares", F.array_max("_squares"))
+    return (
+        scored.withColumn("_squares", squares)
+        .withColumns({"main_aspect": F.lit(list(_ASPECTS))[largest - 1], "score": score})
+        .withColumn("is_unusual", F.col("score") >= UNUSUAL_SCORE)
+        .drop("_squares")
     )
 
 
 def with_review_rank(scores: DataFrame, queue_size: int = 1000) -> DataFrame:
-    """All `scores`, with a `review_rank` from 1 on up to `queue_size` unusual trips."""
-    highest = top_k(scores, [F.desc("score"), "surrogate_key"], queue_size)
-    queue = highest.where("is_unusual").select(
+    """All `scores`, with a `review_rank` from 1 on the `queue_size` most unusual trips."""
+    unusual = scores.where("is_unusual").select("surrogate_key", "score")
+    queue = top_k(unusual, [F.desc("score"), "surrogate_key"], queue_size).select(
         "surrogate_key", F.col("position").alias("review_rank")
     )
     return scores.join(broadcast_if_few(queue, queue_size), "surrogate_key", "left")

@@ -18,7 +18,7 @@ from farelane.models.marts import (
     trip_facts,
 )
 from farelane.models.staging import stage_trips, unique_trips, valid_records
-from farelane.operators.frames import union_all
+from farelane.operators.frames import small_frame, union_all
 from farelane.operators.joins import broadcast_if_few
 from farelane.sources.scratch import materialize_and_measure, observed
 from farelane.sources.tables import Table
@@ -129,7 +129,8 @@ def backfill(
         facts_by_date(unique_trips(records, FACT_DETAILS), zones), days=F.collect_set("pickup_date")
     )
     facts.replace_partitions(rebuilt)
-    facts.empty_partitions(set(stored["days"]) - set(written.get["days"]))
+    for lost_day in set(stored["days"]) - set(written.get["days"]):
+        facts.replace_partition(lost_day, small_frame(facts.spark, [], facts.schema()))
 
     after = (
         facts.read()

@@ -77,18 +77,16 @@ def zone_dimension(zones: DataFrame) -> DataFrame:
     return zones.select("location_id", "borough", "zone", "service_zone", zone_label()).distinct()
 
 
-def daily_counts(trips: DataFrame) -> DataFrame:
-    """Trips per pickup day, for callers that need no amounts and so no staged details."""
-    return trips.groupBy(F.col("pickup_date").alias("day")).agg(F.count("*").alias("trips"))
-
-
 def daily_totals(trips: DataFrame, *more: Column) -> DataFrame:
-    """Trips, revenue, mean fare and mean tip per pickup day, plus any `more` aggregates."""
+    """Trips per pickup day, each figure whose detail `trips` have, and any `more` aggregates."""
+    figures = {
+        "total_amount": F.sum("total_amount").alias("revenue"),
+        "fare_amount": F.avg("fare_amount").alias("avg_fare"),
+        "tip_amount": F.avg("tip_amount").alias("avg_tip"),
+    }
     return trips.groupBy(F.col("pickup_date").alias("day")).agg(
         F.count("*").alias("trips"),
-        F.sum("total_amount").alias("revenue"),
-        F.avg("fare_amount").alias("avg_fare"),
-        F.avg("tip_amount").alias("avg_tip"),
+        *(figure for detail, figure in figures.items() if detail in trips.columns),
         *more,
     )
 

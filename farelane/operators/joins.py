@@ -19,18 +19,18 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     return F.broadcast(rows) if size <= limit_bytes else rows
 
 
-def broadcast_if_few(rows: DataFrame, count: int, limit: int | None = None) -> DataFrame:
+def broadcast_if_few(rows: DataFrame, count: int, width: int = 1) -> DataFrame:
     """Mark `rows` for broadcast if their measured `count` is few, else for a sorted join.
 
     This is for sides that grow with the trips. Statistics go by the size of compressed files and
     can take many millions of rows for a small table, so Spark is not left to choose.
     """
-    return F.broadcast(rows) if is_few(count, limit) else rows.hint("merge")
+    return F.broadcast(rows) if is_few(count, width) else rows.hint("merge")
 
 
-def is_few(count: int, limit: int | None = None) -> bool:
-    """Whether so many rows may be broadcast. Rows wider than a key need a `limit` of their own."""
-    return count <= (limit or BROADCAST_LIMIT_ROWS)
+def is_few(count: int, width: int = 1) -> bool:
+    """Whether so many rows may be broadcast, each `width` times as wide as a trip's key."""
+    return count * width <= BROADCAST_LIMIT_ROWS
 
 
 def look_up(

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelane.dataset import Dataset
 from farelane.models.build import write_daily_stats
-from farelane.models.marts import DAILY_DETAILS, daily_counts
+from farelane.models.marts import DAILY_DETAILS, daily_totals
+from farelane.models.staging import valid_records
 from farelane.quality import drift, monitors, raw_audits, trip_audits, vendors
 from farelane.quality.suite import check_inputs
 from farelane.warehouse import Warehouse
@@ -35,7 +36,7 @@ def monitor_volume_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_anomaly_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the volume monitor would have said on every day."""
-    return monitors.volume_history(daily_counts(Dataset(spark, data_dir).trips()))
+    return monitors.volume_history(daily_totals(Dataset(spark, data_dir).trips()))
 
 
 def zone_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,13 +98,13 @@ def out_of_month_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def unaccepted_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings that fail the accepted-boroughs test, and how much they affect."""
     data = Dataset(spark, data_dir)
-    return trip_audits.unaccepted_boroughs(data.trips(), data.zones)
+    return trip_audits.unaccepted_boroughs(valid_records(data.raw), data.zones)
 
 
 def orphan_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip ends that fail the relationship tests, written to a table and read back."""
     data = Dataset(spark, data_dir)
-    orphans = trip_audits.orphan_ends(data.trips("total_amount"), data.lookup)
+    orphans = trip_audits.orphan_ends(valid_records(data.raw), data.lookup)
     return Warehouse.scratch(spark).store("orphan_zone_trips", orphans)
 
 

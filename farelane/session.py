@@ -10,6 +10,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Loops and streams repeat the same stages, which the default of 100 would compile anew.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A task that loads a delivery writes to one partition, and need not sort its rows to do so.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
     # Recording the Python call site of every column doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -1,8 +1,8 @@
 """Parquet tables, written with Spark's own save modes."""
 
 import json
-from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ from farelane.functions.logic import fails
 from farelane.sources.files import Files
 from farelane.sources.scratch import checkpoint
 
+# A value that names its folder as it is; text must not hold anything that a path would escape.
+PartitionValue = int | date | str
+
 # The columns of Spark's binary file source.
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
@@ -39,8 +42,8 @@ class Table:
         """Whether the table has been written in full."""
         return Files(self.spark).exists(self._schema_path)
 
-    def has_partition(self, value: object) -> bool:
-        """Whether rows were written for a number or date in the first partition column."""
+    def has_partition(self, value: PartitionValue) -> bool:
+        """Whether a write was ever begun for `value` in the first partition column."""
         return Files(self.spark).exists(self._partition_path(value))
 
     def read(self) -> DataFrame:
@@ -99,19 +102,24 @@ class Table:
         self._writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
         return self
 
-    def empty_partitions(self, values: Iterable[object]) -> "Table":
-        """Replace the named partitions, of a table with one partition column, by empty ones."""
-        (column,) = self.partition_by
-        for value in values:
-            nothing = self.spark.createDataFrame([], self.schema()).drop(column).limit(0)
-            nothing.write.mode("overwrite").parquet(self._partition_path(value))
+    def replace_partition(self, value: PartitionValue, rows: DataFrame) -> "Table":
+        """Make `rows`, even if there are none, all that has `value` in the first partition column.
+
+        Unlike `replace_partitions` this need not sort the rows by that column, but they must not
+        be read from the partition itself.
+        """
+        column, *others = self.partition_by
+        writer = rows.drop(column).write.mode("overwrite").partitionBy(*others)
+        writer.option("partitionOverwriteMode", "static").parquet(self._partition_path(value))
+        if not self.exists():
+            Files(self.spark).create_text(self._schema_path, rows.schema.json())
         return self
 
     @property
     def _schema_path(self) -> str:
         return f"{self.path}/_schema.json"
 
-    def _partition_path(self, value: object) -> str:
+    def _partition_path(self, value: PartitionValue) -> str:
         return f"{self.path}/{self.partition_by[0]}={value}"
 
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from farelane.functions.clock import is_among
 from farelane.functions.logic import any_of, fails
 from farelane.models.enrichment import pickup_date, with_measures
-from farelane.models.marts import daily_counts
+from farelane.models.marts import daily_totals
 from farelane.models.staging import (
     TRIP_IDENTITY,
     is_valid,
@@ -78,7 +78,7 @@ def _verdict(records: DataFrame, month: str, since: date | None) -> DataFrame:
     """The monitor's verdict on the deliveries up to `month`; days before `since` play no part."""
     received = records.where(F.col("source_month") <= month)
     recent = received.where(F.col("pickup_date") >= since) if since else received
-    return latest_volume(daily_counts(with_measures(unique_trips(recent, details=())))).select(
+    return latest_volume(daily_totals(with_measures(unique_trips(recent, details=())))).select(
         F.lit(month).alias("source_month"),
         F.col("day").alias("latest_day"),
         "trips",
@@ -125,13 +125,13 @@ class LateTrips(BatchwiseJob):
         is_new, in_time = F.min("batch_id") == batch_id, F.bool_or(fails(closed))
         on_time = _trips_where(records.where(is_among(day, days["open_days"])), is_new & in_time)
         late = _trips_where(records.where(is_among(day, days["closed_days"])), is_new & ~in_time)
-        append_batch(self.on_time, daily_counts(on_time), batch_id)
+        append_batch(self.on_time, daily_totals(on_time), batch_id)
         append_batch(self.late, late.select(surrogate_key(), "*"), batch_id)
 
     def result(self) -> DataFrame:
         """The trips of each day that came on time and late."""
         on_time = self.on_time.read().select("day", F.col("trips").alias("on_time"))
-        late = daily_counts(self.late.read()).withColumnRenamed("trips", "late")
+        late = daily_totals(self.late.read()).withColumnRenamed("trips", "late")
         return (
             on_time.unionByName(late, allowMissingColumns=True)
             .fillna(0)

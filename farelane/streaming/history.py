@@ -25,7 +25,7 @@ from farelane.streaming.job import StreamJob, append_batch
 
 @dataclass(frozen=True)
 class Arrival:
-    """The valid records of one `batch`, and those of `earlier` batches on the same pickup days.
+    """The valid records of one `batch`, and those of `earlier` batches in the same months.
 
     `patched` gives the number of the batch's records on each day that is patched. `measured` holds
     the batch's pickup `days`, and whatever else the job asked for.
@@ -93,13 +93,13 @@ class History:
     def extend(self, batch: DataFrame, batch_id: int, **metrics: Column) -> Arrival:
         """Store a batch, measuring its `metrics` on the way, and work out what it concerns.
 
-        Nothing is shuffled or rewritten. Files are kept by pickup month and sorted by day, which
-        lets later reads skip other months by folder and other days by Parquet statistics.
+        Nothing is shuffled or rewritten. Files are kept by pickup month, so that later batches
+        open only the months that they have records for.
         """
         table = self._table
         is_replay = table.has_partition(batch_id)
         batch, observation = observed(batch, days=F.collect_set("pickup_date"), **metrics)
-        append_batch(table, batch, batch_id, sort_by=["pickup_date"])
+        append_batch(table, batch, batch_id)
 
         measured = observation.get
         months = sorted({day.replace(day=1) for day in measured["days"]})

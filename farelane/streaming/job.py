@@ -1,7 +1,6 @@
 """What all streaming jobs share: their source, their checkpoint and how they are started."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -72,9 +71,6 @@ class BatchwiseJob(StreamJob):
         return self.prepare(records).writeStream.foreachBatch(self.process)
 
 
-def append_batch(table: Table, rows: DataFrame, batch_id: int, sort_by: Sequence[str] = ()) -> None:
+def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Append to a table partitioned by `batch_id`, so that a replay overwrites its own rows."""
-    rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    if sort_by:
-        rows = rows.sortWithinPartitions(*table.partition_by, *sort_by)
-    table.replace_partitions(rows)
+    table.replace_partition(batch_id, rows.withColumn("batch_id", F.lit(batch_id).cast("long")))

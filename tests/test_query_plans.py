@@ -86,6 +86,14 @@ def test_norms_coefficients_and_days_are_joined_by_key(spark, small_dir, name):
     assert not re.search("NestedLoop|Cartesian|UDF", plan(QUERIES[name](spark, small_dir)))
 
 
+@pytest.mark.parametrize("name", ["stg_trips", "trip_anomaly_scores"])
+def test_no_generated_method_is_too_large_for_the_jvm_to_compile(spark, small_dir, name):
+    planned_up_front = spark.newSession()
+    planned_up_front.conf.set("spark.sql.adaptive.enabled", False)
+    code = plan(QUERIES[name](planned_up_front, small_dir), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8000
+
+
 @pytest.mark.parametrize(
     ("input_bytes", "chosen", "partitions"),
     [(0, False, [8]), (2**36, False, [1024]), (10**14, False, [100_000]), (10**14, True, [])],

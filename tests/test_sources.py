@@ -35,7 +35,7 @@ def test_replacing_drops_old_partitions_and_may_leave_a_table_empty(spark, wareh
 def test_replacing_partitions_leaves_the_others_alone(spark, warehouse):
     table = warehouse.table("t", "part").replace(parts(spark, ("a", 1), ("b", 2), ("c", 3)))
     table.replace_partitions(table.read().where("part = 'a'").withColumn("value", F.lit(9)))
-    table.empty_partitions(["c"])
+    table.replace_partition("c", parts(spark))
     assert_same_rows(table.read(), [("a", 9), ("b", 2)])
 
 
