@@ -128,12 +128,14 @@ def score_trips(facts: DataFrame, norms: DataFrame) -> DataFrame:
 
 
 def with_review_rank(scores: DataFrame, queue_size: int = 1000) -> DataFrame:
-    """All `scores`, with a `review_rank` from 1 on the `queue_size` most unusual trips."""
-    unusual = scores.where("is_unusual").select("surrogate_key", "score")
-    queue = top_k(unusual, [F.desc("score"), "surrogate_key"], queue_size).select(
-        "surrogate_key", F.col("position").alias("review_rank")
-    )
-    return scores.join(broadcast_if_few(queue, queue_size), "surrogate_key", "left")
+    """All `scores`, with a `review_rank` from 1 on the most unusual trips of each `main_aspect`.
+
+    Every aspect has a queue of its own, or the many faulty clocks would crowd out all wrong fares.
+    """
+    unusual = scores.where("is_unusual").select("surrogate_key", "main_aspect", "score")
+    queues = top_k(unusual, [F.desc("score"), "surrogate_key"], queue_size, per=["main_aspect"])
+    ranks = queues.select("surrogate_key", F.col("position").alias("review_rank"))
+    return scores.join(broadcast_if_few(ranks, queue_size * len(_ASPECTS)), "surrogate_key", "left")
 
 
 def _with_traits(facts: DataFrame) -> DataFrame:

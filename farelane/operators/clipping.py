@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farelane.functions.numbers import is_finite
 from farelane.operators.frames import union_all
-from farelane.operators.joins import broadcast_if_small
+from farelane.operators.joins import broadcast_if_few
 from farelane.sources.scratch import materialize, materialize_and_measure
 
 # Relative error of a variance that is computed from sums of doubles.
@@ -49,7 +49,7 @@ def sigma_clip(
             F.greatest("lowest", "floor").alias("_from"),
             F.least("highest", "ceiling").alias("_to"),
         )
-        remaining = counts.join(broadcast_if_small(ranges), list(per)).where(
+        remaining = counts.join(broadcast_if_few(ranges, found["unsettled"]), list(per)).where(
             F.col("_value").between(F.col("_from"), F.col("_to"))
         )
     return union_all(settled).drop("floor", "ceiling")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.functions.logic import all_of, any_of
-from farelane.operators.joins import broadcast_if_small
+from farelane.operators.joins import broadcast_if_few
 from farelane.sources.scratch import materialize_and_measure
 
 MAX_SPAN_ROWS = 2_000_000
@@ -66,7 +66,7 @@ def locate_ranks(
     """The spans of values, from `low` to `high`, that hold the wanted ranks of each group.
 
     A span has `size` rows and `before` rows below it, out of the group's `n`. Spans are split
-    until each holds at most `max_span_rows` rows or a single value.
+    until each holds at most `max_span_rows` rows or a single value. They come ready to be joined.
     """
     values = _values(rows, per, value).withColumns(
         {"n": F.lit(None).cast("long"), "before": F.lit(0).cast("long")}
@@ -75,8 +75,9 @@ def locate_ranks(
     too_wide = (F.col("size") > max_span_rows) & (F.col("low") < F.col("high"))
     while True:
         spans, found = materialize_and_measure(
-            _narrow(values, per, cell, ranks), too_wide=F.count_if(too_wide)
+            _narrow(values, per, cell, ranks), spans=F.count("*"), too_wide=F.count_if(too_wide)
         )
+        spans = broadcast_if_few(spans, found["spans"])
         if not found["too_wide"]:
             return spans
         values = _in_spans(rows, spans, per, value)
@@ -97,7 +98,7 @@ def _in_spans(rows: DataFrame, spans: DataFrame, per: Sequence[str], value: str)
     spans = spans.withColumnsRenamed({name: f"_span_{name}" for name in per})
     same_group = all_of(F.col(name).eqNullSafe(F.col(f"_span_{name}")) for name in per)
     inside = F.col("_value").between(F.col("low"), F.col("high"))
-    return _values(rows, per, value).join(broadcast_if_small(spans), same_group & inside)
+    return _values(rows, per, value).join(spans, same_group & inside)
 
 
 def _narrow(values: DataFrame, per: Sequence[str], cell: Column, ranks: Ranks) -> DataFrame:

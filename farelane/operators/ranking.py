@@ -11,7 +11,8 @@ def top_k(
 ) -> DataFrame:
     """The first `k` rows by `order`, overall or `per` group, numbered from 1 in `position`.
 
-    Spark keeps only `k` rows per task and group before it shuffles. `order` should break all ties.
+    For `k` up to 1000, Spark keeps only `k` rows per task and group before it shuffles. `order`
+    should break all ties.
     """
     position = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= k)

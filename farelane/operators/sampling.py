@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.operators.joins import broadcast_if_small
 from farelane.operators.quantiles import locate_ranks
 
 
@@ -27,7 +26,7 @@ def stratified_sample(
     drawn = rows.withColumn("_draw", F.xxhash64(key, F.lit(seed)).cast("double"))
     cuts = locate_ranks(drawn, [stratum], "_draw", lambda n: [quota(n) - 1])
     candidates = drawn.join(
-        broadcast_if_small(cuts.withColumnRenamed(stratum, "_stratum")),
+        cuts.withColumnRenamed(stratum, "_stratum"),
         F.col(stratum).eqNullSafe(F.col("_stratum")) & (F.col("_draw") <= F.col("high")),
     )
     certain = F.col("_draw") < F.col("low")

@@ -173,6 +173,7 @@ def test_planted_faults_head_the_review_queue_with_their_cause(spark):
     assert ranked.count() == 304
     queue = ranked.where(F.col("review_rank").isNotNull())
     assert_same_rows(queue.select("vendorid", "main_aspect"), enumerate(faults))
+    assert_same_rows(queue.select("review_rank"), [(1,)] * len(faults))
 
 
 def test_the_learned_monitor_accepts_trend_and_weekdays_but_not_an_outage(spark):
