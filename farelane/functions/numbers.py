@@ -17,8 +17,13 @@ def ieee_divide(dividend: Column, divisor: Column) -> Column:
 
 
 def to_cents(dollars: Column) -> Column:
-    """Dollars rounded to two places, so that the order of a sum cannot decide a ranking."""
-    return F.round(dollars, 2)
+    """Dollars rounded to two places, so that the order of a sum cannot decide a ranking.
+
+    Spark's `round` goes through decimal text, which only half cents and huge sums need.
+    """
+    cents = F.rint(dollars * 100)
+    is_clear = (F.abs(dollars * 100 - cents) < 0.49) & (F.abs(dollars) < 1e11)
+    return F.when(is_clear, cents / 100).otherwise(F.round(dollars, 2))
 
 
 def relative_change(current: Column, previous: Column) -> Column:

@@ -14,7 +14,7 @@ from farelane.functions import clock
 from farelane.functions.casts import convert, convert_or_fail
 from farelane.functions.keys import decimal_text, hash_key
 from farelane.functions.labels import all_labels, decode, first_label
-from farelane.functions.numbers import clamp, ieee_divide, is_finite, relative_change
+from farelane.functions.numbers import clamp, ieee_divide, is_finite, relative_change, to_cents
 from farelane.operators.frames import small_frame
 from tests.compare import assert_same_rows
 from tests.records import day, moment
@@ -120,6 +120,14 @@ def test_non_finite_numbers_are_recognised_and_clamped(spark):
     assert_maps(spark, "x double", clamp(F.col("x"), 1, 9), clamped)
 
 
+def test_rounding_to_cents_agrees_with_rounding_decimal_text(spark):
+    amounts = [base + mills / 1000 for base in (0, 1e6, 9e10, 1e14) for mills in range(-3000, 3000)]
+    amounts += [0.1 + 0.2, 1e308, nan, inf, -inf, None]
+    dollars = F.col("x")
+    rows = small_frame(spark, [(amount,) for amount in amounts], "x double")
+    assert rows.where(~to_cents(dollars).eqNullSafe(F.round(dollars, 2))).isEmpty()
+
+
 def test_relative_change_needs_something_to_compare_with(spark):
     cases = [(79, 100, 0.21), (5, 0, None), (5, None, None)]
     assert_maps(spark, "a long, b long", relative_change(F.col("a"), F.col("b")), cases)
