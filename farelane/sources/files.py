@@ -19,6 +19,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def qualified(self, path: str) -> str:
+        """`path` with the scheme and the working folder that Spark would assume for it."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def names(self, folder: str) -> list[str]:
         """Sorted names in `folder`, without those that Spark hides; none if it is absent."""
         system, location = self._locate(folder)
