@@ -1,84 +1,165 @@
 """Serialized token ids from a file of the `tokenizers` library."""
 
 import json
+import os
+from collections.abc import Callable
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from farelane.llm.arrays import Texts, binary_array, offsets_of
+from farelane.llm.runtime import even_slices
 
-# The last byte of each white-space character in UTF-8.
-_ENDS_SPACE = np.zeros(256, bool)
-_ENDS_SPACE[[chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]] = True
+_CACHE_BYTES = 32 * 1024 * 1024
+_BYTES_PER_CALL = 64 * 1024
+_WORDS_PER_STRING = 128
 
-_CACHED_WORDS = 750_000
-_WORDS_PER_CALL = 4096
+_OTHER, _ALPHANUMERIC, _SPACE = range(3)
+
+
+def _kinds_by_last_bytes() -> np.ndarray:
+    """What ends in two given bytes: surely a letter or digit, perhaps white space, or neither."""
+    kinds = np.full((256, 256), _OTHER, np.uint8)
+    for character in map(chr, range(0x3001)):
+        *leading, last = character.encode()
+        before = leading[-1] if leading else slice(None)
+        if character.isspace():
+            kinds[before, last] = _SPACE
+        elif character.isalnum() and len(leading) < 2:
+            kinds[before, last] = _ALPHANUMERIC
+    return kinds
+
+
+_KINDS = _kinds_by_last_bytes()
+_SEPARATES = np.array([byte < 0x80 and not chr(byte).isalnum() for byte in range(256)])
 
 
 class Encoder:
     """Turns texts into little-endian ids, with the names of special tokens as ordinary text.
 
-    A byte-level tokenizer never merges across the space that follows a word. For such a file, each
-    worker has the library encode a word only once. Any other file gets whole texts.
+    A byte-level tokenizer never merges a word with the space or the punctuation after it. For such
+    a file, each worker has the library encode a word only once. Any other file gets whole texts.
     """
 
     def __init__(self, path: str | Path):
         self.definition = Path(path).read_text(encoding="utf-8")
-        self.size = max(Tokenizer.from_str(self.definition).get_vocab().values()) + 1
-        self.dtype = np.dtype("<u2" if self.size <= 2**16 else "<u4")
-        self._by_word = _splits_at_spaces(json.loads(self.definition))
-        self._cache: dict[str, bytes] = {}
+        vocabulary = Tokenizer.from_str(self.definition).get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.dtype = np.dtype("<u2" if len(self._token_bytes) <= 2**16 else "<u4")
+        self._by_word = _is_plain_byte_level(json.loads(self.definition))
+        self._cache = _WordCache()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark already gives each core a task of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
-    def encode(self, strings: pa.Array) -> list[bytes]:
+    def encode(self, strings: pa.Array | pa.ChunkedArray) -> list[bytes]:
         """The serialized ids of each text. A null text has none."""
-        if not self._by_word:
-            return self._serialize(strings.fill_null("").to_pylist())
         texts = Texts.of(strings)
-        is_cut = np.zeros(len(texts.data) + 1, bool)
-        is_cut[1:-1] = (texts.data[1:] == 0x20) & ~_ENDS_SPACE[texts.data[:-1]]
-        is_cut[texts.offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = binary_array(texts.data, cuts).view(pa.string()).dictionary_encode()
-        ids = Texts.of(self._encode_words(words.dictionary).take(words.indices))
+        if not self._by_word:
+            return binary_array(*self._call_library(texts)).to_pylist()
+        cuts = _word_boundaries(texts)
+        words = binary_array(texts.data, cuts).dictionary_encode()
+        if self._cache.size > _CACHE_BYTES:
+            self._cache = _WordCache()
+        ids = Texts.of(self._cache.get(words.dictionary, self._encode_words).take(words.indices))
         return binary_array(ids.data, ids.offsets[np.searchsorted(cuts, texts.offsets)]).to_pylist()
 
-    def _encode_words(self, distinct: pa.Array) -> pa.Array:
-        if len(self._cache) > _CACHED_WORDS:
-            self._cache.clear()
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in words if word not in self._cache]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            self._cache.update(zip(some, self._serialize(some)))
-        return pa.array(list(map(self._cache.get, words)), pa.binary())
-
-    def _serialize(self, texts: list[str]) -> list[bytes]:
-        lists = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        ids = np.fromiter(chain.from_iterable(lists), self.dtype)
-        packed = binary_array(ids, offsets_of(np.fromiter(map(len, lists), np.int64)))
-        return packed.to_numpy(zero_copy_only=False).tolist()
-
-
-def _splits_at_spaces(definition: dict) -> bool:
-    """Whether a tokenizer encodes a text as it would the pieces that start at its spaces."""
-    splitter = definition["pre_tokenizer"] or {}
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words that bring their own boundary are strung together, which halves the library's time.
+
+        Their ids are told apart again by the number of bytes that each token stands for.
+        """
+        raw = Texts.of(words)
+        spaced = raw.data[raw.offsets[:-1]] == 0x20
+        joinable = spaced & (_kind_before(raw.data, raw.offsets[1:]) != _SPACE)
+        joined = Texts.of(words.filter(joinable))
+        strings = np.append(joined.offsets[:-1:_WORDS_PER_STRING], joined.offsets[-1])
+        ids, _ = self._call_library(Texts(joined.data, strings))
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), joined.offsets)
+        single = binary_array(*self._call_library(Texts.of(words.filter(~joinable))))
+        places = np.where(joinable, np.cumsum(joinable), joinable.sum() + np.cumsum(~joinable)) - 1
+        return pa.concat_arrays([binary_array(ids, bounds), single]).take(places)
+
+    def _call_library(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all `texts`, and where those of each begin."""
+        strings, lists = binary_array(texts.data, texts.offsets).view(pa.string()), []
+        for start, stop in even_slices(texts.sizes, _BYTES_PER_CALL):
+            some = strings[start:stop].to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            lists += (encoding.ids for encoding in encodings)
+        counts = np.fromiter(map(len, lists), np.int64)
+        return np.fromiter(chain.from_iterable(lists), self.dtype), offsets_of(counts)
+
+
+class _WordCache:
+    """Words and their ids in flat arrays, which take a quarter of the memory of a dictionary."""
+
+    def __init__(self):
+        self._words = self._ids = pa.array([b""])
+        self._hashes, self._slots = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    @property
+    def size(self) -> int:
+        """Bytes of words and ids."""
+        return self._words.nbytes + self._ids.nbytes
+
+    def get(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct `words`. Those not met before are encoded and remembered."""
+        raw = Texts.of(words)
+        hashes = raw.hash_spans(raw.offsets[:-1], raw.offsets[1:])
+        order = np.argsort(hashes)
+        words, hashes = words.take(order), hashes[order]
+        places = np.searchsorted(self._hashes, hashes)
+        slots = self._slots[places]
+        new = pc.not_equal(self._words.take(slots), words).to_numpy(zero_copy_only=False)
+
+        slots[new] = len(self._words) + np.arange(new.sum())
+        ids = pa.concat_arrays([self._ids, encode(words.filter(new))])
+        self._ids, self._words = ids, pa.concat_arrays([self._words, words.filter(new)])
+        self._hashes = np.insert(self._hashes, places[new], hashes[new])
+        self._slots = np.insert(self._slots, places[new], slots[new])
+        return self._ids.take(slots[np.argsort(order)])
+
+
+def _word_boundaries(texts: Texts) -> np.ndarray:
+    """Positions at which the split pattern is sure to start a piece, whatever follows."""
+    at = np.flatnonzero(_SEPARATES[texts.data[2:]]) + 2
+    before = _kind_before(texts.data, at)
+    is_boundary = np.zeros(len(texts.data) + 1, bool)
+    is_boundary[at] = (before == _ALPHANUMERIC) | ((before == _OTHER) & (texts.data[at] == 0x20))
+    is_boundary[texts.offsets] = True
+    return np.flatnonzero(is_boundary)
+
+
+def _kind_before(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return _KINDS[data[at - 2], data[at - 1]]
+
+
+def _is_plain_byte_level(definition: dict) -> bool:
+    """Whether a tokenizer splits by the usual pattern and then spells each piece byte for byte."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not definition["model"].get("dropout")
+        and model.get("type") == "BPE"
+        and not any(map(model.get, extras))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and all(token["special"] for token in definition["added_tokens"])
     )

@@ -65,7 +65,7 @@ def test_decoding_skips_nulls(spark):
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_the_word_cache_changes_no_id(name, monkeypatch):
-    monkeypatch.setattr("farelane.llm.tokenizer._CACHED_WORDS", 3000)
+    monkeypatch.setattr("farelane.llm.tokenizer._CACHE_BYTES", 100_000)
     encoder = Encoder(tokenizer_path(name))
     for seed in range(4):
         texts = noise(seed, 1000)
