@@ -110,13 +110,18 @@ def _cleaning_rules(delivered: StructType) -> dict[str, Column]:
         # Judged before it is narrowed, so that the range reaches the scan of an integer column.
         return _read_as(LongType(), name, delivered).between(FIRST_LOCATION_ID, LAST_LOCATION_ID)
 
+    def is_positive(name: str) -> Column:
+        # NaN exceeds every number, but Parquet statistics leave it out: a bare `> 0` would let the
+        # scan skip a row group whose other values are not positive.
+        return (typed[name] > 0) | F.isnan(typed[name])
+
     typed = typed_columns(delivered)
     return {
         "no_pickup_time": typed[PICKUP_TIME].isNotNull(),
         "no_dropoff_time": typed[DROPOFF_TIME].isNotNull(),
-        "bad_fare": typed["fare_amount"] > 0,
-        "bad_total": typed["total_amount"] > 0,
-        "bad_distance": typed["trip_distance"] > 0,
+        "bad_fare": is_positive("fare_amount"),
+        "bad_total": is_positive("total_amount"),
+        "bad_distance": is_positive("trip_distance"),
         "bad_passengers": typed["passenger_count"] > 0,
         "bad_pickup_location": is_location("pu_location_id"),
         "bad_dropoff_location": is_location("do_location_id"),
@@ -140,6 +145,11 @@ def surrogate_key() -> Column:
     return hash_key(*parts, decimal_text(F.col("trip_distance"))).alias("surrogate_key")
 
 
+def trip_hash() -> Column:
+    """A quick hash of a trip's identity, for steps in which a collision does no harm."""
+    return F.xxhash64(*TRIP_IDENTITY)
+
+
 def unique_trips(records: DataFrame, details: Iterable[str] = TRIP_DETAILS) -> DataFrame:
     """One keyed row per trip: its valid record with the lowest total, then the lowest details.
 
