@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from farelane.dashboard.panels import TOTALS, Panels, in_pickup_zones, summed_totals, trip_totals
 from farelane.domain import PAYMENT_CODES, REPORTING_START
 from farelane.operators.frames import spread
-from farelane.operators.joins import broadcast_if_few, broadcast_if_small
+from farelane.operators.joins import broadcast_if_few, broadcast_if_small, join_skewed
 from farelane.operators.ranges import blocks_holding, blocks_tiling
 from farelane.sources.scratch import materialize_and_count, materialize_and_measure
 
@@ -108,8 +108,11 @@ def _answer(
     selections = requests.groupBy(*_SELECTION).agg(F.min("request_id").alias("selection"))
     answers = panel(Panels(_selected_cells(selections, daily_cells), per=["selection"]))
     answers, count = materialize_and_count(answers.join(selections, "selection").drop("selection"))
-    answers = broadcast_if_few(answers, count, _ANSWER_WIDTH)
-    return requests.join(answers, _SELECTION, how).drop(*_SELECTION)
+    requests, answers = (
+        side.withColumn("asked", F.struct(*_SELECTION)).drop(*_SELECTION)
+        for side in (requests, answers)
+    )
+    return join_skewed(requests, answers, "asked", count, how, _ANSWER_WIDTH).drop("asked")
 
 
 def _normalize(requests: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farelane.operators.ranking import top_k
+from farelane.session import shuffle_partitions
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -28,11 +29,11 @@ def small_frame(
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Partition by `key` over all cores, ahead of a step that multiplies rows.
+    """Partition by `key` into all shuffle partitions, ahead of a step that multiplies rows.
 
     Adaptive execution sizes partitions by their input and would leave such a step to a few tasks.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
 
 
 def gathered_by(rows: DataFrame, *key: str) -> DataFrame:

@@ -5,9 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelane.sources.scratch import materialize
+
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 BROADCAST_LIMIT_ROWS = 1_000_000
 
+_HOT_KEYS = 1000
+
 
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark a lookup for broadcast if Spark's statistics put it within `limit_bytes`.
@@ -33,6 +37,26 @@ def is_few(count: int, width: int = 1) -> bool:
     return count * width <= BROADCAST_LIMIT_ROWS
 
 
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, key: str, count: int, how: str = "inner", width: int = 1
+) -> DataFrame:
+    """An inner or left join of `rows`, in which one `key` may be very frequent, to `count` rows.
+
+    If those are too many to broadcast, the entries of the commonest keys still are. Only the other
+    keys are shuffled, and none of them has over a thousandth of `rows`. `lookup` must have a
+    bounded number of rows per key, and `rows` should be cheap to read again.
+    """
+    if is_few(count, width):
+        return rows.join(F.broadcast(lookup), key, how)
+    frequencies = rows.groupBy(F.col(key).alias("_hot")).count()
+    commonest = frequencies.orderBy(F.desc("count"), "_hot").limit(_HOT_KEYS).select("_hot")
+    hot, is_hot = F.broadcast(materialize(commonest)), F.col(key).eqNullSafe(F.col("_hot"))
+    in_place = rows.join(hot, is_hot, "semi").join(
+        F.broadcast(lookup.join(hot, is_hot, "semi")), key, how
+    )
+    return in_place.unionByName(rows.join(hot, is_hot, "anti").join(lookup.hint("merge"), key, how))
+
+
 def look_up(
     rows: DataFrame,
     lookup: DataFrame,

@@ -54,6 +54,11 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     spark.conf.set(_SHUFFLE_PARTITIONS, max(needed, spark.sparkContext.defaultParallelism))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
 def is_local(master: str) -> bool:
     """Whether a Spark master runs every task inside the submitting process."""
     return master.partition("[")[0] == "local"
