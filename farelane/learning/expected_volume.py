@@ -24,26 +24,39 @@ _MEDIAN_ERROR_SCALE = 1.4826
 _SERIES = ("pickup_borough", "measure")
 
 
-def borough_days(trips: DataFrame, zones: DataFrame, since: date = REPORTING_START) -> DataFrame:
-    """Trips and finite revenue per pickup borough on every day from `since`, silent days too."""
+def end_of_deliveries(raw: DataFrame) -> date:
+    """The last day of the latest month that names a delivery; without one, the end of time."""
+    month_end = F.last_day(F.col("source_month").try_cast("date"))
+    return raw.select("source_month").distinct().agg(F.max(month_end)).first()[0] or date.max
+
+
+def borough_days(
+    trips: DataFrame, zones: DataFrame, since: date = REPORTING_START, until: date = date.max
+) -> DataFrame:
+    """Trips and finite revenue per pickup borough on every day from `since`, silent days too.
+
+    Days after `until` come from wrong clocks. They are listed, but no gap is filled up to them.
+    """
     total = F.col("total_amount")
     days = checkpoint(
         with_pickup_borough(trips.where(F.col("pickup_date") >= since), zones)
         .groupBy("pickup_borough", F.col("pickup_date").alias("day"))
         .agg(F.count("*").alias("trips"), sum_where(total, is_finite(total)).alias("revenue"))
     )
-    period = (F.lit(since), days.agg(F.max("day")).scalar())
-    return fill_days(days, ["pickup_borough"], "day", period, {"trips": 0, "revenue": 0.0})
+    due, strays = days.where(F.col("day") <= until), days.where(F.col("day") > until)
+    period = (F.lit(since), due.agg(F.max("day")).scalar())
+    filled = fill_days(due, ["pickup_borough"], "day", period, {"trips": 0, "revenue": 0.0})
+    return filled.unionByName(strays)
 
 
-def expected_ranges(days: DataFrame, sigmas: float = 4.0) -> DataFrame:
+def expected_ranges(days: DataFrame, sigmas: float = 4.0, until: date = date.max) -> DataFrame:
     """The `expected` value and its range for each borough, day and measure of `borough_days`.
 
     A day is judged by earlier days only, as it would have been when it came in: their recent level
     follows the trend, and its weekday's usual distance from that level is added. The range comes
     from recent errors, but is never tighter than the chance variation of so many trips. Medians
     throughout keep one bad day from shifting the next day's range. `status` is `learning`, `low`,
-    `high` or `ok`.
+    `high` or `ok`; a day after `until` is a `stray` and is not judged.
     """
     so_far = _earlier(Window.partitionBy("pickup_borough"), _PATTERN_WEEKS * 7)
     ticket = F.try_divide(F.sum("revenue").over(so_far), F.sum("trips").over(so_far))
@@ -58,11 +71,12 @@ def expected_ranges(days: DataFrame, sigmas: float = 4.0) -> DataFrame:
     weekday_effect = _median(actual - level).over(_earlier(weekly, _PATTERN_WEEKS))
     usual_error = _median(F.abs(actual - expected)).over(_earlier(daily, _PATTERN_WEEKS * 7))
     chance = F.sqrt(F.col("per_trip") * (expected + F.col("per_trip")))
+    stray = F.col("day") > until
     fitted = (
         series.withColumn("level", _median(actual).over(_earlier(daily, _LEVEL_DAYS)))
         .withColumn("expected", _at_least_zero(level + weekday_effect))
         .withColumn("spread", F.greatest(_MEDIAN_ERROR_SCALE * usual_error, chance))
-        .withColumn("ready", F.row_number().over(daily.orderBy("day")) > _WARM_UP_DAYS)
+        .withColumn("ready", (F.row_number().over(daily.orderBy("day")) > _WARM_UP_DAYS) & ~stray)
     )
 
     reach = F.when(F.col("ready"), sigmas * F.col("spread"))
@@ -76,7 +90,7 @@ def expected_ranges(days: DataFrame, sigmas: float = 4.0) -> DataFrame:
         F.when(F.col("ready"), expected).alias("expected"),
         lower.alias("lower_bound"),
         upper.alias("upper_bound"),
-        first_label(findings, default="ok").alias("status"),
+        first_label({"stray": stray, **findings}, default="ok").alias("status"),
     )
 
 

@@ -54,18 +54,24 @@ def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each trip is and why, with the most unusual ranked for review."""
+    """How unusual each trip is and why, with all unusual ones ranked for review."""
     facts = Dataset(spark, data_dir).facts(*unusual_trips.SCORED_DETAILS)
     facts = materialize(facts.select(*unusual_trips.SCORED_COLUMNS))
     norms = Warehouse.scratch(spark).store("trip_norms", unusual_trips.learn_norms(facts))
-    return unusual_trips.with_review_rank(unusual_trips.score_trips(facts, norms))
+    return unusual_trips.with_review_rank(materialize(unusual_trips.score_trips(facts, norms)))
 
 
-def learned_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each borough's daily trips and revenue against the range that earlier days led to expect."""
+def learned_volume_monitor(
+    spark: SparkSession, data_dir: str, until: date | None = None
+) -> DataFrame:
+    """Each borough's daily trips and revenue against the range that earlier days led to expect.
+
+    Days after `until`, by default the end of the latest delivery's month, are reported as strays.
+    """
     data = Dataset(spark, data_dir)
-    days = expected_volume.borough_days(data.trips("total_amount"), data.zones)
-    return expected_volume.expected_ranges(days)
+    until = until or expected_volume.end_of_deliveries(data.raw)
+    days = expected_volume.borough_days(data.trips("total_amount"), data.zones, until=until)
+    return expected_volume.expected_ranges(days, until=until)
 
 
 def _split(trips: DataFrame, holdout_start: date) -> tuple[DataFrame, DataFrame]:

@@ -8,7 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -23,8 +23,8 @@ log = logging.getLogger(__name__)
 
 _INTERCEPT = "(intercept)"
 
-# MLlib's direct solvers take up to 4096 features. Any values beyond these are the rarest ones.
-_MOST_VALUES = 4000
+# What MLlib's direct solvers can take.
+MOST_FEATURES = 4096
 
 
 def least_squares(penalty: float) -> Estimator:
@@ -61,6 +61,7 @@ class Regression:
 
         Rows with equal features become one weighted row first, which leaves the fit unchanged.
         With coarsely rounded numbers, the solver's input therefore stops growing with the trips.
+        Every category value gets a coefficient; more than the solver can take are an error.
         """
         cells, found = materialize_and_measure(
             rows.groupBy(*self.numbers, *self.categories).agg(
@@ -90,14 +91,16 @@ class Regression:
         return scored.select(*rows.columns, score.alias("score"))
 
     def _fit(self, cells: DataFrame, penalty: float) -> dict[str, float]:
-        stages = [
-            CountVectorizer(inputCol="_terms", outputCol="_indicators", vocabSize=_MOST_VALUES),
-            VectorAssembler(inputCols=[*self.numbers, "_indicators"], outputCol="features"),
-            self.estimator(penalty),
-        ]
         examples = cells.withColumn("_terms", F.array(*map(_term, self.categories)))
-        indicators, _, solution = Pipeline(stages=stages).fit(examples).stages
+        indicators = CountVectorizer(inputCol="_terms", outputCol="_indicators").fit(examples)
         terms = [_INTERCEPT, *self.numbers, *indicators.vocabulary]
+        if len(terms) - 1 > MOST_FEATURES:
+            raise ValueError(
+                f"the values of {', '.join(self.categories)} make over {MOST_FEATURES} features; "
+                "group the rare ones"
+            )
+        assembler = VectorAssembler(inputCols=[*self.numbers, "_indicators"], outputCol="features")
+        solution = self.estimator(penalty).fit(assembler.transform(indicators.transform(examples)))
         coefficients = [solution.intercept, *solution.coefficients.toArray().tolist()]
         return dict(zip(terms, coefficients, strict=True))
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from farelane.functions.clock import is_weekend
 from farelane.functions.keys import row_hash
 from farelane.functions.numbers import clamp, to_multiple
-from farelane.operators.joins import broadcast_if_few, broadcast_if_small
-from farelane.operators.ranking import top_k
+from farelane.operators.joins import broadcast_if_small
+from farelane.operators.ranking import rank_all
 from farelane.schemas import ROUTE
 
 # The trip details, and the fact columns, that scoring reads.
@@ -127,15 +127,15 @@ def score_trips(facts: DataFrame, norms: DataFrame) -> DataFrame:
     )
 
 
-def with_review_rank(scores: DataFrame, queue_size: int = 1000) -> DataFrame:
-    """All `scores`, with a `review_rank` from 1 on the most unusual trips of each `main_aspect`.
+def with_review_rank(scores: DataFrame) -> DataFrame:
+    """All stored `scores`, with a `review_rank` from 1 on every unusual trip of a `main_aspect`.
 
     Every aspect has a queue of its own, or the many faulty clocks would crowd out all wrong fares.
     """
-    unusual = scores.where("is_unusual").select("surrogate_key", "main_aspect", "score")
-    queues = top_k(unusual, [F.desc("score"), "surrogate_key"], queue_size, per=["main_aspect"])
-    ranks = queues.select("surrogate_key", F.col("position").alias("review_rank"))
-    return scores.join(broadcast_if_few(ranks, queue_size * len(_ASPECTS)), "surrogate_key", "left")
+    order = [F.desc("score"), "surrogate_key"]
+    queues = rank_all(scores.where("is_unusual"), order, per=["main_aspect"])
+    ranked = queues.withColumnRenamed("position", "review_rank")
+    return ranked.unionByName(scores.where("NOT is_unusual"), allowMissingColumns=True)
 
 
 def _with_traits(facts: DataFrame) -> DataFrame:

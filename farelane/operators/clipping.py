@@ -3,7 +3,7 @@
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.numbers import is_finite
@@ -14,6 +14,9 @@ from farelane.sources.scratch import materialize, materialize_and_measure
 # Relative error of a variance that is computed from sums of doubles.
 _VARIANCE_NOISE = 1e-15
 
+# A group with a value beyond the first is measured in the second, so that no square overflows.
+_HUGE, _HUGE_UNIT = 1e100, 2.0**600
+
 
 def sigma_clip(
     rows: DataFrame, per: Sequence[str], value: str, sigmas: float, slack: float
@@ -58,16 +61,23 @@ def sigma_clip(
 def _summarize(counts: DataFrame, per: Sequence[str], sigmas: float, slack: float) -> DataFrame:
     """Each group's statistics, and the `floor` and `ceiling` beyond which a value is far."""
     value, copies = F.col("_value"), F.col("_copies")
-    mean = F.sum(copies * value) / F.sum(copies)
-    mean_square = F.sum(copies * value * value) / F.sum(copies)
-    variance = F.greatest(mean_square - mean * mean, _VARIANCE_NOISE * mean_square)
-    reach = sigmas * F.sqrt(variance) + slack
+
+    def mean_and_deviation(unit: float) -> Column:
+        scaled = value / unit
+        mean = F.sum(copies * scaled) / F.sum(copies)
+        mean_square = F.sum(copies * scaled * scaled) / F.sum(copies)
+        variance = F.greatest(mean_square - mean * mean, _VARIANCE_NOISE * mean_square)
+        return F.array(mean * unit, F.sqrt(variance) * unit)
+
+    is_huge = F.max(F.abs(value)) > _HUGE
+    moments = F.when(is_huge, mean_and_deviation(_HUGE_UNIT)).otherwise(mean_and_deviation(1.0))
+    mean, reach = moments[0], sigmas * moments[1] + slack
     return counts.groupBy(*per).agg(
         F.coalesce(F.max("n"), F.sum(copies)).alias("n"),
         F.sum(copies).alias("kept"),
         mean.alias("mean"),
         F.min(value).alias("lowest"),
         F.max(value).alias("highest"),
-        F.nanvl(mean - reach, F.min(value)).alias("floor"),
-        F.nanvl(mean + reach, F.max(value)).alias("ceiling"),
+        (mean - reach).alias("floor"),
+        (mean + reach).alias("ceiling"),
     )

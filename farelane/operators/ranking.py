@@ -1,10 +1,13 @@
-"""Top-k lists and shares of a total."""
+"""Top-k lists, full rankings and shares of a total."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelane.operators.joins import broadcast_if_few
+from farelane.sources.scratch import materialize, materialize_and_count
+
 
 def top_k(
     rows: DataFrame, order: Sequence[Column | str], k: int, per: Sequence[str] = ()
@@ -18,6 +21,28 @@ def top_k(
     return rows.withColumn("position", position).where(F.col("position") <= k)
 
 
+def rank_all(rows: DataFrame, order: Sequence[Column | str], per: Sequence[str]) -> DataFrame:
+    """All rows, numbered from 1 in `position` by `order` within each group, however large.
+
+    The rows are sorted in slices of even size, and each is numbered within its slice. Only the
+    sizes of the slices go through a window. `order` should break all ties.
+    """
+    ordered = rows.repartitionByRange(*per, *order).sortWithinPartitions(*per, *order)
+    place = {
+        "_slice": F.struct(F.spark_partition_id().alias("number"), F.struct(*per).alias("group")),
+        "_row": F.monotonically_increasing_id(),
+    }
+    numbered = materialize(ordered.withColumns(place))
+    slices = numbered.groupBy("_slice").agg(
+        F.count("*").alias("size"), F.min("_row").alias("first")
+    )
+    so_far = F.sum("size").over(Window.partitionBy("_slice.group").orderBy("_slice.number"))
+    shift = (so_far - F.col("size") - F.col("first") + 1).alias("_shift")
+    shifts = broadcast_if_few(*materialize_and_count(slices.select("_slice", shift)))
+    position = (F.col("_row") + F.col("_shift")).alias("position")
+    return numbered.join(shifts, "_slice").select(*rows.columns, position)
+
+
 def share_of(amount: str, within: Sequence[str] = ()) -> Column:
     """`amount` as a fraction of its sum `within` a group. Use it on aggregated rows only."""
     return F.col(amount) / F.sum(amount).over(Window.partitionBy(*within))

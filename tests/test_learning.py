@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from itertools import count
 from math import nan
 
 import numpy as np
@@ -19,6 +20,7 @@ from farelane.learning import (
     tips,
     unusual_trips,
 )
+from farelane.learning.regression import MOST_FEATURES, Regression, least_squares
 from farelane.models.enrichment import with_measures
 from farelane.models.marts import trip_facts
 from farelane.models.queries import fct_trips
@@ -176,6 +178,28 @@ def test_planted_faults_head_the_review_queue_with_their_cause(spark):
     assert_same_rows(queue.select("review_rank"), [(1,)] * len(faults))
 
 
+def test_every_unusual_trip_is_ranked_although_no_task_sorts_a_whole_aspect(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = [(str(n), "fare" if n % 5 else "extras", float(n % 9), n % 9 > 2) for n in range(4000)]
+    schema = "surrogate_key string, main_aspect string, score double, is_unusual boolean"
+    ranked = unusual_trips.with_review_rank(small_frame(session, rows, schema))
+
+    ranks = {"fare": count(1), "extras": count(1)}
+    in_order = sorted(rows, key=lambda row: (-row[2], row[0]))
+    assert_same_rows(ranked, [(*row, next(ranks[row[1]]) if row[3] else None) for row in in_order])
+    assert next(ranks["fare"]) > 2000 and len(ranked.inputFiles()) > 8
+
+
+def test_no_category_value_is_dropped_silently(spark, warehouse):
+    model = Regression((), ("vendor",), least_squares, prior_rows=1, default_score=0.0)
+    rows = spark.range(MOST_FEATURES + 1).selectExpr("id AS vendor", "id AS y")
+    model.train(rows.where("vendor < 300"), "y", warehouse.path("model"))
+    assert warehouse.table("model").read().count() == 301
+    with pytest.raises(ValueError, match="values of vendor"):
+        model.train(rows, "y", warehouse.path("model"))
+
+
 def test_the_learned_monitor_accepts_trend_and_weekdays_but_not_an_outage(spark):
     rng, start = np.random.default_rng(10), day("2023-01-02")
     weekday_factors, planted = [1.0, 1.1, 1.1, 1.2, 1.4, 0.8, 0.5], {50: 0.0, 61: 1.4}

@@ -15,7 +15,7 @@ from farelane.operators.clipping import sigma_clip
 from farelane.operators.dedupe import keep_lowest
 from farelane.operators.frames import small_frame, upsert
 from farelane.operators.intervals import daily_peak_overlap, silences
-from farelane.operators.joins import as_of_join, look_up
+from farelane.operators.joins import as_of_join, join_skewed, look_up
 from farelane.operators.ledger import Ledger
 from farelane.operators.quantiles import exact_quantiles, locate_ranks
 from farelane.operators.ranges import blocks_holding, blocks_tiling
@@ -162,12 +162,22 @@ def test_stratified_sample_is_exact_uniform_and_repeatable(spark):
     assert_same_frame(draw(rows.repartition(3)), sample)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_splitting_off_hot_keys_changes_no_row(spark, monkeypatch, how):
+    monkeypatch.setattr("farelane.operators.joins._HOT_KEYS", 2)
+    keys = [1] * 9 + [None] * 5 + [2, 2, 3, 4]
+    rows = small_frame(spark, list(enumerate(keys)), "n int, k int")
+    lookup = small_frame(spark, [(1, "a"), (2, "b"), (2, "c"), (None, "d")], "k int, v string")
+    assert_same_frame(join_skewed(rows, lookup, "k", 10**9, how), rows.join(lookup, "k", how))
+
+
 def test_sigma_clip_equals_a_plain_loop(spark):
     rng = random.Random(3)
     groups = {
         "heavy tail": [round(rng.paretovariate(1.5), 1) for _ in range(300)],
         "flat fare": [66.0] * 200 + [66.01, 70.0, 1e12],
         "huge and equal": [1e20 / 3] * 7,
+        "too huge to square": [10.0] * 30 + [1e120, 1e200, 1.7e308],
         "odd": [5.0, nan, inf, None],
     }
     expected = []
