@@ -20,9 +20,7 @@ from farelane.models.staging import (
 )
 from farelane.operators.dedupe import keep_lowest
 from farelane.operators.frames import lower_case_names
-from farelane.operators.joins import broadcast_if_few
 from farelane.schemas import PICKUP_TIME, TRIP_RECORD
-from farelane.sources.scratch import materialize_and_count
 
 
 def rejected_records(raw: DataFrame) -> DataFrame:
@@ -69,18 +67,19 @@ def distinct_records(raw: DataFrame) -> DataFrame:
 def duplicate_keys(raw: DataFrame) -> DataFrame:
     """The trips with several valid records, and how far those disagree.
 
-    Counting distinct values takes several shuffles, so a count per hash of the identity first sets
-    aside the great majority of records, which have no twin. Hashes that collide do no harm.
+    Both aggregations collapse a stuck meter before they shuffle. Only months are ever collected.
     """
-    records = valid_records(raw, "source_month").withColumn("hash", F.xxhash64(*TRIP_IDENTITY))
-    repeated = records.groupBy("hash").count().where("count > 1").select("hash")
-    suspects = records.join(broadcast_if_few(*materialize_and_count(repeated)), "hash", "left_semi")
-    trips = suspects.groupBy(*TRIP_IDENTITY).agg(
-        F.count("*").alias("copies"),
-        F.count_distinct("total_amount").alias("distinct_totals"),
+    records = valid_records(raw, "source_month")
+    versions = records.groupBy(*TRIP_IDENTITY, "total_amount").agg(
+        F.count("*").alias("copies"), F.sort_array(F.collect_set("source_month")).alias("months")
+    )
+    months = F.array_distinct(F.flatten(F.collect_set("months")))
+    trips = versions.groupBy(*TRIP_IDENTITY).agg(
+        F.sum("copies").alias("copies"),
+        F.count("*").alias("distinct_totals"),
         F.min("total_amount").alias("kept_total"),
         F.max("total_amount").alias("highest_total"),
-        F.count_distinct("source_month").alias("deliveries"),
+        F.size(months).cast("long").alias("deliveries"),
     )
     return trips.where(F.col("copies") > 1).select(surrogate_key(), "*").drop(*TRIP_IDENTITY)
 

@@ -13,6 +13,8 @@ from farelane.catalog import QUERIES
 from farelane.dataset import Dataset
 from farelane.models.staging import stage_trips
 from farelane.operators.joins import broadcast_if_few, broadcast_if_small
+from farelane.quality.raw_audits import duplicate_keys
+from farelane.quality.trip_audits import reversed_trips
 from farelane.session import size_shuffles
 from farelane.sources.scratch import materialize_and_count
 from tests.records import raw_frame, record
@@ -31,13 +33,27 @@ def test_the_facts_cost_one_scan_and_one_shuffle_of_the_trips(spark, small_dir):
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", text)
 
 
+def stuck_meter(spark):
+    copy = raw_frame(spark, record()).select(F.struct("*")).scalar()
+    return spark.range(400_000, numPartitions=4).select(copy.alias("copy")).select("copy.*")
+
+
+def shuffled_rows(rows):
+    return list(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan(rows))))
+
+
 @pytest.mark.parametrize("details", [(), ("total_amount",), ("airport_fee",)])
 def test_a_stuck_meter_is_collapsed_before_the_shuffle(spark, details):
-    copy = raw_frame(spark, record()).select(F.struct("*")).scalar()
-    raw = spark.range(400_000, numPartitions=4).select(copy.alias("copy")).select("copy.*")
-    staged = stage_trips(raw, details)
+    staged = stage_trips(stuck_meter(spark), details)
     assert len(staged.collect()) == 1
-    assert re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan(staged))[0] == "4"
+    assert shuffled_rows(staged)[0] == 4
+
+
+@pytest.mark.parametrize("audit", [duplicate_keys, reversed_trips])
+def test_an_audit_collapses_a_stuck_meter_before_every_shuffle(spark, audit):
+    found = audit(stuck_meter(spark).unionByName(raw_frame(spark, record(total_amount=-1.0))))
+    assert len(found.collect()) == 1
+    assert max(shuffled_rows(found)) <= 5 and "Join" not in plan(found)
 
 
 def test_a_report_reads_only_the_columns_that_decide_it(spark, small_dir):
