@@ -29,13 +29,19 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def small_dir():
     """The smallest set of realistic input tables."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
     """Realistic input tables with enough trips to learn from."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample_folder("sf0.01")
+
+
+def _sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
 @pytest.fixture(scope="session")
