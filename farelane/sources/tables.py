@@ -16,7 +16,7 @@ from farelane.sources.scratch import checkpoint
 PartitionValue = int | date | str
 
 # The columns of Spark's binary file source.
-_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
+FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
 class MissingTable(FileNotFoundError):
@@ -42,10 +42,6 @@ class Table:
         """Whether the table has been written in full."""
         return Files(self.spark).exists(self._schema_path)
 
-    def has_partition(self, value: PartitionValue) -> bool:
-        """Whether a write was ever begun for `value` in the first partition column."""
-        return Files(self.spark).exists(self._partition_path(value))
-
     def read(self) -> DataFrame:
         """The table's rows as they are now. Read again after changing the table."""
         schema = self.schema()
@@ -62,7 +58,7 @@ class Table:
         """The number of `files` and their `bytes` in each partition. No file is opened."""
         schema = self.schema()
         partitions = [schema[name] for name in self.partition_by]
-        listed = StructType([*StructType.fromDDL(_FILE_LISTING), *partitions])
+        listed = StructType([*StructType.fromDDL(FILE_LISTING), *partitions])
         files = self.spark.read.format("binaryFile").schema(listed).load(self.path)
         return files.groupBy(*self.partition_by).agg(
             F.count("*").alias("files"), F.sum("length").alias("bytes")

@@ -3,10 +3,9 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.functions.clock import is_among
 from farelane.functions.logic import any_of, fails
 from farelane.models.enrichment import pickup_date, with_measures
 from farelane.models.marts import daily_totals
@@ -19,6 +18,7 @@ from farelane.models.staging import (
 )
 from farelane.operators.frames import small_frame, union_all
 from farelane.quality.monitors import latest_volume
+from farelane.sources.scratch import materialize
 from farelane.sources.tables import Table
 from farelane.streaming.history import History
 from farelane.streaming.job import BatchwiseJob, append_batch
@@ -47,7 +47,7 @@ class VolumeAlerts(BatchwiseJob):
         return records.select("source_month", day, *(typed[name] for name in TRIP_IDENTITY))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        deliveries = batch.dropna(subset="source_month").groupBy("source_month")
+        deliveries = batch.groupBy("source_month")
         eves = dict(deliveries.agg(F.date_sub(F.max("pickup_date"), 1)).collect())
         on_last_days = any_of(
             (F.col("source_month") == month) & (F.col("pickup_date") >= eve)
@@ -114,19 +114,10 @@ class LateTrips(BatchwiseJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         day, month_start = F.col("pickup_date"), F.col("source_month").try_cast("date")
         closed = day < F.date_sub(month_start, self.grace_days)
-        arrival = History(self).extend(
-            batch,
-            batch_id,
-            open_days=F.collect_set(F.when(fails(closed), day)),
-            closed_days=F.collect_set(F.when(closed, day)),
-        )
-        records, days = arrival.records(), arrival.measured
-        # A batch may hold several deliveries; a trip is on time if any of them has it in time.
-        is_new, in_time = F.min("batch_id") == batch_id, F.bool_or(fails(closed))
-        on_time = _trips_where(records.where(is_among(day, days["open_days"])), is_new & in_time)
-        late = _trips_where(records.where(is_among(day, days["closed_days"])), is_new & ~in_time)
-        append_batch(self.on_time, daily_totals(on_time), batch_id)
-        append_batch(self.late, late.select(surrogate_key(), "*"), batch_id)
+        arrivals = materialize(History(self).extend(batch, batch_id).winners())
+        append_batch(self.on_time, daily_totals(arrivals.where(fails(closed))), batch_id)
+        late = arrivals.where(closed).select(surrogate_key(), *TRIP_IDENTITY, day)
+        append_batch(self.late, late, batch_id)
 
     def result(self) -> DataFrame:
         """The trips of each day that came on time and late."""
@@ -138,9 +129,3 @@ class LateTrips(BatchwiseJob):
             .groupBy("day")
             .agg(F.sum("on_time").alias("on_time_trips"), F.sum("late").alias("late_trips"))
         )
-
-
-def _trips_where(records: DataFrame, wanted: Column) -> DataFrame:
-    """The trips for which the aggregate `wanted` over their records is true."""
-    trips = records.groupBy(*TRIP_IDENTITY, "pickup_date").agg(wanted.alias("wanted"))
-    return trips.where("wanted").drop("wanted")

@@ -1,76 +1,72 @@
-"""A stream's memory of the valid records that it has seen.
+"""A stream's memory of the trips that it has seen.
 
-A batch is usually dense on a few new days and has a thin tail of late and repeated records over
-many old ones. The dense days are derived again whole. The others are patched: only the trips that
-the batch has a record of are looked up there. What is shuffled therefore follows the size of the
-batch, not that of the history.
+Each batch leaves its best record of every trip, bucketed by trip. It then meets the earlier records
+of the same trips bucket by bucket, so what is shuffled follows the batch, never the history.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.functions.clock import is_among, start_of_month
+from farelane.functions.clock import is_among
 from farelane.models.enrichment import pickup_date
-from farelane.models.staging import TRIP_IDENTITY, deciding_details, unique_trips, valid_records
-from farelane.operators.joins import broadcast_if_few, is_few
-from farelane.sources.scratch import observed
-from farelane.sources.tables import Table
-from farelane.streaming.job import StreamJob, append_batch
+from farelane.models.staging import (
+    TRIP_IDENTITY,
+    deciding_details,
+    trip_hash,
+    unique_trips,
+    valid_records,
+)
+from farelane.operators.dedupe import keep_lowest
+from farelane.sources.buckets import BucketedBatches
+from farelane.sources.files import Files
+from farelane.streaming.job import StreamJob
 
 
 @dataclass(frozen=True)
 class Arrival:
-    """The valid records of one `batch`, and those of `earlier` batches in the same months.
+    """One batch, among the `remembered` records of its pickup `days`, which include its own."""
 
-    `patched` gives the number of the batch's records on each day that is patched. `measured` holds
-    the batch's pickup `days`, and whatever else the job asked for.
-    """
-
-    batch: DataFrame
-    earlier: DataFrame
+    batch_id: int
+    is_replay: bool
+    days: Sequence[date]
+    remembered: DataFrame
     details: Sequence[str]
-    patched: Mapping[date, int]
-    measured: Mapping[str, list]
-
-    def on_whole_days(self) -> Column:
-        """Whether a row's `pickup_date` is one of the days that are derived again whole."""
-        return is_among(F.col("pickup_date"), set(self.measured["days"]) - set(self.patched))
 
-    def records(self) -> DataFrame:
-        """Every record so far of the trips on whole days and of the patched trips."""
-        records = self.batch.unionByName(self.earlier.where(self.on_whole_days()))
-        if not self.patched:
-            return records
-        return records.unionByName(self._match_patched(self.earlier, "left_semi"))
-
-    def trips(self) -> DataFrame:
-        """The staged trips on whole days and the patched trips, as they are after the batch."""
-        return unique_trips(self.records(), self.details)
+    def winners(self) -> DataFrame:
+        """The batch's records that now stand for their trip, with the `previous` one or null."""
+        batch_id = F.col("batch_id")
+        own = self.remembered.where(batch_id == self.batch_id)
+        rivals = self.remembered.where(batch_id < self.batch_id).join(
+            own.select("trip").hint("shuffle_hash"), "trip", "left_semi"
+        )
+        best_first = Window.partitionBy("trip", *TRIP_IDENTITY).orderBy(
+            *map(F.asc_nulls_last, self.details), batch_id
+        )
+        # A batch has one record of a trip, so if that is the best, the next was the best before.
+        ranked = own.unionByName(rivals).withColumns(
+            {
+                "place": F.row_number().over(best_first),
+                "previous": F.lead(F.struct(batch_id, *self.details)).over(best_first),
+            }
+        )
+        return ranked.where((F.col("place") == 1) & (batch_id == self.batch_id)).drop("place")
 
     def changes(self) -> DataFrame:
-        """`trips` with a `sign` of 1, and with -1 what the patched ones were before the batch."""
-        added = self.trips().withColumn("sign", F.lit(1))
-        if not self.patched:
-            return added
-        before = unique_trips(self._match_patched(self.earlier, "left_semi"), self.details)
-        return added.unionByName(before.withColumn("sign", F.lit(-1)))
-
-    def unaffected(self, trips: DataFrame) -> DataFrame:
-        """Those of the stored `trips` that lie on a patched day without being patched."""
-        return self._match_patched(trips, "left_anti")
-
-    def _match_patched(self, rows: DataFrame, how: str) -> DataFrame:
-        """Trips are matched by hash. A collision only has one more trip derived again."""
-        on_patched_days = is_among(F.col("pickup_date"), self.patched)
-        trip = F.xxhash64(*TRIP_IDENTITY)
-        wanted = self.batch.where(on_patched_days).select(trip.alias("_trip"))
-        wanted = broadcast_if_few(wanted, sum(self.patched.values()))
-        return rows.where(on_patched_days).join(wanted, trip == F.col("_trip"), how)
+        """The `winners` with a `sign` of 1, and with -1 the records that they replace."""
+        added = F.struct(F.lit(1).alias("sign"), *self.details)
+        before = (F.col("previous")[name].alias(name) for name in self.details)
+        replaced = F.when(F.col("previous").isNotNull(), F.struct(F.lit(-1).alias("sign"), *before))
+        return self.winners().select(
+            *TRIP_IDENTITY, "pickup_date", F.inline(F.array_compact(F.array(added, replaced)))
+        )
+
+    def whole_days(self) -> DataFrame:
+        """All staged trips of the batch's days, for repairing what a stopped attempt has left."""
+        return unique_trips(self.remembered, self.details)
 
 
 @dataclass(frozen=True)
@@ -83,55 +79,20 @@ class History:
     def worth_keeping(self, raw: DataFrame) -> DataFrame:
         """The rows and columns of a stream of raw records that the history is extended with."""
         return valid_records(raw, "source_month").select(
-            *TRIP_IDENTITY,
-            *deciding_details(self.details),
-            "source_month",
-            pickup_date().alias("pickup_date"),
-            start_of_month(pickup_date()).alias("pickup_month"),
+            *TRIP_IDENTITY, *deciding_details(self.details), "source_month"
         )
 
-    def extend(self, batch: DataFrame, batch_id: int, **metrics: Column) -> Arrival:
-        """Store a batch, measuring its `metrics` on the way, and work out what it concerns.
-
-        Nothing is shuffled or rewritten. Files are kept by pickup month, so that later batches
-        open only the months that they have records for.
-        """
-        table = self._table
-        is_replay = table.has_partition(batch_id)
-        batch, observation = observed(batch, days=F.collect_set("pickup_date"), **metrics)
-        append_batch(table, batch, batch_id)
-
-        measured = observation.get
-        months = sorted({day.replace(day=1) for day in measured["days"]})
-        nearby = table.read().where(F.col("pickup_month").isin(months))
-        stored = nearby.where(F.col("batch_id") == batch_id)
-        earlier = nearby.where(F.col("batch_id") < batch_id)
-        # An attempt that was cut short may have left a day half written, so a replay patches none.
-        patched = {} if is_replay or batch_id == 0 else _days_to_patch(stored, earlier)
-        return Arrival(stored, earlier, self.details, patched, measured)
-
-    def all_trips(self) -> DataFrame:
-        """The staged trips of every batch so far."""
-        return unique_trips(self._table.read(), self.details)
-
-    @property
-    def _table(self) -> Table:
-        return self.job.own_table("history", "batch_id", "pickup_month")
-
-
-def _days_to_patch(batch: DataFrame, earlier: DataFrame) -> dict[date, int]:
-    """The days on which `earlier` outnumbers the `batch`, with the batch's records on each.
-
-    Those that save most come first, for as long as their records are few enough to broadcast.
-    """
-    days = (
-        batch.select("pickup_date", F.lit(True).alias("is_new"))
-        .unionByName(earlier.select("pickup_date", F.lit(False).alias("is_new")))
-        .groupBy("pickup_date")
-        .agg(F.count_if("is_new").alias("new"), F.count_if(~F.col("is_new")).alias("old"))
-        .where((F.col("new") > 0) & (F.col("new") < F.col("old")))
-        .collect()
-    )
-    days.sort(key=lambda day: (day.new / day.old, day.pickup_date))
-    so_far = accumulate(day.new for day in days)
-    return {day.pickup_date: day.new for day, total in zip(days, so_far) if is_few(total)}
+    def extend(self, batch: DataFrame, batch_id: int) -> Arrival:
+        """Store a batch's best record of each trip; of equal ones, that of the first delivery."""
+        details = deciding_details(self.details)
+        spark, path = self.job.warehouse.spark, self.job.own_table("history").path
+        table = BucketedBatches(spark, Files(spark).qualified(path), "trip", "pickup_date")
+        is_replay = table.has_batch(batch_id)
+        best = keep_lowest(batch, TRIP_IDENTITY, (*details, "source_month"))
+        table.write(batch_id, best.withColumns({"trip": trip_hash(), "pickup_date": pickup_date()}))
+
+        stored = table.read()
+        own = stored.where(F.col("batch_id") == batch_id)
+        days = own.agg(F.collect_set("pickup_date")).first()[0]
+        on_days = stored.where(is_among(F.col("pickup_date"), days))
+        return Arrival(batch_id, is_replay, days, on_days, details)

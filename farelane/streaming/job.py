@@ -6,24 +6,42 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from farelane.schemas import RAW_TRIPS
+from farelane.ingest.conform import as_raw_trips
+from farelane.ingest.deliveries import DeliveryFolder
+from farelane.schemas import RAW_TRIPS, TRIP_RECORD
 from farelane.sources.tables import Table
 from farelane.warehouse import Warehouse
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of the files that appear anywhere under a folder."""
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    # A delivery may have been written long before it is moved here; never skip it for its age.
+    reader = reader.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def read_records(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the raw records in the Parquet files that appear anywhere under `folder`.
+    """A stream of the raw records in the Parquet files under `folder`, as `land_records` puts them.
 
-    Leave `files_per_batch` unset for jobs that judge whole deliveries, or one may be split.
+    A record without a `source_month` stops the stream. Leave `files_per_batch` unset for jobs that
+    judge whole deliveries, or one may be split.
     """
-    reader = spark.readStream.schema(RAW_TRIPS).option("recursiveFileLookup", True)
-    # A delivery may have been written long before it is moved here; never skip it for its age.
-    reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    records = file_stream(spark, files_per_batch).schema(RAW_TRIPS).parquet(folder)
+    problem = F.concat("_metadata.file_path", F.lit(" has a record without a source_month"))
+    month = F.coalesce("source_month", F.raise_error(problem)).alias("source_month")
+    return records.select(*TRIP_RECORD.names, month)
+
+
+def land_records(landing: DeliveryFolder, month: str, delivery: DataFrame) -> None:
+    """Put a delivery of any schema that the loaders take where `read_records` can read it."""
+    landing.land(month, as_raw_trips(month, delivery))
+
+
+class ForeignTable(RuntimeError):
+    """A stream that derives a table from its own records alone has found one built otherwise."""
 
 
 @dataclass(frozen=True)
@@ -47,6 +65,19 @@ class StreamJob(ABC):
         """A table that only this job reads. It belongs with the checkpoint and lies beside it."""
         return self.warehouse.table(f"streams/{self.name}/{name}", *partition_by)
 
+    def claim(self, table: Table) -> Table:
+        """`table`, unless another job has built it, whose trips this one would then destroy."""
+        claims = self.warehouse.journal(f"streams/{self.name}/claims")
+        place = table.path.removeprefix(self.warehouse.root)
+        if all(entry["table"] != place for entry in claims.newest_first()):
+            if table.exists():
+                raise ForeignTable(
+                    f"the stream {self.name} did not create {table.path}; "
+                    "the stream named warehouse keeps built marts current"
+                )
+            claims.record(table=place)
+        return table
+
     @abstractmethod
     def writer(self, records: DataFrame) -> DataStreamWriter:
         """Where the records go."""

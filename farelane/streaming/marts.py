@@ -1,4 +1,8 @@
-"""Streams that keep a mart equal to what a full rebuild from all records so far would give."""
+"""Streams that keep a mart equal to what a full rebuild from all records so far would give.
+
+Each starts from nothing and knows only its own records, so it refuses a mart that it did not
+create.
+"""
 
 from abc import abstractmethod
 from dataclasses import dataclass
@@ -7,12 +11,15 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.functions.clock import HOURS_PER_DAY, at_hour
+from farelane.functions.clock import HOURS_PER_DAY, at_hour, is_among
 from farelane.functions.numbers import to_cents
 from farelane.models.enrichment import with_measures, with_pickup_borough
 from farelane.models.marts import DAILY_DETAILS, FACT_DETAILS, facts_by_date, with_moving_average
+from farelane.models.staging import surrogate_key
+from farelane.operators.joins import broadcast_if_few
 from farelane.operators.ledger import Ledger
 from farelane.operators.ranking import top_k
+from farelane.sources.scratch import materialize_and_measure
 from farelane.sources.tables import Table
 from farelane.streaming.history import History
 from farelane.streaming.job import BatchwiseJob
@@ -20,7 +27,10 @@ from farelane.streaming.job import BatchwiseJob
 
 @dataclass(frozen=True)
 class LiveFacts(BatchwiseJob):
-    """Upserts trips into the fact table, naming their ends from the staged `zones`."""
+    """Upserts trips into the fact table, naming their ends from the staged `zones`.
+
+    A stopped attempt may have written any part of a batch, so its days are then derived whole.
+    """
 
     name = "facts"
     zones: DataFrame
@@ -29,14 +39,26 @@ class LiveFacts(BatchwiseJob):
         return History(self, FACT_DETAILS).worth_keeping(records)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        facts, history = self.warehouse.facts, History(self, FACT_DETAILS)
-        arrival = history.extend(batch, batch_id)
-        if not facts.exists():
-            facts.replace(facts_by_date(history.all_trips(), self.zones))
+        facts = self.claim(self.warehouse.facts)
+        arrival = History(self, FACT_DETAILS).extend(batch, batch_id)
+        if arrival.is_replay:
+            facts.replace_partitions(facts_by_date(arrival.whole_days(), self.zones))
             return
-        # The rest of a patched day is copied as it is stored, without a shuffle or a new key.
-        kept = arrival.unaffected(facts.read())
-        facts.replace_partitions(kept.unionByName(facts_by_date(arrival.trips(), self.zones)))
+
+        amends = F.col("previous").isNotNull()
+        winners, amended = materialize_and_measure(
+            arrival.winners(),
+            trips=F.count_if(amends),
+            days=F.collect_set(F.when(amends, F.col("pickup_date"))),
+        )
+        # Only a day on which a stored trip is replaced must be copied. Others just get more files.
+        is_copied = is_among(F.col("pickup_date"), amended["days"])
+        if amended["trips"]:
+            keys = broadcast_if_few(winners.where(amends).select(surrogate_key()), amended["trips"])
+            kept = facts.read().where(is_copied).join(keys, "surrogate_key", "left_anti")
+            fresh = facts_by_date(winners.where(is_copied), self.zones)
+            facts.replace_partitions(kept.unionByName(fresh))
+        facts.append(facts_by_date(winners.where(~is_copied), self.zones))
 
     def result(self) -> DataFrame:
         """The fact table."""
@@ -46,8 +68,8 @@ class LiveFacts(BatchwiseJob):
 class RunningTotals(BatchwiseJob):
     """A job that reports on the trips and their `amounts` per pickup day and `grain`.
 
-    The totals are carried from batch to batch. Those of whole days are replaced; a patched trip is
-    taken back as it was and added as it is now.
+    The totals are carried from batch to batch. A trip that gets a better record is taken back as it
+    was and added as it is now.
     """
 
     grain: ClassVar[tuple[str, ...]] = ()
@@ -70,14 +92,14 @@ class RunningTotals(BatchwiseJob):
         return History(self, self.amounts).worth_keeping(records)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        table = self.claim(self.table)
         arrival = History(self, self.amounts).extend(batch, batch_id)
         ledger = Ledger(("pickup_date", *self.grain), self.amounts)
         entries = ledger.entries(self.with_grain(with_measures(arrival.changes())), "sign")
         if batch_id > 0:
-            carried = self._balances_after(batch_id - 1).read().where(~arrival.on_whole_days())
-            entries = entries.unionByName(carried)
+            entries = entries.unionByName(self._balances_after(batch_id - 1).read())
         balances = self._balances_after(batch_id).replace(ledger.balances(entries))
-        self.table.replace(self.report(ledger.totals(balances.read())))
+        table.replace(self.report(ledger.totals(balances.read())))
 
     def result(self) -> DataFrame:
         """The stored report."""
