@@ -8,9 +8,8 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from farelane.catalog import QUERIES
 from farelane.dashboard.selection import Selection
@@ -20,18 +19,20 @@ from farelane.ingest.deliveries import DeliveryFolder
 from farelane.ingest.incremental import load_new_deliveries
 from farelane.ingest.refresh import ingest_months, load_months
 from farelane.maintenance import comparison, daily, facts, zones
+from farelane.maintenance.deliveries import merge_into_marts, withdraw_delivery
 from farelane.models.relations import expose_tables
 from farelane.models.staging import stage_zones
-from farelane.plans.end_to_end import dashboard_data, run_end_to_end
+from farelane.plans.end_to_end import Outcome, dashboard_data, run_end_to_end
 from farelane.plans.nightly import NightlyRun
-from farelane.plans.publish import publish, published
+from farelane.plans.publish import publish
 from farelane.quality.monitors import run_monitors
 from farelane.quality.suite import check_warehouse
 from farelane.session import build_session, size_shuffles
 from farelane.sources.files import Files
 from farelane.sources.tables import read_parquet
 from farelane.streaming.alerts import LateTrips, VolumeAlerts
-from farelane.streaming.job import read_records
+from farelane.streaming.deliveries import LiveWarehouse, read_arrivals
+from farelane.streaming.job import land_records, read_records
 from farelane.streaming.landing import QualityRouting, RawIngest
 from farelane.streaming.marts import LiveDailyStats, LiveDemand, LiveFacts, LiveLeaderboard
 from farelane.warehouse import Warehouse
@@ -46,13 +47,6 @@ _OTHER_STREAMS = {
 _TRIP_INPUTS = ("source", "landing", "raw", "delivery", "warehouse", "data")
 
 
-class Outcome(NamedTuple):
-    """What a command has to show, and whether it succeeded."""
-
-    report: DataFrame
-    passed: bool = True
-
-
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
@@ -119,27 +113,32 @@ def _publish(spark: SparkSession, options: Namespace) -> Outcome:
 
 def _monitor(spark: SparkSession, options: Namespace) -> Outcome:
     """Check that the daily mart is fresh, and judge the volume of its latest day."""
-    run = run_monitors(_live_marts(spark, options), options.expected_day)
+    run = run_monitors(Warehouse(spark, options.warehouse), options.expected_day)
     return Outcome(run.volume, run.passed)
 
 
 def _dashboard(spark: SparkSession, options: Namespace) -> Outcome:
     """Answer every panel of the dashboard from the marts."""
     selection = Selection(options.start, options.end, options.boroughs, options.payment_methods)
-    return Outcome(dashboard_data(_live_marts(spark, options), selection))
+    return Outcome(dashboard_data(Warehouse(spark, options.warehouse), selection))
 
 
 def _run_all(spark: SparkSession, options: Namespace) -> Outcome:
     """Go from a folder with the deliveries and the lookup to the dashboard's data."""
-    return Outcome(run_end_to_end(spark, options.landing, options.warehouse, options.pattern))
+    return run_end_to_end(spark, options.landing, options.warehouse, options.pattern)
 
 
 def _merge(spark: SparkSession, options: Namespace) -> Outcome:
     """Merge one more delivery into the daily mart and the fact table."""
     warehouse, delivery = Warehouse(spark, options.warehouse), read_parquet(spark, options.delivery)
-    days = daily.merge_delivery(warehouse.daily_stats, warehouse.facts.read(), delivery)
-    facts.merge_delivery(warehouse.facts, delivery, warehouse.dimension.read())
-    return Outcome(days.orderBy("day"))
+    return Outcome(merge_into_marts(warehouse, delivery).orderBy("day"))
+
+
+def _withdraw(spark: SparkSession, options: Namespace) -> Outcome:
+    """Take a faulty delivery back out of the raw table and the marts."""
+    warehouse = Warehouse(spark, options.warehouse)
+    withdraw_delivery(warehouse, options.month)
+    return Outcome(warehouse.daily_stats.read().orderBy("day"))
 
 
 def _revise_zones(spark: SparkSession, options: Namespace) -> Outcome:
@@ -166,26 +165,36 @@ def _compact(spark: SparkSession, options: Namespace) -> Outcome:
 
 def _diff(spark: SparkSession, options: Namespace) -> Outcome:
     """List the trips in which the fact table of another warehouse differs from the live one."""
-    live, other = _live_marts(spark, options), Warehouse(spark, options.other)
+    live, other = Warehouse(spark, options.warehouse), Warehouse(spark, options.other)
     return Outcome(comparison.changed_trips(live.facts.read(), other.facts.read()))
 
 
+def _land(spark: SparkSession, options: Namespace) -> Outcome:
+    """Convert a delivery into the raw records that the streams of records read."""
+    landing = DeliveryFolder(spark, options.landing, options.pattern)
+    land_records(landing, options.month, read_parquet(spark, options.delivery))
+    return Outcome(landing.read(options.month).groupBy("source_month").count())
+
+
 def _stream(spark: SparkSession, options: Namespace) -> Outcome:
     """Let a streaming job catch up with the landed files, or keep it running."""
     warehouse = Warehouse(spark, options.warehouse)
-    if options.job in _STREAMS_WITH_ZONES:
+    landing = DeliveryFolder(spark, options.landing, options.pattern)
+    takes_files = options.job == LiveWarehouse.name
+    if takes_files:
+        job = LiveWarehouse(warehouse, landing)
+    elif options.job in _STREAMS_WITH_ZONES:
         job = _STREAMS_WITH_ZONES[options.job](warehouse, stage_zones(warehouse.zone_lookup.read()))
     else:
         job = _OTHER_STREAMS[options.job](warehouse)
-    job.start(read_records(spark, options.landing), options.every).awaitTermination()
+    source = read_arrivals(landing) if takes_files else read_records(spark, landing.folder)
+    job.start(source, options.every).awaitTermination()
     return Outcome(job.result())
 
 
 def _sql(spark: SparkSession, options: Namespace) -> Outcome:
     """Run a Spark SQL statement over the tables and views of a warehouse."""
     expose_tables(Warehouse(spark, options.warehouse))
-    if marts := published(Warehouse(spark, options.warehouse)):
-        expose_tables(marts)
     return Outcome(spark.sql(options.statement))
 
 
@@ -194,11 +203,6 @@ def _query(spark: SparkSession, options: Namespace) -> Outcome:
     return Outcome(QUERIES[options.name](spark, options.data))
 
 
-def _live_marts(spark: SparkSession, options: Namespace) -> Warehouse:
-    warehouse = Warehouse(spark, options.warehouse)
-    return published(warehouse) or warehouse
-
-
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 _OPTIONS = {
@@ -207,6 +211,7 @@ _OPTIONS = {
     "--source": {"required": True, "help": "folder from which deliveries are fetched"},
     "--pattern": {"default": DeliveryFolder.pattern, "help": "file name, with {} for the month"},
     "--months": {"required": True, "nargs": "+", "metavar": "YYYY-MM"},
+    "--month": {"required": True, "metavar": "YYYY-MM", "help": "the delivery's name"},
     "--raw": {"required": True, "help": "Parquet table of raw records"},
     "--lookup": {"required": True, "help": "CSV file of the zones"},
     "--resume": {"action": "store_true", "help": "continue the latest run"},
@@ -220,7 +225,7 @@ _OPTIONS = {
     "--first": {**_DAY, "required": True},
     "--last": {**_DAY, "required": True},
     "--other": {"required": True, "help": "another warehouse, such as a rejected candidate"},
-    "job": {"choices": [*_STREAMS_WITH_ZONES, *_OTHER_STREAMS]},
+    "job": {"choices": [LiveWarehouse.name, *_STREAMS_WITH_ZONES, *_OTHER_STREAMS]},
     "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
     "statement": {"help": "such as 'SELECT count(*) FROM fct_trips'"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
@@ -242,11 +247,13 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], Outcome], str]] =
     "dashboard": (_dashboard, "--warehouse --start --end --boroughs --payment-methods"),
     "run-all": (_run_all, "--landing --pattern --warehouse"),
     "merge": (_merge, "--delivery --warehouse"),
+    "withdraw": (_withdraw, "--month --warehouse"),
     "revise-zones": (_revise_zones, "--revisions --warehouse"),
     "backfill": (_backfill, "--raw --first --last --warehouse"),
     "compact": (_compact, "--warehouse"),
     "diff": (_diff, "--warehouse --other"),
-    "stream": (_stream, "job --landing --warehouse --every"),
+    "land": (_land, "--delivery --month --landing --pattern"),
+    "stream": (_stream, "job --landing --pattern --warehouse --every"),
     "sql": (_sql, "statement --warehouse"),
     "query": (_query, "name --data"),
 }

@@ -7,10 +7,23 @@ from farelane.ingest.conform import union_deliveries
 from farelane.ingest.deliveries import DeliveryFolder
 from farelane.operators.frames import small_frame
 from farelane.schemas import RAW_TRIPS
+from farelane.sources.journal import Journal
 from farelane.sources.scratch import checkpoint
+from farelane.sources.tables import Table
 from farelane.warehouse import Warehouse
 
-LOAD_JOURNAL = "loaded_deliveries"
+
+def load_journal(raw: Table) -> Journal:
+    """What a raw table holds. It lies in the table's folder, so a full refresh starts it anew."""
+    return Journal(raw.spark, f"{raw.path}/_loads")
+
+
+def loaded_deliveries(raw: Table) -> set[str]:
+    """The names of the deliveries that were loaded in full and not withdrawn since."""
+    loaded = set()
+    for entry in load_journal(raw).entries():
+        loaded = loaded.union(entry.get("deliveries", ())).difference(entry.get("withdrawn", ()))
+    return loaded
 
 
 def load_new_deliveries(landing: DeliveryFolder, warehouse: Warehouse) -> DataFrame:
@@ -21,14 +34,13 @@ def load_new_deliveries(landing: DeliveryFolder, warehouse: Warehouse) -> DataFr
 
     Returns, for each delivery in `landing`, the `action` taken, its rows and the table's rows.
     """
-    table, journal = warehouse.raw_trips, warehouse.journal(LOAD_JOURNAL)
-    loaded = {name for entry in journal.entries() for name in entry["deliveries"]}
-    seen = landing.names()
+    table = warehouse.raw_trips
+    seen, loaded = landing.names(), loaded_deliveries(table)
     new = [name for name in seen if name not in loaded]
     if new:
         deliveries = {name: landing.read(name).drop("source_month") for name in new}
         table.replace_partitions(union_deliveries(deliveries))
-        journal.record(deliveries=new)
+        load_journal(table).record(deliveries=new)
     elif not table.exists():
         table.replace(small_frame(warehouse.spark, [], RAW_TRIPS))
 

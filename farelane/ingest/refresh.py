@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from farelane.ingest.conform import conform, match_by_position
 from farelane.ingest.deliveries import SPARK_ERRORS, DeliveryError, DeliveryFolder
+from farelane.ingest.incremental import load_journal
 from farelane.operators.frames import small_frame, union_all
 from farelane.schemas import RAW_TRIPS
 from farelane.sources.tables import Table
@@ -38,6 +39,7 @@ def load_months(
         else:
             deliveries[month] = folder.read(month)
     table.replace(_stacked(deliveries) if deliveries else small_frame(table.spark, [], RAW_TRIPS))
+    load_journal(table).record(deliveries=list(deliveries))
 
     listed = small_frame(
         table.spark,

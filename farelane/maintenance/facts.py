@@ -125,12 +125,7 @@ def backfill(
         days=F.collect_set(F.when(in_range, F.col("pickup_date"))),
     )
     records = union_all(map(valid_records, deliveries)).where(pickup_date().between(first, last))
-    rebuilt, written = observed(
-        facts_by_date(unique_trips(records, FACT_DETAILS), zones), days=F.collect_set("pickup_date")
-    )
-    facts.replace_partitions(rebuilt)
-    for lost_day in set(stored["days"]) - set(written.get["days"]):
-        facts.replace_partition(lost_day, small_frame(facts.spark, [], facts.schema()))
+    replace_dates(facts, stored["days"], facts_by_date(unique_trips(records, FACT_DETAILS), zones))
 
     after = (
         facts.read()
@@ -146,6 +141,14 @@ def backfill(
     )
 
 
+def replace_dates(facts: Table, days: Sequence[date], rows: DataFrame) -> None:
+    """Make `rows` all that the table holds of their dates, and empty the other ones of `days`."""
+    rows, written = observed(rows, days=F.collect_set("pickup_date"))
+    facts.replace_partitions(rows)
+    for lost_day in set(days) - set(written.get["days"]):
+        facts.replace_partition(lost_day, small_frame(facts.spark, [], facts.schema()))
+
+
 def compact(facts: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
     """Rewrite the dates that a stream has left in several files of a small mean size.
 

@@ -3,12 +3,15 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelane.dataset import Dataset
+from farelane.functions.labels import first_label
 from farelane.ingest.conform import union_deliveries
-from farelane.maintenance import comparison, daily, facts, zones
-from farelane.models.build import write_dimension, write_facts
-from farelane.models.marts import DAILY_DETAILS
+from farelane.maintenance import comparison, daily, deliveries, facts, zones
+from farelane.models.build import write_daily_stats, write_dimension, write_facts
+from farelane.models.marts import DAILY_DETAILS, FACT_DETAILS
+from farelane.operators.joins import look_up
 from farelane.sources.scratch import materialize
 from farelane.warehouse import Warehouse
 
@@ -72,3 +75,31 @@ def fct_rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     live = write_facts(Warehouse.scratch(spark), data.raw, data.lookup)
     candidate = write_facts(Warehouse.scratch(spark), with_next, data.lookup)
     return comparison.changed_trips(live.read(), candidate.read())
+
+
+def withdraw_delivery(spark: SparkSession, data_dir: str, month: str = "2023-03") -> DataFrame:
+    """What becomes of each stored trip, and of its day, when one delivery is taken back out."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    raw = union_deliveries({"trips_raw": data.raw, "2023-04": data.table("trips_delta")})
+    table = write_facts(warehouse, warehouse.raw_trips.replace(raw).read(), data.lookup)
+    write_dimension(warehouse, data.lookup)
+    write_daily_stats(warehouse, table.read())
+    # With the same zones, all other fact columns follow from a trip's identity.
+    details = F.struct(*FACT_DETAILS)
+    before = materialize(table.read().select("surrogate_key", "pickup_date", details.alias("was")))
+
+    deliveries.withdraw_delivery(warehouse, month)
+
+    after = table.read().select("surrogate_key", details.alias("is"))
+    actions = {"removed": F.col("is").isNull(), "replaced": F.col("is") != F.col("was")}
+    trips = before.join(after, "surrogate_key", "left").select(
+        "surrogate_key",
+        "pickup_date",
+        first_label(actions, default="kept").alias("action"),
+        "is.payment_type",
+        "is.fare_amount",
+        "is.total_amount",
+    )
+    figures = {"trips": "day_trips", "revenue": "day_revenue", "avg_trips_7d_ma": "day_trips_7d_ma"}
+    days = look_up(trips, warehouse.daily_stats.read(), ("pickup_date", "day"), figures)
+    return days.select(*trips.columns, *figures.values())

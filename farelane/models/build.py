@@ -37,12 +37,17 @@ def lazy_models(trips: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
 
 def stored_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The three marts as written to `warehouse`, by name."""
-    return {name: warehouse.table(name).read() for name in MARTS}
+    live = warehouse.live()
+    return {name: live.table(name).read() for name in MARTS}
 
 
 def write_facts(warehouse: Warehouse, raw: DataFrame, lookup: DataFrame) -> Table:
-    """Replace the fact table."""
-    trips = stage_trips(raw, marts.FACT_DETAILS)
+    """Replace the fact table with the trips of raw records."""
+    return write_staged_facts(warehouse, stage_trips(raw, marts.FACT_DETAILS), lookup)
+
+
+def write_staged_facts(warehouse: Warehouse, trips: DataFrame, lookup: DataFrame) -> Table:
+    """Replace the fact table with trips that are already staged."""
     return warehouse.facts.replace(marts.facts_by_date(trips, stage_zones(lookup)))
 
 

@@ -1,6 +1,7 @@
 """Everything in one call: from a folder of deliveries to the data behind the dashboard."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,27 +18,35 @@ log = logging.getLogger(__name__)
 LOOKUP_FILE = "taxi_zone_lookup.csv"
 
 
+class Outcome(NamedTuple):
+    """What a job has to show, and whether its tests and monitors passed."""
+
+    report: DataFrame
+    passed: bool = True
+
+
 def run_end_to_end(
     spark: SparkSession,
     input_folder: str,
     output_folder: str,
     pattern: str = DeliveryFolder.pattern,
-) -> DataFrame:
+) -> Outcome:
     """Load, build, test and monitor the marts in `output_folder`, and answer every panel.
 
     `input_folder` holds the monthly deliveries and the lookup as CSV. Failed tests and monitors
-    are stored and logged, but do not hold back the dashboard.
+    are stored, logged and reported, but do not hold back the dashboard.
     """
     deliveries = DeliveryFolder(spark, input_folder, pattern)
     warehouse = Warehouse(spark, output_folder)
     load_months(deliveries, deliveries.names(), warehouse.raw_trips)
-    if not NightlyRun(warehouse, warehouse.raw_trips.path, f"{input_folder}/{LOOKUP_FILE}").run():
+    tested = NightlyRun(warehouse, warehouse.raw_trips.path, f"{input_folder}/{LOOKUP_FILE}").run()
+    if not tested:
         log.warning("some model tests failed; see %s", warehouse.test_results.path)
-    run_monitors(warehouse)
-    return dashboard_data(warehouse)
+    monitored = run_monitors(warehouse).passed
+    return Outcome(dashboard_data(warehouse), tested and monitored)
 
 
 def dashboard_data(warehouse: Warehouse, selection: Selection = Selection()) -> DataFrame:
-    """Every panel of the dashboard, answered from the written marts."""
-    marts = warehouse.facts.read(), warehouse.dimension.read(), warehouse.daily_stats.read()
-    return all_panels(*marts, selection)
+    """Every panel of the dashboard, answered from the live marts."""
+    live = warehouse.live()
+    return all_panels(live.facts.read(), live.dimension.read(), live.daily_stats.read(), selection)

@@ -8,21 +8,30 @@ from pyspark.sql import functions as F
 
 from farelane.ingest.zone_csv import read_lookup
 from farelane.models import build
+from farelane.models.marts import FACT_DETAILS, enhanced_trips
 from farelane.models.relations import RELATIONS, expose_views
+from farelane.models.staging import stage_trips, stage_zones
 from farelane.operators.frames import small_frame, union_all
 from farelane.plans.progress import Progress
-from farelane.quality.suite import MODEL_TESTS, check_warehouse
+from farelane.quality.suite import MODEL_TESTS, check_marts
 from farelane.sources.tables import read_parquet
 from farelane.warehouse import Warehouse
 
 RUN_JOURNAL = "nightly_runs"
 
+_STAGED = "staged_trips"
+
 _CATALOG = (
     "relation string, kind string, built_from array<string>, description string, "
     "position int, column_name string, type string, tests array<string>"
 )
 
 
+def build_folder(run: int) -> str:
+    """Where in the warehouse the nightly run of that number builds its marts."""
+    return f"nightly/{run:06d}"
+
+
 @dataclass(frozen=True)
 class NightlyRun:
     """Builds `warehouse` from the Parquet table at `raw_path` and the CSV file at `lookup_path`."""
@@ -34,15 +43,16 @@ class NightlyRun:
     def run(self, resume: bool = False) -> bool:
         """Seed, build, test and catalog, stopping after a stage that fails.
 
-        Returns whether all tests passed; tables already written stay either way. With `resume`,
-        the latest run is continued without repeating what it has finished.
+        Readers keep the old marts until all new ones are written, and then get those whether or not
+        the tests pass, which is what is returned. With `resume`, the latest run is continued
+        without repeating what it has finished.
         """
         progress = Progress(self.warehouse.journal(RUN_JOURNAL), resume)
         progress.perform("seed", self._seed)
         progress.perform("models", lambda: self._build_tables(progress))
         # Views live in the session, so a resumed run must declare them again.
         views = expose_views(self._raw, self._lookup())
-        return progress.perform("tests", self._test) and progress.perform(
+        return progress.perform("tests", lambda: self._test(progress)) and progress.perform(
             "catalog", lambda: self._write_catalog(views)
         )
 
@@ -52,8 +62,10 @@ class NightlyRun:
 
     def summary(self) -> DataFrame:
         """Each relation's kind, row count and test outcomes after a run that reached its tests."""
+        progress = self.progress()
+        built, lookup = self._build(progress), self._lookup()
         tested = (
-            self.warehouse.test_results.read()
+            built.test_results.read()
             .groupBy(F.col("model").alias("relation"))
             .agg(
                 F.max("model_rows").alias("row_count"),
@@ -61,20 +73,19 @@ class NightlyRun:
                 F.count_if(~F.col("passed")).cast("int").alias("tests_failed"),
             )
         )
-        # Counting the enriched view would stage the trips again; the fact table has its rows.
         untested = {
-            "taxi_zone_lookup": self.warehouse.zone_lookup,
-            "trips_enhanced": self.warehouse.facts,
-            "daily_metrics": self.warehouse.daily_metrics,
+            "taxi_zone_lookup": lookup,
+            "trips_enhanced": enhanced_trips(built.table(_STAGED).read(), stage_zones(lookup)),
+            "daily_metrics": built.daily_metrics.read(),
         }
         counted = (
-            table.read().agg(
+            rows.agg(
                 F.lit(name).alias("relation"),
                 F.count("*").alias("row_count"),
                 F.lit(0).alias("tests_run"),
                 F.lit(0).alias("tests_failed"),
             )
-            for name, table in untested.items()
+            for name, rows in untested.items()
         )
         kinds = F.map_from_arrays(
             F.lit(list(RELATIONS)), F.lit([relation.kind for relation in RELATIONS.values()])
@@ -85,7 +96,7 @@ class NightlyRun:
             "row_count",
             "tests_run",
             "tests_failed",
-            F.lit(self.progress().has_finished("catalog")).alias("catalog_written"),
+            F.lit(progress.has_finished("catalog")).alias("catalog_written"),
         )
 
     @cached_property
@@ -99,15 +110,26 @@ class NightlyRun:
         # Parsed in full first, so that a broken file leaves the old lookup in place.
         self.warehouse.zone_lookup.rewrite(read_lookup(self.warehouse.spark, self.lookup_path))
 
+    def _build(self, progress: Progress) -> Warehouse:
+        return self.warehouse.build(build_folder(progress.run))
+
     def _build_tables(self, progress: Progress) -> None:
-        """Nearly all the work is the fact table, so it is recorded apart and feeds the days."""
-        warehouse, lookup = self.warehouse, self._lookup()
-        progress.perform("models.facts", lambda: build.write_facts(warehouse, self._raw, lookup))
-        build.write_dimension(warehouse, lookup)
-        build.write_daily_stats(warehouse, warehouse.facts.read())
-
-    def _test(self) -> bool:
-        return check_warehouse(self.warehouse, self._raw, self._lookup()).passed
+        """Trips are staged once, for the facts and the tests. The long steps are recorded apart."""
+        built, lookup = self._build(progress), self._lookup()
+        staged = built.table(_STAGED)
+        progress.perform(
+            "models.staging", lambda: staged.replace(stage_trips(self._raw, FACT_DETAILS))
+        )
+        progress.perform(
+            "models.facts", lambda: build.write_staged_facts(built, staged.read(), lookup)
+        )
+        build.write_dimension(built, lookup)
+        build.write_daily_stats(built, built.facts.read())
+        self.warehouse.release(build_folder(progress.run))
+
+    def _test(self, progress: Progress) -> bool:
+        built = self._build(progress)
+        return check_marts(built, built.table(_STAGED).read(), self._lookup()).passed
 
     def _write_catalog(self, views: dict[str, DataFrame]) -> None:
         """One row per column of every relation, with its type and the tests that guard it."""

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.models import build
+from farelane.models.marts import FACT_DETAILS
+from farelane.models.staging import stage_trips
 from farelane.operators.frames import union_all
 from farelane.quality.expectations import Verdict
-from farelane.quality.suite import check_warehouse
-from farelane.warehouse import Warehouse
-
-RELEASE_JOURNAL = "releases"
+from farelane.quality.suite import check_marts
+from farelane.sources.scratch import materialize
+from farelane.warehouse import RELEASE_JOURNAL, Warehouse
 
 
 @dataclass(frozen=True)
@@ -51,26 +52,20 @@ def publish(warehouse: Warehouse, raw: DataFrame, lookup: DataFrame) -> Attempt:
     no moment at which only some marts are new. Each candidate keeps its test results.
     """
     journal = warehouse.journal(RELEASE_JOURNAL)
-    number = next((entry["attempt"] for entry in journal.newest_first()), 0) + 1
+    attempts = (entry["attempt"] for entry in journal.newest_first() if "attempt" in entry)
+    number = next(attempts, 0) + 1
     journal.record(attempt=number, event="begun")
 
-    candidate = _candidate(warehouse, number)
-    facts = build.write_facts(candidate, raw, lookup)
+    folder = f"candidates/{number:06d}"
+    candidate = warehouse.build(folder)
+    trips = materialize(stage_trips(raw, FACT_DETAILS))
+    facts = build.write_staged_facts(candidate, trips, lookup)
     build.write_dimension(candidate, lookup)
     build.write_daily_stats(candidate, facts.read())
-    verdict = check_warehouse(candidate, raw, lookup)
-
-    journal.record(attempt=number, event="published" if verdict.passed else "rejected")
-    return Attempt(number, candidate, verdict, published(warehouse))
-
-
-def published(warehouse: Warehouse) -> Warehouse | None:
-    """The marts that readers should use, or None if no attempt has passed yet."""
-    for entry in warehouse.journal(RELEASE_JOURNAL).newest_first():
-        if entry["event"] == "published":
-            return _candidate(warehouse, entry["attempt"])
-    return None
-
+    verdict = check_marts(candidate, trips, lookup)
 
-def _candidate(warehouse: Warehouse, number: int) -> Warehouse:
-    return Warehouse(warehouse.spark, warehouse.path(f"candidates/{number:06d}"))
+    if verdict.passed:
+        warehouse.release(folder, attempt=number)
+    else:
+        journal.record(attempt=number, event="rejected")
+    return Attempt(number, candidate, verdict, warehouse.released())

@@ -62,7 +62,17 @@ def check_warehouse(
 ) -> Verdict:
     """Test the written marts and the staging models behind them, and store the results."""
     details = _tested_details([test for test in tests if test.model == "stg_trips"])
-    staged = {"stg_trips": stage_trips(raw, details), "stg_zones": stage_zones(lookup)}
+    return check_marts(warehouse, stage_trips(raw, details), lookup, tests)
+
+
+def check_marts(
+    warehouse: Warehouse,
+    trips: DataFrame,
+    lookup: DataFrame,
+    tests: Sequence[Expectation] = MODEL_TESTS,
+) -> Verdict:
+    """`check_warehouse`, for a build that has kept its staged `trips`."""
+    staged = {"stg_trips": trips, "stg_zones": stage_zones(lookup)}
     return check({**staged, **stored_marts(warehouse)}, tests, warehouse.test_results)
 
 

@@ -1,6 +1,6 @@
 """The output folder of the jobs, and the layout of the tables in it."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,10 +8,20 @@ from farelane.sources.journal import Journal
 from farelane.sources.scratch import scratch_folder
 from farelane.sources.tables import Table
 
+RELEASE_JOURNAL = "releases"
+
+# What a build writes, and readers are switched to all at once.
+_BUILT_TABLES = ("fct_trips", "dim_zones", "daily_metrics", "agg_daily_stats", "test_results")
+
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables and journals stored as `<root>/<name>`."""
+    """Tables and journals stored as `<root>/<name>`.
+
+    Marts are built in a folder of their own and then released. Their names always lead to the
+    latest release, so every job reads and changes the same marts, and a rebuild never disturbs a
+    reader.
+    """
 
     spark: SparkSession
     root: str
@@ -27,7 +37,27 @@ class Warehouse:
 
     def table(self, name: str, *partition_by: str) -> Table:
         """A table of this warehouse, which need not exist yet."""
-        return Table(self.spark, self.path(name), partition_by)
+        home = self.live() if name in _BUILT_TABLES else self
+        return Table(self.spark, home.path(name), partition_by)
+
+    def build(self, folder: str) -> "Warehouse":
+        """A place within this warehouse for marts that nobody reads until they are released."""
+        return replace(self, root=self.path(folder))
+
+    def release(self, folder: str, **notes: object) -> None:
+        """Switch all readers to the marts built in `folder`, with one journal entry."""
+        self.journal(RELEASE_JOURNAL).record(event="published", folder=folder, **notes)
+
+    def released(self) -> "Warehouse | None":
+        """The latest build that was released, if any."""
+        for entry in self.journal(RELEASE_JOURNAL).newest_first():
+            if entry["event"] == "published":
+                return self.build(entry["folder"])
+        return None
+
+    def live(self) -> "Warehouse":
+        """Where the marts are now. A job that uses several keeps to these, whatever is released."""
+        return self.released() or self
 
     def journal(self, name: str) -> Journal:
         """A journal of this warehouse, which need not exist yet."""

@@ -121,9 +121,16 @@ def _tables(rng: random.Random) -> dict[str, pa.Table]:
             {"line_no": range(5, 5 + len(_CSV_LINES)), "line_text": _CSV_LINES}
         ),
         "dashboard_requests": pa.Table.from_pylist([_request(rng, n) for n in range(120)]),
+        "trips_later": pa.Table.from_pylist(_later(rng, raw + delta), to_arrow_schema(RAW_TRIPS)),
     }
 
 
+def _later(rng: random.Random, earlier: list[dict]) -> list[dict]:
+    records = [_trip(rng, ["2023-04-02", "2023-05-31", "2023-06-01"]) for _ in range(60)]
+    records += [_resent(rng, earlier) for _ in range(60)]
+    return [each | {"source_month": rng.choice(["2023-05", "2023-06"])} for each in records]
+
+
 def _trip(rng: random.Random, days: list[str]) -> dict:
     changes = {name: rng.choice(values) for name, values in _USUAL.items()}
     changes |= {name: rng.choice(values) for name, values in _RARE.items() if rng.random() < 0.04}

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from farelane.cli import main
 from farelane.models.marts import daily_stats
@@ -74,6 +75,45 @@ def test_the_dashboard_reads_the_published_marts(inputs, run, capsys):
     assert "Queens - Airfield" in capsys.readouterr().out
 
 
+def test_every_command_works_on_the_latest_marts(spark, inputs, run, tmp_path_factory):
+    def trips_on_the_dashboard():
+        output = tmp_path_factory.mktemp("dashboard") / "panels"
+        assert run("dashboard", "--output", output) == 0
+        return spark.read.parquet(str(output)).where("measure = 'total_trips'").first().value
+
+    assert run("publish", "--raw", inputs.january, "--lookup", inputs.lookup) == 0
+    pq.write_table(raw_frame(spark, *trips_on("2023-01-11", 7)).toArrow(), inputs.extra)
+    assert run("merge", "--delivery", inputs.extra) == 0
+    assert trips_on_the_dashboard() == 9
+    assert run("nightly", "--raw", inputs.extra, "--lookup", inputs.lookup) == 0
+    assert trips_on_the_dashboard() == 7
+
+
+def test_the_whole_run_answers_the_dashboard_but_fails_with_its_tests(inputs, run, capsys):
+    inputs.lookup.write_text(lookup_text(ZONES[0]))
+    assert run("run-all", "--landing", inputs.landing) == 1
+    assert "Queens - Airfield" in capsys.readouterr().out
+
+
+def test_a_month_that_a_refresh_left_out_is_new_again(spark, warehouse, inputs, run):
+    february = raw_frame(spark, record("2023-02-01")).toArrow()
+    pq.write_table(february, inputs.landing / "trips_2023-02.parquet")
+    for command, rows in [("load-new", 3), ("load --months 2023-01", 2), ("load-new", 3)]:
+        assert run(*command.split(), "--landing", inputs.landing) == 0
+        assert warehouse.raw_trips.read().count() == rows
+
+
+def test_a_drifted_delivery_is_landed_for_the_streams(spark, warehouse, inputs, run, tmp_path):
+    drifted = raw_frame(spark, record()).drop("source_month").withColumn("RatecodeID", F.lit(1))
+    pq.write_table(drifted.toArrow(), inputs.extra)
+    landing = "--landing", str(tmp_path / "records")
+    delivery = "--delivery", str(inputs.extra), "--month", "2023-04"
+    assert main(["land", *delivery, *landing], spark) == 0
+    assert run("stream", "volume_alerts", *landing) == 0
+    verdicts = warehouse.table("volume_alerts").read()
+    assert_same_rows(verdicts.select("source_month", "trips"), [("2023-04", 1)])
+
+
 def test_each_loader_fills_the_raw_table(warehouse, inputs, run, tmp_path):
     fetched = tmp_path / "fetched"
     commands = [

@@ -1,15 +1,16 @@
 """The nightly run and guarded publishing, also when they fail or are stopped."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from farelane.ingest.deliveries import SPARK_ERRORS
-from farelane.models import build
+from farelane.models import build, marts
 from farelane.models.relations import RELATIONS
 from farelane.models.staging import stage_trips, stage_zones
-from farelane.plans.nightly import RUN_JOURNAL, NightlyRun
-from farelane.plans.publish import publish, published
+from farelane.plans.nightly import RUN_JOURNAL, NightlyRun, build_folder
+from farelane.plans.publish import publish
 from tests.compare import assert_same_frame, assert_same_rows
 from tests.faults import stopped_at
 from tests.records import ZONES, lookup_frame, lookup_text, raw_frame, record, trips_on
@@ -59,8 +60,10 @@ def test_a_failed_seed_is_recorded_and_stops_the_models(warehouse, nightly):
 def test_a_resumed_run_repeats_nothing_that_had_finished(spark, warehouse, nightly, raw):
     with stopped_at(build, "write_daily_stats"):
         nightly.run()
-    fact_files = set(warehouse.facts.read().inputFiles())
-    assert not warehouse.daily_stats.exists()
+    fact_files = set(warehouse.build(build_folder(1)).facts.read().inputFiles())
+    assert not warehouse.facts.exists() and not warehouse.daily_stats.exists()
+    # The trips were staged once and for all, so neither the tests nor the counts see this.
+    raw.limit(1).write.mode("overwrite").parquet(nightly.raw_path)
 
     restarted = NightlyRun(warehouse, nightly.raw_path, nightly.lookup_path)
     assert restarted.run(resume=True)
@@ -70,17 +73,33 @@ def test_a_resumed_run_repeats_nothing_that_had_finished(spark, warehouse, night
     expected = build.lazy_models(stage_trips(raw), stage_zones(lookup_frame(spark)))
     for name, mart in build.stored_marts(warehouse).items():
         assert_same_frame(mart, expected[name])
+    counts = dict(restarted.summary().select("relation", "row_count").collect())
+    assert counts["stg_trips"] == counts["trips_enhanced"] == counts["fct_trips"] == 3
+
+
+def test_a_failed_fact_write_leaves_the_old_marts_readable(spark, warehouse, nightly):
+    publish(warehouse, raw_frame(spark, record()), lookup_frame(spark))
+    by_date = marts.facts_by_date
+
+    def failing(trips, zones):
+        return by_date(trips, zones).where("assert_true(pickup_date < '2023-01-10') IS NULL")
+
+    with patch.object(marts, "facts_by_date", failing), pytest.raises(SPARK_ERRORS):
+        nightly.run()
+    assert [mart.count() for mart in build.stored_marts(warehouse).values()] == [1, 3, 1]
+    assert nightly.run(resume=True)
+    assert [mart.count() for mart in build.stored_marts(warehouse).values()] == [3, 3, 2]
 
 
 def test_readers_keep_the_last_good_marts(spark, warehouse, raw):
     lookup, orphan = lookup_frame(spark), raw_frame(spark, record(PULocationID=99))
-    assert published(warehouse) is None
+    assert warehouse.released() is None
     good = publish(warehouse, raw, lookup)
     with stopped_at(build, "write_dimension"):
         publish(warehouse, orphan, lookup)
     bad = publish(warehouse, orphan, lookup)
 
-    assert published(warehouse) == good.candidate
+    assert warehouse.released() == good.candidate
     expected = [("fct_trips", 1, 3), ("dim_zones", 3, 3), ("agg_daily_stats", 1, 2)]
     assert_same_rows(bad.report(), [(3, mart, new, 1, False, live) for mart, new, live in expected])
     assert [attempt.candidate.test_results.read().count() for attempt in (good, bad)] == [16, 16]

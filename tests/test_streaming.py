@@ -1,6 +1,7 @@
 """Streams give the batch answer, whatever the order, the batches and the restarts."""
 
 import os
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 from math import inf, nan
@@ -14,14 +15,14 @@ from pyspark.sql import functions as F
 
 from farelane.dataset import Dataset
 from farelane.ingest.deliveries import SPARK_ERRORS
-from farelane.operators import joins
+from farelane.plans.publish import publish
 from farelane.streaming.alerts import LateTrips, VolumeAlerts
 from farelane.streaming.history import History
 from farelane.streaming.job import read_records
 from farelane.streaming.landing import QualityRouting, RawIngest
 from farelane.streaming.marts import LiveDailyStats, LiveDemand, LiveFacts, LiveLeaderboard
 from tests.compare import assert_same_frame, assert_same_rows
-from tests.records import day, raw_frame, record, trips_on
+from tests.records import day, lookup_frame, raw_frame, record, trips_on
 
 
 class Feed:
@@ -68,7 +69,7 @@ def data(spark, awkward_dir):
 def stream_in_parts(feed, job, data):
     """Records are dealt out to three batches, so that better ones come first, between and last.
 
-    The second batch is replayed. The third is thin, so it patches days instead of redoing them.
+    The second batch is replayed.
     """
     records = data.raw.toArrow()
     feed.deliver(records[1::2]).run(job)
@@ -124,8 +125,7 @@ def test_live_daily_stats_equal_the_batch_mart(feed, warehouse, data):
     assert_same_frame(stream_in_parts(feed, LiveDailyStats(warehouse), data), data.daily_stats())
 
 
-@pytest.mark.parametrize("broadcast_limit", [1000, 1], ids=["patched", "too many to patch"])
-def test_replaced_amounts_are_taken_back_without_a_trace(feed, warehouse, broadcast_limit):
+def test_replaced_amounts_are_taken_back_without_a_trace(feed, warehouse):
     job, other_day = LiveDailyStats(warehouse), "2023-01-11 08:00"
     faulty = [
         record(total_amount=nan, tip_amount=1e300),
@@ -133,8 +133,7 @@ def test_replaced_amounts_are_taken_back_without_a_trace(feed, warehouse, broadc
     ]
     sound = [record(seconds=900), record(other_day, seconds=900, tip_amount=None)]
     feed.deliver_records(*faulty, *sound).run(job)
-    with patch.object(joins, "BROADCAST_LIMIT_ROWS", broadcast_limit):
-        feed.deliver_records(record(tip_amount=1.0), record(other_day, tip_amount=None)).run(job)
+    feed.deliver_records(record(tip_amount=1.0), record(other_day, tip_amount=None)).run(job)
     days = job.result().select("trips", "revenue", "avg_tip")
     assert_same_rows(days, [(2, 24.0, 1.5), (2, 24.0, None)])
 
@@ -145,10 +144,34 @@ def test_a_late_record_concerns_only_its_own_trip(spark, warehouse):
     second = raw_frame(spark, record(total_amount=5.0), *trips_on("2023-02-01", 3))
     history.extend(history.worth_keeping(first), 0)
     arrival = history.extend(history.worth_keeping(second), 1)
-    assert arrival.patched == {day("2023-01-10"): 1}
-    expected = [(5.0, 1), (12.0, -1), *[(12.0, 1)] * 3]
+    expected = [(5.0, 1), (12.0, -1), *[(12.0, 1)] * 2]
     assert_same_rows(arrival.changes().select("total_amount", "sign"), expected)
-    assert not history.extend(history.worth_keeping(second), 1).patched
+    replayed = history.extend(history.worth_keeping(second), 1)
+    assert replayed.is_replay and not arrival.is_replay
+    assert_same_rows(replayed.changes().select("total_amount", "sign"), expected)
+
+
+def test_the_history_is_neither_shuffled_nor_broadcast(spark, warehouse, capsys):
+    history = History(LiveDailyStats(warehouse), ["total_amount"])
+    history.extend(history.worth_keeping(raw_frame(spark, record())), 0).changes().explain()
+    _, join = capsys.readouterr().out.split("ShuffledHashJoin")
+    assert join.count("Bucketed: true") == 2 and not re.search("Exchange|Broadcast", join)
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_a_stream_refuses_marts_that_it_did_not_create(spark, feed, warehouse, data):
+    publish(warehouse, raw_frame(spark, *trips_on("2023-01-10", 100)), lookup_frame(spark))
+    feed.deliver_records(record(seconds=5))
+    for job in (LiveFacts(warehouse, data.zones), LiveDailyStats(warehouse)):
+        with pytest.raises(StreamingQueryException, match="did not create"):
+            feed.run(job)
+    assert warehouse.facts.read().count() == warehouse.daily_stats.read().first().trips == 100
+
+
+def test_a_file_without_a_month_stops_the_stream_and_is_named(spark, feed, warehouse):
+    feed.deliver(raw_frame(spark, record()).drop("source_month").toArrow())
+    with pytest.raises(StreamingQueryException, match="1.parquet has a record without a source"):
+        feed.run(VolumeAlerts(warehouse))
 
 
 def test_a_mart_lost_in_mid_write_is_rebuilt_from_the_history(spark, feed, warehouse):
