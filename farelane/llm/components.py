@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.llm.runtime import store_and_count
-from farelane.operators.joins import broadcast_if_few
+from farelane.operators.joins import join_skewed
 
 
 def connected_components(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -31,14 +31,14 @@ def _are_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame, count: int) -> DataFrame:
     """Point the larger neighbours of each node to its smallest neighbour."""
     lowest = _lowest(links).withColumnRenamed("node", "root")
-    moved = links.join(broadcast_if_few(lowest, count), "root", "left")
+    moved = join_skewed(links, lowest, "root", count, "left")
     return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame, count: int) -> DataFrame:
     """Point each node and its smaller neighbours to the smallest of them."""
     source = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    moved = links.join(broadcast_if_few(_lowest(links), count), "node")
+    moved = join_skewed(links, _lowest(links), "node", count)
     return moved.select(source.alias("node"), F.col("lowest").alias("root")).distinct()
 
 

@@ -37,7 +37,7 @@ from farelane.llm.arrays import (
 from farelane.llm.blocks import Block, Census, Corpus, bucket_count
 from farelane.llm.components import connected_components
 from farelane.llm.runtime import BATCH_BYTES, store, store_and_count
-from farelane.operators.joins import broadcast_if_few
+from farelane.operators.joins import broadcast_if_few, join_skewed
 
 # A low guess, which only sizes the buckets in which columns are counted.
 _BYTES_PER_SHINGLE = 5
@@ -130,15 +130,17 @@ def _classes(corpus: Corpus, join: _Join) -> DataFrame:
     placed = _multiply_families(matrix, sets, count, join)
     roots, merged = connected_components(_multiply_across_tiles(matrix, placed, count, join))
 
-    rooted = placed.join(broadcast_if_few(roots.toDF("label", "root"), merged), "label", "left")
-    rooted = rooted.select("digest", "first", "copies", F.coalesce("root", "label").alias("root"))
+    rooted = store(
+        join_skewed(placed, roots.toDF("label", "root"), "label", merged, "left").select(
+            "digest", "first", "copies", F.coalesce("root", "label").alias("root")
+        )
+    )
     classes = rooted.groupBy("root").agg(
         F.min("first").alias("head"), F.sum("copies").alias("rows")
     )
-    members = rooted.join(broadcast_if_few(classes, count, width=2), "root")
-    members = broadcast_if_few(members.select("digest", "head", "rows"), count, width=2)
+    members = join_skewed(rooted, classes, "root", count, width=2).select("digest", "head", "rows")
     alone = F.col("head").isNull()
-    return matrix.join(members, _spread_nulls(matrix) == members["digest"], "left").select(
+    return join_skewed(matrix, members, "digest", count, "left", width=2).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.when(alone, F.col("doc_id")).otherwise(F.col("head.doc_id")).alias("component_id"),
@@ -148,11 +150,6 @@ def _classes(corpus: Corpus, join: _Join) -> DataFrame:
     )
 
 
-def _spread_nulls(matrix: DataFrame) -> Column:
-    """The digest, or for the many rows without one, a key of their own that matches no digest."""
-    return F.coalesce(matrix["digest"], F.unhex(F.hex(matrix["row"])))
-
-
 def _incidence_matrix(corpus: Corpus, join: _Join) -> DataFrame:
     """A stored row for each document, with its `shared` columns from the rarest to the commonest.
 
@@ -221,11 +218,8 @@ def _multiply_families(matrix: DataFrame, sets: DataFrame, count: int, join: _Jo
     # The row whose rarest shingle is commonest has the fewest edits of its own.
     pivot = F.max_by("row", F.struct("rarest", "row")).alias("pivot")
     families = sets.groupBy("family").agg(join.parts(), pivot, F.count("*").alias("members"))
-    tiled = store(
-        sets.join(broadcast_if_few(families, count), "family").withColumn(
-            "tile", F.xxhash64("family", _part())
-        )
-    )
+    tile = F.xxhash64("family", _part())
+    tiled = store(join_skewed(sets, families, "family", count).withColumn("tile", tile))
     related = tiled.where("members > 1")
     residents = related.where("row != pivot").select("tile", "row", F.lit(_RESIDENT).alias("role"))
     pivots = (
@@ -245,12 +239,13 @@ def _multiply_across_tiles(
     """Edges between labels, which connect whatever links between different tiles connect."""
     places = placed.select("row", "tile", "label")
     visits, visit_count = store_and_count(_visits(_prefix_entries(matrix, places, count, join)))
-    hosts = broadcast_if_few(visits.groupBy("tile").agg(join.parts()), visit_count)
-    visitors = visits.join(hosts, "tile").withColumns({"part": _part(), "role": F.lit(_VISITOR)})
-    residents = places.join(hosts, "tile").withColumn("part", _every_part())
+    hosts = visits.groupBy("tile").agg(join.parts())
+    visitors = join_skewed(visits.drop("shared"), hosts, "tile", visit_count)
     seats, seat_count = store_and_count(
-        residents.withColumn("role", F.lit(_RESIDENT))
-        .unionByName(visitors.drop("shared"))
+        places.join(broadcast_if_few(hosts, visit_count), "tile")
+        .withColumn("part", _every_part())
+        .withColumn("role", F.lit(_RESIDENT))
+        .unionByName(visitors.withColumns({"part": _part(), "role": F.lit(_VISITOR)}))
         .select(F.xxhash64("tile", "part").alias("tile"), "row", "role", "label")
     )
     return _multiply(matrix, seats, seat_count, join, diagonal=False)
@@ -283,7 +278,7 @@ def _visits(entries: DataFrame) -> DataFrame:
         .where("n > 1")
         .drop("n")
     )
-    entries = entries.join(broadcast_if_few(contested, count), "column")
+    entries = join_skewed(entries, contested, "column", count)
     is_major = F.col("label") == F.col("major")
     hosts = entries.groupBy("column", F.col("tile").alias("host")).agg(
         F.min("size").alias("host_size"),

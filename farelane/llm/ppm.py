@@ -156,7 +156,7 @@ class _Level:
         return _look_up(self.edges, self.counts, grams & self._mask)
 
     def sum_by_context(self, values: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For each n-gram's context of this length, the sum of its edges' `values` and their number."""
+        """The sum of `values` over the edges of each n-gram's context, and their number."""
         starts, kinds = runs(self.edges >> 8)
         contexts, wanted = self.edges[starts] >> 8, (grams & self._mask) >> 8
         sums = np.add.reduceat(values, starts)

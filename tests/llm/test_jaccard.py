@@ -38,6 +38,14 @@ def test_classes_match_brute_force(spark, monkeypatch, rows, width, threshold, t
     assert_same_rows(found.drop("is_first"), expected)
 
 
+def test_classes_are_the_same_if_nothing_may_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("farelane.operators.joins.BROADCAST_LIMIT_ROWS", 0)
+    monkeypatch.setattr("farelane.operators.joins._HOT_KEYS", 2)
+    rows = [(1, None), *near_copies()[:90]]
+    found = similarity_classes(frame(spark, rows), tile_rows=8).drop("is_first")
+    assert_same_rows(found, brute_force.jaccard_classes(rows, 5, Fraction("0.8")))
+
+
 def test_one_row_of_each_class_stays_and_the_threshold_itself_links(spark):
     rows = [
         (3, "a b c d E", "four of five in common with 4"),
