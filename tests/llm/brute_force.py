@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from fractions import Fraction
 from itertools import combinations, groupby
 
+from tokenizers import Tokenizer
+
+from farelane.llm.queries import tokenizer_path
 from tests.llm.corpora import Rows
 
 
@@ -132,3 +135,9 @@ def unigram_scores(training: list[str | None], texts: list[str | None]) -> list[
         (len(own), sum(map(bool, own)), trained, sum(math.log10((n + 1) / whole) for n in own))
         for own in seen
     ]
+
+
+def library_ids(name: str, texts: list[str]) -> list[list[int]]:
+    tokenizer = Tokenizer.from_file(str(tokenizer_path(name)))
+    tokenizer.encode_special_tokens = True
+    return [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]

@@ -8,13 +8,13 @@ import pyarrow as pa
 import pytest
 import tiktoken
 import zstandard
-from tokenizers import Tokenizer
 
 from farelane.llm import bpe
 from farelane.llm.queries import RANKS_FILE, TOKENIZER_FILE, tokenizer_path
 from farelane.llm.token_store import read_token_store, write_token_store
 from farelane.llm.tokenizer import Encoder
 from tests.compare import assert_same_rows
+from tests.llm.brute_force import library_ids
 from tests.llm.corpora import frame, odd_rows, patchwork
 
 
@@ -32,12 +32,6 @@ def library_encoding(vocabulary: bpe.Vocabulary) -> tiktoken.Encoding:
     )
 
 
-def library_ids(name: str, texts: list[str]) -> list[list[int]]:
-    tokenizer = Tokenizer.from_file(str(tokenizer_path(name)))
-    tokenizer.encode_special_tokens = True
-    return [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-
-
 def test_bpe_gives_the_library_ids_and_decodes_to_the_text(spark):
     vocabulary = bpe.Vocabulary.from_file(tokenizer_path(RANKS_FILE))
     rows = odd_rows() + list(enumerate(noise(1, 3000)))
