@@ -6,8 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+# A run of anything but ASCII white space, which is all that Java means by `\s`.
+WORD = r"\S+"
 
 # Stands in for a null `doc_id` wherever ids are compared.
 LAST_ID = 2**63 - 1
@@ -33,16 +33,30 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def window_starts(items: Column, width: int) -> Column:
-    """The positions, from 1, at which `width` consecutive `items` start."""
-    last = F.size(items) - (width - 1)
-    return F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+def sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """`combine` over every `width` consecutive `values`, in order.
+
+    Windows double in each pass. The last pass combines two that overlap.
+    """
+
+    def with_shifted(step: int) -> Callable[[Column], Column]:
+        def combined(windows: Column) -> Column:
+            count = F.greatest(F.size(windows) - step, F.lit(0))
+            left, right = F.slice(windows, 1, count), F.slice(windows, 1 + step, count)
+            return F.zip_with(left, right, lambda a, b: combine(a, b))
+
+        return combined
+
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = let(values, with_shifted(step)), covered + step
+    return values
 
 
 def gram_hashes(items: Column, width: int) -> Column:
     """A 64-bit hash of every `width` consecutive `items`, in order."""
-    starts = window_starts(items, width)
-    return F.transform(starts, lambda at: F.xxhash64(F.slice(items, at, width)))
+    return sliding(F.transform(items, lambda item: F.xxhash64(item)), width, F.xxhash64)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.llm import columns
-from farelane.llm.columns import gram_hashes, let, unused_name, window_starts
+from farelane.llm.columns import gram_hashes, let, sliding, unused_name
 from farelane.llm.runtime import store, store_and_count, store_and_measure
 from farelane.operators.frames import union_all
 from farelane.operators.joins import broadcast_if_few
 
 # Runs of ASCII letters, ASCII digits and any characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = r"[\p{Alnum}\P{ASCII}]+"
 
 
 def find_contamination(
@@ -79,12 +79,7 @@ class _Scheme:
     def fingerprints(self, words: Column) -> Column:
         """The distinct least hashes of all windows of `least` words."""
         width = self.least - self.gram + 1
-
-        def minima(hashes: Column) -> Column:
-            starts = window_starts(hashes, width)
-            return F.transform(starts, lambda at: F.array_min(F.slice(hashes, at, width)))
-
-        return F.array_distinct(let(gram_hashes(words, self.gram), minima))
+        return F.array_distinct(sliding(gram_hashes(words, self.gram), width, F.least))
 
 
 def _schemes(spans: list[int], window: int, gram: int) -> list[_Scheme]:
