@@ -169,6 +169,8 @@ def _bounded(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa
 
 
 def _unpack_block(number: pa.Scalar, content: pa.Scalar) -> Block:
+    # What Arrow has kept from the block before is of no use to numpy, which allocates on its own.
+    pa.default_memory_pool().release_unused()
     options = pa.ipc.IpcReadOptions(use_threads=False)
     stream = pa.ipc.open_stream(content.as_buffer(), options=options)
     return Block(number.as_py(), stream.read_all())

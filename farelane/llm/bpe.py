@@ -51,14 +51,21 @@ def decode(docs: DataFrame, vocabulary: "Vocabulary") -> DataFrame:
 
     A null list and a null id give no bytes. An id that is not in the vocabulary is an error.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary.tokens)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    added = "decoded binary"
+    return with_computed(docs, F.col("token_ids"), lambda ids: (shared.value.decode(ids),), added)
 
-    def spell(lists: pa.ListArray) -> tuple:
-        spelled = Texts.of(shared.value.take(lists.flatten()))
-        bounds = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        return (binary_array(spelled.data, spelled.offsets[bounds]),)
 
-    return with_computed(docs, F.col("token_ids"), spell, "decoded binary")
+def round_trip(docs: DataFrame, vocabulary: "Vocabulary") -> DataFrame:
+    """`encode` and then `decode`, with one Python worker per task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> tuple:
+        ids = shared.value.encode(texts)
+        return ids, shared.value.decode(ids)
+
+    added = "token_ids array<int>, decoded binary"
+    return with_computed(docs, columns.text(), there_and_back, added)
 
 
 class Vocabulary:
@@ -93,6 +100,12 @@ class Vocabulary:
         encoded = self._encode_pieces(distinct.dictionary).take(distinct.indices)
         return list_array(encoded.values, encoded.offsets.to_numpy()[offsets_of(counts)])
 
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids."""
+        spelled = Texts.of(self.tokens.take(lists.flatten()))
+        bounds = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        return binary_array(spelled.data, spelled.offsets[bounds])
+
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All matches of the pattern, and how many each text has."""
         chunks, counts = [pa.array([], pa.string())], []

@@ -63,9 +63,8 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
 def encoded_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """`token_ids` of each document, with digests of the ids and of what they decode to."""
     vocabulary = bpe.Vocabulary.from_file(tokenizer_path(RANKS_FILE, tokenizer_dir))
-    encoded = bpe.encode(docs.select("doc_id", "text"), vocabulary)
     decimal_ids = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(docs.select("doc_id", "text"), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(decimal_ids, 256).alias("ids_sha256"),

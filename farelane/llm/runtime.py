@@ -20,7 +20,12 @@ from farelane.sources import scratch
 BATCH_BYTES = 4 * 1024 * 1024
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# In force while an intermediate table is written. Its shuffles are of no use once it is whole.
+_SCRATCH_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -35,19 +40,20 @@ def prepare_workers(spark: SparkSession) -> None:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of a write when it ends, instead of at some later time."""
-    before = spark.conf.get(_CLEANUP_SETTING)
-    spark.conf.set(_CLEANUP_SETTING, True)
+def _saving_disk(spark: SparkSession) -> Iterator[None]:
+    before = {setting: spark.conf.get(setting) for setting in _SCRATCH_SETTINGS}
+    for setting, value in _SCRATCH_SETTINGS.items():
+        spark.conf.set(setting, value)
     try:
         yield
     finally:
-        spark.conf.set(_CLEANUP_SETTING, before)
+        for setting, value in before.items():
+            spark.conf.set(setting, value)
 
 
 def store_and_measure(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
     """Cut lineage with a table in the shared folder, and aggregate it while it is written."""
-    with releasing_shuffles(rows.sparkSession):
+    with _saving_disk(rows.sparkSession):
         return scratch.materialize_and_measure(rows, **metrics)
 
 
@@ -59,7 +65,7 @@ def store_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
 
 def store(rows: DataFrame) -> DataFrame:
     """Cut lineage with a table in the shared folder."""
-    with releasing_shuffles(rows.sparkSession):
+    with _saving_disk(rows.sparkSession):
         return scratch.materialize(rows)
 
 
@@ -75,6 +81,7 @@ def with_computed(
         for batch in batches:
             for start, stop in even_slices(_sizes(batch), BATCH_BYTES):
                 yield pa.StructArray.from_arrays(compute(batch[start:stop]), schema.names)
+                pa.default_memory_pool().release_unused()
 
     return with_fields(rows, computed(source))
 
