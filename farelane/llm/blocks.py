@@ -196,6 +196,12 @@ def unpack(parcels: pa.Table, field: str, dtype: np.dtype | type) -> np.ndarray:
     return Texts.of(parcels[field]).data.view(dtype)
 
 
+def recoded(parcels: pa.Table, field: str, code: Callable[[bytes], bytes]) -> pa.Table:
+    """`parcels` with one array of each passed through a compressor or a decompressor."""
+    coded = pa.array([code(content) for content in parcels[field].to_pylist()], pa.binary())
+    return parcels.set_column(parcels.column_names.index(field), field, coded)
+
+
 def senders(parcels: pa.Table, field: str, dtype: np.dtype | type) -> np.ndarray:
     """Who sent each entry of `unpack(parcels, field, dtype)`."""
     entries = pc.binary_length(parcels[field]).to_numpy() // np.dtype(dtype).itemsize

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
@@ -42,6 +43,7 @@ from farelane.llm.blocks import (
     bucket_of,
     pack,
     parcel_schema,
+    recoded,
     reply,
     unpack,
 )
@@ -206,7 +208,7 @@ class _Sharding:
         """Each distinct phrase in its context, with the block's first id that has it."""
         phrases, starts, _, to = self._grouped(block, inbox)
         distinct = phrases.take(starts)
-        return pack(
+        parcels = pack(
             to,
             block.number,
             context=self.parser.contexts(block.texts, distinct),
@@ -214,10 +216,13 @@ class _Sharding:
             most=distinct.most.astype(np.uint8),
             doc_id=np.minimum.reduceat(block.ids[phrases.rows], starts),
         )
+        # Text shrinks far more this way than with the shuffle's default codec.
+        return recoded(parcels, "context", zstandard.ZstdCompressor().compress)
 
     def judge(self, parcels: pa.Table) -> pa.Table:
         """Answer a shard's phrases with a bit per lead: whether a smaller id has that string."""
         ids = unpack(parcels, "doc_id", np.int64)
+        parcels = recoded(parcels, "context", zstandard.ZstdDecompressor().decompress)
         phrase, lead, ranks = self.parser.suffix_ranks(
             unpack(parcels, "context", np.uint8).reshape(len(ids), -1),
             unpack(parcels, "least", np.uint8).astype(np.int64),
