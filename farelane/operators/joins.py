@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.sources.scratch import materialize
+from farelane.session import shuffle_partitions
+from farelane.sources.scratch import materialize, materialize_and_count
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 BROADCAST_LIMIT_ROWS = 1_000_000
@@ -57,6 +58,35 @@ def join_skewed(
     return in_place.unionByName(rows.join(hot, is_hot, "anti").join(lookup.hint("merge"), key, how))
 
 
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, key: str, count: int, width: int = 1
+) -> DataFrame:
+    """An inner join of `rows` to `count` rows, where both sides may repeat one `key` very often."""
+    if is_few(count, width):
+        return rows.join(F.broadcast(lookup), key)
+    rows, lookup = salted(rows, lookup, key)
+    return rows.join(lookup.hint("merge"), [key, "_salt"]).drop("_salt")
+
+
+def salted(rows: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with a `_salt` that cuts each key into one partition's share of `rows`.
+
+    Entries of `lookup` are copied to every part of their key. Fewer keys are cut than there are
+    shuffle partitions, which bounds the broadcast. A row's salt comes from its place in a stored
+    file, so equal rows are spread too, and a task that is run again spreads them the same way.
+    """
+    rows, total = materialize_and_count(rows)
+    share = total // shuffle_partitions(rows.sparkSession) + 1
+    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / share).alias("_parts"))
+    hot = F.broadcast(materialize(sizes.where("_parts > 1")))
+    parts = F.coalesce("_parts", F.lit(1))
+    placed = rows.withColumn("_salt", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    spread = placed.join(hot, key, "left").withColumn("_salt", F.pmod("_salt", parts))
+    every_salt = F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
+    copied = lookup.join(hot, key, "left").withColumn("_salt", every_salt)
+    return spread.drop("_parts"), copied.drop("_parts")
+
+
 def look_up(
     rows: DataFrame,
     lookup: DataFrame,

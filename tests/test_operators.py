@@ -15,7 +15,7 @@ from farelane.operators.clipping import sigma_clip
 from farelane.operators.dedupe import keep_lowest
 from farelane.operators.frames import small_frame, upsert
 from farelane.operators.intervals import daily_peak_overlap, silences
-from farelane.operators.joins import as_of_join, join_skewed, look_up
+from farelane.operators.joins import as_of_join, join_salted, join_skewed, look_up, salted
 from farelane.operators.ledger import Ledger
 from farelane.operators.quantiles import exact_quantiles, locate_ranks
 from farelane.operators.ranges import blocks_holding, blocks_tiling
@@ -171,6 +171,17 @@ def test_splitting_off_hot_keys_changes_no_row(spark, monkeypatch, how):
     assert_same_frame(join_skewed(rows, lookup, "k", 10**9, how), rows.join(lookup, "k", how))
 
 
+def test_salting_spreads_equal_rows_and_loses_no_pair(spark):
+    keys = [0] * 1000 + [None] * 5 + list(range(1000))
+    rows = small_frame(spark, [(key,) for key in keys], "k int")
+    lookup = small_frame(spark, [(0, "a"), (0, "a"), (7, "b"), (None, "c")], "k int, v string")
+    assert_same_frame(join_salted(rows, lookup, "k", 10**9), rows.join(lookup, "k"))
+    assert join_salted(rows.limit(0), lookup, "k", 10**9).isEmpty()
+    spread, copied = salted(rows, lookup, "k")
+    assert spread.groupBy("k", "_salt").count().agg(F.max("count")).first()[0] < len(keys) / 5
+    assert copied.where("k = 7").count() == 1
+
+
 def test_sigma_clip_equals_a_plain_loop(spark):
     rng = random.Random(3)
     groups = {
