@@ -29,6 +29,7 @@ from farelane.quality.monitors import run_monitors
 from farelane.quality.suite import check_warehouse
 from farelane.session import build_session, size_shuffles
 from farelane.sources.files import Files
+from farelane.sources.scratch import scratch_scope
 from farelane.sources.tables import read_parquet
 from farelane.streaming.alerts import LateTrips, VolumeAlerts
 from farelane.streaming.deliveries import LiveWarehouse, read_arrivals
@@ -54,11 +55,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     spark = spark or build_session(options.master)
     inputs = (path for name, path in vars(options).items() if name in _TRIP_INPUTS)
     size_shuffles(spark, max(map(Files(spark).size, inputs)))
-    outcome = options.run(spark, options)
-    if options.output:
-        outcome.report.write.parquet(options.output)
-    else:
-        outcome.report.show(options.show, truncate=False)
+    with scratch_scope(spark):
+        outcome = options.run(spark, options)
+        if options.output:
+            outcome.report.write.parquet(options.output)
+        else:
+            outcome.report.show(options.show, truncate=False)
     return 0 if outcome.passed else 1
 
 

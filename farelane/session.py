@@ -4,8 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results never depend on these; they only affect speed.
+# Results never depend on these; they only affect speed and disk space.
 TUNING = {
+    # Let Spark remove a checkpoint once no frame refers to it, or a stream would pile them up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Loops and streams repeat the same stages, which the default of 100 would compile anew.

@@ -16,17 +16,17 @@ class Files:
 
     def exists(self, path: str) -> bool:
         """Whether a file or folder of that name exists."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.exists(location)
 
     def qualified(self, path: str) -> str:
         """`path` with the scheme and the working folder that Spark would assume for it."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.makeQualified(location).toString()
 
     def names(self, folder: str) -> list[str]:
         """Sorted names in `folder`, without those that Spark hides; none if it is absent."""
-        system, location = self._locate(folder)
+        system, location = self.locate(folder)
         if not system.exists(location):
             return []
         names = (status.getPath().getName() for status in system.listStatus(location))
@@ -34,17 +34,17 @@ class Files:
 
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files under a folder; zero if it is absent."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.getContentSummary(location).getLength() if system.exists(location) else 0
 
     def make_folder(self, folder: str) -> None:
         """Create `folder` and its parents unless they exist."""
-        system, location = self._locate(folder)
+        system, location = self.locate(folder)
         system.mkdirs(location)
 
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a new name, which must be free."""
-        system, location = self._locate(target)
+        system, location = self.locate(target)
         if system.exists(location):
             raise FileExistsError(target)
         system.mkdirs(location.getParent())
@@ -53,7 +53,7 @@ class Files:
 
     def read_text(self, path: str) -> str:
         """The whole content of a small UTF-8 file."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         stream = system.open(location)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -63,7 +63,7 @@ class Files:
     def create_text(self, path: str, text: str) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
         draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
-        system, location = self._locate(draft)
+        system, location = self.locate(draft)
         stream = system.create(location, False)
         try:
             stream.write(text.encode())
@@ -71,6 +71,7 @@ class Files:
             stream.close()
         self.rename(draft, path)
 
-    def _locate(self, path: str):
+    def locate(self, path: str):
+        """Hadoop's file system for `path`, and `path` as that system takes it."""
         location = self._path_class(path)
         return location.getFileSystem(self._conf), location

@@ -2,14 +2,21 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.session import is_local
+from farelane.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that this thread has named in its innermost `scratch_scope`.
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines of the cluster can reach.
@@ -30,7 +37,26 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses, grouped by Spark application."""
     application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/farelane-{application}/{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/farelane-{application}/{label}-{uuid.uuid4().hex}"
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in the block when it ends, however it does.
+
+    Nothing else is removed, not even from the same shared folder. A frame that reads those folders
+    must be written out before the block ends.
+    """
+    files, made = Files(spark), []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for system, location in map(files.locate, made):
+            system.delete(location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from farelane.ingest.conform import as_raw_trips
 from farelane.ingest.deliveries import DeliveryFolder
 from farelane.schemas import RAW_TRIPS, TRIP_RECORD
+from farelane.sources.scratch import scratch_scope
 from farelane.sources.tables import Table
 from farelane.warehouse import Warehouse
 
@@ -88,7 +89,10 @@ class StreamJob(ABC):
 
 
 class BatchwiseJob(StreamJob):
-    """A job that updates its tables with ordinary Spark jobs after each batch."""
+    """A job that updates its tables with ordinary Spark jobs after each batch.
+
+    A batch's scratch folders go when it ends, so whatever later batches need belongs in a table.
+    """
 
     def prepare(self, records: DataFrame) -> DataFrame:
         """Narrow the stream down. Filters applied later, to a batch, no longer reach the scan."""
@@ -99,7 +103,11 @@ class BatchwiseJob(StreamJob):
         """Take in one batch. After a stop Spark offers the last one again, to no further effect."""
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        return self.prepare(records).writeStream.foreachBatch(self.process)
+        def process_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.warehouse.spark):
+                self.process(batch, batch_id)
+
+        return self.prepare(records).writeStream.foreachBatch(process_and_tidy)
 
 
 def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:

@@ -1,5 +1,6 @@
 """Tables, journals and the shared scratch folder."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -9,7 +10,12 @@ from pyspark.sql import functions as F
 from farelane.ingest.deliveries import SPARK_ERRORS
 from farelane.operators.frames import small_frame
 from farelane.sources.files import Files
-from farelane.sources.scratch import materialize_and_measure, shared_folder
+from farelane.sources.scratch import (
+    materialize,
+    materialize_and_measure,
+    scratch_scope,
+    shared_folder,
+)
 from farelane.sources.tables import MissingTable
 from tests.compare import assert_same_frame, assert_same_rows
 
@@ -76,6 +82,20 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert all(Path(shared_folder(spark)).name in file for file in rows.inputFiles())
 
 
+def test_a_scope_removes_only_the_scratch_data_that_was_made_in_it(spark):
+    def stored_file():
+        return materialize(spark.range(1)).inputFiles()[0]
+
+    exists, before = Files(spark).exists, stored_file()
+    with scratch_scope(spark), ThreadPoolExecutor() as threads:
+        outer, elsewhere = stored_file(), threads.submit(stored_file).result()
+        with pytest.raises(RuntimeError, match="a job fails"), scratch_scope(spark):
+            inner = stored_file()
+            raise RuntimeError("a job fails")
+        assert exists(outer) and not exists(inner)
+    assert exists(before) and exists(elsewhere) and not exists(outer)
+
+
 def session_on(master, settings):
     context = Mock(master=master, getCheckpointDir=Mock(return_value=None))
     return Mock(conf=settings, sparkContext=context)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from farelane.dataset import Dataset
 from farelane.ingest.deliveries import SPARK_ERRORS
 from farelane.plans.publish import publish
+from farelane.sources.scratch import shared_folder
 from farelane.streaming.alerts import LateTrips, VolumeAlerts
 from farelane.streaming.history import History
 from farelane.streaming.job import read_records
@@ -107,6 +108,13 @@ def test_routing_gives_the_first_broken_rule_as_the_reason(feed, warehouse):
     assert_same_rows(job.result(), [("2023-01", "bad_total", 1, 1.0)])
 
 
+def test_a_batch_leaves_no_scratch_tables(spark, feed, warehouse, data):
+    job, shared = LiveFacts(warehouse, data.zones), Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("rows-*"))
+    feed.deliver_records(record()).run(job)
+    assert set(shared.rglob("rows-*")) == before and not job.result().isEmpty()
+
+
 def test_live_facts_equal_the_batch_facts(feed, warehouse, data):
     assert_same_frame(stream_in_parts(feed, LiveFacts(warehouse, data.zones), data), data.facts())
 
