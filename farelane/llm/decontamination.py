@@ -5,10 +5,13 @@ A shared span of `w + k - 1` words holds `w` whole k-grams, so both sides keep t
 and no such span is missed. The fingerprints are joined, and each hit is extended word by word in
 both directions, which makes the result exact whatever the hashes do.
 
-Everything is a DataFrame expression. Only the documents that have a hit are extended.
+Everything is a DataFrame expression. A document's fingerprints meet a Bloom filter of the
+benchmark's in the task that reads it. Those that pass take along the few words around them, so no
+text is read again or shuffled to extend a hit.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +20,19 @@ from farelane.llm import columns
 from farelane.llm.columns import gram_hashes, let, sliding, unused_name
 from farelane.llm.runtime import store, store_and_count, store_and_measure
 from farelane.operators.frames import union_all
-from farelane.operators.joins import broadcast_if_few
+from farelane.operators.joins import broadcast_if_few, join_salted
 
 # Runs of ASCII letters, ASCII digits and any characters beyond ASCII.
 WORD = r"[\p{Alnum}\P{ASCII}]+"
 
+# A text has under 2**31 bytes, so the position of any of its words fits into these bits.
+_POSITION_MASK = 2**30 - 1
+
+# The Bloom filter has at most so many rows of 64 bits, whatever the size of the benchmark. With ten
+# million fingerprints in it, about one in twenty others passes and is dropped by the join instead.
+_FILTER_CELLS = 2**20
+_FILTER_HASHES = 3
+
 
 def find_contamination(
     docs: DataFrame,
@@ -41,31 +52,64 @@ def find_contamination(
     `contaminated`, which is true from `max_hit_percent` of the words on. A null or empty text has
     no words and is clean. Null ids, repeated rows, empty tables, other columns: see the package.
     """
-    if not 1 <= gram <= window:
-        raise ValueError("gram must be between 1 and window")
-    items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0)
-    items = store(items.withColumn("span", F.least(F.size("words"), F.lit(window))))
-    spans = [row.span for row in items.select("span").distinct().collect()]
-    schemes = _schemes(spans or [window], window, gram)
-
-    anchors, anchor_count = store_and_count(_anchors(items, schemes, window))
-    hits = _hits(docs, schemes, broadcast_if_few(anchors.select("fingerprint"), anchor_count))
-    contexts = broadcast_if_few(anchors, anchor_count, width=16)
-    matches = _extend(docs, hits, schemes, contexts, window)
     found, size = store_and_measure(
-        matches.groupBy("key").agg(
-            _merged(F.collect_set("span")).alias("hit_words"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        ),
+        _findings(docs, benchmark, window, gram, max_hit_percent),
         entries=F.sum(1 + F.size("hit_words") + F.size("item_ids")),
     )
-    return _annotate(docs, found, size["entries"] or 0, max_hit_percent)
+    key, name = unused_name(docs, "key"), unused_name(docs, "found")
+    packed = broadcast_if_few(found.select(F.struct("*").alias(name)), size["entries"] or 0)
+    clean = {"n_hit": 0, "hit_words": [], "item_ids": [], "contaminated": False}
+    added = {
+        field: F.coalesce(F.col(name)[field], F.lit(value).cast(found.schema[field].dataType))
+        for field, value in clean.items()
+    }
+    # All that needs the text comes before the join, which then carries it only if it is asked for.
+    n_words = F.regexp_count(columns.text(), F.lit(WORD)).cast("long")
+    counted = docs.withColumns({key: _key(), "n_words": n_words})
+    joined = counted.join(packed, F.col(key) == F.col(name)["key"], "left")
+    return joined.withColumns(added).drop(key, name)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 13,
+    gram: int = 7,
+    max_hit_percent: int = 5,
+) -> DataFrame:
     """The rows of `docs`, as they are, that `find_contamination` does not call contaminated."""
-    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    return find_contamination(rows, benchmark, **options).where("NOT contaminated").select("row.*")
+    name = unused_name(docs, "key")
+    found = _findings(docs, benchmark, window, gram, max_hit_percent)
+    keys, count = store_and_count(found.where("contaminated").select(F.col("key").alias(name)))
+    return docs.join(broadcast_if_few(keys, count), _key() == F.col(name), "anti")
+
+
+def _findings(
+    docs: DataFrame, benchmark: DataFrame, window: int, gram: int, max_hit_percent: int
+) -> DataFrame:
+    """What was found in each document that has a hit, by its `key`."""
+    if not 1 <= gram <= window:
+        raise ValueError("gram must be between 1 and window")
+    items = benchmark.select("item_id", _words()).where(F.size("words") > 0)
+    items = store(items.withColumn("needed", F.least(F.size("words"), F.lit(window))))
+    spans = [row.needed for row in items.select("needed").distinct().collect()]
+    schemes = _schemes(spans or [window], window, gram)
+    anchors, count = store_and_count(_anchors(items, schemes))
+
+    texts = docs.select(_key().alias("key"), _words()).withColumn("n_words", F.size("words"))
+    hits = _in_context(_probably_among(_winnowed(texts, schemes), anchors), schemes)
+    matches = _extended(join_salted(hits, anchors, "fingerprint", count, width=16))
+    n_hit = F.aggregate("hit_words", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return (
+        matches.groupBy("key", "n_words")
+        .agg(
+            F.collect_set("span").alias("hit_words"),
+            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        )
+        .withColumn("hit_words", _merged(F.col("hit_words")))
+        .withColumn("n_hit", n_hit)
+        .withColumn("contaminated", 100 * F.col("n_hit") >= max_hit_percent * F.col("n_words"))
+    )
 
 
 @dataclass(frozen=True)
@@ -77,9 +121,24 @@ class _Scheme:
     most: int
 
     def fingerprints(self, words: Column) -> Column:
-        """The distinct least hashes of all windows of `least` words."""
-        width = self.least - self.gram + 1
-        return F.array_distinct(sliding(gram_hashes(words, self.gram), width, F.least))
+        """The `fingerprint` and `position` of the least k-gram in each window of `least` words.
+
+        K-grams are ranked by the upper bits of their hashes and then from left to right, so a
+        window chooses the same one of them wherever it stands.
+        """
+
+        def ranked(hash_: Column, position: Column) -> Column:
+            return hash_.bitwiseAND(~_POSITION_MASK).bitwiseOR(position)
+
+        def chosen(hashes: Column) -> Column:
+            def located(rank: Column) -> Column:
+                at = rank.bitwiseAND(_POSITION_MASK).cast("int")
+                return F.struct(F.get(hashes, at).alias("fingerprint"), at.alias("position"))
+
+            least = sliding(F.transform(hashes, ranked), self.least - self.gram + 1, F.least)
+            return F.transform(F.array_distinct(least), located)
+
+        return let(gram_hashes(words, self.gram), chosen)
 
 
 def _schemes(spans: list[int], window: int, gram: int) -> list[_Scheme]:
@@ -90,7 +149,7 @@ def _schemes(spans: list[int], window: int, gram: int) -> list[_Scheme]:
 
 
 def _words() -> Column:
-    return columns.words(columns.ascii_lower(columns.text()), WORD)
+    return columns.words(columns.ascii_lower(columns.text()), WORD).alias("words")
 
 
 def _key() -> Column:
@@ -99,65 +158,58 @@ def _key() -> Column:
     return F.struct(doc_id.alias("id"), F.xxhash64("text").alias("version"))
 
 
-def _occurrences(words: Column, gram: int, fingerprints: Column, window: int) -> Column:
-    """Every k-gram whose hash is in `fingerprints`, with the words that a window can add.
+def _winnowed(texts: DataFrame, schemes: list[_Scheme]) -> DataFrame:
+    """A row for each fingerprint of `words`, to be passed on to `_in_context`.
 
-    `before` runs backwards from the k-gram, and `after` starts with it.
+    Within generated code these rows share their `words`; anywhere else each would get a copy. Loops
+    over arrays are not generated, so they come first. The outer generator keeps Spark from running
+    them a second time, in a filter on empty arrays.
     """
+    kept = F.concat(*(scheme.fingerprints(F.col("words")) for scheme in schemes))
+    return texts.withColumn("kept", kept).select(*texts.columns, F.inline_outer("kept"))
 
-    def located(hash_: Column, index: Column) -> Column:
-        reach = F.least(index, F.lit(window - gram))
-        occurrence = F.struct(
-            hash_.alias("fingerprint"),
-            index.alias("position"),
-            F.reverse(F.slice(words, index - reach + 1, reach)).alias("before"),
-            F.slice(words, index + 1, window).alias("after"),
-        )
-        return F.when(F.array_contains(fingerprints, hash_), occurrence)
 
-    return F.array_compact(F.transform(gram_hashes(words, gram), located))
+def _in_context(fingerprints: DataFrame, schemes: list[_Scheme]) -> DataFrame:
+    """Replace `words` by those that a window can add to the k-gram.
 
+    `before` runs backwards from the k-gram, and `after` starts with it.
+    """
+    position = F.col("position")
+    reach = F.least(position, F.lit(max(scheme.most - scheme.gram for scheme in schemes)))
+    context = {
+        "before": F.reverse(F.slice("words", position - reach + 1, reach)),
+        "after": F.slice("words", position + 1, max(scheme.most for scheme in schemes)),
+    }
+    return fingerprints.withColumns(context).drop("words")
 
-def _anchors(items: DataFrame, schemes: list[_Scheme], window: int) -> DataFrame:
-    """The benchmark's fingerprints in their contexts."""
 
-    def of_scheme(scheme: _Scheme) -> DataFrame:
-        words = F.col("words")
-        kept = let(
-            scheme.fingerprints(words), lambda own: _occurrences(words, scheme.gram, own, window)
-        )
-        chosen = items.where(F.col("span").between(scheme.least, scheme.most))
-        return chosen.select("item_id", F.col("span").alias("needed"), F.inline(kept))
-
-    anchors = union_all(map(of_scheme, schemes)).drop("position")
-    return anchors.withColumnsRenamed({"before": "item_before", "after": "item_after"}).distinct()
-
-
-def _hits(docs: DataFrame, schemes: list[_Scheme], wanted: DataFrame) -> DataFrame:
-    """Each document's fingerprints that the benchmark has too, if there are any."""
-    winnowed = let(_words(), lambda words: F.concat(*(s.fingerprints(words) for s in schemes)))
-    keyed = docs.select(_key().alias("key"), "text")
-    hits, size = store_and_measure(
-        keyed.select("key", F.explode(winnowed).alias("fingerprint"))
-        .join(wanted, "fingerprint", "semi")
-        .groupBy("key")
-        .agg(F.collect_set("fingerprint").alias("fingerprints")),
-        entries=F.sum(1 + F.size("fingerprints")),
+def _anchors(items: DataFrame, schemes: list[_Scheme]) -> DataFrame:
+    """The benchmark's fingerprints in their contexts."""
+    fingerprints = union_all(
+        _winnowed(items.where(F.col("needed").between(scheme.least, scheme.most)), [scheme])
+        .transform(_in_context, [scheme])
+        .withColumnsRenamed({"before": "item_before", "after": "item_after"})
+        for scheme in schemes
     )
-    return broadcast_if_few(hits, size["entries"] or 0)
+    return fingerprints.drop("position").distinct()
 
 
-def _extend(
-    docs: DataFrame, hits: DataFrame, schemes: list[_Scheme], anchors: DataFrame, window: int
-) -> DataFrame:
-    """Each run of words around a hit that is equal to an item's and long enough."""
+def _probably_among(rows: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The `rows` whose fingerprint an anchor has, and a few others: a blocked Bloom filter."""
 
-    def located(words: Column) -> Column:
-        grams = sorted({scheme.gram for scheme in schemes})
-        return F.concat(*(_occurrences(words, k, F.col("fingerprints"), window) for k in grams))
+    def bit(seed: int) -> Column:
+        place = F.pmod(F.hash("fingerprint", F.lit(seed)), F.lit(64))
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
 
-    suspects = docs.select(_key().alias("key"), "text").join(hits, "key")
-    paired = suspects.select("key", F.inline(let(_words(), located))).join(anchors, "fingerprint")
+    cell = F.pmod("fingerprint", F.lit(_FILTER_CELLS))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), map(bit, range(_FILTER_HASHES)))
+    cells = anchors.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
+    passes = (F.col("cell") == cell) & (F.col("bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(cells), passes, "semi")
+
+
+def _extended(paired: DataFrame) -> DataFrame:
+    """The hits whose `span` of words that equal the item's is long enough."""
     start = F.col("position") - _common_prefix("before", "item_before")
     end = F.col("position") + _common_prefix("after", "item_after")
     spans = paired.withColumn("span", F.struct(start.alias("start"), end.alias("end")))
@@ -170,32 +222,15 @@ def _common_prefix(left: str, right: str) -> Column:
 
 
 def _merged(spans: Column) -> Column:
-    """The maximal runs that `spans` cover."""
-
-    def add(runs: Column, span: Column) -> Column:
-        last = F.try_element_at(runs, F.lit(-1))
-        longer = last.withField("end", F.greatest(last["end"], span["end"]))
-        extended = F.array_append(F.slice(runs, 1, F.size(runs) - 1), longer)
-        return F.when(span["start"] <= last["end"], extended).otherwise(F.array_append(runs, span))
+    """The maximal runs that `spans` cover.
 
-    nothing = F.array().cast("array<struct<start: long, end: long>>")
-    return F.aggregate(F.sort_array(spans), nothing, add)
+    With starts and ends sorted apart, a gap lies wherever a start is beyond the end before it.
+    """
 
+    def runs(starts: Column, ends: Column) -> Column:
+        first = F.filter(starts, lambda at, i: (i == 0) | (at > F.get(ends, i - 1)))
+        last = F.filter(ends, lambda at, i: (i == F.size(ends) - 1) | (at < F.get(starts, i + 1)))
+        return F.zip_with(first, last, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
 
-def _annotate(docs: DataFrame, found: DataFrame, entries: int, max_hit_percent: int) -> DataFrame:
-    name = unused_name(docs, "found")
-    packed = broadcast_if_few(found.select(F.struct("*").alias(name)), entries)
-    hit_words, item_ids = (
-        F.coalesce(F.col(name)[field], F.array().cast(found.schema[field].dataType))
-        for field in ("hit_words", "item_ids")
-    )
-    n_words = F.regexp_count(columns.text(), F.lit(WORD)).cast("long")
-    n_hit = F.aggregate(hit_words, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    added = {
-        "n_words": n_words,
-        "n_hit": n_hit,
-        "hit_words": hit_words,
-        "item_ids": item_ids,
-        "contaminated": (n_hit > 0) & (100 * n_hit >= max_hit_percent * n_words),
-    }
-    return docs.join(packed, _key() == F.col(name)["key"], "left").withColumns(added).drop(name)
+    all_starts, all_ends = F.sort_array(spans["start"]), F.sort_array(spans["end"])
+    return let(all_starts, lambda starts: let(all_ends, lambda ends: runs(starts, ends)))

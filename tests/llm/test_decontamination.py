@@ -1,9 +1,12 @@
 """Winnowing finds exactly what comparing every window finds."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from farelane.llm.decontamination import drop_contaminated, find_contamination
+from farelane.llm.runtime import store
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpora import frame, odd_rows, patchwork, prose
@@ -49,3 +52,28 @@ def test_one_word_in_twenty_contaminates_and_twelve_shared_words_do_not(spark):
 def test_nothing_is_contaminated_by_an_empty_benchmark(spark):
     rows = [(1, "some words"), (2, None)]
     assert_same_rows(drop_contaminated(frame(spark, rows), frame(spark, [], "item_id")), rows)
+
+
+def test_a_full_bloom_filter_changes_nothing(spark, monkeypatch):
+    monkeypatch.setattr("farelane.llm.decontamination._FILTER_CELLS", 1)
+    rows, items = patchwork(14, 40, 60), patchwork(14, 12, 60)
+    found = find_contamination(frame(spark, rows), frame(spark, items, "item_id"))
+    assert_same_rows(found.drop("text"), brute_force.contamination(rows, items, 13))
+
+
+def test_a_document_may_hold_a_whole_large_benchmark(spark):
+    items = [(n, " ".join(f"q{n}w{at}" for at in range(15))) for n in range(20_000)]
+    docs = frame(spark, [(1, " next ".join(text for _, text in items))])
+    found = find_contamination(docs, frame(spark, items, "item_id"))
+    sizes = found.select("n_words", "n_hit", F.size("hit_words"), F.size("item_ids"))
+    assert_same_rows(sizes, [(16 * len(items) - 1, 15 * len(items), len(items), len(items))])
+
+
+def test_no_text_is_shuffled_for_findings_too_many_to_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr("farelane.operators.joins.BROADCAST_LIMIT_ROWS", 0)
+    rows = [(1, prose(15, 20)), (None, prose(15, 20)), (None, None), (1, prose(16, 20))]
+    docs, benchmark = store(frame(spark, rows)), frame(spark, rows[:1], "item_id")
+    find_contamination(docs, benchmark).drop("text").explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert shuffled and not any("text#" in names for names in shuffled)
+    assert_same_rows(drop_contaminated(docs, benchmark), rows[2:])
