@@ -11,8 +11,10 @@ that product is computed:
    link, and the rows that meet are not connected yet. Every remaining link is among these.
 
 Tiles emit spanning forests instead of pairs, so a huge group of near copies takes linear work.
+Counting each row's links is optional, since it cannot skip rows that are connected already.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -37,7 +39,7 @@ from farelane.llm.arrays import (
 from farelane.llm.blocks import Block, Census, Corpus, bucket_count
 from farelane.llm.components import connected_components
 from farelane.llm.runtime import BATCH_BYTES, store, store_and_count
-from farelane.operators.joins import broadcast_if_few, join_skewed
+from farelane.operators.joins import broadcast_if_few, join_salted, join_skewed
 
 # A low guess, which only sizes the buckets in which columns are counted.
 _BYTES_PER_SHINGLE = 5
@@ -48,6 +50,8 @@ _COLUMNS_PER_PRODUCT = 2048
 # Who takes part in a tile's product, in the order in which they are preferred as a root.
 _PIVOT, _RESIDENT, _VISITOR = range(3)
 
+_SIZES_ALLOW_A_LINK = "host_size <= largest AND size <= host_largest"
+
 _MATRIX = (
     "row long, doc_id long, size long, digest binary, shared long, family long, rarest long, "
     "columns array<long>"
@@ -60,6 +64,7 @@ def similarity_classes(
     threshold: float = 0.8,
     tile_rows: int = 512,
     block_bytes: int = BATCH_BYTES,
+    count_links: bool = False,
 ) -> DataFrame:
     """Group the documents that links of Jaccard similarity `threshold` or more connect.
 
@@ -70,9 +75,12 @@ def similarity_classes(
     only if all are null), `component_size` (rows) and `is_first`, which is true for exactly one row
     of that id. Rows are compared one by one, whether or not they share an id or are equal. Other
     columns are ignored, and an empty table gives an empty result.
+
+    `count_links` adds `n_links`, the exact number of other rows that a row links to. No pair leaves
+    its tile, but the work grows with the square of the number of different near copies in a class.
     """
     corpus = Corpus.of(docs.select("doc_id", "text"), block_bytes)
-    return _classes(corpus, _Join.of(shingle_words, threshold, tile_rows)).drop("row")
+    return _classes(corpus, _Join.of(shingle_words, threshold, tile_rows), count_links).drop("row")
 
 
 def drop_near_duplicates(
@@ -118,7 +126,7 @@ class _Join:
         return F.ceil(load).alias("parts")
 
 
-def _classes(corpus: Corpus, join: _Join) -> DataFrame:
+def _classes(corpus: Corpus, join: _Join, count_links: bool = False) -> DataFrame:
     matrix = _incidence_matrix(corpus, join)
     precedence = F.struct(F.col("doc_id").isNull().alias("anonymous"), "doc_id", "row")
     sets, count = store_and_count(
@@ -139,6 +147,11 @@ def _classes(corpus: Corpus, join: _Join) -> DataFrame:
         F.min("first").alias("head"), F.sum("copies").alias("rows")
     )
     members = join_skewed(rooted, classes, "root", count, width=2).select("digest", "head", "rows")
+    n_links = []
+    if count_links:
+        links = broadcast_if_few(_link_counts(matrix, placed, count, join), count)
+        members = store(members.join(links, "digest"))
+        n_links = [F.coalesce("n_links", F.lit(0)).alias("n_links")]
     alone = F.col("head").isNull()
     return join_skewed(matrix, members, "digest", count, "left", width=2).select(
         "doc_id",
@@ -146,6 +159,7 @@ def _classes(corpus: Corpus, join: _Join) -> DataFrame:
         F.when(alone, F.col("doc_id")).otherwise(F.col("head.doc_id")).alias("component_id"),
         F.coalesce("rows", F.lit(1)).alias("component_size"),
         (alone | (F.col("head.row") == F.col("row"))).alias("is_first"),
+        *n_links,
         "row",
     )
 
@@ -228,7 +242,7 @@ def _multiply_families(matrix: DataFrame, sets: DataFrame, count: int, join: _Jo
         .select(F.xxhash64("family", "part").alias("tile"), "row", F.lit(_PIVOT).alias("role"))
     )
     seats = residents.unionByName(pivots).withColumn("label", F.col("row"))
-    labels = _multiply(matrix, seats, 2 * count, join, diagonal=True).toDF("row", "label")
+    labels = _multiply(matrix, seats, 2 * count, join, _forest, diagonal=True).toDF("row", "label")
     labelled = tiled.join(broadcast_if_few(store(labels), count), "row", "left")
     return store(labelled.withColumn("label", F.coalesce("label", "row")))
 
@@ -238,17 +252,46 @@ def _multiply_across_tiles(
 ) -> DataFrame:
     """Edges between labels, which connect whatever links between different tiles connect."""
     places = placed.select("row", "tile", "label")
-    visits, visit_count = store_and_count(_visits(_prefix_entries(matrix, places, count, join)))
+    seats, seat_count = _seats(places, _visits(_prefix_entries(matrix, places, count, join)), join)
+    return _multiply(matrix, seats, seat_count, join, _forest, diagonal=False)
+
+
+def _link_counts(matrix: DataFrame, placed: DataFrame, count: int, join: _Join) -> DataFrame:
+    """The `n_links` of a row with each `digest`: its own copies, and all copies of its partners.
+
+    Rows visit only lower tiles, so each pair meets once.
+    """
+    places = placed.select("row", "tile", "label", "copies")
+    entries = _prefix_entries(matrix, places, count, join)
+    hosts, host_count = store_and_count(_hosts(entries))
+    visits = (
+        join_salted(entries, hosts, "column", host_count)
+        .where(f"{_SIZES_ALLOW_A_LINK} AND host < tile")
+        .select(F.col("host").alias("tile"), "row", "label", "copies", "shared")
+        .distinct()
+    )
+    at_home = places.withColumn("role", F.lit(_RESIDENT))
+    within = _multiply(matrix, at_home, count, join, _degrees, diagonal=True)
+    across = _multiply(matrix, *_seats(places, visits, join), join, _degrees, diagonal=False)
+    partners = within.unionByName(across).groupBy("a").sum("b").toDF("row", "partners")
+    n_links = F.col("copies") - 1 + F.coalesce("partners", F.lit(0))
+    counted = placed.join(broadcast_if_few(store(partners), count), "row", "left")
+    return counted.select("digest", n_links.alias("n_links"))
+
+
+def _seats(places: DataFrame, visits: DataFrame, join: _Join) -> tuple[DataFrame, int]:
+    """New tiles, each with a visited tile's residents and a bounded part of its visitors."""
+    visits, visit_count = store_and_count(visits)
     hosts = visits.groupBy("tile").agg(join.parts())
     visitors = join_skewed(visits.drop("shared"), hosts, "tile", visit_count)
-    seats, seat_count = store_and_count(
+    return store_and_count(
         places.join(broadcast_if_few(hosts, visit_count), "tile")
         .withColumn("part", _every_part())
         .withColumn("role", F.lit(_RESIDENT))
         .unionByName(visitors.withColumns({"part": _part(), "role": F.lit(_VISITOR)}))
-        .select(F.xxhash64("tile", "part").alias("tile"), "row", "role", "label")
+        .withColumn("tile", F.xxhash64("tile", "part"))
+        .drop("part", "parts")
     )
-    return _multiply(matrix, seats, seat_count, join, diagonal=False)
 
 
 def _prefix_entries(matrix: DataFrame, places: DataFrame, count: int, join: _Join) -> DataFrame:
@@ -266,6 +309,13 @@ def _prefix_entries(matrix: DataFrame, places: DataFrame, count: int, join: _Joi
     return entries.withColumn("largest", largest).drop("prefix", "skipped")
 
 
+def _hosts(entries: DataFrame, *further: Column) -> DataFrame:
+    """The size bounds, and any `further` aggregates, of each `host` tile's entries in a column."""
+    return entries.groupBy("column", F.col("tile").alias("host")).agg(
+        F.min("size").alias("host_size"), F.max("largest").alias("host_largest"), *further
+    )
+
+
 def _visits(entries: DataFrame) -> DataFrame:
     """Which row must be multiplied with which other `tile`.
 
@@ -280,16 +330,15 @@ def _visits(entries: DataFrame) -> DataFrame:
     )
     entries = join_skewed(entries, contested, "column", count)
     is_major = F.col("label") == F.col("major")
-    hosts = entries.groupBy("column", F.col("tile").alias("host")).agg(
-        F.min("size").alias("host_size"),
-        F.max("largest").alias("host_largest"),
+    hosts = _hosts(
+        entries,
         F.when(F.min("label") == F.max("label"), F.min("label")).alias("sole_label"),
         F.bool_or(is_major).alias("stays_home"),
     )
     return (
         entries.where(~is_major)
         .join(hosts.hint("merge"), "column")
-        .where("host_size <= largest AND size <= host_largest AND NOT sole_label <=> label")
+        .where(f"{_SIZES_ALLOW_A_LINK} AND NOT sole_label <=> label")
         .where("host < tile OR (host > tile AND stays_home)")
         .select(F.col("host").alias("tile"), "row", "label", "shared")
         .distinct()
@@ -305,26 +354,44 @@ def _every_part() -> Column:
 
 
 def _multiply(
-    matrix: DataFrame, seats: DataFrame, count: int, join: _Join, diagonal: bool
+    matrix: DataFrame,
+    seats: DataFrame,
+    count: int,
+    join: _Join,
+    summary: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table],
+    diagonal: bool,
 ) -> DataFrame:
-    """A spanning forest of each tile's links: among its rows if `diagonal`, else with visitors."""
+    """A `summary` of each tile's links: among its rows if `diagonal`, else with its visitors."""
 
     def multiply_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("role", "ascending"), ("label", "ascending")])
-        sizes, labels = tile["size"].to_numpy(), tile["label"].to_numpy()
+        sizes = tile["size"].to_numpy()
         residents = int(np.sum(tile["role"].to_numpy() != _VISITOR))
         first = 0 if diagonal else residents
         overlaps = overlap_counts(tile["columns"].combine_chunks(), first, residents)
         left, right = np.nonzero(join.linked(overlaps, sizes[first:, None], sizes[:residents]))
-        roots = _roots(left + first, right, len(tile))
-        moved = labels != labels[roots]
-        return pa.table({"a": labels[moved], "b": labels[roots[moved]]})
+        return summary(tile, left + first, right)
 
     rows = matrix.where("shared > 0").select("row", "size", "columns")
     seated = rows.join(broadcast_if_few(seats, count), "row")
     return seated.groupBy("tile").applyInArrow(multiply_tile, "a long, b long")
 
 
+def _forest(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
+    """Edges from label `a` to label `b` that connect what the links from `left` to `right` do."""
+    labels, roots = tile["label"].to_numpy(), _roots(left, right, len(tile))
+    moved = labels != labels[roots]
+    return pa.table({"a": labels[moved], "b": labels[roots[moved]]})
+
+
+def _degrees(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
+    """For each row `a` with links from `left` to `right`, the `b` copies at their other ends."""
+    copies, degrees, once = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64), left > right
+    np.add.at(degrees, left[once], copies[right[once]])
+    np.add.at(degrees, right[once], copies[left[once]])
+    return pa.table({"a": tile["row"], "b": degrees}).filter(degrees > 0)
+
+
 def overlap_counts(sets: pa.ListArray, left_from: int, right_until: int) -> np.ndarray:
     """`A[left_from:] @ A[:right_until].T`, for the incidence matrix `A` of `sets`.
 

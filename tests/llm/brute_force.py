@@ -67,9 +67,21 @@ def contamination(rows: Rows, items: Rows, width: int) -> list[tuple]:
     return result
 
 
-def jaccard_classes(rows: Rows, width: int, threshold: Fraction) -> list[tuple]:
+def shingle_sets(rows: Rows, width: int) -> list[set]:
     texts = [words(lower(text)) for _, text in rows]
-    sets = [set(windows(text, min(width, len(text)))) if text else set() for text in texts]
+    return [set(windows(text, min(width, len(text)))) if text else set() for text in texts]
+
+
+def jaccard_links(rows: Rows, width: int, threshold: Fraction) -> list[tuple]:
+    links = Counter()
+    for (i, a), (j, b) in combinations(enumerate(shingle_sets(rows, width)), 2):
+        if (both := len(a & b)) and both >= threshold * (len(a) + len(b) - both):
+            links.update((i, j))
+    return [(doc_id, links[at]) for at, (doc_id, _) in enumerate(rows)]
+
+
+def jaccard_classes(rows: Rows, width: int, threshold: Fraction) -> list[tuple]:
+    sets = shingle_sets(rows, width)
     label = list(range(len(rows)))
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         if label[i] != label[j] and (both := len(a & b)):

@@ -46,6 +46,22 @@ def test_classes_are_the_same_if_nothing_may_be_broadcast(spark, monkeypatch):
     assert_same_rows(found, brute_force.jaccard_classes(rows, 5, Fraction("0.8")))
 
 
+@pytest.mark.parametrize(
+    ("rows", "width", "threshold", "broadcast_rows"),
+    [
+        (odd_rows() + near_copies(), 5, "0.8", 10**6),
+        (patchwork(8, 120, 14), 2, "0.5", 0),
+        ([], 5, "0.8", 10**6),
+    ],
+)
+def test_links_are_counted_once_each(spark, monkeypatch, rows, width, threshold, broadcast_rows):
+    monkeypatch.setattr("farelane.operators.joins.BROADCAST_LIMIT_ROWS", broadcast_rows)
+    docs = frame(spark, rows)
+    found = similarity_classes(docs, width, float(threshold), tile_rows=4, count_links=True)
+    expected = brute_force.jaccard_links(rows, width, Fraction(threshold))
+    assert_same_rows(found.select("doc_id", "n_links"), expected)
+
+
 def test_one_row_of_each_class_stays_and_the_threshold_itself_links(spark):
     rows = [
         (3, "a b c d E", "four of five in common with 4"),
