@@ -161,14 +161,23 @@ def _suspect_values(models: Models, expectations: Sequence[Expectation]) -> Data
         _suspects_of(model, row_counter, models, expectations)
         for model, row_counter in _row_counters(expectations).items()
     )
-    occurrences = F.count("*")
     failures = (
-        F.when(F.col("counter") == counter, expectation.failures(occurrences))
+        F.when(F.col("counter") == counter, expectation.failures(F.col("occurrences")))
         for counter, expectation in enumerate(expectations)
     )
-    return suspects.groupBy("counter", "value").agg(
-        occurrences.alias("occurrences"), F.coalesce(*failures).alias("failures")
-    )
+    return _counted(suspects).withColumn("failures", F.coalesce(*failures))
+
+
+def _counted(suspects: DataFrame) -> DataFrame:
+    """The `occurrences` of each `counter` and `value`.
+
+    Nearly all values are MD5 keys. They are shuffled as their 16 bytes, which are just as exact.
+    """
+    digest = F.when(F.col("value").rlike(r"\A[0-9a-f]{32}\z"), F.unhex("value"))
+    other = F.when(F.col("digest").isNull(), F.col("value")).alias("other")
+    counts = suspects.withColumn("digest", digest).groupBy("counter", "digest", other).count()
+    value = F.coalesce("other", F.lower(F.hex("digest"))).alias("value")
+    return counts.select("counter", value, F.col("count").alias("occurrences"))
 
 
 def _suspects_of(

@@ -58,6 +58,14 @@ def test_the_values_behind_each_failure_are_listed(spark, warehouse):
     )
 
 
+def test_keys_that_only_look_alike_are_not_repeats(spark, warehouse):
+    key = "4a" * 16
+    values = [key, key, key.upper(), f"{key}\n", key[1:], f"0{key[1:]}", "J" * 16, "", ""]
+    models = {"child": small_frame(spark, list(zip(values)), "x string")}
+    verdict = check(models, [Unique("child", "x")], warehouse.test_results)
+    assert_same_rows(verdict.failing_values().select("value", "occurrences"), [(key, 2), ("", 2)])
+
+
 def test_a_model_may_have_only_row_expectations(spark, warehouse):
     models = {"child": small_frame(spark, [(None,)], "x int")}
     verdict = check(models, EXPECTATIONS[:1], warehouse.test_results)
