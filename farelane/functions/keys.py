@@ -37,9 +37,11 @@ def _shortest_scientific(value: Column) -> Column:
     """Scientific notation that is shortest once its trailing zeros are dropped.
 
     Up to fifteen digits always survive a trip through a double, so only three lengths are tried.
+    The smallest doubles are evenly spaced, and their digits survive only down to 1e-323.
     """
-    layout = F.lit("%.16e")
-    for shorter in ("%.15e", "%.14e"):
-        reads_back = F.format_string(shorter, value).try_cast("double") == value
+    safe = F.least(F.greatest(F.log10(F.abs(value)) + 323, F.lit(0)), F.lit(14)).cast("int")
+    layout, *others = (F.format_string("%%.%de", safe + more) for more in (2, 1, 0))
+    for shorter in others:
+        reads_back = F.printf(shorter, value).try_cast("double") == value
         layout = F.when(reads_back, shorter).otherwise(layout)
     return F.printf(layout, value)

@@ -78,6 +78,8 @@ def test_decimal_text_is_the_shortest_that_reads_back(any_session):
     values = [0.0, 3.0, -2.5, 0.001, 0.0005, 1e-4, 1e-5, 1e7, 12500004.5, 1e16, 1.5e16, 2e23, 1e23]
     values += [9999999999999998.0, 1e-300, 1e300, nan, inf, -inf]
     values += [10 ** rng.uniform(-12, 17) for _ in range(3000)]
+    values += [5e-324 * steps for steps in range(-3, 300)]
+    values += [10 ** rng.uniform(-323, -307) for _ in range(1000)]
     cases = [(value, repr(value)) for value in values] + [(None, None)]
     assert_maps(any_session, "x double", decimal_text(F.col("x")), cases)
 
