@@ -109,7 +109,7 @@ def test_routing_gives_the_first_broken_rule_as_the_reason(feed, warehouse):
 
 
 def test_a_batch_leaves_no_scratch_tables(spark, feed, warehouse, data):
-    job, shared = LiveFacts(warehouse, data.zones), Path(shared_folder(spark).removeprefix("file:"))
+    job, shared = LiveFacts(warehouse, data.zones), Path(shared_folder(spark))
     before = set(shared.rglob("rows-*"))
     feed.deliver_records(record()).run(job)
     assert set(shared.rglob("rows-*")) == before and not job.result().isEmpty()
