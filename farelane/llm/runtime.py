@@ -69,6 +69,16 @@ def store(rows: DataFrame) -> DataFrame:
         return scratch.materialize(rows)
 
 
+def store_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """`store(job())`, after which the intermediate tables that `job` made are removed."""
+    path = scratch.scratch_folder(spark, "result")
+    with scratch.scratch_scope(spark):
+        rows = job()
+        with _saving_disk(spark):
+            rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def with_computed(
     rows: DataFrame, source: Column, compute: Callable[[pa.Array], tuple], added: str
 ) -> DataFrame:
