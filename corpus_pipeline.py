@@ -5,13 +5,15 @@ documents that the one before it kept. Null texts fail the first stage; null ids
 empty tables and further columns are treated as `farelane.llm` describes.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farelane.llm.decontamination import drop_contaminated
 from farelane.llm.jaccard import drop_near_duplicates
 from farelane.llm.quality_rules import drop_rejected
 from farelane.llm.queries import encoded_with_digests, read_table
-from farelane.llm.runtime import store
+from farelane.llm.runtime import store_result
 from farelane.llm.substring_dedup import cut_repeated_passages
 
 
@@ -50,8 +52,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result goes through the shared folder."""
+    """Apply all stages to `documents`. Of each, only the result stays in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
