@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 from fractions import Fraction
 from itertools import accumulate, cycle, islice
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,6 +16,7 @@ import pytest
 import corpus_pipeline
 from farelane.llm import queries
 from farelane.llm.runtime import store
+from farelane.sources.scratch import shared_folder
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpora import edited, odd_rows, prose, stored_rows
@@ -170,3 +172,11 @@ def test_each_stage_of_the_pipeline_removes_what_it_is_for(spark, tmp_path):
 def test_the_pipeline_turns_no_documents_into_no_tokens(spark, tmp_path):
     encoded = corpus_pipeline.run(spark, write_tables(tmp_path, [], []))
     assert "token_ids" in encoded.columns and encoded.isEmpty()
+
+
+def test_the_pipeline_leaves_only_the_results_of_its_stages(spark, tmp_path):
+    shared, rows = Path(shared_folder(spark)), [(1, prose(46, 80))]
+    before = set(shared.glob("farelane-*/*"))
+    encoded = corpus_pipeline.run(spark, write_tables(tmp_path, rows, []))
+    assert len(set(shared.glob("farelane-*/*")) - before) == len(corpus_pipeline.STAGES)
+    assert_same_rows(encoded.select("doc_id", "decoded_sha256"), [(1, sha256(rows[0][1]))])
