@@ -40,8 +40,9 @@ def _shortest_scientific(value: Column) -> Column:
     The smallest doubles are evenly spaced, and their digits survive only down to 1e-323.
     """
     safe = F.least(F.greatest(F.log10(F.abs(value)) + 323, F.lit(0)), F.lit(14)).cast("int")
-    layout, *others = (F.format_string("%%.%de", safe + more) for more in (2, 1, 0))
-    for shorter in others:
+    layout = F.lit("%.16e")
+    for decimals in (safe + 1, safe):
+        shorter = F.format_string("%%.%de", decimals)
         reads_back = F.printf(shorter, value).try_cast("double") == value
         layout = F.when(reads_back, shorter).otherwise(layout)
     return F.printf(layout, value)
