@@ -12,6 +12,9 @@ MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
+# Hashing takes several integers for every eight bytes of a span, and spans may overlap.
+_SPANS_AT_ONCE = 1 << 15
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one."""
@@ -113,15 +116,11 @@ class Texts:
 
     def hash_spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of the bytes of each span, taken eight at a time."""
-        chunks, lengths = self.integers("<u8"), ends - starts
-        hashes = mix(chunks[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
-        long = np.flatnonzero(lengths > 8)
-        further = (lengths[long] - 1) // 8
-        span, skipped = np.repeat(long, further), 8 * ranges(1, further)
-        rest = chunks[starts[span] + skipped] & _LOW_BYTES[np.minimum(lengths[span] - skipped, 8)]
-        rest = mix(rest + skipped.astype(np.uint64) * GOLDEN)
-        hashes[long] += np.add.reduceat(rest, offsets_of(further)[:-1])
-        return mix(hashes + (lengths.astype(np.uint64) + 1) * GOLDEN)
+        chunks, hashes = self.integers("<u8"), np.empty(len(starts), np.uint64)
+        for first in range(0, len(starts), _SPANS_AT_ONCE):
+            some = slice(first, first + _SPANS_AT_ONCE)
+            hashes[some] = _hash_chunks(chunks, starts[some], ends[some] - starts[some])
+        return hashes
 
     def without(self, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> pa.Array:
         """The texts less some ascending, disjoint spans; `rows` tells which text each lies in."""
@@ -130,6 +129,17 @@ class Texts:
         return binary_array(kept, offsets_of(self.sizes - removed))
 
 
+def _hash_chunks(chunks: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    hashes = mix(chunks[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    span, skipped = np.repeat(long, further), 8 * ranges(1, further)
+    rest = chunks[starts[span] + skipped] & _LOW_BYTES[np.minimum(lengths[span] - skipped, 8)]
+    rest = mix(rest + skipped.astype(np.uint64) * GOLDEN)
+    hashes[long] += np.add.reduceat(rest, offsets_of(further)[:-1])
+    return mix(hashes + (lengths.astype(np.uint64) + 1) * GOLDEN)
+
+
 @dataclass(frozen=True)
 class Words:
     """The runs of anything but ASCII white space in some texts, in order.

@@ -258,10 +258,11 @@ class Census:
         return pack(distinct >> 32, block.number, key=key, count=count, marked=marks)
 
     def repeats(self, asked: DataFrame) -> tuple[DataFrame, int]:
-        """Stored parcels with each block's repeated hashes, and how many entries they hold."""
-        parcels = asked.groupBy("to").applyInArrow(_count_bucket, parcel_schema("key", "total"))
-        parcels, found = store_and_measure(parcels, key_bytes=F.sum(F.length("key")))
-        return parcels, (found["key_bytes"] or 0) // 4
+        """Stored parcels with each block's repeated hashes, and how often those occur in all."""
+        schema = f"{parcel_schema('key', 'total')}, occurrences long"
+        parcels = asked.groupBy("to").applyInArrow(_count_bucket, schema)
+        parcels, found = store_and_measure(parcels, occurrences=F.sum("occurrences"))
+        return parcels.drop("occurrences"), found["occurrences"] or 0
 
     def totals(self, inbox: pa.Table, hashes: np.ndarray) -> np.ndarray:
         """How often each of a block's hashes occurs in the corpus; 1 if it was not answered."""
@@ -275,16 +276,14 @@ class Census:
 
 
 def _count_bucket(parcels: pa.Table) -> pa.Table:
-    keys = unpack(parcels, "key", np.uint32)
+    keys, counts = unpack(parcels, "key", np.uint32), unpack(parcels, "count", np.uint32)
     order = np.argsort(keys)
     starts, lengths = runs(keys[order])
-    totals = np.add.reduceat(unpack(parcels, "count", np.uint32)[order], starts, dtype=np.int64)
+    totals = np.add.reduceat(counts[order], starts, dtype=np.int64)
     marked = np.logical_or.reduceat(unpack(parcels, "marked", np.bool_)[order], starts)
     wanted = marked & (totals > 1)
     entries = order[np.repeat(wanted, lengths)]
-    return pack(
-        senders(parcels, "key", np.uint32)[entries],
-        parcels["to"][0].as_py(),
-        key=keys[entries],
-        total=np.repeat(totals[wanted], lengths[wanted]),
-    )
+    to, total = senders(parcels, "key", np.uint32)[entries], totals[wanted].repeat(lengths[wanted])
+    answers = pack(to, parcels["to"][0].as_py(), key=keys[entries], total=total)
+    occurrences = np.bincount(np.searchsorted(answers["to"].to_numpy(), to), counts[entries])
+    return answers.append_column("occurrences", pa.array(occurrences.astype(np.int64)))

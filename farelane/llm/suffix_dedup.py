@@ -50,6 +50,7 @@ from farelane.llm.blocks import (
 from farelane.llm.runtime import BATCH_BYTES
 
 _PHRASES_PER_SHARD = 40_000
+_CONTEXTS_AT_ONCE = 250_000
 
 _ADDED = (
     "n_bytes long, n_removed long, removed_bytes array<struct<start: long, end: long>>, "
@@ -195,6 +196,55 @@ def _dense_ranks(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ranks, examples
 
 
+@dataclass(frozen=True)
+class _Merged:
+    """A block's `phrases` and their `ids`, of which equal ones have the same `entry`.
+
+    Each entry has one of its phrases in `examples`, a hash in `hashes` and an id in `first_ids`.
+    """
+
+    phrases: Phrases
+    ids: np.ndarray
+    entry: np.ndarray
+    examples: np.ndarray
+    hashes: np.ndarray
+    first_ids: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Texts, phrases: Phrases, ids: np.ndarray, depth: int) -> "_Merged":
+        content = texts.hash_spans(phrases.at - phrases.most, phrases.at - phrases.least + depth)
+        order = np.argsort(content, kind="stable")
+        starts, lengths = runs(content[order])
+        entry, examples = np.empty_like(order), order[starts]
+        entry[order] = owners(lengths)
+        first_ids = np.minimum.reduceat(ids[order], starts)
+        return cls(phrases, ids, entry, examples, content[examples], first_ids)
+
+    def repeated_leads(self, of_entries: np.ndarray) -> np.ndarray:
+        """A bit for each repeated lead of each phrase, given those of each entry's first id."""
+        own = (2 << self.phrases.most) - (1 << self.phrases.least)
+        return np.where(self.ids > self.first_ids[self.entry], own, own & of_entries[self.entry])
+
+
+@dataclass(frozen=True)
+class _Shipment:
+    """A block's `whole` phrases, and the `pieces` of their entries, which go `to` the shards.
+
+    An entry is one piece, or one for each suffix if its trigger is hot; `parts` tells how many.
+    """
+
+    whole: _Merged
+    parts: np.ndarray
+    pieces: _Merged
+    to: np.ndarray
+
+    def repeated_leads(self, answers: np.ndarray) -> np.ndarray:
+        """A bit for each repeated lead of each whole phrase, given the shards' `answers`."""
+        of_pieces = self.pieces.repeated_leads(answers)
+        of_entries = np.bitwise_or.reduceat(of_pieces, offsets_of(self.parts)[:-1])
+        return self.whole.repeated_leads(of_entries)
+
+
 @dataclass(frozen=True)
 class _Sharding:
     """Takes the phrases of repeated triggers to their shards, and the verdicts back."""
@@ -205,19 +255,26 @@ class _Sharding:
     hot_trigger: int
 
     def send(self, block: Block, inbox: pa.Table) -> pa.Table:
-        """Each distinct phrase in its context, with the block's first id that has it."""
-        phrases, starts, _, to = self._grouped(block, inbox)
-        distinct = phrases.take(starts)
-        parcels = pack(
-            to,
-            block.number,
-            context=self.parser.contexts(block.texts, distinct),
-            least=distinct.least.astype(np.uint8),
-            most=distinct.most.astype(np.uint8),
-            doc_id=np.minimum.reduceat(block.ids[phrases.rows], starts),
-        )
-        # Text shrinks far more this way than with the shuffle's default codec.
-        return recoded(parcels, "context", zstandard.ZstdCompressor().compress)
+        """Each distinct piece in its context, with the block's first id that has it."""
+        shipment = self._shipment(block, inbox)
+        pieces, to = shipment.pieces, shipment.to
+
+        def parcels(chosen: np.ndarray) -> pa.Table:
+            phrases = pieces.phrases.take(pieces.examples[chosen])
+            packed = pack(
+                to[chosen],
+                block.number,
+                context=self.parser.contexts(block.texts, phrases),
+                least=phrases.least.astype(np.uint8),
+                most=phrases.most.astype(np.uint8),
+                doc_id=pieces.first_ids[chosen],
+            )
+            # Text shrinks far more this way than with the shuffle's default codec.
+            return recoded(packed, "context", zstandard.ZstdCompressor().compress)
+
+        turns = len(to) // _CONTEXTS_AT_ONCE + 1
+        turn_of = to % turns
+        return pa.concat_tables(parcels(turn_of == turn) for turn in range(turns))
 
     def judge(self, parcels: pa.Table) -> pa.Table:
         """Answer a shard's phrases with a bit per lead: whether a smaller id has that string."""
@@ -234,10 +291,9 @@ class _Sharding:
 
     def cut(self, block: Block, inbox: pa.Table) -> tuple:
         """Remove the strings that a shard, or an earlier document of the block, has too."""
-        phrases, starts, lengths, to = self._grouped(block, inbox)
-        ids = block.ids[phrases.rows]
-        bits = np.repeat(answers_to(to, inbox, np.uint32), lengths)
-        bits[ids > np.repeat(np.minimum.reduceat(ids, starts), lengths)] = 0xFFFFFFFF
+        shipment = self._shipment(block, inbox)
+        phrases = shipment.whole.phrases
+        bits = shipment.repeated_leads(answers_to(shipment.to, inbox, np.uint32))
 
         texts, size = block.texts, len(block.table)
         begins_repeat = np.zeros(len(texts.data), bool)
@@ -257,22 +313,26 @@ class _Sharding:
             texts.without(first, end, rows),
         )
 
-    def _grouped(self, block: Block, inbox: pa.Table) -> tuple:
-        """Phrases that may repeat, in runs of equal ones, and the runs' starts, sizes, shards."""
+    def _shipment(self, block: Block, inbox: pa.Table) -> _Shipment:
+        """The phrases that may repeat. Copies are merged before a hot one is taken apart."""
         texts, depth = block.texts, self.parser.depth
+        phrases, is_hot = self._of_repeated_triggers(texts, inbox)
+        whole = _Merged.of(texts, phrases, block.ids[phrases.rows], depth)
+        entries, is_hot = phrases.take(whole.examples), is_hot[whole.examples]
+
+        parts = np.where(is_hot, entries.most - entries.least + 1, 1)
+        source, least = owners(parts), ranges(entries.least, parts)
+        most = np.where(is_hot[source], least, entries.most[source])
+        split = Phrases(entries.at[source], entries.rows[source], least, most)
+        pieces = _Merged.of(texts, split, whole.first_ids[source], depth)
+
+        source = source[pieces.examples]
+        triggers = mix(self.parser.hashes(texts, entries))
+        route = np.where(is_hot[source], pieces.hashes, triggers[source])
+        return _Shipment(whole, parts, pieces, bucket_of(route, self.shards))
+
+    def _of_repeated_triggers(self, texts: Texts, inbox: pa.Table) -> tuple[Phrases, np.ndarray]:
+        """The phrases whose trigger the corpus has more than once, and whether it is hot."""
         phrases = self.parser.phrases(texts)
-        triggers = self.parser.hashes(texts, phrases)
-        totals = self.census.totals(inbox, triggers)
-
-        # A hot trigger's phrase becomes one phrase per suffix.
-        hot = totals > self.hot_trigger
-        parts = np.where(hot, phrases.most - phrases.least + 1, 1) * (totals > 1)
-        source, least = owners(parts), ranges(phrases.least, parts)
-        at, most = phrases.at[source], np.where(hot[source], least, phrases.most[source])
-        phrases = Phrases(at, phrases.rows[source], least, most)
-
-        content = texts.hash_spans(at - most, at - least + depth)
-        order = np.argsort(content, kind="stable")
-        starts, lengths = runs(content[order])
-        route = np.where(hot[source], content, mix(triggers[source]))[order[starts]]
-        return phrases.take(order), starts, lengths, bucket_of(route, self.shards)
+        totals = self.census.totals(inbox, self.parser.hashes(texts, phrases))
+        return phrases.take(totals > 1), totals[totals > 1] > self.hot_trigger

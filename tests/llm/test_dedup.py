@@ -1,18 +1,21 @@
 """Repeated passages and repeated bytes, against brute force."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from farelane.llm import suffix_dedup
 from farelane.llm.arrays import Texts
+from farelane.llm.blocks import Block, Census
 from farelane.llm.substring_dedup import cut_repeated_passages, remove_repeated_passages
 from farelane.llm.suffix_dedup import Parser, remove_repeated_bytes
 from farelane.operators.frames import small_frame
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
-from tests.llm.corpora import frame, odd_rows, patchwork
+from tests.llm.corpora import frame, odd_rows, patchwork, prose
 
 
 @pytest.fixture(autouse=True)
@@ -66,6 +69,40 @@ def test_bytes_match_brute_force(spark, rows, length, hot_trigger):
     assert_same_rows(found.drop("text"), expected)
 
 
+def test_shards_are_sized_by_the_occurrences_of_a_trigger_in_different_contexts(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(suffix_dedup, "bucket_count", lambda keys, *_: sizes.append(keys) or 7)
+    footer = "this footer is the only thing that these texts have in common"
+    remove_repeated_bytes(frame(spark, [(n, f"{n} {footer} {n}") for n in range(500)]))
+    assert sizes[-1] >= 500
+
+
+def hot_job(monkeypatch):
+    """A job in whose corpus every trigger is hot."""
+    monkeypatch.setattr(Census, "totals", lambda self, inbox, hashes: np.full(len(hashes), 99))
+    return suffix_dedup._Sharding(Parser(50), Census(1), shards=20, hot_trigger=10)
+
+
+def test_a_block_of_hot_copies_takes_little_memory(monkeypatch):
+    block = Block(0, pa.table({"doc_id": range(1000), "text": [prose(8, 250)] * 1000}))
+    job = hot_job(monkeypatch)
+    tracemalloc.start()
+    try:
+        job.send(block, pa.table({}))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 25 * len(block.texts.data)
+
+
+def test_parcels_are_the_same_if_they_are_packed_in_turns(monkeypatch):
+    ids, texts = zip(*patchwork(9, 20, 16))
+    block, job = Block(0, pa.table({"doc_id": ids, "text": texts})), hot_job(monkeypatch)
+    at_once = job.send(block, pa.table({}))
+    monkeypatch.setattr(suffix_dedup, "_CONTEXTS_AT_ONCE", 50)
+    assert job.send(block, pa.table({})).sort_by("to") == at_once
+
+
 @pytest.mark.parametrize("depth", [5, 12, 50, 80])
 @pytest.mark.parametrize("alphabet", [b"a", b"\x00\x00\x00\x00\x01", b"ab", b"abcdefgh\xff"])
 def test_the_parse_orders_every_suffix_as_sorting_does(depth, alphabet):
