@@ -320,24 +320,29 @@ def _visits(entries: DataFrame) -> DataFrame:
     """Which row must be multiplied with which other `tile`.
 
     In each column, the rows of its most frequent label stay at home and are visited by the rest.
+    A row whose size fits nothing in a column leaves it before it is matched with the column's
+    tiles, so texts that share a template, but too little of it to link, take linear work.
     """
-    by_label = entries.groupBy("column", "label").count()
+    bounds = F.min("size").alias("host_size"), F.max("largest").alias("host_largest")
+    by_label = entries.groupBy("column", "label").agg(
+        F.count("*").alias("count"), F.min("size").alias("size"), F.max("largest").alias("largest")
+    )
+    major = F.max_by("label", F.struct("count", "label")).alias("major")
     contested, count = store_and_count(
         by_label.groupBy("column")
-        .agg(F.max_by("label", F.struct("count", "label")).alias("major"), F.count("*").alias("n"))
-        .where("n > 1")
-        .drop("n")
+        .agg(major, F.count("*").alias("labels"), *bounds)
+        .where("labels > 1 AND host_size <= host_largest")
+        .drop("labels")
     )
-    entries = join_skewed(entries, contested, "column", count)
+    entries = join_skewed(entries, contested, "column", count, width=2)
+    entries = entries.where(_SIZES_ALLOW_A_LINK).drop("host_size", "host_largest")
     is_major = F.col("label") == F.col("major")
-    hosts = _hosts(
-        entries,
-        F.when(F.min("label") == F.max("label"), F.min("label")).alias("sole_label"),
-        F.bool_or(is_major).alias("stays_home"),
+    sole_label = F.when(F.min("label") == F.max("label"), F.min("label")).alias("sole_label")
+    hosts, count = store_and_count(
+        _hosts(entries, sole_label, F.bool_or(is_major).alias("stays_home"))
     )
     return (
-        entries.where(~is_major)
-        .join(hosts.hint("merge"), "column")
+        join_salted(entries.where(~is_major), hosts, "column", count, width=2)
         .where(f"{_SIZES_ALLOW_A_LINK} AND NOT sole_label <=> label")
         .where("host < tile OR (host > tile AND stays_home)")
         .select(F.col("host").alias("tile"), "row", "label", "shared")

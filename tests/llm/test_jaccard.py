@@ -9,6 +9,7 @@ import pytest
 from farelane.llm.components import connected_components
 from farelane.llm.jaccard import drop_near_duplicates, overlap_counts, similarity_classes
 from farelane.operators.frames import small_frame
+from farelane.operators.joins import join_salted
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpora import edited, frame, odd_rows, patchwork, prose
@@ -62,6 +63,21 @@ def test_links_are_counted_once_each(spark, monkeypatch, rows, width, threshold,
     assert_same_rows(found.select("doc_id", "n_links"), expected)
 
 
+def test_texts_that_share_too_little_of_a_template_are_not_matched_with_tiles(spark, monkeypatch):
+    matches = []
+
+    def counted(*arguments, **options):
+        joined = join_salted(*arguments, **options)
+        matches.append(joined.count())
+        return joined
+
+    monkeypatch.setattr("farelane.llm.jaccard.join_salted", counted)
+    rows = [(n, f"{prose(31, 170)} page{n} {prose(100 + n, 30)}") for n in range(200)]
+    found = similarity_classes(frame(spark, rows), tile_rows=4).drop("is_first")
+    assert_same_rows(found, brute_force.jaccard_classes(rows, 5, Fraction("0.8")))
+    assert matches == [0]
+
+
 def test_one_row_of_each_class_stays_and_the_threshold_itself_links(spark):
     rows = [
         (3, "a b c d E", "four of five in common with 4"),
