@@ -69,9 +69,11 @@ def store(rows: DataFrame) -> DataFrame:
         return scratch.materialize(rows)
 
 
-def store_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
-    """`store(job())`, after which the intermediate tables that `job` made are removed."""
-    path = scratch.scratch_folder(spark, "result")
+def store_result(
+    spark: SparkSession, job: Callable[[], DataFrame], path: str | None = None
+) -> DataFrame:
+    """Store `job()`, at the new `path` if given, and remove the intermediate tables it made."""
+    path = path or scratch.scratch_folder(spark, "result")
     with scratch.scratch_scope(spark):
         rows = job()
         with _saving_disk(spark):
