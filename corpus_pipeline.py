@@ -3,8 +3,13 @@
 `sf_dir` holds `documents.parquet`, `labels.parquet` and `benchmark.parquet`. Each stage takes the
 documents that the one before it kept. Null texts fail the first stage; null ids, repeated rows,
 empty tables and further columns are treated as `farelane.llm` describes.
+
+As a script, for `python` or `spark-submit`, it keeps each stage's result in a work folder, so that
+the same command continues a stopped run.
 """
 
+import argparse
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +19,12 @@ from farelane.llm.jaccard import drop_near_duplicates
 from farelane.llm.quality_rules import drop_rejected
 from farelane.llm.queries import encoded_with_digests, read_table
 from farelane.llm.runtime import store_result
+from farelane.llm.stages import StagedRun
 from farelane.llm.substring_dedup import cut_repeated_passages
+from farelane.session import build_session, size_shuffles
+from farelane.sources.files import Files
+
+TABLES = ("documents", "labels", "benchmark")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +67,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the stages that a work folder lacks, and print what each kept and where it lies."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of the input tables")
+    parser.add_argument("--work", required=True, help="shared folder for the results of the stages")
+    parser.add_argument("--master", help="Spark master, unless started by spark-submit")
+    options = parser.parse_args(arguments)
+    spark = spark or build_session(options.master)
+    size_shuffles(spark, Files(spark).size(f"{options.data}/documents.parquet"))
+    StagedRun(spark, STAGES, options.data, TABLES, options.work).complete().show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
