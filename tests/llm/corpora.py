@@ -1,7 +1,12 @@
 """Small corpora for the text operators. All texts are made up for the tests."""
 
+import hashlib
 import random
+from itertools import cycle, islice
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +16,9 @@ Rows = list[tuple[int | None, str | None]]
 
 _SYLLABLES = "ka lo mi né ru sa ti vö xe zu 山 ß".split()
 
+# Names that the operators use for their own columns, and some that need quoting.
+CLASHING = "row Fields found key limits kept n_words kept_text held_out score draw c0 a.b".split()
+
 
 def prose(seed: int, words: int) -> str:
     """Random words, of which hardly any three in a row occur twice."""
@@ -78,3 +86,35 @@ def stored_rows(folder: str, table: str, *columns: str) -> list[tuple]:
     """Some columns of a stored table."""
     stored = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns))
     return list(zip(*(column.to_pylist() for column in stored.columns)))
+
+
+def write_tables(folder: Path, rows: Rows, items: list[str | None]) -> str:
+    """Store `rows` as documents with clashing columns, with labels and a benchmark of `items`."""
+
+    def repeating(values, kind):
+        return pa.array(islice(cycle(values), len(rows)), kind)
+
+    ids, texts = [row[0] for row in rows], pa.array([row[1] for row in rows], "string")
+    label = repeating([None, "mine", "mine"], "string")
+    tables = {
+        "documents": {
+            "doc_id": pa.array(ids, "int64"),
+            "text": texts,
+            "n_chars": pc.utf8_length(texts).cast("int64"),
+            "seen": repeating([0], pa.timestamp("us", "UTC")),
+            **dict.fromkeys(["lang", "source", *CLASHING], label),
+        },
+        "labels": {"doc_id": pa.array(ids, "int64"), "quality": repeating([1, 0, None], "int32")},
+        "benchmark": {
+            "item_id": pa.array(range(len(items)), "int64"),
+            "text": pa.array(items, "string"),
+        },
+    }
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def sha256(data: str | bytes) -> str:
+    """The digest as the queries spell it."""
+    return hashlib.sha256(data if isinstance(data, bytes) else data.encode()).hexdigest()

@@ -1,16 +1,12 @@
 """The ready-made text queries and the pipeline, on realistic, odd and empty tables."""
 
-import hashlib
 import struct
 import zlib
 from collections import Counter
 from fractions import Fraction
-from itertools import accumulate, cycle, islice
+from itertools import accumulate
 from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -19,7 +15,7 @@ from farelane.llm.runtime import store
 from farelane.sources.scratch import shared_folder
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm import brute_force
-from tests.llm.corpora import edited, odd_rows, prose, stored_rows
+from tests.llm.corpora import edited, odd_rows, prose, sha256, stored_rows, write_tables
 
 QUERIES = [
     queries.benchmark_contamination,
@@ -34,38 +30,6 @@ QUERIES = [
     queries.token_files,
 ]
 
-# Names that the operators use for their own columns, and some that need quoting.
-CLASHING = "row Fields found key limits kept n_words kept_text held_out score draw c0 a.b".split()
-
-
-def write_tables(folder, rows, items):
-    def repeating(values, kind):
-        return pa.array(islice(cycle(values), len(rows)), kind)
-
-    ids, texts = [row[0] for row in rows], pa.array([row[1] for row in rows], "string")
-    label = repeating([None, "mine", "mine"], "string")
-    tables = {
-        "documents": {
-            "doc_id": pa.array(ids, "int64"),
-            "text": texts,
-            "n_chars": pc.utf8_length(texts).cast("int64"),
-            "seen": repeating([0], pa.timestamp("us", "UTC")),
-            **dict.fromkeys(["lang", "source", *CLASHING], label),
-        },
-        "labels": {"doc_id": pa.array(ids, "int64"), "quality": repeating([1, 0, None], "int32")},
-        "benchmark": {
-            "item_id": pa.array(range(len(items)), "int64"),
-            "text": pa.array(items, "string"),
-        },
-    }
-    for name, columns in tables.items():
-        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
-    return str(folder)
-
-
-def sha256(data):
-    return hashlib.sha256(data if isinstance(data, bytes) else data.encode()).hexdigest()
-
 
 def in_fold(doc_id, fold, of):
     return zlib.crc32(str(doc_id).encode()) % of == fold
@@ -85,7 +49,9 @@ def test_every_row_gets_exactly_one_result(spark, tmp_path, query, rows):
     assert not any(found[name].null_count for name in filled)
 
 
-@pytest.mark.parametrize("query", [queries.benchmark_contamination, queries.repeated_passages])
+@pytest.mark.parametrize(
+    "query", [queries.benchmark_contamination, queries.jaccard_classes, queries.repeated_passages]
+)
 def test_query_matches_its_statement(spark, small_dir, query):
     assert_matches_sql(spark, query, small_dir)
 
