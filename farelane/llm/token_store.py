@@ -44,6 +44,7 @@ from farelane.llm.runtime import (
 from farelane.llm.sampling import thinned
 from farelane.llm.tokenizer import Encoder
 from farelane.operators.joins import broadcast_if_few
+from farelane.session import shuffle_partitions
 from farelane.sources.files import Files
 
 _HEADER = struct.Struct("<6sH32s")
@@ -159,8 +160,10 @@ def read_token_store(spark: SparkSession, folder: str, where: str = "true") -> D
                 yield pa.record_batch({name: entries[name] for name in ("doc_id", "start")} | found)
 
     index = spark.read.parquet(f"{folder}/index").where(where)
+    # Entries are far smaller than their frames: one split of the index is too much for a task.
+    stretches = index.repartitionByRange(shuffle_partitions(spark), "start")
     schema = "doc_id long, start long, n_tokens long, token_ids array<int>"
-    return index.mapInArrow(read_frames, schema)
+    return stretches.sortWithinPartitions("start").mapInArrow(read_frames, schema)
 
 
 def _train(samples: list[bytes], size: int) -> bytes:

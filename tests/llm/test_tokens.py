@@ -13,6 +13,7 @@ from farelane.llm import bpe
 from farelane.llm.queries import RANKS_FILE, TOKENIZER_FILE, tokenizer_path
 from farelane.llm.token_store import read_token_store, write_token_store
 from farelane.llm.tokenizer import Encoder
+from farelane.session import shuffle_partitions
 from tests.compare import assert_same_rows
 from tests.llm.brute_force import library_ids
 from tests.llm.corpora import frame, odd_rows, patchwork
@@ -86,6 +87,12 @@ def test_a_store_reads_back_in_order_of_id(spark, stored):
     assert_same_rows(read_token_store(spark, str(folder)), expected)
 
 
+def test_consecutive_stretches_of_a_store_are_read_by_different_tasks(spark, stored):
+    rows = read_token_store(spark, str(stored[0])).selectExpr("start", "spark_partition_id()")
+    tasks = [task for _, task in sorted(rows.collect())]
+    assert tasks == sorted(tasks) and len(set(tasks)) == shuffle_partitions(spark)
+
+
 def test_one_document_is_read_from_its_offset_alone(spark, stored):
     folder, expected = stored
     wanted = next(row for row in expected if row[0] == 2**40)
