@@ -14,7 +14,7 @@ from farelane.ingest.incremental import load_journal
 from farelane.maintenance import daily, facts
 from farelane.models.enrichment import pickup_date
 from farelane.models.marts import FACT_DETAILS, daily_totals, facts_by_date
-from farelane.models.staging import trip_hash, unique_trips, valid_records
+from farelane.models.staging import trip_hash, trips_in_time_order, valid_records
 from farelane.operators.frames import small_frame, union_all
 from farelane.operators.joins import broadcast_if_few
 from farelane.sources.scratch import materialize_and_count, materialize_and_measure
@@ -88,7 +88,7 @@ def _derive_again(marts: Warehouse, old: DataFrame, new: DataFrame, others: Data
 
     is_stale = trip_hash() == F.col("trip")
     rivals = others.where(is_among(pickup_date(), days)).join(stale, is_stale, "semi")
-    trips = unique_trips(new.unionByName(rivals), FACT_DETAILS)
+    trips = trips_in_time_order(new.unionByName(rivals), FACT_DETAILS)
     kept = stored.join(stale, is_stale, "anti")
     fresh = facts_by_date(trips, marts.dimension.read())
     facts.replace_dates(marts.facts, days, kept.unionByName(fresh))

@@ -13,18 +13,19 @@ from farelane.models.enrichment import TRIP_ENDS, pickup_date, with_zone_names
 from farelane.models.marts import (
     FACT_COLUMNS,
     FACT_DETAILS,
+    ZONE_NAME_COLUMNS,
     facts_by_date,
     in_stored_order,
+    slim_facts,
     trip_facts,
+    whole_facts,
 )
-from farelane.models.staging import stage_trips, unique_trips, valid_records
+from farelane.models.staging import stage_trips, trips_in_time_order, valid_records
 from farelane.operators.frames import small_frame, union_all
-from farelane.operators.joins import broadcast_if_few
+from farelane.operators.joins import broadcast_if_few, is_few
 from farelane.sources.scratch import materialize_and_measure, observed
 from farelane.sources.tables import Table
 
-ZONE_NAME_COLUMNS = ("pu_zone", "pu_borough", "do_zone", "do_borough")
-
 # Below this size, opening a file costs about as much as reading it.
 SMALL_FILE_BYTES = 8 * 1024 * 1024
 
@@ -40,7 +41,7 @@ class Changes(NamedTuple):
     def of(cls, rows: DataFrame) -> "Changes":
         """Compute `rows` now, before the table that they are derived from is changed."""
         rows, found = materialize_and_measure(
-            rows, size=F.count("*"), days=F.collect_set("pickup_date")
+            rows, compact=True, size=F.count("*"), days=F.collect_set("pickup_date")
         )
         return cls(rows, **found)
 
@@ -61,11 +62,11 @@ def merge_delivery(facts: Table, delivery: DataFrame, zones: DataFrame) -> Chang
     """
     staged = stage_trips(delivery, FACT_DETAILS)
     arriving, stored = Changes.of(staged.withColumn("pickup_date", pickup_date())), facts.read()
-    known = (
-        stored.where(arriving.on_their_days())
-        .select("surrogate_key", F.col("total_amount").alias("stored_total"))
-        .join(arriving.keys(), "surrogate_key", "left_semi")
+    known = stored.where(arriving.on_their_days()).select(
+        "surrogate_key", F.col("total_amount").alias("stored_total")
     )
+    if is_few(arriving.size):
+        known = known.join(arriving.keys(), "surrogate_key", "left_semi")
     actions = {
         "inserted": F.col("stored_total").isNull(),
         "updated": F.col("total_amount") < F.col("stored_total"),
@@ -79,7 +80,8 @@ def merge_delivery(facts: Table, delivery: DataFrame, zones: DataFrame) -> Chang
     kept = stored.where(changes.on_their_days()).join(
         broadcast_if_few(replaced, replaced.count()), "surrogate_key", "left_anti"
     )
-    facts.replace_partitions(in_stored_order(kept.unionByName(trip_facts(changes.rows, zones))))
+    merged = slim_facts(kept.unionByName(trip_facts(changes.rows, zones)))
+    facts.replace_partitions(whole_facts(in_stored_order(merged)))
     return changes
 
 
@@ -125,7 +127,8 @@ def backfill(
         days=F.collect_set(F.when(in_range, F.col("pickup_date"))),
     )
     records = union_all(map(valid_records, deliveries)).where(pickup_date().between(first, last))
-    replace_dates(facts, stored["days"], facts_by_date(unique_trips(records, FACT_DETAILS), zones))
+    trips = trips_in_time_order(records, FACT_DETAILS)
+    replace_dates(facts, stored["days"], facts_by_date(trips, zones))
 
     after = (
         facts.read()

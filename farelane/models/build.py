@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from farelane.models import marts
-from farelane.models.staging import stage_trips, stage_zones
+from farelane.models.staging import stage_trips, stage_zones, trips_in_time_order, valid_records
 from farelane.sources.tables import Table
 from farelane.warehouse import Warehouse
 
@@ -41,13 +41,18 @@ def stored_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {name: live.table(name).read() for name in MARTS}
 
 
+def stage_for_facts(raw: DataFrame) -> DataFrame:
+    """The trips of raw records in order of time, with the details of the fact table but no keys."""
+    return trips_in_time_order(valid_records(raw), marts.FACT_DETAILS)
+
+
 def write_facts(warehouse: Warehouse, raw: DataFrame, lookup: DataFrame) -> Table:
     """Replace the fact table with the trips of raw records."""
-    return write_staged_facts(warehouse, stage_trips(raw, marts.FACT_DETAILS), lookup)
+    return write_staged_facts(warehouse, stage_for_facts(raw), lookup)
 
 
 def write_staged_facts(warehouse: Warehouse, trips: DataFrame, lookup: DataFrame) -> Table:
-    """Replace the fact table with trips that are already staged."""
+    """Replace the fact table with the trips of `stage_for_facts`, without shuffling them."""
     return warehouse.facts.replace(marts.facts_by_date(trips, stage_zones(lookup)))
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from farelane.ingest.zone_csv import read_lookup
 from farelane.models import build
-from farelane.models.marts import FACT_DETAILS, enhanced_trips
+from farelane.models.marts import enhanced_trips
 from farelane.models.relations import RELATIONS, expose_views
-from farelane.models.staging import stage_trips, stage_zones
+from farelane.models.staging import keyed, stage_zones
 from farelane.operators.frames import small_frame, union_all
 from farelane.plans.progress import Progress
 from farelane.quality.suite import MODEL_TESTS, check_marts
@@ -75,7 +75,7 @@ class NightlyRun:
         )
         untested = {
             "taxi_zone_lookup": lookup,
-            "trips_enhanced": enhanced_trips(built.table(_STAGED).read(), stage_zones(lookup)),
+            "trips_enhanced": enhanced_trips(self._staged(progress), stage_zones(lookup)),
             "daily_metrics": built.daily_metrics.read(),
         }
         counted = (
@@ -113,13 +113,14 @@ class NightlyRun:
     def _build(self, progress: Progress) -> Warehouse:
         return self.warehouse.build(build_folder(progress.run))
 
+    def _staged(self, progress: Progress) -> DataFrame:
+        return keyed(self._build(progress).table(_STAGED).read())
+
     def _build_tables(self, progress: Progress) -> None:
         """Trips are staged once, for the facts and the tests. The long steps are recorded apart."""
         built, lookup = self._build(progress), self._lookup()
         staged = built.table(_STAGED)
-        progress.perform(
-            "models.staging", lambda: staged.replace(stage_trips(self._raw, FACT_DETAILS))
-        )
+        progress.perform("models.staging", lambda: staged.replace(build.stage_for_facts(self._raw)))
         progress.perform(
             "models.facts", lambda: build.write_staged_facts(built, staged.read(), lookup)
         )
@@ -128,8 +129,7 @@ class NightlyRun:
         self.warehouse.release(build_folder(progress.run))
 
     def _test(self, progress: Progress) -> bool:
-        built = self._build(progress)
-        return check_marts(built, built.table(_STAGED).read(), self._lookup()).passed
+        return check_marts(self._build(progress), self._staged(progress), self._lookup()).passed
 
     def _write_catalog(self, views: dict[str, DataFrame]) -> None:
         """One row per column of every relation, with its type and the tests that guard it."""

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.models import build
-from farelane.models.marts import FACT_DETAILS
-from farelane.models.staging import stage_trips
+from farelane.models.staging import keyed
 from farelane.operators.frames import union_all
 from farelane.quality.expectations import Verdict
 from farelane.quality.suite import check_marts
@@ -58,11 +57,11 @@ def publish(warehouse: Warehouse, raw: DataFrame, lookup: DataFrame) -> Attempt:
 
     folder = f"candidates/{number:06d}"
     candidate = warehouse.build(folder)
-    trips = materialize(stage_trips(raw, FACT_DETAILS))
+    trips = materialize(build.stage_for_facts(raw), compact=True)
     facts = build.write_staged_facts(candidate, trips, lookup)
     build.write_dimension(candidate, lookup)
     build.write_daily_stats(candidate, facts.read())
-    verdict = check_marts(candidate, trips, lookup)
+    verdict = check_marts(candidate, keyed(trips), lookup)
 
     if verdict.passed:
         warehouse.release(folder, attempt=number)

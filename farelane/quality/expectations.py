@@ -1,7 +1,8 @@
 """Declared tests on the columns of models.
 
 Every test names the rows that are suspect. The suspect values of all tests on all models are then
-counted in one aggregation, so each model is read once, however many tests it has.
+counted in one aggregation, which reads each model once, however many tests it has. A test for
+uniqueness reads a large model's column beforehand, so that few of its values are suspect.
 """
 
 from abc import ABC, abstractmethod
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from farelane.operators.frames import small_frame, union_all
 from farelane.operators.joins import broadcast_if_small
+from farelane.operators.repeats import flag_possible_repeats
 from farelane.sources.tables import Table
 
 Models = Mapping[str, DataFrame]
@@ -69,7 +71,7 @@ class Unique(Expectation):
     kind = "unique"
 
     def flag(self, rows: DataFrame, name: str, models: Models) -> DataFrame:
-        return rows.withColumn(name, F.col(self.column).isNotNull())
+        return flag_possible_repeats(rows, self.column, name)
 
     def failures(self, occurrences: Column) -> Column:
         return (occurrences > 1).cast("long")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from farelane.domain import BOROUGHS
 from farelane.models.build import lazy_models, stored_marts
 from farelane.models.marts import DAILY_DETAILS
-from farelane.models.staging import TRIP_DETAILS, stage_trips, stage_zones
+from farelane.models.staging import TRIP_DETAILS, keyed, stage_trips, stage_zones
 from farelane.quality.expectations import (
     AcceptedValues,
     Expectation,
@@ -62,7 +62,8 @@ def check_warehouse(
 ) -> Verdict:
     """Test the written marts and the staging models behind them, and store the results."""
     details = _tested_details([test for test in tests if test.model == "stg_trips"])
-    return check_marts(warehouse, stage_trips(raw, details), lookup, tests)
+    trips = materialize(stage_trips(raw, details).drop("surrogate_key"), compact=True)
+    return check_marts(warehouse, keyed(trips), lookup, tests)
 
 
 def check_marts(

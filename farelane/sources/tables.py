@@ -1,16 +1,18 @@
 """Parquet tables, written with Spark's own save modes."""
 
 import json
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelane.functions.logic import fails
 from farelane.sources.files import Files
 from farelane.sources.scratch import checkpoint
+from farelane.sources.writing import COMPACT, bounded_writes
 
 # A value that names its folder as it is; text must not hold anything that a path would escape.
 PartitionValue = int | date | str
@@ -66,7 +68,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> "Table":
         """Make `rows` the whole table. They must not be read from this table."""
-        self._writer(rows, "overwrite").option("partitionOverwriteMode", "static").save(self.path)
+        self._save(rows, "overwrite", partitionOverwriteMode="static")
         Files(self.spark).create_text(self._schema_path, rows.schema.json())
         return self
 
@@ -84,7 +86,7 @@ class Table:
         """Add `rows` in one Spark job, so that a failed task adds nothing."""
         if not self.exists():
             return self.replace(rows)
-        self._writer(rows, "append").save(self.path)
+        self._save(rows, "append")
         return self
 
     def replace_partitions(self, rows: DataFrame) -> "Table":
@@ -95,7 +97,7 @@ class Table:
         """
         if not self.exists():
             return self.replace(rows)
-        self._writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+        self._save(rows, "overwrite", partitionOverwriteMode="dynamic")
         return self
 
     def replace_partition(self, value: PartitionValue, rows: DataFrame) -> "Table":
@@ -105,7 +107,7 @@ class Table:
         be read from the partition itself.
         """
         column, *others = self.partition_by
-        writer = rows.drop(column).write.mode("overwrite").partitionBy(*others)
+        writer = rows.drop(column).write.mode("overwrite").options(**COMPACT).partitionBy(*others)
         writer.option("partitionOverwriteMode", "static").parquet(self._partition_path(value))
         if not self.exists():
             Files(self.spark).create_text(self._schema_path, rows.schema.json())
@@ -118,8 +120,10 @@ class Table:
     def _partition_path(self, value: PartitionValue) -> str:
         return f"{self.path}/{self.partition_by[0]}={value}"
 
-    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
-        return rows.write.format("parquet").mode(mode).partitionBy(*self.partition_by)
+    def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
+        writer = rows.write.mode(mode).options(**COMPACT, **options).partitionBy(*self.partition_by)
+        with bounded_writes(rows.sparkSession) if self.partition_by else nullcontext():
+            writer.parquet(self.path)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

@@ -17,7 +17,7 @@ from farelane.models.staging import (
     TRIP_IDENTITY,
     deciding_details,
     trip_hash,
-    unique_trips,
+    trips_in_time_order,
     valid_records,
 )
 from farelane.operators.dedupe import keep_lowest
@@ -65,8 +65,8 @@ class Arrival:
         )
 
     def whole_days(self) -> DataFrame:
-        """All staged trips of the batch's days, for repairing what a stopped attempt has left."""
-        return unique_trips(self.remembered, self.details)
+        """All trips of the batch's days in order, for repairing what a stopped attempt has left."""
+        return trips_in_time_order(self.remembered, self.details)
 
 
 @dataclass(frozen=True)

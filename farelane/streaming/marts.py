@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from farelane.functions.clock import HOURS_PER_DAY, at_hour, is_among
 from farelane.functions.numbers import to_cents
 from farelane.models.enrichment import with_measures, with_pickup_borough
-from farelane.models.marts import DAILY_DETAILS, FACT_DETAILS, facts_by_date, with_moving_average
+from farelane.models.marts import (
+    DAILY_DETAILS,
+    FACT_DETAILS,
+    facts_by_date,
+    in_stored_order,
+    with_moving_average,
+)
 from farelane.models.staging import surrogate_key
 from farelane.operators.joins import broadcast_if_few
 from farelane.operators.ledger import Ledger
@@ -56,9 +62,9 @@ class LiveFacts(BatchwiseJob):
         if amended["trips"]:
             keys = broadcast_if_few(winners.where(amends).select(surrogate_key()), amended["trips"])
             kept = facts.read().where(is_copied).join(keys, "surrogate_key", "left_anti")
-            fresh = facts_by_date(winners.where(is_copied), self.zones)
+            fresh = facts_by_date(in_stored_order(winners.where(is_copied)), self.zones)
             facts.replace_partitions(kept.unionByName(fresh))
-        facts.append(facts_by_date(winners.where(~is_copied), self.zones))
+        facts.append(facts_by_date(in_stored_order(winners.where(~is_copied)), self.zones))
 
     def result(self) -> DataFrame:
         """The fact table."""
