@@ -1,14 +1,18 @@
 """What differs between two builds of the fact table, such as a candidate and the live one."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.clock import is_among
 from farelane.functions.keys import row_hash
 from farelane.functions.labels import all_labels, first_label
-from farelane.models.marts import FACT_COLUMNS
+from farelane.models.marts import FACT_COLUMNS, FACT_DETAILS
+from farelane.models.packing import JOURNEY, packed, restored
+from farelane.models.staging import TRIP_IDENTITY, in_shuffle_order
+from farelane.schemas import PICKUP_TIME
 
 _TRIP = ["surrogate_key", "pickup_date"]
 _COMPARED = [name for name in FACT_COLUMNS if name not in _TRIP]
@@ -42,6 +46,28 @@ def changed_trips(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def details_then_and_now(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The identity of each trip `before`, how it `was`, and how it `is` in `after`; null if gone.
+
+    Trips are matched by identity, which takes fewer bytes to store and shuffle than their key.
+    """
+    columns = in_shuffle_order([*TRIP_IDENTITY, *FACT_DETAILS])
+    old, new = (packed(trips.select(columns)) for trips in (before, after))
+
+    def values(side: str, names: Sequence[str]) -> list[Column]:
+        return [restored(side).get(name, F.col(side + name)).alias(name) for name in names]
+
+    identity = (PICKUP_TIME, JOURNEY, *(name for name in TRIP_IDENTITY if name != PICKUP_TIME))
+    same_trip = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in identity]
+    is_present = F.col(f"new.{JOURNEY}").isNotNull()
+    matched = old.alias("old").join(new.alias("new").hint("merge"), same_trip, "left")
+    return matched.select(
+        *values("old.", TRIP_IDENTITY),
+        F.struct(*values("old.", FACT_DETAILS)).alias("was"),
+        F.when(is_present, F.struct(*values("new.", FACT_DETAILS))).alias("is"),
+    )
+
+
 def _differing_days(before: DataFrame, after: DataFrame) -> list[date]:
     """A row that both sides have cancels out of its day's checksum."""
     checksum = F.bit_xor(row_hash(*map(F.col, FACT_COLUMNS))).alias("checksum")

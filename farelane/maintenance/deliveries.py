@@ -1,7 +1,9 @@
 """Putting one delivery into a built warehouse, or taking it out again."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +15,18 @@ from farelane.ingest.deliveries import DeliveryError
 from farelane.ingest.incremental import load_journal
 from farelane.maintenance import daily, facts
 from farelane.models.enrichment import pickup_date
-from farelane.models.marts import FACT_DETAILS, daily_totals, facts_by_date
+from farelane.models.marts import (
+    FACT_DETAILS,
+    daily_totals,
+    facts_by_date,
+    in_stored_order,
+    slim_facts,
+    whole_facts,
+)
 from farelane.models.staging import trip_hash, trips_in_time_order, valid_records
 from farelane.operators.frames import small_frame, union_all
-from farelane.operators.joins import broadcast_if_few
-from farelane.sources.scratch import materialize_and_count, materialize_and_measure
+from farelane.operators.joins import broadcast_if_few, is_few
+from farelane.sources.scratch import materialize, materialize_and_measure
 from farelane.warehouse import Warehouse
 
 
@@ -70,7 +79,8 @@ def _derive_again(marts: Warehouse, old: DataFrame, new: DataFrame, others: Data
     """Update the marts for every trip that has a record among the `old` or the `new` ones.
 
     Stored trips are compared by hash alone, and only the few that match are looked up among the
-    `others`. A collision merely has one more trip derived again.
+    `others`. A collision merely has one more trip derived again. Fact rows are shuffled only where
+    neither the stale trips nor the others are few enough to broadcast.
     """
     old, new, others = map(valid_records, (old, new, others))
     trip = trip_hash().alias("trip")
@@ -82,15 +92,37 @@ def _derive_again(marts: Warehouse, old: DataFrame, new: DataFrame, others: Data
     days = found["days"]
     on_days = is_among(F.col("pickup_date"), days)
     stored = marts.facts.read().where(on_days)
-    wanted = broadcast_if_few(concerned.select("trip"), found["size"])
-    known = stored.select(trip).join(wanted, "trip", "semi")
-    stale = broadcast_if_few(*materialize_and_count(known))
-
-    is_stale = trip_hash() == F.col("trip")
-    rivals = others.where(is_among(pickup_date(), days)).join(stale, is_stale, "semi")
+    wanted = broadcast_if_few(concerned.withColumn("stale", F.lit(True)), found["size"])
+    known = stored.select(trip, F.col("pickup_date").alias("day"))
+    marks = materialize(known.join(wanted, ["trip", "day"], "left").fillna(False, "stale"))
+    busy = _busy_days(marks)
+    calm = set(days).difference(busy)
+
+    def marked(dates: Iterable[date], stale: bool) -> DataFrame:
+        return marks.where(is_among(F.col("day"), dates) & (F.col("stale") == stale)).select("trip")
+
+    is_marked, few = trip_hash() == F.col("trip"), F.broadcast(marked(calm, stale=True))
+    rivals = others.where(is_among(pickup_date(), calm)).join(few, is_marked, "semi")
+    kept = stored.where(is_among(F.col("pickup_date"), calm)).join(few, is_marked, "anti")
+    if busy:
+        records, many = others.where(is_among(pickup_date(), busy)), marked(busy, stale=True)
+        rivals = rivals.unionByName(records.join(many.hint("merge"), is_marked, "semi"))
+        rows, sound = stored.where(is_among(F.col("pickup_date"), busy)), marked(busy, stale=False)
+        if is_few(sum(busy.values())):
+            kept = kept.unionByName(rows.join(F.broadcast(sound), is_marked, "semi"))
+        else:
+            slim = slim_facts(rows).join(sound.hint("merge"), is_marked, "semi")
+            kept = kept.unionByName(whole_facts(in_stored_order(slim)))
     trips = trips_in_time_order(new.unionByName(rivals), FACT_DETAILS)
-    kept = stored.join(stale, is_stale, "anti")
     fresh = facts_by_date(trips, marts.dimension.read())
     facts.replace_dates(marts.facts, days, kept.unionByName(fresh))
     totals = daily_totals(marts.facts.read().where(on_days))
     daily.replace_days(marts.daily_stats, is_among(F.col("day"), days), totals)
+
+
+def _busy_days(marks: DataFrame) -> dict[date, int]:
+    """The fewest days without which stale trips can be broadcast, with their other trips' count."""
+    counts = marks.groupBy("day").agg(F.count_if("stale"), F.count_if(~F.col("stale")))
+    days = sorted((stale, day, sound) for day, stale, sound in counts.collect())
+    totals = accumulate(stale for stale, _, _ in days)
+    return {day: sound for (_, day, sound), total in zip(days, totals) if not is_few(total)}

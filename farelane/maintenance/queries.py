@@ -10,7 +10,9 @@ from farelane.functions.labels import first_label
 from farelane.ingest.conform import union_deliveries
 from farelane.maintenance import comparison, daily, deliveries, facts, zones
 from farelane.models.build import write_daily_stats, write_dimension, write_facts
+from farelane.models.enrichment import pickup_date
 from farelane.models.marts import DAILY_DETAILS, FACT_DETAILS
+from farelane.models.staging import TRIP_IDENTITY, surrogate_key
 from farelane.operators.joins import look_up
 from farelane.sources.scratch import materialize
 from farelane.warehouse import Warehouse
@@ -85,16 +87,14 @@ def withdraw_delivery(spark: SparkSession, data_dir: str, month: str = "2023-03"
     write_dimension(warehouse, data.lookup)
     write_daily_stats(warehouse, table.read())
     # With the same zones, all other fact columns follow from a trip's identity.
-    details = F.struct(*FACT_DETAILS)
-    before = materialize(table.read().select("surrogate_key", "pickup_date", details.alias("was")))
+    before = materialize(table.read().select(*TRIP_IDENTITY, *FACT_DETAILS), compact=True)
 
     deliveries.withdraw_delivery(warehouse, month)
 
-    after = table.read().select("surrogate_key", details.alias("is"))
     actions = {"removed": F.col("is").isNull(), "replaced": F.col("is") != F.col("was")}
-    trips = before.join(after, "surrogate_key", "left").select(
-        "surrogate_key",
-        "pickup_date",
+    trips = comparison.details_then_and_now(before, table.read()).select(
+        surrogate_key(),
+        pickup_date().alias("pickup_date"),
         first_label(actions, default="kept").alias("action"),
         "is.payment_type",
         "is.fare_amount",

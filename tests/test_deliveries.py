@@ -1,5 +1,7 @@
 """Deliveries enter and leave a built warehouse as if it had been built again."""
 
+from unittest.mock import patch
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,11 +12,13 @@ from farelane.ingest.incremental import loaded_deliveries
 from farelane.maintenance.deliveries import apply_deliveries, withdraw_delivery
 from farelane.models import build
 from farelane.models.staging import stage_trips, stage_zones
+from farelane.operators import joins
 from farelane.sources.tables import Table
 from farelane.streaming.deliveries import LiveWarehouse, read_arrivals
 from tests.compare import assert_same_frame, assert_same_rows
 from tests.faults import stopped_at
 from tests.records import lookup_frame, raw_frame, record, trips_on
+from tests.writes import watched_writes
 
 
 @pytest.fixture
@@ -87,3 +91,13 @@ def test_a_refused_file_stops_the_stream_until_it_is_taken_away(
     (folder / file).rename(folder / f"_{file}")
     job.catch_up(read_arrivals(job.landing))
     assert built.raw_trips.read().count() == 3
+
+
+def test_withdrawing_most_of_a_day_shuffles_none_of_its_fact_rows(spark, built):
+    apply_deliveries(built, {"2023-02": raw_frame(spark, *trips_on("2023-01-10", 9)[2:])})
+    with patch.object(joins, "BROADCAST_LIMIT_ROWS", 2), watched_writes() as writes:
+        withdraw_delivery(built, "2023-02")
+    (plan,) = (write.plan for write in writes if write.path == built.facts.path)
+    kept, _ = plan.split("FileScan parquet [surrogate_key", 1)
+    assert " Exchange " not in kept and plan.count("SortMergeJoin") <= 2
+    assert_equals_a_rebuild(built, records=3)
