@@ -3,6 +3,7 @@
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from farelane.ingest.deliveries import SPARK_ERRORS
@@ -14,6 +15,7 @@ from farelane.plans.publish import publish
 from tests.compare import assert_same_frame, assert_same_rows
 from tests.faults import stopped_at
 from tests.records import ZONES, lookup_frame, lookup_text, raw_frame, record, trips_on
+from tests.writes import watched_writes
 
 
 @pytest.fixture
@@ -103,3 +105,13 @@ def test_readers_keep_the_last_good_marts(spark, warehouse, raw):
     expected = [("fct_trips", 1, 3), ("dim_zones", 3, 3), ("agg_daily_stats", 1, 2)]
     assert_same_rows(bad.report(), [(3, mart, new, 1, False, live) for mart, new, live in expected])
     assert [attempt.candidate.test_results.read().count() for attempt in (good, bad)] == [16, 16]
+
+
+def test_a_candidate_costs_one_shuffle_and_is_stored_compactly(spark, warehouse, raw):
+    with watched_writes() as writes:
+        attempt = publish(warehouse, raw, lookup_frame(spark))
+    staged, facts = (write for write in writes if "trip_distance" in write.columns)
+    assert (staged.plan + facts.plan).count(" Exchange ") == 1
+    assert "surrogate_key" not in staged.columns
+    files = Path(attempt.candidate.facts.path).rglob("*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
