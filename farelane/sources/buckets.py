@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelane.session import shuffle_partitions
 from farelane.sources.files import Files
+from farelane.sources.writing import COMPACT
 
 
 @dataclass(frozen=True)
@@ -28,16 +29,21 @@ class BucketedBatches:
         """Whether a write of that batch was ever begun."""
         return Files(self.spark).exists(self._batch_path(batch_id))
 
+    def buckets(self) -> int:
+        """The number of buckets. Rows already cut into as many by `key` are not shuffled again."""
+        if Files(self.spark).exists(self._layout_path):
+            return self._layout()["buckets"]
+        return shuffle_partitions(self.spark)
+
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Make `rows` the batch of that number, in place of an earlier attempt."""
-        files = Files(self.spark)
+        files, buckets = Files(self.spark), self.buckets()
         if not files.exists(self._layout_path):
-            layout = {"columns": rows.schema.toDDL(), "buckets": shuffle_partitions(self.spark)}
+            layout = {"columns": rows.schema.toDDL(), "buckets": buckets}
             files.create_text(self._layout_path, json.dumps(layout))
-        buckets = self._layout()["buckets"]
         writer = rows.repartition(buckets, self.key).write.bucketBy(buckets, self.key)
         with self._external_table() as name:
-            writer.sortBy(self.order).saveAsTable(
+            writer.options(**COMPACT).sortBy(self.order).saveAsTable(
                 name, format="parquet", mode="overwrite", path=self._batch_path(batch_id)
             )
 

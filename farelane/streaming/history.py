@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.clock import is_among
@@ -16,11 +16,12 @@ from farelane.models.enrichment import pickup_date
 from farelane.models.staging import (
     TRIP_IDENTITY,
     deciding_details,
+    in_shuffle_order,
     trip_hash,
     trips_in_time_order,
     valid_records,
 )
-from farelane.operators.dedupe import keep_lowest
+from farelane.operators.dedupe import collapse_frequent, keep_lowest
 from farelane.sources.buckets import BucketedBatches
 from farelane.sources.files import Files
 from farelane.streaming.job import StreamJob
@@ -43,17 +44,21 @@ class Arrival:
         rivals = self.remembered.where(batch_id < self.batch_id).join(
             own.select("trip").hint("shuffle_hash"), "trip", "left_semi"
         )
-        best_first = Window.partitionBy("trip", *TRIP_IDENTITY).orderBy(
-            *map(F.asc_nulls_last, self.details), batch_id
+        earlier = keep_lowest(rivals, ("trip", *TRIP_IDENTITY), (*self.details, "batch_id")).select(
+            F.col("trip").alias("rival"),
+            F.struct(*TRIP_IDENTITY).alias("identity"),
+            F.struct(batch_id, *self.details).alias("previous"),
         )
-        # A batch has one record of a trip, so if that is the best, the next was the best before.
-        ranked = own.unionByName(rivals).withColumns(
-            {
-                "place": F.row_number().over(best_first),
-                "previous": F.lead(F.struct(batch_id, *self.details)).over(best_first),
-            }
-        )
-        return ranked.where((F.col("place") == 1) & (batch_id == self.batch_id)).drop("place")
+        # As an equality this would become part of the join's key, and the buckets would not fit.
+        same_identity = F.struct(*TRIP_IDENTITY).between(F.col("identity"), F.col("identity"))
+        same_trip = (F.col("trip") == F.col("rival")) & same_identity
+        previous = F.col("previous")
+        wins = previous.isNull()
+        if self.details:
+            offered = _nulls_last([F.col(name) for name in self.details])
+            wins |= offered < _nulls_last([previous[name] for name in self.details])
+        met = own.join(earlier.hint("merge"), same_trip, "left")
+        return met.where(wins).drop("rival", "identity")
 
     def changes(self) -> DataFrame:
         """The `winners` with a `sign` of 1, and with -1 the records that they replace."""
@@ -88,11 +93,21 @@ class History:
         spark, path = self.job.warehouse.spark, self.job.own_table("history").path
         table = BucketedBatches(spark, Files(spark).qualified(path), "trip", "pickup_date")
         is_replay = table.has_batch(batch_id)
-        best = keep_lowest(batch, TRIP_IDENTITY, (*details, "source_month"))
-        table.write(batch_id, best.withColumns({"trip": trip_hash(), "pickup_date": pickup_date()}))
+        by = (*details, "source_month")
+        records = batch.select(*in_shuffle_order([*TRIP_IDENTITY, *details]), "source_month")
+        evened = collapse_frequent(records, TRIP_IDENTITY, by)
+        bucketed = evened.repartition(table.buckets(), trip_hash()).withColumn("trip", trip_hash())
+        best = keep_lowest(bucketed, ("trip", *TRIP_IDENTITY), by)
+        table.write(batch_id, best.withColumn("pickup_date", pickup_date()))
 
         stored = table.read()
         own = stored.where(F.col("batch_id") == batch_id)
         days = own.agg(F.collect_set("pickup_date")).first()[0]
         on_days = stored.where(is_among(F.col("pickup_date"), days))
         return Arrival(batch_id, is_replay, days, on_days, details)
+
+
+def _nulls_last(values: Sequence[Column]) -> Column:
+    """A struct that compares as rows do that are sorted by `values` with nulls last."""
+    parts = (part for value in values for part in (value.isNull(), value))
+    return F.struct(*(part.alias(f"part_{place}") for place, part in enumerate(parts)))

@@ -21,7 +21,7 @@ from farelane.models.marts import (
     in_stored_order,
     with_moving_average,
 )
-from farelane.models.staging import surrogate_key
+from farelane.models.staging import TRIP_IDENTITY, in_shuffle_order, surrogate_key
 from farelane.operators.joins import broadcast_if_few
 from farelane.operators.ledger import Ledger
 from farelane.operators.ranking import top_k
@@ -51,9 +51,11 @@ class LiveFacts(BatchwiseJob):
             facts.replace_partitions(facts_by_date(arrival.whole_days(), self.zones))
             return
 
-        amends = F.col("previous").isNotNull()
+        columns = in_shuffle_order(["pickup_date", *TRIP_IDENTITY, *FACT_DETAILS])
+        amends = F.col("amends")
         winners, amended = materialize_and_measure(
-            arrival.winners(),
+            arrival.winners().select(*columns, F.col("previous").isNotNull().alias("amends")),
+            compact=True,
             trips=F.count_if(amends),
             days=F.collect_set(F.when(amends, F.col("pickup_date"))),
         )

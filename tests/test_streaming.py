@@ -24,6 +24,7 @@ from farelane.streaming.landing import QualityRouting, RawIngest
 from farelane.streaming.marts import LiveDailyStats, LiveDemand, LiveFacts, LiveLeaderboard
 from tests.compare import assert_same_frame, assert_same_rows
 from tests.records import day, lookup_frame, raw_frame, record, trips_on
+from tests.writes import plan_of
 
 
 class Feed:
@@ -251,3 +252,14 @@ def test_a_closed_day_keeps_its_count_and_late_trips_go_elsewhere(feed, warehous
     expected = [(day("2023-01-28"), 2, 1), (day("2023-01-29"), 1, 1), (day("2030-01-01"), 1, 0)]
     assert_same_rows(job.result(), expected)
     assert job.late.read().select("surrogate_key").distinct().count() == 2
+
+
+def test_winners_are_found_without_any_shuffle(spark, warehouse):
+    history = History(LiveDailyStats(warehouse), ["tip_amount"])
+    batches = ((None, 1.0, nan, 1.0), (3.0, 2.0, None, 0.0), (2.0, None, inf, -0.0, 4.0))
+    for batch_id, tips in enumerate(batches):
+        records = (record(seconds=trip, tip_amount=tip) for trip, tip in enumerate(tips))
+        arrival = history.extend(history.worth_keeping(raw_frame(spark, *records)), batch_id)
+    assert "Exchange" not in plan_of(arrival.winners())
+    winners = arrival.winners().select("tip_amount", "previous.tip_amount", "previous.batch_id")
+    assert_same_rows(winners.collect(), [(2.0, 3.0, 1), (inf, nan, 0), (4.0, None, None)])
