@@ -86,8 +86,14 @@ def merge_delivery(facts: Table, delivery: DataFrame, zones: DataFrame) -> Chang
 
 
 def with_merge_actions(facts: DataFrame, changes: Changes) -> DataFrame:
-    """The merged fact rows, each with the `action` that the merge took; `kept` if none."""
-    return facts.join(changes.keys("action"), "surrogate_key", "left").fillna({"action": "kept"})
+    """The merged fact rows, each with the `action` that the merge took; `kept` if none.
+
+    Only the dates that changed are joined, so the others are never shuffled.
+    """
+    touched = changes.on_their_days()
+    joined = facts.where(touched).join(changes.keys("action"), "surrogate_key", "left")
+    merged = joined.unionByName(facts.where(~touched), allowMissingColumns=True)
+    return merged.fillna({"action": "kept"})
 
 
 def relabel_zones(facts: Table, zones: DataFrame) -> DataFrame:

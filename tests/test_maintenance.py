@@ -1,5 +1,7 @@
 """Updates in place touch only what they must, and change nothing when repeated."""
 
+import re
+
 import pytest
 
 from farelane.maintenance import comparison, daily, facts, zones
@@ -8,6 +10,7 @@ from farelane.models.staging import stage_trips, stage_zones
 from farelane.operators.frames import small_frame
 from tests.compare import assert_same_frame, assert_same_rows
 from tests.records import REVISIONS, ZONES, day, lookup_frame, raw_frame, record
+from tests.writes import plan_of
 
 FIRST, SECOND, THIRD, FOURTH = (f"2023-01-0{n} 08:00" for n in range(1, 5))
 
@@ -142,3 +145,10 @@ def test_the_latest_usable_revision_wins_and_the_unusable_are_kept_apart(spark,
         expected = [(n, borough, actions.get(n, "kept")) for n, borough in boroughs.items()]
         assert_same_rows(merged.select("location_id", "borough", "action"), expected)
     assert_same_rows(warehouse.table("unusable_zone_revisions").read(), entries[4:6])
+
+
+def test_merge_actions_are_joined_only_to_dates_that_changed(table, delivery, staged_zones):
+    changes = facts.merge_delivery(table, delivery, staged_zones)
+    plan = plan_of(facts.with_merge_actions(table.read(), changes), "formatted")
+    joined, untouched = re.findall("PartitionFilters: (.*)", plan)
+    assert "2023-01-02" in joined and joined != untouched
