@@ -101,3 +101,15 @@ def test_withdrawing_most_of_a_day_shuffles_none_of_its_fact_rows(spark, built):
     kept, _ = plan.split("FileScan parquet [surrogate_key", 1)
     assert " Exchange " not in kept and plan.count("SortMergeJoin") <= 2
     assert_equals_a_rebuild(built, records=3)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1])
+def test_a_delivery_that_amends_too_many_trips_to_broadcast_is_stored_by_date(
+    built, february, broadcast_rows
+):
+    with patch.object(joins, "BROADCAST_LIMIT_ROWS", broadcast_rows), watched_writes() as writes:
+        apply_deliveries(built, {"2023-02": february})
+    (plan,) = (write.plan for write in writes if write.path == built.facts.path)
+    assert plan.count("rangepartitioning") == 1
+    assert plan.count("REBALANCE") == (0 if broadcast_rows else 1)
+    assert_equals_a_rebuild(built, records=6)
