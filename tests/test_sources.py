@@ -16,8 +16,9 @@ from farelane.sources.scratch import (
     scratch_scope,
     shared_folder,
 )
-from farelane.sources.tables import MissingTable
+from farelane.sources.tables import MissingTable, Table
 from tests.compare import assert_same_frame, assert_same_rows
+from tests.writes import OPEN_FILES, watched_writes
 
 
 def parts(spark, *rows):
@@ -116,3 +117,14 @@ def test_a_local_session_gets_a_temporary_folder():
     session = session_on("local[2]", {})
     folder = shared_folder(session)
     session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
+def test_a_few_partitions_are_written_unsorted_in_a_session_without_tuning(spark, tmp_path):
+    plain = spark.newSession()
+    plain.conf.set(OPEN_FILES, 0)
+    rows, settings = parts(plain, ("b", 1), ("a", 2), ("c", 3), ("b", 4)), plain.conf.getAll
+    with watched_writes() as writes:
+        table = Table(plain, str(tmp_path / "t"), ("part",)).replace(rows)
+    assert [write.open_files > 3 for write in writes] == [True]
+    assert plain.conf.getAll == settings
+    assert_same_frame(table.read(), rows)
