@@ -10,7 +10,7 @@ from farelane.models.staging import stage_trips, stage_zones
 from farelane.operators.frames import small_frame
 from tests.compare import assert_same_frame, assert_same_rows
 from tests.records import REVISIONS, ZONES, day, lookup_frame, raw_frame, record
-from tests.writes import plan_of
+from tests.writes import plan_of, watched_writes
 
 FIRST, SECOND, THIRD, FOURTH = (f"2023-01-0{n} 08:00" for n in range(1, 5))
 
@@ -152,3 +152,9 @@ def test_merge_actions_are_joined_only_to_dates_that_changed(table, delivery, st
     plan = plan_of(facts.with_merge_actions(table.read(), changes), "formatted")
     joined, untouched = re.findall("PartitionFilters: (.*)", plan)
     assert "2023-01-02" in joined and joined != untouched
+
+
+def test_writing_the_facts_of_raw_records_takes_one_shuffle(spark, warehouse, raw):
+    with watched_writes() as writes:
+        build.write_facts(warehouse, raw, lookup_frame(spark))
+    assert [write.plan.count(" Exchange ") for write in writes] == [1]
