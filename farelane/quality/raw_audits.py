@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType
+from pyspark.sql.types import FractionalType, IntegralType, NumericType
 
 from farelane.functions.clock import month_label, start_of_month
 from farelane.functions.labels import all_labels, first_label
@@ -20,6 +20,7 @@ from farelane.models.staging import (
 )
 from farelane.operators.dedupe import keep_lowest
 from farelane.operators.frames import lower_case_names
+from farelane.operators.sizing import is_large, shares, split_frequent
 from farelane.schemas import PICKUP_TIME, TRIP_RECORD
 
 
@@ -55,13 +56,27 @@ def load_reconciliation(raw: DataFrame) -> DataFrame:
 
 
 def distinct_records(raw: DataFrame) -> DataFrame:
-    """Each distinct record once, with its number of `copies` and the first delivery that had it."""
+    """Each distinct record once, with its number of `copies` and the first delivery that had it.
+
+    Nearly all records are distinct, so of a large input only the commonest are counted before the
+    shuffle. The others are first cut into shares, and no task sorts its whole input.
+    """
     # Grouping sorts on a prefix of its first column, so the most selective one goes first.
-    compared = dict.fromkeys([PICKUP_TIME, *TRIP_RECORD.names])
-    records = raw.groupBy(*compared).agg(
-        F.count("*").alias("copies"), F.min("source_month").alias("first_month")
-    )
-    return lower_case_names(records.select(*TRIP_RECORD.names, "copies", "first_month"))
+    compared = list(dict.fromkeys([PICKUP_TIME, *TRIP_RECORD.names]))
+
+    def counted(rows: DataFrame) -> DataFrame:
+        copies = F.coalesce(F.sum("copies"), F.lit(0)).alias("copies")
+        return rows.groupBy(*compared).agg(copies, F.min("first_month").alias("first_month"))
+
+    once = F.lit(1).cast("long").alias("copies"), F.col("source_month").alias("first_month")
+    records = raw.select(*compared, *once)
+    if is_large(records):
+        # Grouping normalizes zeros and NaNs, and would shuffle again if those had placed the rows.
+        fields = records.select(*compared).schema
+        exact = [field.name for field in fields if not isinstance(field.dataType, FractionalType)]
+        frequent, others = split_frequent(records, compared)
+        records = others.unionByName(counted(frequent)).repartition(shares(records), *exact)
+    return lower_case_names(counted(records).select(*TRIP_RECORD.names, "copies", "first_month"))
 
 
 def duplicate_keys(raw: DataFrame) -> DataFrame:
