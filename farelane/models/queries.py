@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelane.dataset import Dataset
 from farelane.models import build, marts
-from farelane.models.staging import NUMBER_COLUMNS, stage_trips, typed_columns
+from farelane.models.staging import NUMBER_COLUMNS, stage_trips, stage_whole_trips, typed_columns
 from farelane.warehouse import Warehouse
 
 
 def stg_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed, valid and keyed row per trip."""
-    return stage_trips(Dataset(spark, data_dir).raw)
+    return stage_whole_trips(Dataset(spark, data_dir).raw)
 
 
 def stg_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farelane.dataset import Dataset
 from farelane.models.build import write_daily_stats
 from farelane.models.marts import DAILY_DETAILS, daily_totals
-from farelane.models.staging import valid_records
+from farelane.models.staging import stage_whole_trips, valid_records
 from farelane.quality import drift, monitors, raw_audits, trip_audits, vendors
 from farelane.quality.suite import check_inputs
 from farelane.warehouse import Warehouse
@@ -117,7 +117,7 @@ def dashboard_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def charge_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips whose total is not the sum of their charges."""
-    return trip_audits.charge_mismatches(Dataset(spark, data_dir).trips(*trip_audits.CHARGES))
+    return trip_audits.charge_mismatches(stage_whole_trips(Dataset(spark, data_dir).raw))
 
 
 def reversed_trips(spark: SparkSession, data_dir: str) -> DataFrame:

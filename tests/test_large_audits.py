@@ -12,3 +12,19 @@ def test_distinct_records_are_counted_in_as_many_shares_as_the_input_needs(spark
         records = QUERIES["distinct_raw_trips"](spark, data_dir)
     assert re.search(r"Exchange hashpartitioning\(.*, 131\)", plan_of(records))
     assert_same_frame(records, QUERIES["distinct_raw_trips"](spark, data_dir))
+
+
+def test_charges_are_checked_in_as_many_shares_as_the_input_needs(spark, data_dir):
+    with as_if_large(shares=131):
+        trips = QUERIES["charge_mismatches"](spark, data_dir)
+    assert re.search(r"Exchange rangepartitioning\(.*, 131\)", plan_of(trips))
+    assert_same_frame(trips, QUERIES["charge_mismatches"](spark, data_dir))
+
+
+def test_the_jvm_can_compile_the_staging_of_a_large_input(spark, small_dir):
+    planned_up_front = spark.newSession()
+    planned_up_front.conf.set("spark.sql.adaptive.enabled", False)
+    with as_if_large():
+        code = plan_of(QUERIES["stg_trips"](planned_up_front, small_dir), "codegen")
+    sizes = list(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code)))
+    assert max(sizes) <= 8000
