@@ -11,6 +11,7 @@ from farelane.operators.frames import union_all
 from farelane.quality.expectations import Verdict
 from farelane.quality.suite import check_marts
 from farelane.sources.scratch import materialize
+from farelane.sources.writing import bounded_writes
 from farelane.warehouse import RELEASE_JOURNAL, Warehouse
 
 
@@ -57,7 +58,8 @@ def publish(warehouse: Warehouse, raw: DataFrame, lookup: DataFrame) -> Attempt:
 
     folder = f"candidates/{number:06d}"
     candidate = warehouse.build(folder)
-    trips = materialize(build.stage_for_facts(raw), compact=True)
+    with bounded_writes(raw.sparkSession):
+        trips = materialize(build.stage_for_facts(raw), compact=True)
     facts = build.write_staged_facts(candidate, trips, lookup)
     build.write_dimension(candidate, lookup)
     build.write_daily_stats(candidate, facts.read())

@@ -20,11 +20,12 @@ _OPEN_FILES = 16
 
 @contextmanager
 def bounded_writes(spark: SparkSession) -> Iterator[None]:
-    """Keep the partitioned writes in this block from holding each task's whole input in memory.
+    """Keep the writes in this block from holding a large input in each task's memory.
 
     Spark would sort a task's rows by partition first. Here a task keeps a few files open and sorts
-    only what is left once it has met more partitions, and files are read in small pieces. The
-    session gets its own settings back afterwards; no result depends on them.
+    only what is left once it has met more partitions. Files are read in small pieces, because a
+    task that feeds a shuffle of many partitions buffers all its rows, and spills if they are many.
+    The session gets its own settings back afterwards; no result depends on them.
     """
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     settings = {

@@ -15,7 +15,7 @@ from farelane.plans.publish import publish
 from tests.compare import assert_same_frame, assert_same_rows
 from tests.faults import stopped_at
 from tests.records import ZONES, lookup_frame, lookup_text, raw_frame, record, trips_on
-from tests.writes import watched_writes
+from tests.writes import SPLIT_SIZE, watched_writes
 
 
 @pytest.fixture
@@ -115,3 +115,11 @@ def test_a_candidate_costs_one_shuffle_and_is_stored_compactly(spark, warehouse,
     assert "surrogate_key" not in staged.columns
     files = Path(attempt.candidate.facts.path).rglob("*.parquet")
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_a_candidate_is_staged_from_small_pieces_of_the_raw_table(spark, warehouse, raw):
+    usual = spark.conf.get(SPLIT_SIZE)
+    with watched_writes() as writes, stopped_at(build, "write_staged_facts"):
+        publish(warehouse, raw, lookup_frame(spark))
+    assert [write.split_size for write in writes] == [str(16 * 1024 * 1024)]
+    assert spark.conf.get(SPLIT_SIZE) == usual

@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from farelane.operators import sizing
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
 
 class Write(NamedTuple):
-    """Where rows went, their columns and plan, and how many files a task could keep open."""
+    """Where rows went, their columns and plan, and how much a task could keep open and read."""
 
     path: str
     columns: list[str]
     plan: str
     open_files: int
+    split_size: str
 
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
@@ -37,7 +39,8 @@ def watched_writes() -> Iterator[list[Write]]:
     def watched(writer: DataFrameWriter, path: str) -> None:
         rows = writer._df
         open_files = int(rows.sparkSession.conf.get(OPEN_FILES))
-        writes.append(Write(path, rows.columns, plan_of(rows), open_files))
+        split_size = rows.sparkSession.conf.get(SPLIT_SIZE)
+        writes.append(Write(path, rows.columns, plan_of(rows), open_files, split_size))
         parquet(writer, path)
 
     with patch.object(DataFrameWriter, "parquet", watched):
