@@ -1,29 +1,56 @@
 """A table that grows batch by batch and can be joined on its key without being shuffled."""
 
 import json
+import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from farelane.operators.sizing import is_large, shares
 from farelane.session import shuffle_partitions
 from farelane.sources.files import Files
 from farelane.sources.writing import COMPACT
 
+# Batches may vary by this much without the table being copied.
+_MOST_SHARES_PER_BUCKET = 2
+
 
 @dataclass(frozen=True)
 class BucketedBatches:
     """Parquet with one folder per `batch_id`, bucketed by `key` and sorted by `order` in each file.
 
-    The number of buckets is that of the shuffle partitions when the first batch is written.
+    The first batch fixes the number of buckets: the shuffle partitions, or `least_buckets` if more.
     """
 
     spark: SparkSession
     path: str
     key: str
     order: str
+    least_buckets: int = 1
+
+    def with_room_for(self, batch: DataFrame) -> "BucketedBatches":
+        """The table with enough buckets that a task can hold the rows that `batch` has for one.
+
+        A table with too few is copied to a new folder beside it. The old folder stays, and names
+        the new one only when that is whole, so a copy that is cut short changes nothing.
+        """
+        files, forward = Files(self.spark), f"{self.path}/_moved_to"
+        if files.exists(forward):
+            return self._beside(files.read_text(forward)).with_room_for(batch)
+        table = replace(self, least_buckets=shares(batch) if is_large(batch) else 1)
+        if table.least_buckets <= _MOST_SHARES_PER_BUCKET * table.buckets():
+            return table
+        folder = f"buckets-{uuid.uuid4().hex}"
+        wider, stored = table._beside(folder), self.read()
+        for name in files.names(self.path):
+            batch_id = int(name.removeprefix("batch_id="))
+            wider.write(batch_id, stored.where(F.col("batch_id") == batch_id).drop("batch_id"))
+        files.create_text(forward, folder)
+        return wider
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a write of that batch was ever begun."""
@@ -33,7 +60,7 @@ class BucketedBatches:
         """The number of buckets. Rows already cut into as many by `key` are not shuffled again."""
         if Files(self.spark).exists(self._layout_path):
             return self._layout()["buckets"]
-        return shuffle_partitions(self.spark)
+        return max(shuffle_partitions(self.spark), self.least_buckets)
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Make `rows` the batch of that number, in place of an earlier attempt."""
@@ -66,6 +93,9 @@ class BucketedBatches:
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
+    def _beside(self, folder: str) -> "BucketedBatches":
+        return replace(self, path=f"{posixpath.dirname(self.path)}/{folder}")
+
     def _layout(self) -> dict:
         return json.loads(Files(self.spark).read_text(self._layout_path))
 

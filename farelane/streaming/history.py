@@ -2,6 +2,7 @@
 
 Each batch leaves its best record of every trip, bucketed by trip. It then meets the earlier records
 of the same trips bucket by bucket, so what is shuffled follows the batch, never the history.
+Larger batches get more buckets, so what a task holds follows neither.
 """
 
 from collections.abc import Sequence
@@ -92,6 +93,7 @@ class History:
         details = deciding_details(self.details)
         spark, path = self.job.warehouse.spark, self.job.own_table("history").path
         table = BucketedBatches(spark, Files(spark).qualified(path), "trip", "pickup_date")
+        table = table.with_room_for(batch)
         is_replay = table.has_batch(batch_id)
         by = (*details, "source_month")
         records = batch.select(*in_shuffle_order([*TRIP_IDENTITY, *details]), "source_month")

@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 
 from farelane.dataset import Dataset
 from farelane.ingest.deliveries import SPARK_ERRORS
+from farelane.models.staging import stage_zones
+from farelane.operators import sizing
 from farelane.plans.publish import publish
+from farelane.session import shuffle_partitions
+from farelane.sources.buckets import BucketedBatches
 from farelane.sources.scratch import shared_folder
 from farelane.streaming.alerts import LateTrips, VolumeAlerts
 from farelane.streaming.history import History
@@ -23,8 +27,9 @@ from farelane.streaming.job import read_records
 from farelane.streaming.landing import QualityRouting, RawIngest
 from farelane.streaming.marts import LiveDailyStats, LiveDemand, LiveFacts, LiveLeaderboard
 from tests.compare import assert_same_frame, assert_same_rows
+from tests.faults import stopped_at
 from tests.records import day, lookup_frame, raw_frame, record, trips_on
-from tests.writes import plan_of
+from tests.writes import as_if_large, plan_of
 
 
 class Feed:
@@ -263,3 +268,39 @@ def test_winners_are_found_without_any_shuffle(spark, warehouse):
     assert "Exchange" not in plan_of(arrival.winners())
     winners = arrival.winners().select("tip_amount", "previous.tip_amount", "previous.batch_id")
     assert_same_rows(winners.collect(), [(2.0, 3.0, 1), (inf, nan, 0), (4.0, None, None)])
+
+
+def most_rows_in_a_file(folder):
+    return max(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
+def test_a_history_gets_more_buckets_when_batches_outgrow_it(spark, warehouse):
+    history = History(LiveDailyStats(warehouse), ["total_amount"])
+    second = raw_frame(spark, record(total_amount=5.0), *trips_on("2023-02-01", 400))
+    history.extend(history.worth_keeping(raw_frame(spark, record())), 0)
+    with as_if_large(40):
+        with stopped_at(BucketedBatches, "write"):
+            history.extend(history.worth_keeping(second), 1)
+        arrival, replayed = (history.extend(history.worth_keeping(second), 1) for _ in range(2))
+    assert len(replayed.remembered.inputFiles()) > 30
+    assert replayed.is_replay and not arrival.is_replay
+    expected = [(5.0, 1), (12.0, -1), *[(12.0, 1)] * 400]
+    assert_same_rows(replayed.changes().select("total_amount", "sign"), expected)
+
+    third = history.extend(history.worth_keeping(raw_frame(spark, record(total_amount=4.0))), 2)
+    assert_same_rows(third.changes().select("total_amount", "sign"), [(4.0, 1), (5.0, -1)])
+
+
+def after_a_large_batch(feed, job):
+    """The job's result for a file of 400 trips that is many shares, each remembered on its own."""
+    feed.deliver_records(*trips_on("2023-01-10", 400))
+    with patch.object(sizing, "SHARE_BYTES", (feed.folder / "1.parquet").stat().st_size // 100):
+        feed.run(job)
+    per_partition = 400 / shuffle_partitions(feed.spark)
+    assert most_rows_in_a_file(job.own_table("history").path) < per_partition / 2
+    return job.result()
+
+
+def test_daily_stats_take_a_large_batch_in_small_buckets(feed, warehouse):
+    days = after_a_large_batch(feed, LiveDailyStats(warehouse))
+    assert_same_rows(days.select("trips", "revenue"), [(400, 4800.0)])
