@@ -304,3 +304,8 @@ def after_a_large_batch(feed, job):
 def test_daily_stats_take_a_large_batch_in_small_buckets(feed, warehouse):
     days = after_a_large_batch(feed, LiveDailyStats(warehouse))
     assert_same_rows(days.select("trips", "revenue"), [(400, 4800.0)])
+
+
+def test_live_demand_takes_a_large_batch_in_small_buckets(spark, feed, warehouse):
+    hours = after_a_large_batch(feed, LiveDemand(warehouse, stage_zones(lookup_frame(spark))))
+    assert_same_rows(hours.select("pickup_borough", "trips"), [("Queens", 400)])
