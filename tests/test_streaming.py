@@ -309,3 +309,8 @@ def test_daily_stats_take_a_large_batch_in_small_buckets(feed, warehouse):
 def test_live_demand_takes_a_large_batch_in_small_buckets(spark, feed, warehouse):
     hours = after_a_large_batch(feed, LiveDemand(warehouse, stage_zones(lookup_frame(spark))))
     assert_same_rows(hours.select("pickup_borough", "trips"), [("Queens", 400)])
+
+
+def test_late_trips_take_a_large_batch_in_small_buckets(feed, warehouse):
+    days = after_a_large_batch(feed, LateTrips(warehouse))
+    assert_same_rows(days, [(day("2023-01-10"), 400, 0)])
