@@ -314,3 +314,8 @@ def test_live_demand_takes_a_large_batch_in_small_buckets(spark, feed, warehouse
 def test_late_trips_take_a_large_batch_in_small_buckets(feed, warehouse):
     days = after_a_large_batch(feed, LateTrips(warehouse))
     assert_same_rows(days, [(day("2023-01-10"), 400, 0)])
+
+
+def test_the_leaderboard_takes_a_large_batch_in_small_buckets(feed, warehouse):
+    windows = after_a_large_batch(feed, LiveLeaderboard(warehouse))
+    assert_same_rows(windows.select("trips", "revenue"), [(400, 4800.0)] * 4)
