@@ -26,7 +26,7 @@ from farelane.models.marts import (
 from farelane.models.staging import trip_hash, trips_in_time_order, valid_records
 from farelane.operators.frames import small_frame, union_all
 from farelane.operators.joins import broadcast_if_few, is_few
-from farelane.sources.scratch import materialize, materialize_and_measure
+from farelane.sources.scratch import materialize, materialize_and_count
 from farelane.warehouse import Warehouse
 
 
@@ -84,16 +84,15 @@ def _derive_again(marts: Warehouse, old: DataFrame, new: DataFrame, others: Data
     """
     old, new, others = map(valid_records, (old, new, others))
     trip = trip_hash().alias("trip")
-    concerned, found = materialize_and_measure(
-        old.unionByName(new).select(trip, pickup_date().alias("day")).distinct(),
-        size=F.count("*"),
-        days=F.collect_set("day"),
-    )
-    days = found["days"]
+    delivered = old.unionByName(new).select(trip, pickup_date().alias("day"))
+    days = _days_of(delivered)
     on_days = is_among(F.col("pickup_date"), days)
     stored = marts.facts.read().where(on_days)
-    wanted = broadcast_if_few(concerned.withColumn("stale", F.lit(True)), found["size"])
     known = stored.select(trip, F.col("pickup_date").alias("day"))
+    # Most of a delivery is for days without facts, where it can make no stored trip stale.
+    on_known_days = is_among(F.col("day"), _days_of(known))
+    concerned, size = materialize_and_count(delivered.where(on_known_days).distinct())
+    wanted = broadcast_if_few(concerned.withColumn("stale", F.lit(True)), size)
     marks = materialize(known.join(wanted, ["trip", "day"], "left").fillna(False, "stale"))
     busy = _busy_days(marks)
     calm = set(days).difference(busy)
@@ -120,6 +119,10 @@ def _derive_again(marts: Warehouse, old: DataFrame, new: DataFrame, others: Data
     daily.replace_days(marts.daily_stats, is_among(F.col("day"), days), totals)
 
 
+def _days_of(trips: DataFrame) -> list[date]:
+    return [day for (day,) in trips.select("day").distinct().collect()]
+
+
 def _busy_days(marks: DataFrame) -> dict[date, int]:
     """The fewest days without which stale trips can be broadcast, with their other trips' count."""
     counts = marks.groupBy("day").agg(F.count_if("stale"), F.count_if(~F.col("stale")))

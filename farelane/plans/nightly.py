@@ -14,7 +14,8 @@ from farelane.models.staging import keyed, stage_zones
 from farelane.operators.frames import small_frame, union_all
 from farelane.plans.progress import Progress
 from farelane.quality.suite import MODEL_TESTS, check_marts
-from farelane.sources.tables import read_parquet
+from farelane.sources.tables import Table, read_parquet
+from farelane.sources.writing import bounded_writes
 from farelane.warehouse import Warehouse
 
 RUN_JOURNAL = "nightly_runs"
@@ -120,7 +121,7 @@ class NightlyRun:
         """Trips are staged once, for the facts and the tests. The long steps are recorded apart."""
         built, lookup = self._build(progress), self._lookup()
         staged = built.table(_STAGED)
-        progress.perform("models.staging", lambda: staged.replace(build.stage_for_facts(self._raw)))
+        progress.perform("models.staging", lambda: self._stage(staged))
         progress.perform(
             "models.facts", lambda: build.write_staged_facts(built, staged.read(), lookup)
         )
@@ -128,6 +129,10 @@ class NightlyRun:
         build.write_daily_stats(built, built.facts.read())
         self.warehouse.release(build_folder(progress.run))
 
+    def _stage(self, table: Table) -> None:
+        with bounded_writes(self.warehouse.spark):
+            table.replace(build.stage_for_facts(self._raw))
+
     def _test(self, progress: Progress) -> bool:
         return check_marts(self._build(progress), self._staged(progress), self._lookup()).passed
 

@@ -113,3 +113,12 @@ def test_a_delivery_that_amends_too_many_trips_to_broadcast_is_stored_by_date(
     assert plan.count("rangepartitioning") == 1
     assert plan.count("REBALANCE") == (0 if broadcast_rows else 1)
     assert_equals_a_rebuild(built, records=6)
+
+
+def test_only_records_of_stored_days_are_matched_with_the_facts(spark, built):
+    delivery = raw_frame(spark, record(total_amount=5.0), *trips_on("2023-02-01", 20))
+    with watched_writes() as writes:
+        apply_deliveries(built, {"2023-02": delivery})
+    (matched,) = (write.path for write in writes if write.columns == ["trip", "day"])
+    assert spark.read.parquet(matched).count() == 1
+    assert_equals_a_rebuild(built, records=24)

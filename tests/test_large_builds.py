@@ -15,6 +15,7 @@ from farelane.operators.dedupe import collapse_frequent
 from farelane.plans.nightly import NightlyRun
 from farelane.quality.expectations import Unique, check
 from tests.compare import assert_same_frame, assert_same_rows
+from tests.faults import stopped_at
 from tests.records import lookup_text, raw_frame, record
 from tests.writes import as_if_large, watched_writes
 
@@ -29,6 +30,15 @@ def test_a_nightly_run_shuffles_its_trips_once_and_stores_keys_once(spark, wareh
     assert "surrogate_key" not in staged.columns
 
 
+def test_a_nightly_run_stages_small_pieces_of_the_raw_table(spark, warehouse, tmp_path):
+    raw = warehouse.raw_trips.replace(raw_frame(spark, record()))
+    (tmp_path / "zones.csv").write_text(lookup_text())
+    with watched_writes() as writes, stopped_at(build, "write_staged_facts"):
+        NightlyRun(warehouse, raw.path, str(tmp_path / "zones.csv")).run()
+    (staged,) = (write for write in writes if "trip_distance" in write.columns)
+    assert staged.split_size == str(16 * 1024 * 1024)
+
+
 def test_a_large_build_gives_the_same_facts(spark, warehouse, awkward_dir):
     data = Dataset(spark, awkward_dir)
     with as_if_large():
