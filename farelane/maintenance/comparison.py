@@ -12,7 +12,9 @@ from farelane.functions.labels import all_labels, first_label
 from farelane.models.marts import FACT_COLUMNS, FACT_DETAILS
 from farelane.models.packing import JOURNEY, packed, restored
 from farelane.models.staging import TRIP_IDENTITY, in_shuffle_order
+from farelane.operators.joins import broadcast_if_few
 from farelane.schemas import PICKUP_TIME
+from farelane.sources.scratch import materialize_and_measure
 
 _TRIP = ["surrogate_key", "pickup_date"]
 _COMPARED = [name for name in FACT_COLUMNS if name not in _TRIP]
@@ -22,24 +24,56 @@ def changed_trips(before: DataFrame, after: DataFrame) -> DataFrame:
     """The trips that are `added`, `removed` or `amended` from one stored build to another.
 
     An amended trip lists its `changed_columns`. Each side must have one row per trip. Days are
-    first compared by a checksum, which shuffles no trips, and only those that differ are joined.
+    first compared by a checksum, which shuffles no trips. On those that differ, each trip's key,
+    total and checksum are joined, and only the amended trips are then compared column by column.
     """
     differing = is_among(F.col("pickup_date"), _differing_days(before, after))
+    is_amended = F.col("change") == "amended"
+    changes, amended = materialize_and_measure(
+        _changes(before.where(differing), after.where(differing)),
+        compact=True,
+        trips=F.count_if(is_amended),
+        days=F.collect_set(F.when(is_amended, F.col("pickup_date"))),
+    )
+    keys = broadcast_if_few(changes.where(is_amended).select(*_TRIP), amended["trips"])
+    on_days = is_among(F.col("pickup_date"), amended["days"])
+    sides = (facts.where(on_days).join(keys, _TRIP, "semi") for facts in (before, after))
+    return _amendments(*sides).unionByName(changes.where(~is_amended), allowMissingColumns=True)
+
+
+def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """`changed_trips` without the `changed_columns`, for which whole rows would be shuffled."""
 
     def side(facts: DataFrame, name: str) -> DataFrame:
-        return facts.where(differing).select(*_TRIP, F.struct(*_COMPARED).alias(name))
+        total = F.col("total_amount").alias(f"total_{name}")
+        return facts.select(*_TRIP, _checksum().alias(name), total)
 
     old, new = F.col("before"), F.col("after")
-    changes = {"added": old.isNull(), "removed": new.isNull()}
-    columns = all_labels({name: ~old[name].eqNullSafe(new[name]) for name in _COMPARED})
+    change = first_label({"added": old.isNull(), "removed": new.isNull()}, default="amended")
     return (
         side(before, "before")
         .join(side(after, "after"), _TRIP, "full")
         .where(~old.eqNullSafe(new))
+        .select(*_TRIP, change.alias("change"), "total_before", "total_after")
+    )
+
+
+def _amendments(before: DataFrame, after: DataFrame) -> DataFrame:
+    """`changed_trips` for the trips that both sides have."""
+
+    def side(facts: DataFrame, name: str) -> DataFrame:
+        return facts.select(*_TRIP, F.struct(*_COMPARED).alias(name))
+
+    old, new = F.col("before"), F.col("after")
+    columns = all_labels({name: ~old[name].eqNullSafe(new[name]) for name in _COMPARED})
+    return (
+        side(before, "before")
+        .join(side(after, "after").hint("merge"), _TRIP)
+        .where(~old.eqNullSafe(new))
         .select(
             *_TRIP,
-            first_label(changes, default="amended").alias("change"),
-            F.when(old.isNotNull() & new.isNotNull(), columns).alias("changed_columns"),
+            F.lit("amended").alias("change"),
+            columns.alias("changed_columns"),
             old["total_amount"].alias("total_before"),
             new["total_amount"].alias("total_after"),
         )
@@ -70,6 +104,10 @@ def details_then_and_now(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def _differing_days(before: DataFrame, after: DataFrame) -> list[date]:
     """A row that both sides have cancels out of its day's checksum."""
-    checksum = F.bit_xor(row_hash(*map(F.col, FACT_COLUMNS))).alias("checksum")
+    checksum = F.bit_xor(_checksum()).alias("checksum")
     days = before.unionByName(after).groupBy("pickup_date").agg(checksum)
     return [day.pickup_date for day in days.where(F.col("checksum") != 0).collect()]
+
+
+def _checksum() -> Column:
+    return row_hash(*map(F.col, FACT_COLUMNS))

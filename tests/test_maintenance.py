@@ -1,15 +1,17 @@
 """Updates in place touch only what they must, and change nothing when repeated."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
 from farelane.maintenance import comparison, daily, facts, zones
 from farelane.models import build, marts
 from farelane.models.staging import stage_trips, stage_zones
+from farelane.operators import joins
 from farelane.operators.frames import small_frame
 from tests.compare import assert_same_frame, assert_same_rows
-from tests.records import REVISIONS, ZONES, day, lookup_frame, raw_frame, record
+from tests.records import REVISIONS, ZONES, day, lookup_frame, raw_frame, record, trips_on
 from tests.writes import plan_of, watched_writes
 
 FIRST, SECOND, THIRD, FOURTH = (f"2023-01-0{n} 08:00" for n in range(1, 5))
@@ -127,6 +129,37 @@ def test_two_builds_differ_in_exactly_their_changed_trips(spark, table, staged_z
     assert comparison.changed_trips(table.read(), table.read()).isEmpty()
 
 
+@pytest.fixture
+def two_builds(spark, warehouse):
+    """Fifty trips of one day, of which the second build amends one, drops one and adds one."""
+    trips = trips_on("2023-01-10", 51)
+    builds = {"old": trips[:50], "new": [record(total_amount=5.0), *trips[2:]]}
+    lookup = lookup_frame(spark)
+    return [
+        build.write_facts(warehouse.build(name), raw_frame(spark, *records), lookup).read()
+        for name, records in builds.items()
+    ]
+
+
+def test_only_amended_trips_are_shuffled_whole_to_compare_builds(two_builds):
+    changed = comparison.changed_trips(*two_builds)
+    assert len(changed.collect()) == 3
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=(\d+)", plan_of(changed, "formatted"))
+    assert shuffled == ["1", "1"]
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1])
+def test_builds_compare_alike_however_many_trips_are_amended(two_builds, broadcast_rows):
+    with patch.object(joins, "BROADCAST_LIMIT_ROWS", broadcast_rows):
+        changed = comparison.changed_trips(*two_builds)
+    expected = [
+        ("amended", "total_amount", 12.0, 5.0),
+        ("removed", None, 12.0, None),
+        ("added", None, None, 12.0),
+    ]
+    assert_same_rows(changed.drop("surrogate_key", "pickup_date"), expected)
+
+
 def test_the_latest_usable_revision_wins_and_the_unusable_are_kept_apart(spark, warehouse):
     build.write_dimension(warehouse, lookup_frame(spark))
     entries = [
