@@ -190,7 +190,7 @@ def _stream(spark: SparkSession, options: Namespace) -> Outcome:
     else:
         job = _OTHER_STREAMS[options.job](warehouse)
     source = read_arrivals(landing) if takes_files else read_records(spark, landing.folder)
-    job.start(source, options.every).awaitTermination()
+    job.run(source, options.every)
     return Outcome(job.result())
 
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.operators.sizing import is_large, shares
+from farelane.operators.sizing import counted_shares, is_large
 from farelane.session import shuffle_partitions
 from farelane.sources.files import Files
 from farelane.sources.writing import COMPACT
@@ -41,7 +41,7 @@ class BucketedBatches:
         files, forward = Files(self.spark), f"{self.path}/_moved_to"
         if files.exists(forward):
             return self._beside(files.read_text(forward)).with_room_for(batch)
-        table = replace(self, least_buckets=shares(batch) if is_large(batch) else 1)
+        table = replace(self, least_buckets=counted_shares(batch) if is_large(batch) else 1)
         if table.least_buckets <= _MOST_SHARES_PER_BUCKET * table.buckets():
             return table
         folder = f"buckets-{uuid.uuid4().hex}"

@@ -2,7 +2,7 @@
 
 Each batch leaves its best record of every trip, bucketed by trip. It then meets the earlier records
 of the same trips bucket by bucket, so what is shuffled follows the batch, never the history.
-Larger batches get more buckets, so what a task holds follows neither.
+Batches of more records get more buckets, so what a task holds follows neither.
 """
 
 from collections.abc import Sequence
@@ -25,7 +25,20 @@ from farelane.models.staging import (
 from farelane.operators.dedupe import collapse_frequent, keep_lowest
 from farelane.sources.buckets import BucketedBatches
 from farelane.sources.files import Files
-from farelane.streaming.job import StreamJob
+from farelane.sources.writing import bounded_writes
+from farelane.streaming.job import BatchwiseJob, StreamJob
+
+
+class RememberingJob(BatchwiseJob):
+    """A job that extends a `History` with each batch."""
+
+    def run(self, records: DataFrame, every: str | None = None) -> None:
+        """Read batches in small pieces: a task that feeds many buckets buffers all its rows.
+
+        Spark cuts a batch into tasks before it calls `process`, so the bound spans the whole run.
+        """
+        with bounded_writes(records.sparkSession):
+            super().run(records, every)
 
 
 @dataclass(frozen=True)

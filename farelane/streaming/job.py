@@ -54,7 +54,11 @@ class StreamJob(ABC):
 
     def catch_up(self, records: DataFrame) -> None:
         """Process whatever has arrived since the job last ran, then stop."""
-        self.start(records).awaitTermination()
+        self.run(records)
+
+    def run(self, records: DataFrame, every: str | None = None) -> None:
+        """`start` the job and wait until it stops."""
+        self.start(records, every).awaitTermination()
 
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start in the background. With an interval such as `5 minutes` the job keeps running."""

@@ -27,12 +27,11 @@ from farelane.operators.ledger import Ledger
 from farelane.operators.ranking import top_k
 from farelane.sources.scratch import materialize_and_measure
 from farelane.sources.tables import Table
-from farelane.streaming.history import History
-from farelane.streaming.job import BatchwiseJob
+from farelane.streaming.history import History, RememberingJob
 
 
 @dataclass(frozen=True)
-class LiveFacts(BatchwiseJob):
+class LiveFacts(RememberingJob):
     """Upserts trips into the fact table, naming their ends from the staged `zones`.
 
     A stopped attempt may have written any part of a batch, so its days are then derived whole.
@@ -73,7 +72,7 @@ class LiveFacts(BatchwiseJob):
         return self.warehouse.facts.read()
 
 
-class RunningTotals(BatchwiseJob):
+class RunningTotals(RememberingJob):
     """A job that reports on the trips and their `amounts` per pickup day and `grain`.
 
     The totals are carried from batch to batch. A trip that gets a better record is taken back as it

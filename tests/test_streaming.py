@@ -8,8 +8,11 @@ from math import inf, nan
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from farelane.models.staging import stage_zones
 from farelane.operators import sizing
 from farelane.plans.publish import publish
 from farelane.session import shuffle_partitions
+from farelane.sources import buckets, writing
 from farelane.sources.buckets import BucketedBatches
 from farelane.sources.scratch import shared_folder
 from farelane.streaming.alerts import LateTrips, VolumeAlerts
@@ -29,7 +33,7 @@ from farelane.streaming.marts import LiveDailyStats, LiveDemand, LiveFacts, Live
 from tests.compare import assert_same_frame, assert_same_rows
 from tests.faults import stopped_at
 from tests.records import day, lookup_frame, raw_frame, record, trips_on
-from tests.writes import as_if_large, plan_of
+from tests.writes import SPLIT_SIZE, as_if_large, plan_of
 
 
 class Feed:
@@ -319,3 +323,46 @@ def test_late_trips_take_a_large_batch_in_small_buckets(feed, warehouse):
 def test_the_leaderboard_takes_a_large_batch_in_small_buckets(feed, warehouse):
     windows = after_a_large_batch(feed, LiveLeaderboard(warehouse))
     assert_same_rows(windows.select("trips", "revenue"), [(400, 4800.0)] * 4)
+
+
+DENSE_TRIPS = 600_000
+
+
+def after_a_dense_batch(feed, job):
+    """The job's result for a small file of very many trips, of which it knew one already."""
+    one = raw_frame(feed.spark, record()).toArrow()
+    trips, name = one.take([0] * DENSE_TRIPS), "tpep_dropoff_datetime"
+    ends = pc.add(trips[name], pa.array(range(DENSE_TRIPS), pa.duration("us")))
+    trips = trips.set_column(trips.schema.get_field_index(name), name, ends)
+    with patch.object(buckets, "shuffle_partitions", return_value=1):
+        feed.deliver(one).run(job)
+    with as_if_large(), patch.object(SparkContext, "defaultParallelism", 1):
+        feed.deliver(trips).run(job)
+    assert most_rows_in_a_file(Path(job.own_table("history").path).parent) < 250_000
+    return job.result()
+
+
+def tasks_that_read_a_backlog(feed, job):
+    """How many tasks read a file of twenty pieces. The session must keep its own split size."""
+    feed.deliver_records(*trips_on("2023-01-10", 400))
+    piece, split = (feed.folder / "1.parquet").stat().st_size // 20, feed.spark.conf.get(SPLIT_SIZE)
+    tasks = []
+
+    def count_tasks(job, batch, batch_id):
+        tasks.append(batch.rdd.getNumPartitions())
+
+    with patch.object(writing, "_PIECE_BYTES", piece):
+        with patch.object(type(job), "process", count_tasks):
+            feed.run(job)
+    assert feed.spark.conf.get(SPLIT_SIZE) == split
+    return sum(tasks)
+
+
+def test_live_demand_sizes_its_buckets_by_records(spark, feed, warehouse):
+    hours = after_a_dense_batch(feed, LiveDemand(warehouse, stage_zones(lookup_frame(spark))))
+    assert_same_rows(hours.select("pickup_borough", "trips"), [("Queens", DENSE_TRIPS)])
+
+
+def test_live_demand_reads_a_backlog_in_small_pieces(spark, feed, warehouse):
+    job = LiveDemand(warehouse, stage_zones(lookup_frame(spark)))
+    assert tasks_that_read_a_backlog(feed, job) >= 20
