@@ -366,3 +366,12 @@ def test_live_demand_sizes_its_buckets_by_records(spark, feed, warehouse):
 def test_live_demand_reads_a_backlog_in_small_pieces(spark, feed, warehouse):
     job = LiveDemand(warehouse, stage_zones(lookup_frame(spark)))
     assert tasks_that_read_a_backlog(feed, job) >= 20
+
+
+def test_late_trips_size_their_buckets_by_records(feed, warehouse):
+    days = after_a_dense_batch(feed, LateTrips(warehouse))
+    assert_same_rows(days, [(day("2023-01-10"), DENSE_TRIPS, 0)])
+
+
+def test_late_trips_read_a_backlog_in_small_pieces(feed, warehouse):
+    assert tasks_that_read_a_backlog(feed, LateTrips(warehouse)) >= 20
