@@ -375,3 +375,12 @@ def test_late_trips_size_their_buckets_by_records(feed, warehouse):
 
 def test_late_trips_read_a_backlog_in_small_pieces(feed, warehouse):
     assert tasks_that_read_a_backlog(feed, LateTrips(warehouse)) >= 20
+
+
+def test_the_leaderboard_sizes_its_buckets_by_records(feed, warehouse):
+    windows = after_a_dense_batch(feed, LiveLeaderboard(warehouse))
+    assert_same_rows(windows.select("trips", "revenue"), [(DENSE_TRIPS, DENSE_TRIPS * 12.0)] * 4)
+
+
+def test_the_leaderboard_reads_a_backlog_in_small_pieces(feed, warehouse):
+    assert tasks_that_read_a_backlog(feed, LiveLeaderboard(warehouse)) >= 20
