@@ -12,12 +12,13 @@ from farelane.models.packing import packed, unpacked
 from farelane.models.staging import valid_records
 from farelane.operators import joins, repeats
 from farelane.operators.dedupe import collapse_frequent
+from farelane.operators.sizing import split_frequent
 from farelane.plans.nightly import NightlyRun
 from farelane.quality.expectations import Unique, check
 from tests.compare import assert_same_frame, assert_same_rows
 from tests.faults import stopped_at
-from tests.records import lookup_text, raw_frame, record
-from tests.writes import as_if_large, watched_writes
+from tests.records import lookup_text, raw_frame, record, trips_on
+from tests.writes import as_if_large, plan_of, watched_writes
 
 
 def test_a_nightly_run_shuffles_its_trips_once_and_stores_keys_once(spark, warehouse, tmp_path):
@@ -67,6 +68,26 @@ def test_a_frequent_key_is_collapsed_and_no_other_is_lost(spark):
     assert_same_rows(evened, [(key, key) for key in range(5001)])
 
 
+def test_records_without_a_frequent_trip_are_staged_from_one_scan(spark, warehouse):
+    no_vendor = record(VendorID=None), record(VendorID=None, total_amount=5.0, tip_amount=None)
+    records = raw_frame(spark, *trips_on("2023-01-11", 5000), *no_vendor, record(), record())
+    with as_if_large():
+        trips = build.stage_for_facts(warehouse.raw_trips.replace(records).read())
+    assert plan_of(trips).count("FileScan") == plan_of(trips).count(" Exchange ") == 1
+    assert trips.count() == 5002
+    kept = trips.where("vendorid IS NULL").select("total_amount", "tip_amount")
+    assert_same_rows(kept, [(5.0, None)])
+
+
+@pytest.mark.parametrize("key", [-1, None])
+@pytest.mark.parametrize(("size", "copies"), [(0, 0), (200_000, 201)])
+def test_only_keys_with_over_a_thousandth_of_the_rows_are_set_apart(spark, key, size, copies):
+    rows = spark.range(size).select(F.when(F.col("id") % 999 == 0, key).otherwise(F.col("id")))
+    frequent, others = split_frequent(rows.toDF("key"), ["key"])
+    assert_same_rows(frequent, [(key,)] * copies)
+    assert others.count() == size - copies
+
+
 @pytest.mark.parametrize(("broadcast_rows", "suspects"), [(1000, 4), (1, 5002)])
 def test_only_possible_repeats_are_compared_in_full(spark, warehouse, broadcast_rows, suspects):
     rows = spark.range(5004).select(F.when(F.col("id") < 5002, F.col("id") % 5000).alias("key"))
