@@ -11,15 +11,18 @@ from farelane.sources.scratch import materialize_and_count
 GROUP_ROWS = 100_000
 
 
-def flag_possible_repeats(rows: DataFrame, column: str, name: str) -> DataFrame:
+def flag_possible_repeats(
+    rows: DataFrame, column: str, name: str, size: int | None = None
+) -> DataFrame:
     """`rows` with a column `name` that is true at least where the value of `column` occurs twice.
 
     Values are compared as text, and nulls are never flagged. Only four bytes of each value's hash
     are shuffled, in groups that the other four choose. Where rows are few, or repeats too many to
-    broadcast, every value is flagged. `rows` should be cheap to read again.
+    broadcast, every value is flagged. `rows` should be cheap to read again. They are counted
+    unless their rough `size` is given, which only sets the number of groups.
     """
     has_value = F.col(column).isNotNull()
-    groups = rows.count() // GROUP_ROWS if is_large(rows) else 0
+    groups = (size or rows.count()) // GROUP_ROWS if is_large(rows) else 0
     if not groups:
         return rows.withColumn(name, has_value)
     hashed = F.xxhash64(F.col(column).cast("string"))

@@ -9,7 +9,7 @@ from farelane.models import build
 from farelane.models.staging import keyed
 from farelane.operators.frames import union_all
 from farelane.quality.expectations import Verdict
-from farelane.quality.suite import check_marts
+from farelane.quality.suite import check_marts, sized_tests
 from farelane.sources.scratch import materialize
 from farelane.sources.writing import bounded_writes
 from farelane.warehouse import RELEASE_JOURNAL, Warehouse
@@ -63,7 +63,7 @@ def publish(warehouse: Warehouse, raw: DataFrame, lookup: DataFrame) -> Attempt:
     facts = build.write_staged_facts(candidate, trips, lookup)
     build.write_dimension(candidate, lookup)
     build.write_daily_stats(candidate, facts.read())
-    verdict = check_marts(candidate, keyed(trips), lookup)
+    verdict = check_marts(candidate, keyed(trips), lookup, sized_tests(candidate))
 
     if verdict.passed:
         warehouse.release(folder, attempt=number)

@@ -7,7 +7,7 @@ uniqueness reads a large model's column beforehand, so that few of its values ar
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -65,13 +65,18 @@ class Relationship(Expectation):
         return matched.withColumn(name, F.col(self.column).isNotNull() & F.col(name).isNull())
 
 
+@dataclass(frozen=True)
 class Unique(Expectation):
-    """No value occurs twice. One that does is one failure, however often it occurs."""
+    """No value occurs twice. One that does is one failure, however often it occurs.
+
+    Giving the model's rough `size` in rows spares a scan of it. The outcome never depends on that.
+    """
 
     kind = "unique"
+    size: int | None = field(default=None, compare=False)
 
     def flag(self, rows: DataFrame, name: str, models: Models) -> DataFrame:
-        return flag_possible_repeats(rows, self.column, name)
+        return flag_possible_repeats(rows, self.column, name, self.size)
 
     def failures(self, occurrences: Column) -> Column:
         return (occurrences > 1).cast("long")

@@ -1,6 +1,7 @@
 """What the staging models and marts must satisfy before anyone relies on them."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -77,6 +78,17 @@ def check_marts(
     return check({**staged, **stored_marts(warehouse)}, tests, warehouse.test_results)
 
 
+def sized_tests(built: Warehouse) -> list[Expectation]:
+    """`MODEL_TESTS` for a new build, whose daily mart has already counted the trips."""
+    size = sum(day.trips for day in built.daily_stats.read().select("trips").collect())
+    return [
+        replace(test, size=size)
+        if isinstance(test, Unique) and test.model in ("stg_trips", "fct_trips")
+        else test
+        for test in MODEL_TESTS
+    ]
+
+
 def _tested_details(tests: Sequence[Expectation]) -> set[str]:
     """The trip details that `tests` depend on; staging need not read or shuffle the others."""
     details = {test.column for test in tests}.intersection(TRIP_DETAILS)

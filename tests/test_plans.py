@@ -10,12 +10,13 @@ from farelane.ingest.deliveries import SPARK_ERRORS
 from farelane.models import build, marts
 from farelane.models.relations import RELATIONS
 from farelane.models.staging import stage_trips, stage_zones
+from farelane.operators import repeats
 from farelane.plans.nightly import RUN_JOURNAL, NightlyRun, build_folder
 from farelane.plans.publish import publish
 from tests.compare import assert_same_frame, assert_same_rows
 from tests.faults import stopped_at
 from tests.records import ZONES, lookup_frame, lookup_text, raw_frame, record, trips_on
-from tests.writes import SPLIT_SIZE, watched_writes
+from tests.writes import SPLIT_SIZE, as_if_large, watched_writes
 
 
 @pytest.fixture
@@ -107,6 +108,26 @@ def test_readers_keep_the_last_good_marts(spark, warehouse, raw):
     assert [attempt.candidate.test_results.read().count() for attempt in (good, bad)] == [16, 16]
 
 
+@pytest.mark.parametrize("job", ["nightly", "publish"])
+def test_a_large_build_finds_repeats_without_counting_its_trips(spark, nightly, raw, job):
+    zones, frame = (*ZONES, (1, "Queens", None, None)), type(raw)
+    Path(nightly.lookup_path).write_text(lookup_text(*zones))
+    with (
+        as_if_large(),
+        patch.object(repeats, "GROUP_ROWS", 2),
+        patch.object(frame, "count", autospec=True, side_effect=frame.count) as count,
+    ):
+        if job == "nightly":
+            nightly.run()
+            results = nightly.warehouse.test_results.read()
+        else:
+            results = publish(nightly.warehouse, raw, lookup_frame(spark, *zones)).verdict.results
+    assert not any("surrogate_key" in call.args[0].columns for call in count.call_args_list)
+    keys = results.where("test = 'unique' AND column_name = 'surrogate_key'")
+    expected = [("stg_trips", 0, 3), ("fct_trips", 3, 6)]
+    assert_same_rows(keys.select("model", "failures", "model_rows"), expected)
+
+
 def test_a_candidate_costs_one_shuffle_and_is_stored_compactly(spark, warehouse, raw):
     with watched_writes() as writes:
         attempt = publish(warehouse, raw, lookup_frame(spark))
