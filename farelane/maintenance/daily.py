@@ -7,26 +7,27 @@ from pyspark.sql import functions as F
 
 from farelane.functions.clock import is_among
 from farelane.functions.labels import first_label
+from farelane.maintenance.facts import Changes
 from farelane.models.enrichment import pickup_date, with_measures
 from farelane.models.marts import DAILY_DETAILS, daily_totals, with_moving_average
 from farelane.models.staging import TRIP_IDENTITY, stage_trips
 from farelane.operators.dedupe import keep_lowest
-from farelane.sources.scratch import materialize, materialize_and_measure
+from farelane.sources.scratch import materialize
 from farelane.sources.tables import Table
 
 
-def merge_delivery(mart: Table, known_trips: DataFrame, delivery: DataFrame) -> DataFrame:
+def merge_delivery(mart: Table, known_trips: DataFrame, delivery: DataFrame | Changes) -> DataFrame:
     """Bring the mart up to date with a delivery, under the rules of the fact table's merge.
 
     `known_trips` are the trips that the mart was built from, such as the fact table before or
-    after it has taken the same delivery. Returns the mart with each day's `action`: `inserted`,
-    `updated` or `kept`.
+    after it has taken the same delivery. That is raw records, or what `stage_delivery` made of
+    them. Returns the mart with each day's `action`: `inserted`, `updated` or `kept`.
     """
     columns = (*TRIP_IDENTITY, *DAILY_DETAILS)
-    arriving, found = materialize_and_measure(
-        stage_trips(delivery, DAILY_DETAILS).select(*columns), days=F.collect_set(pickup_date())
-    )
-    days = found["days"]
+    if not isinstance(delivery, Changes):
+        staged = stage_trips(delivery, DAILY_DETAILS)
+        delivery = Changes.of(staged.select(*columns, pickup_date().alias("pickup_date")))
+    arriving, days = delivery.rows, delivery.days
     known = known_trips.where(is_among(F.col("pickup_date"), days))
     candidates = known.select(*columns, F.lit(False).alias("delivered")).unionByName(
         arriving.select(*columns, F.lit(True).alias("delivered"))

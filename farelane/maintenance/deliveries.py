@@ -35,9 +35,9 @@ def merge_into_marts(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
 
     Returns the daily mart with the `action` taken on each day.
     """
-    marts = warehouse.live()
-    days = daily.merge_delivery(marts.daily_stats, marts.facts.read(), delivery)
-    facts.merge_delivery(marts.facts, delivery, marts.dimension.read())
+    marts, staged = warehouse.live(), facts.stage_delivery(delivery)
+    days = daily.merge_delivery(marts.daily_stats, marts.facts.read(), staged)
+    facts.merge_delivery(marts.facts, staged, marts.dimension.read())
     return days
 
 

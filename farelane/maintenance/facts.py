@@ -54,14 +54,20 @@ class Changes(NamedTuple):
         return broadcast_if_few(self.rows.select("surrogate_key", *more), self.size)
 
 
-def merge_delivery(facts: Table, delivery: DataFrame, zones: DataFrame) -> Changes:
+def stage_delivery(delivery: DataFrame) -> Changes:
+    """A delivery's trips, staged once for all the marts that they are merged into."""
+    return Changes.of(stage_trips(delivery, FACT_DETAILS).withColumn("pickup_date", pickup_date()))
+
+
+def merge_delivery(facts: Table, delivery: DataFrame | Changes, zones: DataFrame) -> Changes:
     """Insert a delivery's new trips, and replace known ones for which it has a lower total.
 
-    The table's keys must be unique. Returns the staged trips that were written, each with its
-    `action`: `inserted` or `updated`.
+    `delivery` is raw records, or what `stage_delivery` made of them. The table's keys must be
+    unique. Returns the staged trips that were written, each with its `action`: `inserted` or
+    `updated`.
     """
-    staged = stage_trips(delivery, FACT_DETAILS)
-    arriving, stored = Changes.of(staged.withColumn("pickup_date", pickup_date())), facts.read()
+    arriving = delivery if isinstance(delivery, Changes) else stage_delivery(delivery)
+    stored = facts.read()
     known = stored.where(arriving.on_their_days()).select(
         "surrogate_key", F.col("total_amount").alias("stored_total")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farelane.ingest.deliveries import DeliveryFolder
 from farelane.ingest.incremental import loaded_deliveries
-from farelane.maintenance.deliveries import apply_deliveries, withdraw_delivery
+from farelane.maintenance.deliveries import apply_deliveries, merge_into_marts, withdraw_delivery
 from farelane.models import build
 from farelane.models.staging import stage_trips, stage_zones
 from farelane.operators import joins
@@ -60,6 +60,18 @@ def test_withdrawing_reinstates_displaced_records_and_drops_emptied_days(built,
     assert set(built.facts.read().inputFiles()) == files
 
 
+def test_a_merge_stages_its_delivery_once_for_both_marts(spark, built):
+    odd = record(VendorID=None, tip_amount=None), record(tpep_pickup_datetime=None)
+    delivery = built.store("delivered", raw_frame(spark, record(total_amount=5.0), *odd, *odd))
+    with watched_writes() as writes:
+        merge_into_marts(built, delivery)
+    assert sum(write.plan.count("FileScan parquet [VendorID") for write in writes) == 1
+    unchanged = merge_into_marts(built, delivery.limit(0))
+    assert_same_rows(unchanged.select("trips", "action"), [(4, "kept")])
+    built.raw_trips.append(delivery)
+    assert_equals_a_rebuild(built, records=8)
+
+
 def test_a_stream_adds_to_built_marts_even_if_it_is_stopped(spark, built, february, tmp_path):
     landing = DeliveryFolder(spark, str(tmp_path / "new files"))
     landing.land("2023-02", february)
