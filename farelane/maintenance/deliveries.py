stream_deliveries_to_warehouse: search the raw table once a batch

Symptom: Each batch scanned the whole raw table three or four times, so its cost grew with the history.
Evidence: The search for earlier records of amended trips was a lazy join under staging, which ran it again for hot keys, range bounds and the shuffle: 29.4M raw rows in two batches.
Fix: The matching records are checkpointed once, with only the columns that decide a trip, and staged from there into as many partitions as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 3237 -> 3014 s, shuffle 2.15 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 18.97 -> 12.37 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 13585 -> 13727 s, shuffle 16.08 -> 15.76 GB, spill 0.00 -> 0.00 GB, read 120.71 -> 76.63 GB, longest task 31 -> 38 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 3066 -> 2833 s, shuffle 2.15 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 18.91 -> 12.32 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -23,10 +23,16 @@ from farelane.models.marts import (
     slim_facts,
     whole_facts,
 )
-from farelane.models.staging import trip_hash, trips_in_time_order, valid_records
+from farelane.models.staging import (
+    TRIP_IDENTITY,
+    deciding_details,
+    trip_hash,
+    trips_in_time_order,
+    valid_records,
+)
 from farelane.operators.frames import small_frame, union_all
 from farelane.operators.joins import broadcast_if_few, is_few
-from farelane.sources.scratch import materialize, materialize_and_count
+from farelane.sources.scratch import checkpoint, materialize, materialize_and_count
 from farelane.warehouse import Warehouse
 
 
@@ -82,7 +88,8 @@ def _derive_again(marts: Warehouse, old: DataFrame, new: DataFrame, others: Data
     `others`. A collision merely has one more trip derived again. Fact rows are shuffled only where
     neither the stale trips nor the others are few enough to broadcast.
     """
-    old, new, others = map(valid_records, (old, new, others))
+    columns = [*TRIP_IDENTITY, *deciding_details(FACT_DETAILS)]
+    old, new, others = (valid_records(rows).select(columns) for rows in (old, new, others))
     trip = trip_hash().alias("trip")
     delivered = old.unionByName(new).select(trip, pickup_date().alias("day"))
     days = _days_of(delivered)
@@ -112,7 +119,9 @@ def _derive_again(marts: Warehouse, old: DataFrame, new: DataFrame, others: Data
         else:
             slim = slim_facts(rows).join(sound.hint("merge"), is_marked, "semi")
             kept = kept.unionByName(whole_facts(in_stored_order(slim)))
-    trips = trips_in_time_order(new.unionByName(rivals), FACT_DETAILS)
+    # Staging passes over its input several times, so the raw table is searched beforehand. A
+    # checkpoint retains that table's size estimate, by which staging keeps its tasks small.
+    trips = trips_in_time_order(new.unionByName(checkpoint(rivals)), FACT_DETAILS)
     fresh = facts_by_date(trips, marts.dimension.read())
     facts.replace_dates(marts.facts, days, kept.unionByName(fresh))
     totals = daily_totals(marts.facts.read().where(on_days))

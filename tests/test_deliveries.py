@@ -1,5 +1,6 @@
 """Deliveries enter and leave a built warehouse as if it had been built again."""
 
+import re
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from farelane.ingest.incremental import loaded_deliveries
 from farelane.maintenance.deliveries import apply_deliveries, merge_into_marts, withdraw_delivery
 from farelane.models import build
 from farelane.models.staging import stage_trips, stage_zones
-from farelane.operators import joins
+from farelane.operators import joins, sizing
 from farelane.sources.tables import Table
 from farelane.streaming.deliveries import LiveWarehouse, read_arrivals
 from tests.compare import assert_same_frame, assert_same_rows
@@ -127,6 +128,23 @@ def test_a_delivery_that_amends_too_many_trips_to_broadcast_is_stored_by_date(
     assert_equals_a_rebuild(built, records=6)
 
 
+@pytest.mark.parametrize("broadcast_rows", [1000, 1])
+def test_staging_a_delivery_does_not_search_the_raw_table_again(spark, built, broadcast_rows):
+    odd = record("2023-01-11", VendorID=None, tip_amount=None), record(tpep_pickup_datetime=None)
+    apply_deliveries(built, {"2023-02": raw_frame(spark, *odd, *odd)})
+    dearer = [rival | {"total_amount": 20.0} for rival in (*odd, *trips_on("2023-01-10", 2))]
+    with (
+        patch.object(joins, "BROADCAST_LIMIT_ROWS", broadcast_rows),
+        patch.object(sizing, "SHARE_BYTES", sizing.estimated_bytes(built.raw_trips.read()) // 40),
+        watched_writes() as writes,
+    ):
+        apply_deliveries(built, {"2023-03": raw_frame(spark, *dearer, *dearer)})
+    (plan,) = (write.plan for write in writes if write.path == built.facts.path)
+    assert "FileScan parquet [VendorID" not in plan
+    assert 20 < int(re.search(r"rangepartitioning\(.*, (\d+)\)", plan)[1]) < 100
+    assert_equals_a_rebuild(built, records=15)
+
+
 def test_only_records_of_stored_days_are_matched_with_the_facts(spark, built):
     delivery = raw_frame(spark, record(total_amount=5.0), *trips_on("2023-02-01", 20))
     with watched_writes() as writes:
