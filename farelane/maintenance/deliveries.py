withdraw_delivery: store stale and sound trips apart

Symptom: A withdrawal read the marks of all trips on the affected days for every join that needed some of them.
Evidence: Stale and sound trips shared row groups, so no filter could skip any and each such scan read all 3.65M marks.
Fix: The marks are partitioned by staleness and counted as they are written, so a join reads only its side and few stale trips need no count by day.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2772 -> 2308 s, shuffle 4.41 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 13.60 -> 9.38 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 12550 -> 10871 s, shuffle 36.09 -> 34.89 GB, spill 0.00 -> 0.00 GB, read 75.73 -> 50.62 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 2441 -> 2241 s, shuffle 4.44 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 13.54 -> 9.36 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -32,7 +32,8 @@ from farelane.models.staging import (
 )
 from farelane.operators.frames import small_frame, union_all
 from farelane.operators.joins import broadcast_if_few, is_few
-from farelane.sources.scratch import checkpoint, materialize, materialize_and_count
+from farelane.sources.scratch import checkpoint, materialize_and_count, observed, scratch_folder
+from farelane.sources.tables import Table
 from farelane.warehouse import Warehouse
 
 
@@ -100,8 +101,12 @@ def _derive_again(marts: Warehouse, old: DataFrame, new: DataFrame, others: Data
     on_known_days = is_among(F.col("day"), _days_of(known))
     concerned, size = materialize_and_count(delivered.where(on_known_days).distinct())
     wanted = broadcast_if_few(concerned.withColumn("stale", F.lit(True)), size)
-    marks = materialize(known.join(wanted, ["trip", "day"], "left").fillna(False, "stale"))
-    busy = _busy_days(marks)
+    judged = known.join(wanted, ["trip", "day"], "left").fillna(False, "stale")
+    judged, counted = observed(judged, stale=F.count_if("stale"))
+    # Each later step needs either the stale trips or the sound ones, so they are stored apart.
+    table = Table(marts.spark, scratch_folder(marts.spark, "marks"), partition_by=("stale",))
+    marks = table.replace(judged).read()
+    busy = _busy_days(marks, counted.get["stale"])
     calm = set(days).difference(busy)
 
     def marked(dates: Iterable[date], stale: bool) -> DataFrame:
@@ -132,8 +137,10 @@ def _days_of(trips: DataFrame) -> list[date]:
     return [day for (day,) in trips.select("day").distinct().collect()]
 
 
-def _busy_days(marks: DataFrame) -> dict[date, int]:
+def _busy_days(marks: DataFrame, stale_trips: int) -> dict[date, int]:
     """The fewest days without which stale trips can be broadcast, with their other trips' count."""
+    if is_few(stale_trips):
+        return {}
     counts = marks.groupBy("day").agg(F.count_if("stale"), F.count_if(~F.col("stale")))
     days = sorted((stale, day, sound) for day, stale, sound in counts.collect())
     totals = accumulate(stale for stale, _, _ in days)

@@ -116,6 +116,26 @@ def test_withdrawing_most_of_a_day_shuffles_none_of_its_fact_rows(spark, built):
     assert_equals_a_rebuild(built, records=3)
 
 
+@pytest.mark.parametrize("broadcast_rows", [1000, 1])
+def test_withdrawing_reads_stale_and_sound_trips_apart(spark, built, broadcast_rows):
+    odd = record("2023-01-11", VendorID=None), record(tpep_pickup_datetime=None)
+    apply_deliveries(built, {"2023-02": raw_frame(spark, record(total_amount=5.0), *odd, *odd)})
+    with patch.object(joins, "BROADCAST_LIMIT_ROWS", broadcast_rows), watched_writes() as writes:
+        withdraw_delivery(built, "2023-02")
+    (plan,) = (write.plan for write in writes if write.path == built.facts.path)
+    filters = re.findall(r"FileScan parquet \[trip#.*PartitionFilters: \[(.*?)\]", plan)
+    assert filters and all("stale" in each for each in filters)
+    assert_equals_a_rebuild(built, records=3)
+
+
+def test_withdrawing_a_delivery_without_a_valid_record_rewrites_no_facts(spark, built):
+    files = set(built.facts.read().inputFiles())
+    built.raw_trips.append(raw_frame(spark, record("2023-02-01", PULocationID=None)))
+    withdraw_delivery(built, "2023-02")
+    assert set(built.facts.read().inputFiles()) == files
+    assert_equals_a_rebuild(built, records=3)
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 1])
 def test_a_delivery_that_amends_too_many_trips_to_broadcast_is_stored_by_date(
     built, february, broadcast_rows
